@@ -37,6 +37,8 @@ def build_session(app_name: str = "pagetide", master: str | None = None, **setti
         .config("spark.ui.showConsoleProgress", "false")
         # Long-running streams cut lineage in every batch; let Spark drop what is no longer used.
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Recording the Python call site of every column costs a dozen JVM calls, again in each batch.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=settings)
     )
     if master:
