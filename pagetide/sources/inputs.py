@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from pagetide.schemas import INPUT_TABLES
 from pagetide.session import configure
@@ -25,13 +27,18 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return stream_parquet(spark, f"{data_dir}/{entry}", INPUT_TABLES[name], files_per_batch)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files under ``path`` as a stream. A batch takes all new files unless limited."""
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files under ``path`` as a stream."""
+    return file_stream_reader(spark, files_per_batch).schema(schema).parquet(path)
+
+
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes files oldest first. A batch has all new files unless it is limited."""
     # By default the source would skip a file that is a week older than the newest one it has seen.
-    reader = configure(spark).readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    reader = configure(spark).readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pagetide.session import storage_folder
 from pagetide.sources.inputs import read_table, stream_parquet, stream_table
 from pagetide.sources.tables import SnapshotTable
 from pagetide.sources.topics import FolderTopic, Topic
-from pagetide.streaming.runner import DRAIN, Pace, TableJob, start, wait_for
+from pagetide.streaming.runner import DRAIN, Pace, TableJob, run_stages, start, wait_for
 from pagetide.streaming.store import Consumer, EventLog, HourlyCounts, HourlyStats, KeyedTables
 from pagetide.transforms import reports
 from pagetide.transforms.events import complete_events, decode_flat, decode_raw, encode_flat
@@ -41,26 +41,26 @@ def start_flattening(records: DataFrame, flat_topic: Topic, storage: str, pace:
     return start(flat_topic.writer(encode_flat(decode_raw(records))), f"{storage}/checkpoints/flatten", pace)
 
 
-def full_consumer(spark: SparkSession, storage: str, decode=decode_flat) -> Consumer:
-    """A consumer that maintains everything the eight reports need."""
+def start_consuming(records: DataFrame, storage: str, pace: Pace = DRAIN) -> StreamingQuery:
+    """Write flat records to every part of the event store, which is all that the eight reports need."""
+    spark = records.sparkSession
     parts = [EventLog(spark, storage), KeyedTables(spark, storage), HourlyStats(spark, storage)]
-    return Consumer(spark, storage, decode, parts)
-
-
-def run_stages(pace: Pace, *stages) -> None:
-    """Run stages that feed each other: side by side if continuous, else each to its end in turn."""
-    if not pace.continuous:
-        for stage in stages:
-            wait_for(stage())
-        return
-    running: list[StreamingQuery] = []
-    try:
-        for stage in stages:
-            running.append(stage())
-        wait_for(*running)
-    finally:
-        for query in running:
-            query.stop()
+    return Consumer(spark, storage, decode_flat, parts).start(records, pace)
+
+
+def run_application(captures: DataFrame, storage: str, pace: Pace = DRAIN, topics: tuple[Topic, Topic] | None = None) -> None:
+    """Run all three stages, from a stream of feed captures to the event store.
+
+    ``topics`` are the raw and the flat topic; by default both are folders under ``storage``.
+    """
+    spark = captures.sparkSession
+    raw, flat = topics or (FolderTopic(f"{storage}/{name}", FEED_SEQ_TYPE) for name in ("raw_topic", "flat_topic"))
+    run_stages(
+        pace,
+        lambda: start_publishing(captures, raw, storage, pace),
+        lambda: start_flattening(raw.stream(spark), flat, storage, pace),
+        lambda: start_consuming(flat.stream(spark), storage, pace),
+    )
 
 
 def publish_feed_messages(spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN) -> DataFrame:

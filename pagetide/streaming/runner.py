@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +49,20 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def run_stages(pace: Pace, *stages: Callable[[], StreamingQuery]) -> None:
+    """Run streams that feed each other: side by side if continuous, else each to its end in turn."""
+    if not pace.continuous:
+        for stage in stages:
+            wait_for(stage())
+        return
+    with ExitStack() as stack:
+        running = []
+        for stage in stages:
+            running.append(stage())
+            stack.callback(running[-1].stop)
+        wait_for(*running)
+
+
 class TableJob(ABC):
     """A stream whose state lives in stored tables rather than in the executors.
 

@@ -20,6 +20,9 @@ from pagetide.streaming.runner import DRAIN, Pace, TableJob, start, wait_for
 from pagetide.transforms import reports
 from pagetide.transforms.rollups import ALLOWED_LATENESS, HOUR_KEYS, count_by_hour, page_and_bot_counts
 
+# Spark's watermark starts at 1970 and would drop anything older unseen, so times are moved past it.
+_EPOCH_SHIFT = timedelta(days=720_000)
+
 
 def stream_closed_hours(spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN) -> DataFrame:
     """Emit each hour's domain counts once and for good, ten minutes after it ends, with bounded state."""
@@ -34,11 +37,12 @@ def stream_closed_hours(spark: SparkSession, data_dir: str, storage: str | None
 def closed_hours(events: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
     """Hourly counts behind a watermark. Spark holds only open hours and drops events for closed ones."""
     counts = (
-        events.withWatermark("event_time", f"{int(lateness.total_seconds())} seconds")
-        .groupBy(F.window("event_time", "1 hour"), "domain")
+        events.withColumn("shifted_time", F.col("event_time") + _EPOCH_SHIFT)
+        .withWatermark("shifted_time", f"{int(lateness.total_seconds())} seconds")
+        .groupBy(F.window("shifted_time", "1 hour"), "domain")
         .agg(*page_and_bot_counts())
     )
-    bounds = F.col("window.start").alias("time_start"), F.col("window.end").alias("time_end")
+    bounds = ((F.col(f"window.{bound}") - _EPOCH_SHIFT).alias(f"time_{bound}") for bound in ("start", "end"))
     return counts.select(*bounds, "domain", "page_count", "bot_count")
 
 
