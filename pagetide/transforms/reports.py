@@ -116,7 +116,7 @@ def top_users(
         end.alias("time_end"),
         "page_titles",
         "page_count",
-    )
+    ).orderBy("position")
 
 
 def user_hours(events: DataFrame) -> DataFrame:

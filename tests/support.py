@@ -93,7 +93,7 @@ def query(data_dir, sql):
 
 
 def query_rows(data_dir, sql):
-    return [tuple(row.values()) for row in query(data_dir, sql).to_pylist()]
+    return list(zip(*(column.to_pylist() for column in query(data_dir, sql).columns)))
 
 
 def assert_matches_sql(result, job, data_dir):
