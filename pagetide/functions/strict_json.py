@@ -1,47 +1,45 @@
-"""JSON text, decoded strictly on top of Spark's variant type.
+"""JSON text, decoded strictly with Spark's own parsers.
 
-``from_json`` cannot tell broken text from ``{}`` or ``42`` and ignores text after the first
-value, so a pipeline built on it needs a second parse to quarantine records. Here one parse
-answers both questions: is the text well formed, and what are its declared fields.
+Those stop after the first value, so they would take ``{} and more`` for ``{}``. Text is therefore
+parsed as the first element of an array whose second is the text's own hash: only one whole value
+leaves the hash in second place.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-_VALUE = "$[0]"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_flawed"}
 
 
-def with_parsed_json(rows: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add column ``name``: a handle for the functions below, or null.
-
-    It is null unless ``text`` is valid UTF-8 and exactly one well-formed JSON value.
-    """
-    # Spark's parser stops after the first value. Parsing ``[text, hash of text]`` makes it read
-    # to the end: only a single whole value leaves the hash in second place.
-    fingerprint = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(","), fingerprint.cast("string"), F.lit("]"))
-    # Behind a generator the parse runs once per row; later filters cannot inline copies of it.
-    parsed = rows.withColumn(name, F.explode(F.array(F.try_parse_json(wrapped))))
-    return parsed.withColumn(name, F.when(F.try_variant_get(name, "$[1]", "bigint") == fingerprint, F.col(name)))
+def is_well_formed(text: Column) -> Column:
+    """Whether ``text`` is valid UTF-8 and exactly one JSON value, of whatever kind. Never null."""
+    return _is_whole(_as_variant_pair(text), text)
 
 
-def declared_fields(parsed: Column, schema: StructType, prefix: str = "") -> dict[str, Column]:
-    """Every leaf of ``schema`` by its dotted path.
+def with_declared_fields(rows: DataFrame, text: Column, schema: StructType, name: str) -> DataFrame:
+    """Add column ``name``: the text's fields as a struct of ``schema``, or null if it is not well formed.
 
-    A field is null if it is missing or of another JSON type; the others are unaffected.
-    A text field takes any other value as its JSON text.
+    A field is null if it is missing or of another JSON type; the others are unaffected. A text
+    field takes any other value as its JSON text.
     """
-    fields = {}
-    for field in schema:
-        path = prefix + field.name
-        if isinstance(field.dataType, StructType):
-            fields |= declared_fields(parsed, field.dataType, f"{path}.")
-        else:
-            fields[path] = _typed(parsed, f"{_VALUE}.{path}", field.dataType)
-    return fields
+    element = StructType([*schema, StructField("_hash", LongType())])
+    envelope = StructType().add("_pair", ArrayType(element)).add("_flawed", StringType())
+    wrapped = F.concat(F.lit('{"_pair":['), F.try_validate_utf8(text), F.lit(',{"_hash":'), _hash(text), F.lit("}]}"))
+    parsed = F.col(name)
+    clean = parsed["_flawed"].isNull() & (F.get(parsed["_pair"], 1)["_hash"] == F.xxhash64(text))
+    # ``from_json`` flags broken text and mistyped fields alike, so those few records are parsed again.
+    well_formed = F.when(clean, True).otherwise(is_well_formed(text))
+    fields = F.coalesce(F.get(parsed["_pair"], 0), F.from_json(F.lit("{}"), element))
+    return rows.withColumn(name, F.from_json(wrapped, envelope, _STRICT)).withColumn(name, F.when(well_formed, fields))
+
+
+def with_any_fields(rows: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add column ``name``: the text as a variant, whatever its fields, or null if it is not well formed."""
+    parsed = rows.withColumn(name, _as_variant_pair(text))
+    return parsed.withColumn(name, F.when(_is_whole(F.col(name), text), F.try_variant_get(name, "$[0]", "variant")))
 
 
 def declared_paths(schema: StructType, prefix: str = "") -> list[str]:
@@ -54,16 +52,16 @@ def declared_paths(schema: StructType, prefix: str = "") -> list[str]:
     return paths
 
 
-def members(parsed: Column, path: str | None = None) -> Column:
+def members(variant: Column, path: str | None = None) -> Column:
     """The members of the object at ``path``, or at the top, as a map. Null for other values."""
-    return F.try_variant_get(parsed, f"{_VALUE}.{path}" if path else _VALUE, "map<string,variant>")
+    return F.try_variant_get(variant, f"$.{path}" if path else "$", "map<string,variant>")
 
 
-def json_type(value: Column) -> Column:
+def json_type(variant: Column) -> Column:
     """The JSON name for the type of a member: object, array, string, number, boolean or null."""
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    spark_type = F.substring_index(F.schema_of_variant(variant), "<", 1)
     return (
-        F.when(value.isNull() | (spark_type == "VOID"), "null")
+        F.when(variant.isNull() | (spark_type == "VOID"), "null")
         .when(spark_type.isin("OBJECT", "ARRAY", "STRING", "BOOLEAN"), F.lower(spark_type))
         .otherwise("number")
     )
@@ -74,10 +72,13 @@ def to_document(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
-def _typed(parsed: Column, path: str, data_type: DataType) -> Column:
-    name = data_type.simpleString()
-    value = F.try_variant_get(parsed, path, name)
-    if isinstance(data_type, StringType):
-        return value
-    # A variant cast would turn 12.5 into 12 and "yes" into true.
-    return F.when(F.schema_of_variant(F.try_variant_get(parsed, path, "variant")) == name.upper(), value)
+def _hash(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _as_variant_pair(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(","), _hash(text), F.lit("]")))
+
+
+def _is_whole(pair: Column, text: Column) -> Column:
+    return F.try_variant_get(pair, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))

@@ -7,6 +7,8 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pagetide.functions.columns import as_column, floor_divide
+
 MILLISECOND = timedelta(milliseconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -18,11 +20,6 @@ _ANY_INSTANT = r"\A" + _DATE + r"[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)
 _DATE_ONLY = r"\A" + _DATE + r"\z"
 
 
-def as_column(value: Column | str) -> Column:
-    """Accept a column or its name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def instant(moment: datetime | str) -> Column:
     """A timestamp literal from a datetime or ISO-8601 text. No zone means UTC; bad text raises."""
     if isinstance(moment, str):
@@ -46,12 +43,6 @@ def hour_of(time: Column | str) -> Column:
     return floor_time(time, HOUR)
 
 
-def floor_divide(value: Column, divisor: Column | int) -> Column:
-    """Exact integer division that rounds down, also below zero."""
-    divisor = F.lit(divisor)
-    return F.call_function("div", value - F.pmod(value, divisor), divisor)
-
-
 def millis_between(earlier: Column | str, later: Column | str) -> Column:
     """Whole milliseconds from ``earlier`` to ``later``, rounded down."""
     return floor_divide(F.unix_micros(later) - F.unix_micros(earlier), 1000)

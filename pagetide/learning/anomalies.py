@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+from itertools import combinations_with_replacement
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.functions.columns import computed_once
 from pagetide.learning.features import account_totals, behaviour_features
 from pagetide.operators.ordered import with_position
 from pagetide.session import cut_lineage
@@ -18,6 +23,16 @@ _OUTLIER_DISTANCE = 6.0
 # Added to every variance, so that a feature on which all peers agree gives finite distances.
 _MIN_VARIANCE = 1e-3
 
+_ACCOUNT_COLUMNS = ("user_id", "user_name", "is_bot", "page_count")
+
+
+@dataclass(frozen=True)
+class _Normal:
+    """The mean and covariance of a peer group's features."""
+
+    mean: np.ndarray
+    covariance: np.ndarray
+
 
 def flag_unusual_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what normal page creation looks like and rank all accounts by how far they depart from it."""
@@ -25,57 +40,51 @@ def flag_unusual_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_unusual(events: DataFrame) -> DataFrame:
-    """Every account's ``score`` and ``position``, most unusual first, with the ``reason`` a reviewer should check.
+    """Every account's ``score`` and ``position``, most unusual first, with the ``reason`` to look at it.
 
     The score is the Mahalanobis distance from the account's peers: flagged bots are compared with
     bots and all others with people, so a busy bot is normal and an equally busy person is not.
     The reason names the feature that lies furthest out, such as ``high busiest_hour``.
     """
     features = behaviour_features()
-    accounts = account_totals(events).withColumn("x", F.array(*features.values()))
-    accounts = cut_lineage(accounts.select("user_id", "user_name", "is_bot", "page_count", "x"))
-    rough = _fit(accounts, len(features))
+    size = len(features)
+    accounts = cut_lineage(account_totals(events).select(*_ACCOUNT_COLUMNS, F.array(*features.values()).alias("x")))
+    rough = _fit(accounts, size)
     typical = _with_distance(accounts, rough).where(F.col("score") <= _OUTLIER_DISTANCE)
-    scored = _with_distance(accounts, rough | _fit(typical, len(features)))
-    deviations = F.zip_with("offset", "spread", lambda offset, spread: offset / spread)
-    furthest = F.array_max(F.transform(deviations, lambda z, index: F.struct(F.abs(z), index.alias("index"), z.alias("z"))))
-    direction = F.when(furthest["z"] >= 0, "high").otherwise("low")
-    reason = F.concat_ws(" ", direction, F.lit(list(features))[furthest["index"]])
-    columns = ("user_id", "user_name", "is_bot", "page_count", "score")
-    explained = scored.select(*columns, reason.alias("reason"), (-F.col("score")).alias("rank"))
-    return with_position(explained, [], ["rank", "user_id"]).select("position", *columns, "reason")
-
-
-def _fit(accounts: DataFrame, size: int) -> dict[bool, tuple[np.ndarray, np.ndarray]]:
-    """The mean and covariance of the features, for bots and for the others. Only these moments are collected."""
-    x = F.col("x")
-    products = F.flatten(F.transform(x, lambda left: F.transform(x, lambda right: left * right)))
-    terms = accounts.select("is_bot", F.posexplode(F.concat(x, products)).alias("index", "value"))
-    moments = {(is_bot, index): mean for is_bot, index, mean in terms.groupBy("is_bot", "index").avg("value").collect()}
+    scored = _with_distance(accounts, rough | _fit(typical, size))
+
+    deviations = F.col("deviations")
+    high = F.array_max(deviations) >= -F.array_min(deviations)
+    furthest = F.array_position(deviations, F.when(high, F.array_max(deviations)).otherwise(F.array_min(deviations)))
+    reason = F.concat_ws(" ", F.when(high, "high").otherwise("low"), F.lit(list(features))[furthest.cast("int") - 1])
+    explained = scored.select(*_ACCOUNT_COLUMNS, "score", reason.alias("reason"), (-F.col("score")).alias("rank"))
+    return with_position(explained, [], ["rank", "user_id"]).select("position", *_ACCOUNT_COLUMNS, "score", "reason")
+
+
+def _fit(accounts: DataFrame, size: int) -> dict[bool, _Normal]:
+    """The normal behaviour of bots and of the others. Only the two groups' moments are collected."""
+    pairs = list(combinations_with_replacement(range(size), 2))
+    terms = [f"x[{i}]" for i in range(size)] + [f"x[{i}] * x[{j}]" for i, j in pairs]
     fits = {}
-    for is_bot in {is_bot for is_bot, _ in moments}:
-        values = np.array([moments[is_bot, index] for index in range(size + size * size)])
-        mean = values[:size]
-        fits[is_bot] = mean, values[size:].reshape(size, size) - np.outer(mean, mean) + _MIN_VARIANCE * np.eye(size)
+    for is_bot, *moments in accounts.groupBy("is_bot").agg(*(F.expr(f"avg({term})") for term in terms)).collect():
+        mean, products = np.array(moments[:size]), np.zeros((size, size))
+        for (i, j), product in zip(pairs, moments[size:]):
+            products[i, j] = products[j, i] = product
+        fits[is_bot] = _Normal(mean, products - np.outer(mean, mean) + _MIN_VARIANCE * np.eye(size))
     return fits
 
 
-def _with_distance(accounts: DataFrame, fits: dict[bool, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Add each account's ``offset`` from its peers' mean, their ``spread``, and its distance as ``score``."""
-
-    def of_peers(parameter) -> Column:
-        chosen = F.lit(None).cast("array<double>")
-        for is_bot, (mean, covariance) in fits.items():
-            chosen = F.when(F.col("is_bot") == is_bot, F.lit(parameter(mean, covariance).ravel())).otherwise(chosen)
-        return chosen
-
-    offset = F.col("offset")
-    products = F.flatten(F.transform(offset, lambda left: F.transform(offset, lambda right: left * right)))
-    weighted = F.zip_with(products, of_peers(lambda _, covariance: np.linalg.inv(covariance)), lambda a, b: a * b)
-    squared = F.aggregate(weighted, F.lit(0.0), lambda total, term: total + term)
-    return accounts.withColumns(
-        {
-            "offset": F.zip_with("x", of_peers(lambda mean, _: mean), lambda value, mean: value - mean),
-            "spread": of_peers(lambda _, covariance: np.sqrt(np.diag(covariance))),
-        }
-    ).withColumn("score", F.round(F.sqrt(F.greatest(squared, F.lit(0.0))), 4))
+def _with_distance(accounts: DataFrame, fits: dict[bool, _Normal]) -> DataFrame:
+    """Add each account's ``deviations`` from its peers, in standard deviations, and its distance as ``score``."""
+    groups = []
+    for is_bot, normal in fits.items():
+        spread = np.sqrt(np.diag(normal.covariance))
+        precision = np.linalg.inv(normal.covariance / np.outer(spread, spread))
+        deviations = (f"(x[{i}] - {normal.mean[i]:.17e}) / {spread[i]:.17e}" for i in range(len(spread)))
+        squared = " + ".join(f"deviations[{i}] * deviations[{j}] * {w:.17e}" for (i, j), w in np.ndenumerate(precision))
+        peers = accounts.where(F.col("is_bot") == is_bot).select(
+            "*", computed_once(F.array(*map(F.expr, deviations)).alias("deviations"))
+        )
+        groups.append(peers.withColumn("score", F.round(F.sqrt(F.greatest(F.expr(squared), F.lit(0.0))), 4)))
+    nobody = accounts.limit(0).withColumns({"deviations": F.col("x"), "score": F.lit(0.0)})
+    return reduce(DataFrame.unionByName, groups, nobody)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import HOUR, floor_divide, micros
+from pagetide.functions.columns import floor_divide
+from pagetide.functions.times import HOUR, micros
 
 # The most rows of a few short columns that are sent to every executor.
 BROADCAST_ROWS = 1_000_000
@@ -25,16 +26,16 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFram
     return F.broadcast(rows) if rows.count() <= limit else rows
 
 
-def without_known(rows: DataFrame, known: DataFrame, keys: Sequence[str], limit: int = BROADCAST_ROWS) -> DataFrame:
-    """The ``rows`` whose key is not in the much larger ``known``.
+def narrow_to(known: DataFrame, rows: DataFrame, keys: Sequence[str], limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Cut a large table down to about the keys of ``rows``, ahead of an exact join with them.
 
-    An anti-join cannot broadcast its left side. If the rows are few, their key hashes are
-    broadcast instead and cut ``known`` down as it is scanned, so that it is never shuffled whole.
+    An anti-join or outer join cannot broadcast the side that it keeps. If the rows are few, their
+    key hashes are broadcast instead and filter ``known`` as it is scanned, so it is never shuffled whole.
     """
-    if rows.count() <= limit:
-        hashes = rows.select(F.xxhash64(*keys).alias("_hash"))
-        known = known.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
-    return rows.join(known, list(keys), "left_anti")
+    if known.isEmpty() or rows.limit(limit + 1).count() > limit:
+        return known
+    hashes = rows.select(F.xxhash64(*keys).alias("_hash"))
+    return known.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 
 def join_within(points: DataFrame, time: str, ranges: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:

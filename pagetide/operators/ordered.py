@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import as_column, floor_divide
+from pagetide.functions.columns import as_column, floor_divide
 from pagetide.session import cut_lineage
 
 SLICE = "_slice"
@@ -34,8 +35,13 @@ def running_sum(value: Column | str) -> Running:
     return Running(as_column(value), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
 
+def running_last(value: Column | str) -> Running:
+    """The latest non-null value so far, which for a column without nulls is that of the previous row."""
+    return Running(as_column(value), partial(F.last, ignorenulls=True), lambda a, b: F.coalesce(b, a))
+
+
 def running_max(value: Column | str) -> Running:
-    """The greatest non-null value so far. Over a struct that starts with the order, the previous row."""
+    """The greatest non-null value so far."""
     return Running(as_column(value), F.max, F.greatest)
 
 
@@ -49,7 +55,10 @@ def with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 
     The cuts come from a sample. They hold across task retries, but not across separate reads.
     """
-    return rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
+    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = rows.repartitionByRange(count, *keys, *order).withColumn(SLICE, F.spark_partition_id())
+    # Grouping by slice would otherwise hash the slices, and put several of them into one task.
+    return sliced.repartitionById(count, SLICE)
 
 
 def with_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Running) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagetide.operators.communities import find_communities
 from pagetide.operators.components import connected_components
 from pagetide.operators.cooccurrence import both_directions, count_shared, distinct_group_sets, groups_of_members
-from pagetide.operators.ordered import running_max, with_preceding
+from pagetide.operators.ordered import running_last, with_preceding
 from pagetide.operators.pagerank import pagerank
 from pagetide.session import cut_lineage
 from pagetide.sources.inputs import read_events
@@ -80,14 +80,12 @@ def domain_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_flows(events: DataFrame) -> DataFrame:
     """Each domain's moves in and out, and its PageRank over those moves."""
     visits = events.where(is_registered()).select("user_id", "event_time", "seq", "domain")
-    previous = running_max(F.struct("event_time", "seq", "domain"))
-    steps = with_preceding(visits, ["user_id"], ["event_time", "seq"], previous=previous)
-    moved = F.col("previous.domain") != F.col("domain")
-    # Every visit also yields a row without a destination, so that each domain is a node.
-    node = F.struct(F.col("domain").alias("src"), F.lit(None).cast("string").alias("dst"))
-    move = F.when(moved, F.struct(F.col("previous.domain").alias("src"), F.col("domain").alias("dst")))
-    rows = steps.select(F.inline(F.array_compact(F.array(node, move))))
-    graph = cut_lineage(rows.groupBy("src", "dst").agg(F.count("dst").alias("weight")))
+    steps = with_preceding(visits, ["user_id"], ["event_time", "seq"], previous=running_last("domain"))
+    pairs = cut_lineage(steps.groupBy(F.col("previous").alias("src"), F.col("domain").alias("dst")).count())
+    moves = pairs.where(F.col("src") != F.col("dst")).withColumnRenamed("count", "weight")
+    # A row without a destination makes a node of every domain, with or without moves.
+    nodes = pairs.select(F.col("dst").alias("src"), F.lit(0).alias("weight")).distinct()
+    graph = moves.unionByName(nodes, allowMissingColumns=True)
     moves_in = graph.groupBy(F.col("dst").alias("domain")).agg(F.sum("weight").alias("moves_in"))
     moves_out = graph.groupBy(F.col("src").alias("domain")).agg(F.sum("weight").alias("moves_out"))
     scores = pagerank(graph).withColumnRenamed("node", "domain")

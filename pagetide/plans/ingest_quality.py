@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.functions.strict_json import declared_paths, json_type, members, with_parsed_json
-from pagetide.operators.ordered import running_max, with_preceding
+from pagetide.functions.strict_json import declared_paths, json_type, members, with_any_fields
+from pagetide.operators.ordered import running_last, with_preceding
 from pagetide.schemas import RAW_EVENT
 from pagetide.session import storage_folder
 from pagetide.sources.inputs import read_table
@@ -60,7 +60,7 @@ def lost_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def offset_gaps(records: DataFrame) -> DataFrame:
     """The gaps between neighbouring offsets of each ``topic`` and partition, with the times around them."""
     positions = records.select("topic", "partition_no", "offset_no", "seq", "broker_time")
-    previous = running_max(F.struct("offset_no", "seq", "broker_time"))
+    previous = running_last(F.struct("offset_no", "broker_time"))
     neighbours = with_preceding(positions, ["topic", "partition_no"], ["offset_no", "seq"], before=previous)
     missing = F.col("offset_no") - F.col("before.offset_no") - 1
     return neighbours.where(missing > 0).select(
@@ -82,23 +82,24 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_fields(records: DataFrame) -> DataFrame:
     """Count records by arrival date, field path and JSON type, and mark the fields that the pipeline declares.
 
-    Fields are the top-level members and those of ``meta`` and ``performer``.
+    Fields are the top-level members and those of ``meta`` and ``performer``. Records come in few
+    shapes, so they are counted by shape first, and only one example of each is taken apart.
     """
-    parsed = with_parsed_json(records.select("broker_time", "payload"), F.col("payload").cast("string"), "json")
-
-    def fields_of(path: str | None):
-        prefix = F.lit(f"{path}." if path else "")
-        described = F.transform(
-            F.map_entries(members(F.col("json"), path)),
-            lambda member: F.struct(
-                F.concat(prefix, member["key"]).alias("field_path"), json_type(member["value"]).alias("json_type")
-            ),
-        )
-        return F.coalesce(described, F.array())
+    parsed = with_any_fields(records.select("broker_time", "payload"), F.col("payload").cast("string"), "json")
+    shapes = parsed.groupBy(F.to_date("broker_time").alias("arrival_date"), F.schema_of_variant("json")).agg(
+        F.any_value("json").alias("example"), F.count("*").alias("records")
+    )
+
+    def fields_of(path: str | None) -> Column:
+        def describe(member: Column) -> Column:
+            field_path = F.concat(F.lit(f"{path}." if path else ""), member["key"])
+            return F.struct(field_path.alias("field_path"), json_type(member["value"]).alias("json_type"))
+
+        return F.coalesce(F.transform(F.map_entries(members(F.col("example"), path)), describe), F.array())
 
     # A top-level member can itself be called "meta.dt"; the record still counts once.
     fields = F.array_distinct(F.concat(fields_of(None), *map(fields_of, _NESTED_OBJECTS)))
-    found = parsed.select(F.to_date("broker_time").alias("arrival_date"), F.inline(fields))
-    counts = found.groupBy("arrival_date", "field_path", "json_type").agg(F.count("*").alias("record_count"))
+    found = shapes.select("arrival_date", "records", F.inline(fields))
+    counts = found.groupBy("arrival_date", "field_path", "json_type").agg(F.sum("records").alias("record_count"))
     declared = F.col("field_path").isin(declared_paths(RAW_EVENT)).alias("declared")
     return counts.select("arrival_date", "field_path", "json_type", declared, "record_count")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagetide.operators.ordered import collect_parts, running_max, running_sum, with_position, with_preceding
+from pagetide.operators.joins import broadcast_if_small
+from pagetide.operators.ordered import collect_parts, running_last, running_sum, with_position, with_preceding
 from pagetide.operators.ranking import top_rows_per_group
+from pagetide.session import cut_lineage
 from pagetide.sources.inputs import read_events
 from pagetide.transforms import reports
 from pagetide.transforms.documents import PART_SIZE
@@ -93,26 +95,34 @@ def user_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_runs(events: DataFrame) -> DataFrame:
-    """One version per run of consecutive events under one name, in event time. The last has no ``valid_to``."""
+    """One version per run of consecutive events under one name, in event time. The last has no ``valid_to``.
+
+    Most accounts only ever have one name. An aggregate answers for those, and only the others are sorted.
+    """
     named = events.where(is_registered()).select("user_id", "event_time", "seq", "user_name")
-    scanned = with_preceding(
-        named,
-        ["user_id"],
-        ["event_time", "seq"],
-        previous=running_max(F.struct("event_time", "seq", "user_name")),
-        index=running_sum(F.lit(1)),
+    names = named.groupBy("user_id", "user_name").agg(F.min("event_time").alias("valid_from"), F.count("*").alias("n"))
+    accounts = names.groupBy("user_id").agg(
+        (F.count("*") > 1).alias("renamed"),
+        F.min("user_name").alias("user_name"),
+        F.min("valid_from").alias("valid_from"),
+        F.sum("n").alias("event_count"),
     )
-    starts = scanned.where(~F.col("user_name").eqNullSafe(F.col("previous.user_name")))
+    accounts = cut_lineage(accounts)
+    renamed = accounts.where("renamed")
+    runs = _runs_of_renamed(named.join(broadcast_if_small(renamed.select("user_id")), "user_id", "left_semi"), renamed)
+    constant = accounts.where(~F.col("renamed")).drop("renamed").withColumn("version", F.lit(1))
+    return runs.unionByName(constant, allowMissingColumns=True)
+
+
+def _runs_of_renamed(named: DataFrame, accounts: DataFrame) -> DataFrame:
+    user, one = ["user_id"], F.lit(1)
+    scanned = with_preceding(named, user, ["event_time", "seq"], was=running_last("user_name"), index=running_sum(one))
+    starts = scanned.where(~F.col("user_name").eqNullSafe(F.col("was"))).drop("seq", "was")
     # A run is closed by the start of the next one, or by a marker behind the user's last event.
-    markers = scanned.groupBy("user_id").agg(F.count("*").alias("index"))
-    edges = starts.select("user_id", "index", "event_time", "user_name").unionByName(markers, allowMissingColumns=True)
-    closed = with_preceding(
-        edges,
-        ["user_id"],
-        ["index"],
-        run=running_max(F.struct("index", "event_time", "user_name")),
-        version=running_sum(F.lit(1)),
-    )
+    markers = accounts.select("user_id", F.col("event_count").alias("index"))
+    edges = starts.unionByName(markers, allowMissingColumns=True)
+    run = running_last(F.struct("index", "event_time", "user_name"))
+    closed = with_preceding(edges, user, ["index"], run=run, version=running_sum(one))
     return closed.where(F.col("version") > 0).select(
         "user_id",
         F.col("version").cast("int"),

@@ -18,6 +18,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A JSON object that repeats a member is still well formed; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A mistyped field is null, and the other fields of its record are kept.
+    "spark.sql.json.enablePartialResults": "true",
 }
 
 # These only affect speed, so a value that the caller has set is left alone.

@@ -150,6 +150,10 @@ class BatchTable(_StoredTable):
         spans = [span for span in self._spans() if before is None or span[1] < before]
         return self._merged(_widest(spans))
 
+    def has_batches(self, before: int) -> bool:
+        """Whether anything was written before a batch. Starts no Spark job."""
+        return any(last < before for _, last in self._spans())
+
     def superseded(self) -> list[str]:
         """The folders that were folded into wider ones and that a replay would not need."""
         spans = self._spans()

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.functions.times import DAY
 from pagetide.sources.tables import BatchTable
 
 # A batch that touches more dates than this is a backfill, and reads all history.
@@ -20,14 +23,16 @@ class TouchedDays:
     They only prune: the joins that follow decide which rows matter.
     """
 
+    # Days since 1970, or None for all of them.
     days: tuple[int, ...] | None
 
     @classmethod
-    def of(cls, events: DataFrame, margin: int = 0) -> TouchedDays:
-        """The dates of the events, and ``margin`` days on either side of each."""
+    def of(cls, events: DataFrame, reach: timedelta = timedelta(0)) -> TouchedDays:
+        """The dates that come within ``reach`` of the date of an event."""
         found = events.select(F.unix_date(F.to_date("event_time"))).distinct().take(_MOST_DAYS + 1)
         if len(found) > _MOST_DAYS:
             return cls(None)
+        margin = math.ceil(reach / DAY)
         return cls(tuple(sorted({row[0] + shift for row in found for shift in range(-margin, margin + 1)})))
 
     def contain(self, date: str) -> Column:
@@ -42,10 +47,14 @@ class TouchedDays:
         lasts = [day for day in self.days if day + 1 not in self.days]
         overlaps = F.lit(False)
         for first, last in zip(firsts, lasts):
-            overlaps |= (F.col(start) < _date(last + 1).cast("timestamp")) & (F.col(end) >= _date(first).cast("timestamp"))
+            opens, closes = (_date(day).cast("timestamp") for day in (first, last + 1))
+            overlaps |= (F.col(start) < closes) & (F.col(end) >= opens)
         return overlaps
 
 
+NO_DAYS = TouchedDays(())
+
+
 class EventClock:
     """The greatest event time that a stream has seen, kept per batch so that a replay sees the same."""
 

@@ -11,12 +11,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.operators.joins import without_known
+from pagetide.operators.joins import narrow_to
 from pagetide.operators.keyed import earliest_by_key, sum_by_key
 from pagetide.schemas import EVENT_COLUMNS
 from pagetide.sources.inputs import read_table, stream_events
 from pagetide.sources.tables import BatchTable
-from pagetide.streaming.history import TouchedDays
 from pagetide.streaming.runner import DRAIN, Pace, TableJob
 from pagetide.streaming.store import EventLog
 from pagetide.transforms.views import PAGES
@@ -47,8 +46,8 @@ class FirstCopies(TableJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Copies share their event time, so only the dates of the batch are searched."""
         firsts = batch.groupBy(*EVENT_COLUMNS).agg(F.min("seq").alias("seq"))
-        seen = self.log.read(before=batch_id).where(TouchedDays.of(batch).contain("event_date"))
-        self.log.write(without_known(firsts, seen, EVENT_COLUMNS), batch_id)
+        seen = narrow_to(self.log.near(batch, batch_id), batch, EVENT_COLUMNS)
+        self.log.write(firsts.join(seen, list(EVENT_COLUMNS), "left_anti"), batch_id)
 
     def read(self) -> DataFrame:
         """The distinct events so far."""
@@ -65,7 +64,6 @@ class NewDomains(TableJob):
     """Extends a domain table that starts as ``stored_domains``. Batches must come in ``seq`` order."""
 
     name = "new_domains"
-    reuses_batch = False
 
     def __init__(self, spark: SparkSession, storage: str | None, stored_domains: DataFrame):
         super().__init__(spark, storage)
@@ -78,8 +76,8 @@ class NewDomains(TableJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Announce the batch's unknown domains, then add them to the known ones."""
         unknown = batch.join(self.domains.read(before=batch_id), "domain", "left_anti")
-        new = self.announcements.append(earliest_by_key(unknown.select(*self.announcements.schema.names), ["domain"]), batch_id)
-        self.domains.append(new, batch_id)
+        firsts = earliest_by_key(unknown.select(*self.announcements.schema.names), ["domain"])
+        self.domains.append(self.announcements.append(firsts, batch_id), batch_id)
 
     def read(self) -> DataFrame:
         """The announcements so far."""
@@ -113,8 +111,8 @@ class ArticleCounts(TableJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Record the batch's unknown pages, then add their number to each domain."""
-        known = self.stored_pages.unionByName(self.new_pages.read(before=batch_id))
-        new = self.new_pages.append(without_known(batch.distinct(), known, PAGES.keys), batch_id)
+        known = narrow_to(self.stored_pages.unionByName(self.new_pages.read(before=batch_id)), batch, PAGES.keys)
+        new = self.new_pages.append(batch.distinct().join(known, list(PAGES.keys), "left_anti"), batch_id)
         self.counts.append(self._count(new, "new_pages"), batch_id)
 
     def read(self) -> DataFrame:

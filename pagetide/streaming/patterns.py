@@ -11,15 +11,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import DAY, HOUR, floor_time, millis_between
+from pagetide.functions.times import HOUR, floor_time, millis_between
 from pagetide.functions.titles import is_talk_page, subject_title
 from pagetide.operators.keyed import SIGN, changes, latest_by_key, net_changes
-from pagetide.operators.ordered import as_of_join, running_max
+from pagetide.operators.ordered import as_of_join, running_last
 from pagetide.schemas import ANONYMOUS_USER
 from pagetide.session import gather
 from pagetide.sources.inputs import stream_events
 from pagetide.sources.tables import BatchTable
-from pagetide.streaming.history import TouchedDays, newest_time
+from pagetide.streaming.history import NO_DAYS, TouchedDays, newest_time
 from pagetide.streaming.runner import DRAIN, Pace, TableJob
 from pagetide.streaming.store import EventLog
 from pagetide.transforms.events import is_human, is_registered
@@ -66,7 +66,7 @@ class UserSessions(TableJob):
             *page_and_bot_counts(),
             F.collect_set("domain").alias("domains"),
         )
-        days = TouchedDays.of(batch, margin=self.gap // DAY + 1)
+        days = TouchedDays.of(batch, self.gap) if self.sessions.has_batches(before=batch_id) else NO_DAYS
         stored = self.sessions.read(before=batch_id).where(days.overlap("session_start", "session_end"))
         nearby = stored.join(batch.select("user_id").distinct(), "user_id", "left_semi").drop(SIGN)
         merged = self._merge(fragments.drop("stretch").unionByName(nearby))
@@ -105,7 +105,6 @@ class SilentDomains(TableJob):
     """
 
     name = "silent_domains"
-    reuses_batch = False
 
     def __init__(self, spark: SparkSession, storage: str | None = None, silence: timedelta = SILENCE):
         super().__init__(spark, storage)
@@ -176,11 +175,13 @@ class CreationBursts(TableJob):
         keys = list(self._WINDOW_KEYS)
         time_start = floor_time("event_time", self.window)
         new = batch.withColumn("time_start", time_start)
-        nearby = self.log.read(before=batch_id).where(TouchedDays.of(batch, self.window // DAY + 1).contain("event_date"))
-        old = nearby.drop("event_date").withColumn("time_start", time_start).join(new.select(*keys).distinct(), keys, "left_semi")
-        pages = new.unionByName(old).groupBy(*keys, "domain", "page_id").agg(F.max(F.struct("seq", "user_name")).alias("last"))
-        windows = pages.groupBy(*keys).agg(F.max("last")["user_name"].alias("user_name"), F.count("*").alias("distinct_pages"))
-        alerts = windows.where(F.col("distinct_pages") >= self.min_pages).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        nearby = self.log.near(batch, batch_id, self.window).withColumn("time_start", time_start)
+        touched = new.unionByName(nearby.join(new.select(*keys).distinct(), keys, "left_semi"))
+        pages = touched.groupBy(*keys, "domain", "page_id").agg(F.max(F.struct("seq", "user_name")).alias("last"))
+        windows = pages.groupBy(*keys).agg(F.max("last").alias("last"), F.count("*").alias("distinct_pages"))
+        alerts = windows.where(F.col("distinct_pages") >= self.min_pages).select(
+            *keys, "last.user_name", "distinct_pages", F.lit(batch_id).cast("bigint").alias("batch_id")
+        )
         gather(self.spark, partial(self.alerts.append, alerts, batch_id), partial(self.log.write, batch, batch_id))
 
     def read(self) -> DataFrame:
@@ -222,10 +223,13 @@ class TalkPagePairs(TableJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Match the new talk pages, and the older ones whose subject title is in the batch."""
         keys = self._TITLE_KEYS
-        old = self.log.read(before=batch_id).where(TouchedDays.of(batch, self.wait // DAY + 1).contain("event_date"))
-        new_subjects = self._subjects(batch)
-        talks = self._talks(batch).unionByName(self._talks(old).join(new_subjects.select(*keys).distinct(), keys, "left_semi"))
-        subjects = new_subjects.unionByName(self._subjects(old)).join(talks.select(*keys).distinct(), keys, "left_semi")
+
+        def with_title_in(rows: DataFrame, others: DataFrame) -> DataFrame:
+            return rows.join(others.select(*keys).distinct(), keys, "left_semi")
+
+        old = self.log.near(batch, batch_id, self.wait)
+        talks = self._talks(batch).unionByName(with_title_in(self._talks(old), self._subjects(batch)))
+        subjects = with_title_in(self._subjects(batch.unionByName(old)), talks)
         gather(
             self.spark,
             lambda: self.pairs.append(self._match(talks, subjects), batch_id),
@@ -237,7 +241,7 @@ class TalkPagePairs(TableJob):
         return self.pairs.read().drop("subject_time", "subject_seq")
 
     def _match(self, talks: DataFrame, subjects: DataFrame) -> DataFrame:
-        newest = running_max(F.struct("time", "id", "page_id", "user_id"))
+        newest = running_last(F.struct("time", "id", "page_id", "user_id"))
         joined = as_of_join(talks, subjects, self._TITLE_KEYS, subject=newest)
         recent = joined.withColumn("subject", F.when(F.col("subject.time") >= F.col("time") - self.wait, F.col("subject")))
         same_user = (F.col("subject.user_id") == F.col("user_id")) & (F.col("subject.user_id") != ANONYMOUS_USER)

@@ -147,7 +147,6 @@ class HourlyCounter(TableJob):
     """Counts a stream of events by hour and domain."""
 
     name = "hourly_counter"
-    reuses_batch = False
 
     def __init__(self, spark: SparkSession, storage: str | None = None):
         super().__init__(spark, storage)

@@ -74,9 +74,6 @@ class TableJob(ABC):
     # Names the job's checkpoint.
     name: str
 
-    # Whether ``process`` reads its batch often enough to be worth caching it.
-    reuses_batch = True
-
     def __init__(self, spark: SparkSession, storage: str | None = None):
         self.spark = configure(spark)
         self.storage = storage_folder(spark, storage)
@@ -87,17 +84,9 @@ class TableJob(ABC):
 
     def start(self, stream: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
         """Start following ``stream``, from where the job last stopped."""
-        writer = stream.writeStream.foreachBatch(self._process_cached if self.reuses_batch else self.process)
-        return start(writer, f"{self.storage}/checkpoints/{self.name}", pace)
+        return start(stream.writeStream.foreachBatch(self.process), f"{self.storage}/checkpoints/{self.name}", pace)
 
     def run(self, stream: DataFrame, pace: Pace = DRAIN):
         """Follow ``stream`` until it is drained or stopped. Returns the job."""
         wait_for(self.start(stream, pace))
         return self
-
-    def _process_cached(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.process(batch, batch_id)
-        finally:
-            batch.unpersist()

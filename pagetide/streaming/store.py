@@ -10,6 +10,7 @@ Under one storage folder, the store has up to three parts and a quarantine:
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from functools import partial, reduce
 from typing import Protocol
 
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pagetide.operators.keyed import latest_by_key, sum_by_key
 from pagetide.session import gather
 from pagetide.sources.tables import BatchTable
-from pagetide.streaming.history import newest_time
+from pagetide.streaming.history import NO_DAYS, TouchedDays, newest_time
 from pagetide.streaming.runner import DRAIN, Pace, TableJob
 from pagetide.transforms.events import event_date, rejected_records, valid_events
 from pagetide.transforms.rollups import HOUR_KEYS, count_by_hour, pack_hours
@@ -51,9 +52,14 @@ class EventLog:
         """Append a batch."""
         self.table.append(events.select("*", event_date()), batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The logged events."""
-        return self.table.read(before)
+        return self.table.read()
+
+    def near(self, batch: DataFrame, batch_id: int, reach: timedelta = timedelta(0)) -> DataFrame:
+        """The events of earlier batches on the dates that come within ``reach`` of this one's events."""
+        days = TouchedDays.of(batch, reach) if self.table.has_batches(before=batch_id) else NO_DAYS
+        return self.table.read(before=batch_id).where(days.contain("event_date")).drop("event_date")
 
 
 class KeyedTables:
@@ -171,6 +177,10 @@ class Consumer(TableJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Write a decoded batch to the quarantine, which also fills the cache, then to all parts at once."""
-        self.quarantine.append(rejected_records(batch), batch_id)
-        events = valid_events(batch)
-        gather(self.spark, *(partial(part.write, events, batch_id) for part in self.parts))
+        batch.persist()
+        try:
+            self.quarantine.append(rejected_records(batch), batch_id)
+            events = valid_events(batch)
+            gather(self.spark, *(partial(part.write, events, batch_id) for part in self.parts))
+        finally:
+            batch.unpersist()

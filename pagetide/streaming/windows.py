@@ -96,7 +96,6 @@ class SlidingBotPages(TableJob):
     """Bot pages per domain in six-hour windows that start every hour, however late the events come."""
 
     name = "sliding_bot_pages"
-    reuses_batch = False
 
     def __init__(self, spark: SparkSession, storage: str | None = None, hours: int = reports.REPORT_HOURS):
         super().__init__(spark, storage)
@@ -128,7 +127,6 @@ class TopUsers(TableJob):
     """Refreshes the user ranking after every batch, from each user's counts per hour."""
 
     name = "top_users"
-    reuses_batch = False
 
     def __init__(self, spark: SparkSession, storage: str | None = None, k: int = reports.TOP_USERS):
         super().__init__(spark, storage)

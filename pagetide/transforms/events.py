@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagetide.functions.strict_json import declared_fields, with_parsed_json
+from pagetide.functions.columns import computed_once
+from pagetide.functions.strict_json import with_declared_fields
 from pagetide.functions.times import MILLISECOND, floor_time, millis_between, parse_instant
 from pagetide.schemas import ANONYMOUS_USER, EVENT_COLUMNS, FLAT_EVENT, RAW_EVENT, RAW_FIELD_PATHS
 
@@ -78,11 +79,9 @@ def arrival_delay() -> Column:
 
 
 def _decode(records: DataFrame, schema: StructType, paths: Mapping[str, str]) -> DataFrame:
-    parsed = with_parsed_json(records, F.col("payload").cast("string"), "_json")
-    found = declared_fields(F.col("_json"), schema)
-    fields = {name: found[paths[name]] for name in EVENT_COLUMNS}
-    typed = parsed.withColumns(fields).withColumn("event_time", parse_instant("event_time"))
-    typed = typed.withColumns(
+    parsed = with_declared_fields(records, F.col("payload").cast("string"), schema, "_json")
+    fields = {name: F.col(f"_json.{paths[name]}") for name in EVENT_COLUMNS}
+    typed = parsed.withColumns(fields | {"event_time": parse_instant(fields["event_time"])}).withColumns(
         {
             "event_time": floor_time("event_time", MILLISECOND),
             "user_id": F.coalesce("user_id", F.lit(ANONYMOUS_USER)),
@@ -91,4 +90,4 @@ def _decode(records: DataFrame, schema: StructType, paths: Mapping[str, str]) ->
     reason = F.when(F.col("_json").isNull(), NOT_JSON)
     for name in EVENT_COLUMNS:
         reason = reason.when(F.col(name).isNull(), name)
-    return typed.withColumn("reason", reason).drop("_json")
+    return typed.select(*records.columns, computed_once(*EVENT_COLUMNS, reason.alias("reason")))

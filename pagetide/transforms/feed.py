@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.strict_json import with_parsed_json
+from pagetide.functions.columns import computed_once
+from pagetide.functions.strict_json import is_well_formed
 
 # The frame type that carries events, which is also the type of a frame that names none.
 MESSAGE = "message"
@@ -22,19 +23,15 @@ def split_frames(captures: DataFrame, keep_empty: bool = False) -> DataFrame:
     ``keep_empty``, a capture without frames stays as one row with a null ``frame_no``.
     """
     kept = [name for name in captures.columns if name != "body"]
-    frames = F.array_remove(F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), r"\n\n+|\A\n|\n\z"), "")
+    blank_line = F.lit("\n\n")
+    text = F.concat(blank_line, F.replace("body", F.lit("\r\n"), F.lit("\n")), blank_line)
     explode = F.posexplode_outer if keep_empty else F.posexplode
+    frames = captures.select(*kept, explode(F.array_remove(F.split(text, r"\n\n+"), "")).alias("index", "frame"))
     named_type = F.try_element_at(_field_values("event"), F.lit(-1))
-    return (
-        captures.select(*kept, explode(frames).alias("index", "frame"))
-        .withColumns({"named_type": named_type, "data": _field_values("data")})
-        .select(
-            *kept,
-            (F.col("index") + 1).alias("frame_no"),
-            F.when(F.col("named_type") != "", F.col("named_type")).otherwise(MESSAGE).alias("frame_type"),
-            F.when(F.size("data") > 0, F.array_join("data", "\n")).alias("payload"),
-        )
-    )
+    fields = frames.withColumns({"named_type": named_type, "data": _field_values("data")})
+    frame_type = F.when(F.col("named_type") != "", F.col("named_type")).otherwise(MESSAGE).alias("frame_type")
+    payload = F.when(F.size("data") > 0, F.array_join("data", "\n")).alias("payload")
+    return fields.select(*kept, (F.col("index") + 1).alias("frame_no"), computed_once(frame_type, payload))
 
 
 def is_message() -> Column:
@@ -50,11 +47,12 @@ def feed_messages(captures: DataFrame) -> DataFrame:
 
 def drop_malformed(records: DataFrame) -> DataFrame:
     """Keep the records whose payload is one well-formed JSON value, of whatever kind."""
-    parsed = with_parsed_json(records, F.col("payload").cast("string"), "_json")
-    return parsed.where(F.col("_json").isNotNull()).drop("_json")
+    return records.where(is_well_formed(F.col("payload").cast("string")))
 
 
 def _field_values(name: str) -> Column:
     """The values of a frame's lines with this field name, less one leading space each."""
     # (?d) makes LF the only line end, so that U+2028 or a stray CR stays part of the value.
-    return F.regexp_extract_all("frame", F.lit(rf"(?dm)^{name}(?:: ?(.*))?$"), 1)
+    # Searching for a literal LF and name is several times faster than anchoring with ^.
+    pattern = rf"(?d)\n{name}(?:: ?(.*))?(?!.)"
+    return F.regexp_extract_all(F.concat(F.lit("\n"), "frame"), F.lit(pattern), 1)

@@ -76,7 +76,7 @@ def test_every_record_is_either_valid_or_rejected_untouched(spark):
 
 def test_filters_do_not_repeat_the_parse(spark, sample_dir):
     plan = plan_of(valid_events(decode_raw(spark.read.parquet(f"{sample_dir}/raw_topic.parquet"))))
-    assert plan.count("parseJson") == 1
+    assert plan.count("_pair\":[") == 1
 
 
 def test_iso_times(spark):

@@ -12,7 +12,7 @@ from pagetide.operators.bloom import build_filter, probe_filter
 from pagetide.operators.communities import find_communities
 from pagetide.operators.components import connected_components
 from pagetide.operators.cooccurrence import count_shared, distinct_group_sets, groups_of_members
-from pagetide.operators.joins import broadcast_if_small, join_within, without_known
+from pagetide.operators.joins import broadcast_if_small, join_within, narrow_to
 from pagetide.operators.keyed import SIGN, changes, earliest_by_key, latest_by_key, net_changes
 from pagetide.operators.ordered import (
     SLICE,
@@ -119,7 +119,7 @@ def test_range_join_with_and_without_broadcast(spark, setting, limit):
 def test_size_checked_joins_agree_on_both_sides_of_the_limit(spark, setting, limit):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     few, many = spark.range(90, 110), spark.range(100)
-    assert sorted(row.id for row in without_known(few, many, ["id"], limit).collect()) == list(range(100, 110))
+    assert sorted(row.id for row in narrow_to(many, few, ["id"], limit).collect()) == list(range(90 if limit else 0, 100))
     assert ("BroadcastHashJoin" in plan_of(many.join(broadcast_if_small(few, limit), "id"))) == bool(limit)
 
 
