@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.operators.ordered import with_position
-from pagetide.streaming.store import EventLog, HourlyCounts, KeyedTables
+from pagetide.streaming.store import EventStore
 from pagetide.transforms import documents, reports
 from pagetide.transforms.reports import RANGE_KEYS, Moment
 
@@ -22,9 +22,8 @@ class Reports:
 
     def __init__(self, spark: SparkSession, storage: str):
         self.spark = spark
-        self._log = EventLog(spark, storage)
-        self._keyed = KeyedTables(spark, storage)
-        self._hourly = HourlyCounts(spark, storage)
+        store = EventStore(spark, storage)
+        self._log, self._keyed, self._hourly = store.log, store.keyed, store.hourly.counts
 
     def domain_statistics(self, as_of: Moment | None = None) -> DataFrame:
         """Pages per domain in each of the last six finished hours."""
@@ -70,7 +69,8 @@ class Reports:
         return documents.single_report_hour(self.spark, as_of), reports.recent_hours(self._hourly.read(), as_of)
 
     def _question(self, **arguments) -> DataFrame:
-        return self.spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in arguments.items()))
+        columns = (F.lit(value).alias(name) for name, value in arguments.items())
+        return self.spark.range(1, numPartitions=1).select(*columns)
 
 
 def _or_now(as_of: Moment | None) -> Moment:

@@ -1,4 +1,4 @@
-"""The command line: ``list``, ``run``, ``ingest`` and ``report``."""
+"""The command line: ``list``, ``run``, ``ingest``, ``audit`` and ``report``."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from pagetide.sources.tables import SnapshotTable
 from pagetide.sources.topics import KafkaTopic
 from pagetide.streaming.pipeline import run_application
 from pagetide.streaming.runner import Pace
+from pagetide.streaming.store import EventStore
 
 # How the text of an option is read, by the annotation of its parameter. Everything else stays text.
 _OPTION_TYPES = {"int": int, "float": float}
@@ -47,9 +48,14 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--kafka", metavar="SERVERS", help="pass records through Kafka instead of folders")
     ingest.add_argument("--raw-topic", default="input_stream")
     ingest.add_argument("--flat-topic", default="output_stream")
+    ingest.add_argument("--adopt-from", metavar="FOLDER", help="start a new store from the stored_ tables there")
     _add_pace(ingest)
     ingest.set_defaults(command=_ingest)
 
+    audit = commands.add_parser("audit", help="check the tables of an event store against its event log")
+    audit.add_argument("--storage", required=True, help="folder of the event store")
+    audit.set_defaults(command=_audit)
+
     reports = commands.add_parser("report", help="print a report's JSON from an event store")
     names = reports.add_subparsers(required=True, metavar="REPORT")
     for name, method in vars(Reports).items():
@@ -92,7 +98,8 @@ def _pace(arguments: argparse.Namespace) -> Pace:
 
 def _call(first: object, arguments: argparse.Namespace):
     names = (parameter.name for parameter in _parameters(arguments.function))
-    return arguments.function(first, **{name: _pace(arguments) if name == "pace" else getattr(arguments, name) for name in names})
+    values = {name: _pace(arguments) if name == "pace" else getattr(arguments, name) for name in names}
+    return arguments.function(first, **values)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -110,11 +117,16 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
-    captures = stream_capture_files(build_session(master=arguments.master), arguments.captures, arguments.files_per_batch)
+    spark = build_session(master=arguments.master)
+    captures = stream_capture_files(spark, arguments.captures, arguments.files_per_batch)
     topics = None
     if arguments.kafka:
         topics = KafkaTopic(arguments.kafka, arguments.raw_topic), KafkaTopic(arguments.kafka, arguments.flat_topic)
-    run_application(captures, arguments.storage, _pace(arguments), topics)
+    run_application(captures, arguments.storage, _pace(arguments), topics, arguments.adopt_from)
+
+
+def _audit(arguments: argparse.Namespace) -> None:
+    EventStore(build_session(master=arguments.master), arguments.storage).audit().show()
 
 
 def _report(arguments: argparse.Namespace) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,10 @@ from pagetide.operators.ordered import running_sum, with_preceding
 from pagetide.schemas import EVENT_COLUMNS
 from pagetide.sources.inputs import read_events, read_table
 from pagetide.transforms.events import arrival_delay, event_date
-from pagetide.transforms.rollups import ALLOWED_LATENESS, page_and_bot_counts, pair_maps
+from pagetide.transforms.rollups import ALLOWED_LATENESS, audit_hours, page_and_bot_counts, repair_hours
+
+# The waits between the end of an hour and its publication that are worth comparing.
+LATENESS_CHOICES = tuple(timedelta(minutes=minutes) for minutes in (0, 1, 10, 30, 60, 360, 1440))
 
 _PERCENTILES = (50, 95, 99)
 
@@ -36,6 +40,29 @@ def correct_late_hours(events: DataFrame, lateness: timedelta = ALLOWED_LATENESS
     return counts.where(F.col("late_count") > 0)
 
 
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many events and hourly counts each choice of allowed lateness would get wrong."""
+    return weigh_lateness(read_events(spark, data_dir))
+
+
+def weigh_lateness(events: DataFrame, choices: Sequence[timedelta] = LATENESS_CHOICES) -> DataFrame:
+    """For each choice, the events that arrive after their hour is published and the counts that they leave too low.
+
+    The events are read once for all choices. A count is that of one hour and domain.
+    """
+    time_start = hour_of("event_time")
+    late = (F.count_if(F.col("broker_time") >= time_start + (HOUR + choice)) for choice in choices)
+    counts = events.groupBy(time_start, "domain").agg(F.count("*").alias("events"), F.array(*late).alias("late"))
+    seconds = F.lit([int(choice.total_seconds()) for choice in choices])
+    per_choice = counts.select("events", F.posexplode("late").alias("choice", "late"))
+    return per_choice.groupBy(seconds[F.col("choice")].alias("lateness_seconds")).agg(
+        F.sum("late").alias("late_events"),
+        (F.sum("late") / F.sum("events")).alias("late_share"),
+        F.count_if(F.col("late") > 0).alias("low_counts"),
+        F.avg((F.col("late") > 0).cast("int")).alias("low_share"),
+    )
+
+
 def redelivered_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the events that were delivered more than once and so inflate the counts."""
     return group_copies(read_events(spark, data_dir))
@@ -61,7 +88,9 @@ def timeline_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_overwrites(events: DataFrame) -> DataFrame:
     """Count slots (a domain and an exact time), slots claimed by several pages, and pages that win none."""
     day = ["domain", "event_date"]
-    claims = events.groupBy("domain", "event_time", "page_id").agg(F.count("*").alias("events"), F.max("seq").alias("seq"))
+    claims = events.groupBy("domain", "event_time", "page_id").agg(
+        F.count("*").alias("events"), F.max("seq").alias("seq")
+    )
     slots = claims.groupBy("domain", "event_time").agg(
         F.sum("events").alias("events"), F.count("*").alias("pages"), F.max_by("page_id", "seq").alias("winner")
     )
@@ -116,26 +145,6 @@ def audit_stored_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_hours(read_table(spark, data_dir, "stored_hours"))
 
 
-def audit_hours(hours: DataFrame) -> DataFrame:
-    """Classify each stored span and total its maps. A total is null if its row is missing.
-
-    A span counts as ``overwritten`` if its mirror image exists, the trace that a late event leaves
-    in a writer that flushes whenever the hour changes.
-    """
-    start, end = F.col("time_start"), F.col("time_end")
-    mirrors = hours.where(end < start).select(end.alias("time_start"), start.alias("time_end")).distinct()
-    spans = pair_maps(hours).join(mirrors.withColumn("mirrored", F.lit(True)), ["time_start", "time_end"], "left")
-
-    def total(statistics: str) -> Column:
-        return F.aggregate(F.map_values(statistics), F.lit(0).cast("bigint"), lambda sum_, n: sum_ + F.zeroifnull(n))
-
-    domains = F.array_union(*(F.coalesce(F.map_keys(name), F.array()) for name in ("everyone", "bots")))
-    return spans.select(
-        start,
-        end,
-        F.when(end == start + HOUR, "hour").when(end < start, "reversed").otherwise("stretched").alias("span_kind"),
-        F.col("mirrored").isNotNull().alias("overwritten"),
-        total("everyone").alias("page_total"),
-        total("bots").alias("bot_total"),
-        F.size(domains).cast("bigint").alias("domain_count"),
-    )
+def repair_stored_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover one-hour counts from the stored rollup's stretched and reversed spans, and mark the lost hours."""
+    return repair_hours(read_table(spark, data_dir, "stored_hours"))

@@ -67,7 +67,8 @@ def find_spikes(events: DataFrame, min_pages: int = SPIKE_MIN_PAGES, factor: flo
         F.max_by("user_id", rank).alias("top_user_id"),
         F.max("page_count").alias("top_user_pages"),
     )
-    day_before = Window.partitionBy("domain").orderBy(F.unix_seconds("time_start")).rangeBetween(-BASELINE_HOURS * 3600, -1)
+    by_second = Window.partitionBy("domain").orderBy(F.unix_seconds("time_start"))
+    day_before = by_second.rangeBetween(-BASELINE_HOURS * 3600, -1)
     compared = hours.withColumn("before", F.zeroifnull(F.sum("page_count").over(day_before)))
     pages = F.col("page_count")
     return compared.where((pages >= min_pages) & (pages * BASELINE_HOURS > F.col("before") * factor)).select(
@@ -101,6 +102,24 @@ def trace_growth(stored_pages: DataFrame, events: DataFrame) -> DataFrame:
     return days.withColumn("article_count", F.sum("new_pages").over(so_far)).where(F.col("event_date").isNotNull())
 
 
+def split_domain_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sites whose pages are counted under several spellings of their host name."""
+    return find_spellings(read_events(spark, data_dir))
+
+
+def find_spellings(events: DataFrame) -> DataFrame:
+    """Each spelling of a host that has several, differing in case or outer spaces, with the ``usual_spelling``.
+
+    Reports compare domains exactly, so ``page_share`` is how much of the host a spelling's row shows.
+    """
+    counts = events.groupBy("domain").agg(F.count("*").alias("page_count"))
+    host = Window.partitionBy(F.lower(F.trim("domain")))
+    busiest = F.min(F.struct(-F.col("page_count"), "domain")).over(host)["domain"]
+    share = F.col("page_count") / F.sum("page_count").over(host)
+    spellings = counts.select("domain", busiest.alias("usual_spelling"), "page_count", share.alias("page_share"))
+    return spellings.where(F.col("page_share") < 1)
+
+
 def namespace_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each domain's pages into articles and talk, user, category, template and file pages."""
     return count_namespaces(read_events(spark, data_dir))

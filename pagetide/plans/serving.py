@@ -68,7 +68,8 @@ def serve_catalog_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_user_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every pages-by-user request from the stored user table, which holds one page per user."""
     calls = read_requests(spark, data_dir, "pages_by_user").select("request_id", "user_id").distinct()
-    users = read_table(spark, data_dir, "stored_users").select("user_id", F.array(documents.page_entry()).alias("pages"))
+    pages = F.array(documents.page_entry()).alias("pages")
+    users = read_table(spark, data_dir, "stored_users").select("user_id", pages)
     document = F.when(F.col("user_id").isNotNull(), documents.user_pages_document(F.col("pages")))
     return calls.join(users, "user_id", "left").select("request_id", "user_id", document.alias("document"))
 
@@ -107,8 +108,8 @@ def serve_all_requests(
         page_by_id=_page_answers(asked, catalog),
         created_pages=active_users,
     )
-    stored = SnapshotTable(spark, f"{storage_folder(spark, storage)}/answers", sort_by=["question", "part"]).write(answers)
-    first_parts = stored.groupBy("question").agg(
+    table = SnapshotTable(spark, f"{storage_folder(spark, storage)}/answers", sort_by=["question", "part"])
+    first_parts = table.write(answers).groupBy("question").agg(
         F.count("*").alias("parts"), F.max(F.when(F.col("part") == 1, F.col("document"))).alias("document")
     )
     failed = F.col("error").isNotNull()
@@ -122,6 +123,23 @@ def serve_all_requests(
     )
 
 
+def request_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each day's calls per route, how many fail, and how many a cache of answers would have served."""
+    return count_calls(read_table(spark, data_dir, "report_requests"))
+
+
+def count_calls(requests: DataFrame) -> DataFrame:
+    """Calls, errors and distinct questions by date and route. ``repeat_share`` is of the calls without an error."""
+    answerable = F.when(F.col("error").isNull(), F.col("question"))
+    counts = _calls(requests).groupBy("request_date", "route").agg(
+        F.count("*").alias("call_count"),
+        F.count("error").alias("error_count"),
+        F.count_distinct(answerable).alias("question_count"),
+    )
+    answered = F.col("call_count") - F.col("error_count")
+    return counts.withColumn("repeat_share", F.try_divide(answered - F.col("question_count"), answered))
+
+
 def page_lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay page requests against the events that had arrived by each request's time."""
     return replay_lookups(page_lookups(read_requests(spark, data_dir, "page_by_id")), read_events(spark, data_dir))
@@ -153,10 +171,11 @@ def _calls(requests: DataFrame) -> DataFrame:
     """Each call once, with only the arguments of its route, its ``question`` and any ``error``."""
     calls = requests.withColumn("report_hour", hour_of("requested_at"))
     route = F.col("route")
-    used = [
-        F.when(route.isin([name for name, takes in ROUTES.items() if argument in takes]), F.col(argument)).alias(argument)
-        for argument in _ARGUMENTS
-    ]
+
+    def if_used(argument: str) -> Column:
+        routes = [name for name, takes in ROUTES.items() if argument in takes]
+        return F.when(route.isin(routes), F.col(argument)).alias(argument)
+
     error = (
         F.when(~route.isin(list(ROUTES)), "Unknown route")
         .when((route == "pages_by_user") & F.col("user_id").isNull(), "Missing user_id")
@@ -164,7 +183,8 @@ def _calls(requests: DataFrame) -> DataFrame:
         .when((route == "page_by_id") & F.col("page_id").isNull(), "Missing page_id")
         .when(route == "created_pages", reports.range_error(parse_bound("range_start"), parse_bound("range_end")))
     )
-    distinct = calls.select("request_id", "route", *used).distinct()
+    request_date = F.to_date("requested_at").alias("request_date")
+    distinct = calls.select("request_id", request_date, "route", *map(if_used, _ARGUMENTS)).distinct()
     return distinct.withColumns({"question": _question(route, _ARGUMENTS), "error": error})
 
 
@@ -239,6 +259,7 @@ def _top_users_answers(report_hours: DataFrame, events: DataFrame, part_size: in
     )
     parts = collect_parts(with_position(titles, keys, ["seq"]), keys, "page_title", part_size)
     start, end = reports.report_window(F.col("report_hour"), lag_hours=reports.TOP_USERS_LAG_HOURS)
-    report = parts.join(leaders, keys).withColumns({"page_titles": F.col("items"), "time_start": start, "time_end": end})
+    titled = parts.withColumnRenamed("items", "page_titles").join(leaders, keys)
+    report = titled.withColumns({"time_start": start, "time_end": end})
     listed = documents.top_users_documents(report, "report_hour", "part")
     return report_hours.join(listed, "report_hour", "left").fillna({"part": 1, "document": "[]"})

@@ -26,11 +26,25 @@ FOLD_WIDTH = 16
 
 
 class _StoredTable:
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()):
+    """Files are split by ``partition_by`` and ordered by ``sort_by``.
+
+    Columns in ``lookup_by`` get Parquet Bloom filters, so that a search for one value skips the
+    row groups that lack it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        lookup_by: Sequence[str] = (),
+    ):
         self.spark = configure(spark)
         self.folder = Folder(spark, path)
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
+        self.lookup_by = list(lookup_by)
         self._schema: StructType | None = None
 
     @property
@@ -52,6 +66,11 @@ class _StoredTable:
             raise ValueError(f"{self.folder.path} holds {self.schema.simpleString()}, not {schema.simpleString()}.")
         return self
 
+    def empty(self) -> DataFrame:
+        """The table's columns without rows, in a form that the optimiser knows to be empty."""
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+        return self.spark.range(1).select(*nulls).limit(0)
+
     def _publish(self, rows: DataFrame, name: str) -> None:
         rows = rows.select(*self.schema.names)
         if self.partition_by:
@@ -59,14 +78,16 @@ class _StoredTable:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        writer = rows.write.partitionBy(*self.partition_by).option("parquet.bloom.filter.adaptive.enabled", True)
+        for column in self.lookup_by:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True)
         draft = self.folder.draft_name()
-        rows.write.partitionBy(*self.partition_by).parquet(self.folder.child(draft))
+        writer.parquet(self.folder.child(draft))
         self.folder.publish(draft, name)
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
         if not names:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(*nulls).limit(0)
+            return self.empty()
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*map(self.folder.child, names)).select(*self.schema.names)
 
@@ -117,16 +138,18 @@ class BatchTable(_StoredTable):
         spark: SparkSession,
         path: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        partition_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
+        **layout: Sequence[str],
     ):
-        super().__init__(spark, path, partition_by, sort_by)
+        super().__init__(spark, path, **layout)
         self._merge = merge
 
     def seed(self, rows: DataFrame) -> None:
-        """Give a new table its initial rows. Does nothing on a table that is in use."""
-        if not self._spans():
+        """Give a new table its initial rows. Calling it again changes nothing."""
+        spans = self._spans()
+        if not spans:
             self._publish(rows, _span_name(self.SEED, self.SEED))
+        elif (self.SEED, self.SEED) not in spans:
+            raise ValueError(f"{self.folder.path} is already in use, so it cannot be given initial rows.")
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add one batch and return it as read back. Appending the newest batch again changes nothing."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.times import HOUR, floor_time, millis_between
 from pagetide.functions.titles import is_talk_page, subject_title
+from pagetide.operators.joins import narrow_to
 from pagetide.operators.keyed import SIGN, changes, latest_by_key, net_changes
 from pagetide.operators.ordered import as_of_join, running_last
 from pagetide.schemas import ANONYMOUS_USER
@@ -223,13 +224,9 @@ class TalkPagePairs(TableJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Match the new talk pages, and the older ones whose subject title is in the batch."""
         keys = self._TITLE_KEYS
-
-        def with_title_in(rows: DataFrame, others: DataFrame) -> DataFrame:
-            return rows.join(others.select(*keys).distinct(), keys, "left_semi")
-
         old = self.log.near(batch, batch_id, self.wait)
-        talks = self._talks(batch).unionByName(with_title_in(self._talks(old), self._subjects(batch)))
-        subjects = with_title_in(self._subjects(batch.unionByName(old)), talks)
+        talks = self._talks(batch).unionByName(narrow_to(self._talks(old), self._subjects(batch), keys))
+        subjects = narrow_to(self._subjects(batch.unionByName(old)), talks.select(*keys).distinct(), keys)
         gather(
             self.spark,
             lambda: self.pairs.append(self._match(talks, subjects), batch_id),

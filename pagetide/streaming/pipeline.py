@@ -20,12 +20,15 @@ from pagetide.sources.inputs import read_table, stream_parquet, stream_table
 from pagetide.sources.tables import SnapshotTable
 from pagetide.sources.topics import FolderTopic, Topic
 from pagetide.streaming.runner import DRAIN, Pace, TableJob, run_stages, start, wait_for
-from pagetide.streaming.store import Consumer, EventLog, HourlyCounts, HourlyStats, KeyedTables
+from pagetide.streaming.store import Consumer, EventLog, EventStore, HourlyCounts, HourlyStats, KeyedTables
 from pagetide.transforms import reports
-from pagetide.transforms.events import complete_events, decode_flat, decode_raw, encode_flat
+from pagetide.transforms.events import complete_events, decode_flat, decode_raw, encode_flat, valid_events
 from pagetide.transforms.feed import FEED_SEQ_TYPE, drop_malformed, feed_messages
 from pagetide.transforms.reports import DEFAULT_REPORT_TIME, Moment
-from pagetide.transforms.rollups import HOUR_KEYS, with_listed_statistics
+from pagetide.transforms.rollups import HOUR_KEYS, repair_hours, with_listed_statistics
+
+# The input table that each keyed table can start from.
+ADOPTED_TABLES = {"users": "stored_users", "page_by_id": "stored_pages", "domains": "stored_domains"}
 
 # Where the restart drill stops its first run, unless it is given another arrival time.
 DEFAULT_STOP_TIME = datetime(2024, 1, 24, 12, 30, tzinfo=timezone.utc)
@@ -41,14 +44,31 @@ def start_flattening(records: DataFrame, flat_topic: Topic, storage: str, pace:
     return start(flat_topic.writer(encode_flat(decode_raw(records))), f"{storage}/checkpoints/flatten", pace)
 
 
-def start_consuming(records: DataFrame, storage: str, pace: Pace = DRAIN) -> StreamingQuery:
-    """Write flat records to every part of the event store, which is all that the eight reports need."""
-    spark = records.sparkSession
-    parts = [EventLog(spark, storage), KeyedTables(spark, storage), HourlyStats(spark, storage)]
-    return Consumer(spark, storage, decode_flat, parts).start(records, pace)
-
+def start_consuming(
+    records: DataFrame, storage: str, pace: Pace = DRAIN, adopt_from: str | None = None
+) -> StreamingQuery:
+    """Write flat records to every part of the event store.
 
-def run_application(captures: DataFrame, storage: str, pace: Pace = DRAIN, topics: tuple[Topic, Topic] | None = None) -> None:
+    A new store can start from the ``stored_`` tables of an earlier system, in the data folder ``adopt_from``.
+    """
+    spark = records.sparkSession
+    store = EventStore(spark, storage)
+    if adopt_from is not None:
+        for part in store.parts:
+            part.create(valid_events(decode_flat(records)))
+        for name, source in ADOPTED_TABLES.items():
+            store.keyed.adopt(name, read_table(spark, adopt_from, source))
+        store.hourly.adopt(repair_hours(read_table(spark, adopt_from, "stored_hours")))
+    return Consumer(spark, storage, decode_flat, store.parts).start(records, pace)
+
+
+def run_application(
+    captures: DataFrame,
+    storage: str,
+    pace: Pace = DRAIN,
+    topics: tuple[Topic, Topic] | None = None,
+    adopt_from: str | None = None,
+) -> None:
     """Run all three stages, from a stream of feed captures to the event store.
 
     ``topics`` are the raw and the flat topic; by default both are folders under ``storage``.
@@ -59,15 +79,18 @@ def run_application(captures: DataFrame, storage: str, pace: Pace = DRAIN, topic
         pace,
         lambda: start_publishing(captures, raw, storage, pace),
         lambda: start_flattening(raw.stream(spark), flat, storage, pace),
-        lambda: start_consuming(flat.stream(spark), storage, pace),
+        lambda: start_consuming(flat.stream(spark), storage, pace, adopt_from),
     )
 
 
-def publish_feed_messages(spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN) -> DataFrame:
+def publish_feed_messages(
+    spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN
+) -> DataFrame:
     """Read captured feeds and publish every JSON message to the raw topic."""
     storage = storage_folder(spark, storage)
     topic = FolderTopic(f"{storage}/raw_topic", FEED_SEQ_TYPE)
-    wait_for(start_publishing(stream_table(spark, data_dir, "feed_captures", pace.files_per_batch), topic, storage, pace))
+    captures = stream_table(spark, data_dir, "feed_captures", pace.files_per_batch)
+    wait_for(start_publishing(captures, topic, storage, pace))
     return topic.read(spark).select("seq.*", F.col("payload").cast("string"))
 
 
@@ -105,10 +128,33 @@ def ingest_event_log(spark: SparkSession, data_dir: str, storage: str | None = N
     """Parse and validate the raw topic into the dated event log, with bad records quarantined."""
     storage = storage_folder(spark, storage)
     log = EventLog(spark, storage)
-    Consumer(spark, storage, decode_raw, [log]).run(stream_table(spark, data_dir, "raw_topic", pace.files_per_batch), pace)
+    records = stream_table(spark, data_dir, "raw_topic", pace.files_per_batch)
+    Consumer(spark, storage, decode_raw, [log]).run(records, pace)
     return log.read()
 
 
+def adopt_stored_tables(
+    spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN
+) -> DataFrame:
+    """Start an event store from an earlier system's tables, go on with the flat topic, and list the keyed rows.
+
+    The stored rollup is repaired on the way, so the hourly reports reach back before the change.
+    """
+    storage = storage_folder(spark, storage)
+    records = stream_table(spark, data_dir, "flat_topic", pace.files_per_batch)
+    wait_for(start_consuming(records, storage, pace, adopt_from=data_dir))
+    return KeyedTables(spark, storage).read_all()
+
+
+def feed_to_audited_store(
+    spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN
+) -> DataFrame:
+    """Run all three streams from the feed to the event store, and check each stored table against the event log."""
+    storage = storage_folder(spark, storage)
+    run_application(stream_table(spark, data_dir, "feed_captures", pace.files_per_batch), storage, pace)
+    return EventStore(spark, storage).audit()
+
+
 def feed_to_domain_statistics(
     spark: SparkSession,
     data_dir: str,
@@ -135,9 +181,10 @@ def raw_topic_to_top_users(
     storage = storage_folder(spark, storage)
     topic = FolderTopic(f"{storage}/flat_topic", files_per_batch=pace.files_per_batch)
     log = EventLog(spark, storage)
+    records = stream_table(spark, data_dir, "raw_topic", pace.files_per_batch)
     run_stages(
         pace,
-        lambda: start_flattening(stream_table(spark, data_dir, "raw_topic", pace.files_per_batch), topic, storage, pace),
+        lambda: start_flattening(records, topic, storage, pace),
         lambda: Consumer(spark, storage, decode_flat, [log]).start(topic.stream(spark), pace),
     )
     return reports.top_users(log.read(), as_of).drop("time_start", "time_end")
@@ -180,9 +227,8 @@ def resume_after_stop(
         events = complete_events(stream_parquet(spark, inbox.all_versions, inbox.schema))
         return HourlyCounter(spark, storage).run(events).counts.read()
 
-    first_run = deliver_and_count(recorded.where(arrived), 0).select("time_start", "domain", "page_count")
+    keys = ["time_start", "domain"]
+    first_run = deliver_and_count(recorded.where(arrived), 0).select(*keys, F.col("page_count").alias("count_at_stop"))
     at_stop = SnapshotTable(spark, f"{storage}/counts_at_stop").write(first_run, version=0)
-    final = deliver_and_count(recorded.where(~arrived), 1)
-    return final.join(at_stop.withColumnRenamed("page_count", "count_at_stop"), ["time_start", "domain"], "left").select(
-        "time_start", "domain", F.zeroifnull("count_at_stop").alias("count_at_stop"), "page_count", "bot_count"
-    )
+    final = deliver_and_count(recorded.where(~arrived), 1).join(at_stop, keys, "left")
+    return final.select(*keys, F.zeroifnull("count_at_stop").alias("count_at_stop"), "page_count", "bot_count")

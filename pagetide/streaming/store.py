@@ -27,6 +27,9 @@ from pagetide.transforms.events import event_date, rejected_records, valid_event
 from pagetide.transforms.rollups import HOUR_KEYS, count_by_hour, pack_hours
 from pagetide.transforms.views import KEYED_TABLES
 
+# The ids that reports look up one at a time.
+_LOOKUP_IDS = {"user_id", "page_id"}
+
 
 class StorePart(Protocol):
     """A set of tables that follows the valid events."""
@@ -41,8 +44,10 @@ class StorePart(Protocol):
 class EventLog:
     """All valid events, redelivered and late ones included, laid out by ``event_date``."""
 
-    def __init__(self, spark: SparkSession, storage: str, name: str = "event_log"):
-        self.table = BatchTable(spark, f"{storage}/{name}", partition_by=["event_date"], sort_by=["event_time"])
+    def __init__(self, spark: SparkSession, storage: str, name: str = "event_log", lookup_by: Sequence[str] = ()):
+        self.table = BatchTable(
+            spark, f"{storage}/{name}", partition_by=["event_date"], sort_by=["event_time"], lookup_by=lookup_by
+        )
 
     def create(self, events: DataFrame) -> None:
         """Create the log unless it exists."""
@@ -68,7 +73,9 @@ class KeyedTables:
     def __init__(self, spark: SparkSession, storage: str):
         self.spark = spark
         self.tables = {
-            name: BatchTable(spark, f"{storage}/{name}", merge=view.latest, sort_by=view.keys)
+            name: BatchTable(
+                spark, f"{storage}/{name}", merge=view.merge, sort_by=view.keys, lookup_by=_LOOKUP_IDS & {*view.keys}
+            )
             for name, view in KEYED_TABLES.items()
         }
 
@@ -79,8 +86,13 @@ class KeyedTables:
 
     def write(self, events: DataFrame, batch_id: int) -> None:
         """Upsert a batch into all five."""
-        upserts = (partial(self.tables[name].append, view.latest(events), batch_id) for name, view in KEYED_TABLES.items())
-        gather(self.spark, *upserts)
+        upserts = {self.tables[name]: view.latest(events) for name, view in KEYED_TABLES.items()}
+        gather(self.spark, *(partial(table.append, rows, batch_id) for table, rows in upserts.items()))
+
+    def adopt(self, name: str, rows: DataFrame) -> None:
+        """Take over rows that another writer stored. Any event replaces them."""
+        table = self.tables[name]
+        table.seed(table.empty().unionByName(rows, allowMissingColumns=True))
 
     def read(self, name: str) -> DataFrame:
         """The current rows of one table."""
@@ -140,6 +152,11 @@ class HourlyStats:
         finished = counts.where(F.col("time_start") < newest_time(counts, "time_start"))
         self.table.append(self._rows(finished.join(changed, "time_start", "left_semi"), batch_id), batch_id)
 
+    def adopt(self, counts: DataFrame) -> None:
+        """Take over hourly counts that another writer stored. Events add to them."""
+        self.counts.table.seed(counts)
+        self.table.seed(self._rows(self.counts.read(before=0), BatchTable.SEED))
+
     def read(self) -> DataFrame:
         """The finished hours."""
         return self.table.read().drop("batch_id")
@@ -149,6 +166,39 @@ class HourlyStats:
         return pack_hours(counts).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
+class EventStore:
+    """All three parts, which is what the eight reports need."""
+
+    def __init__(self, spark: SparkSession, storage: str):
+        self.log = EventLog(spark, storage, lookup_by=["user_id"])
+        self.keyed = KeyedTables(spark, storage)
+        self.hourly = HourlyStats(spark, storage)
+        self.parts: tuple[StorePart, ...] = (self.log, self.keyed, self.hourly)
+
+    def audit(self) -> DataFrame:
+        """Work each derived table out again from the log, and count the stored rows that differ.
+
+        Run it on a store at rest. Adopted rows have no events in the log, so they count as unexpected.
+        """
+        events = self.log.read()
+        tables = {name: (view.of(events), self.keyed.read(name)) for name, view in KEYED_TABLES.items()}
+        tables["hourly_counts"] = count_by_hour(events), self.hourly.counts.read()
+        return reduce(DataFrame.unionByName, (_compare(name, *rows) for name, rows in tables.items()))
+
+
+def _compare(name: str, expected: DataFrame, stored: DataFrame) -> DataFrame:
+    both = expected.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
+    copies = both.groupBy(*expected.columns).agg(
+        F.count_if("is_stored").alias("stored"), F.count_if(~F.col("is_stored")).alias("expected")
+    )
+    surplus = F.col("stored") - F.col("expected")
+    return copies.groupBy(F.lit(name).alias("table_name")).agg(
+        F.sum("stored").alias("row_count"),
+        F.sum(F.greatest(-surplus, F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(surplus, F.lit(0))).alias("unexpected_rows"),
+    )
+
+
 class Consumer(TableJob):
     """Decodes topic records, writes the valid events to the given parts and quarantines the rest."""
 
@@ -171,8 +221,9 @@ class Consumer(TableJob):
         # Only the quarantine needs a payload, so those of valid events are dropped before caching.
         decoded = self.decode(stream).withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
         self.quarantine.create(rejected_records(decoded).schema)
+        events = valid_events(decoded)
         for part in self.parts:
-            part.create(valid_events(decoded))
+            part.create(events)
         return super().start(decoded, pace)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

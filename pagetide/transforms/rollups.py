@@ -83,6 +83,50 @@ def unpack_hours(hours: DataFrame) -> DataFrame:
     )
 
 
+def audit_hours(hours: DataFrame) -> DataFrame:
+    """Classify each stored span and total its maps. A total is null if its row is missing.
+
+    A span counts as ``overwritten`` if its mirror image exists, the trace that a late event leaves
+    in a writer that flushes whenever the hour changes.
+    """
+    start, end = F.col("time_start"), F.col("time_end")
+    mirrors = hours.where(end < start).select(end.alias("time_start"), start.alias("time_end")).distinct()
+    spans = pair_maps(hours).join(mirrors.withColumn("mirrored", F.lit(True)), ["time_start", "time_end"], "left")
+
+    def total(statistics: str) -> Column:
+        return F.aggregate(F.map_values(statistics), F.lit(0).cast("bigint"), lambda sum_, n: sum_ + F.zeroifnull(n))
+
+    domains = F.array_union(*(F.coalesce(F.map_keys(name), F.array()) for name in ("everyone", "bots")))
+    return spans.select(
+        start,
+        end,
+        F.when(end == start + HOUR, "hour").when(end < start, "reversed").otherwise("stretched").alias("span_kind"),
+        F.col("mirrored").isNotNull().alias("overwritten"),
+        total("everyone").alias("page_total"),
+        total("bots").alias("bot_total"),
+        F.size(domains).cast("bigint").alias("domain_count"),
+    )
+
+
+def repair_hours(hours: DataFrame) -> DataFrame:
+    """Counts per hour and domain from a writer that flushes whenever the hour changes.
+
+    Whatever a span's end, it counts events of the hour that it starts with, so spans of one start
+    add up. ``is_complete`` is false for an hour that lacks a row or that a late event may have
+    overwritten; its counts are then lower bounds.
+    """
+    damaged = F.col("overwritten") | F.col("page_total").isNull() | F.col("bot_total").isNull()
+    verdicts = audit_hours(hours).groupBy("time_start").agg(F.bool_and(~damaged).alias("is_complete"))
+    bots = F.zeroifnull("bot_count")
+    # Bots are part of everyone, so they are known to have been there even if that row is missing.
+    counts = unpack_hours(hours).groupBy("time_start", "domain")
+    totals = counts.agg(F.sum(F.greatest("page_count", bots)).alias("page_count"), F.sum(bots).alias("bot_count"))
+    repaired = totals.where(F.col("page_count") > 0).join(verdicts, "time_start")
+    return repaired.withColumn("time_end", F.col("time_start") + HOUR).select(
+        *HOUR_KEYS, "page_count", "bot_count", "is_complete"
+    )
+
+
 def with_listed_statistics(hours: DataFrame) -> DataFrame:
     """Show each ``statistics`` map as a list of ``domain`` and ``page_count``, sorted by domain."""
     entry_list = "array<struct<domain:string,page_count:bigint>>"

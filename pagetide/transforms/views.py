@@ -26,6 +26,10 @@ class KeyedView:
         """The view's rows with the ``seq`` that decided them, so that results can be merged again."""
         return latest_by_key(events.select(*self.columns, *(["seq"] if self.values else [])), self.keys)
 
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Reduce several results of ``latest`` to one. A row with a null ``seq`` is older than any other."""
+        return latest_by_key(rows, self.keys, F.struct("seq"))
+
     def of(self, events: DataFrame) -> DataFrame:
         """The view's rows."""
         return self.latest(events).select(*self.columns)
