@@ -7,10 +7,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.functions.strict_json import to_document
 from pagetide.operators.ordered import with_position
 from pagetide.streaming.store import EventStore
 from pagetide.transforms import documents, reports
-from pagetide.transforms.reports import RANGE_KEYS, Moment
+from pagetide.transforms.reports import Moment
 
 
 class Reports:
@@ -43,8 +44,8 @@ class Reports:
 
     def pages_by_user(self, user_id: int) -> DataFrame:
         """All pages that one user created, in arrival order."""
-        pages = reports.pages_by_user(self._log.read(), user_id)
-        return documents.user_pages_documents(self._question(user_id=user_id), pages).select("part", "document")
+        parts = documents.in_parts(reports.pages_by_user(self._log.read(), user_id), documents.page_entry())
+        return parts.withColumn("user_id", F.lit(user_id)).select("part", documents.user_pages_document(F.col("items")))
 
     def article_count(self, domain: str) -> DataFrame:
         """The number of distinct pages of one domain."""
@@ -53,25 +54,19 @@ class Reports:
     def page_by_id(self, page_id: int, domain: str | None = None) -> DataFrame:
         """The page with this id, or a "Page not found" error."""
         match = reports.page_by_id(self._keyed.read("page_by_id"), page_id, domain)
-        answer = self._question(page_id=page_id).join(match, "page_id", "left")
-        return answer.withColumn("found", F.col("domain").isNotNull()).select(documents.page_document())
+        answer = match.agg((F.count("*") > 0).alias("found"), *(F.max(name).alias(name) for name in match.columns))
+        return answer.select(documents.page_document())
 
     def active_users(self, start: str, end: str) -> DataFrame:
         """Everyone who created a page between two ISO-8601 times, both included. Unreadable times raise."""
-        asked = {"range_start": start, "range_end": end}
-        users = reports.active_users(self._log.read(), start, end).withColumns({k: F.lit(v) for k, v in asked.items()})
-        ranges = self._question(**asked, error=None)
-        numbered = with_position(users, RANGE_KEYS, ["user_id"])
-        return documents.active_users_documents(ranges, numbered).select("part", "document")
+        users = with_position(reports.active_users(self._log.read(), start, end), [], ["user_id"])
+        parts = documents.in_parts(users, documents.user_entry())
+        return parts.select("part", to_document(F.col("items")).alias("document"))
 
     def _recent_hours(self, as_of: Moment | None) -> tuple[DataFrame, DataFrame]:
         as_of = _or_now(as_of)
         return documents.single_report_hour(self.spark, as_of), reports.recent_hours(self._hourly.read(), as_of)
 
-    def _question(self, **arguments) -> DataFrame:
-        columns = (F.lit(value).alias(name) for name, value in arguments.items())
-        return self.spark.range(1, numPartitions=1).select(*columns)
-
 
 def _or_now(as_of: Moment | None) -> Moment:
     return as_of or datetime.now(timezone.utc)

@@ -45,8 +45,11 @@ def account_totals(events: DataFrame) -> DataFrame:
         F.max("page_count").alias("busiest_hour"),
         F.bool_or("is_bot").alias("is_bot"),
     )
-    domains = events.where(is_registered()).groupBy("user_id", "domain").agg(F.max(F.struct("seq", "user_name")).alias("last"))
-    breadth = domains.groupBy("user_id").agg(F.count("*").alias("domain_count"), F.max("last")["user_name"].alias("user_name"))
+    last = F.max(F.struct("seq", "user_name")).alias("last")
+    domains = events.where(is_registered()).groupBy("user_id", "domain").agg(last)
+    breadth = domains.groupBy("user_id").agg(
+        F.count("*").alias("domain_count"), F.max("last")["user_name"].alias("user_name")
+    )
     return accounts.join(breadth, "user_id")
 
 

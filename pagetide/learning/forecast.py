@@ -1,8 +1,8 @@
 """Forecasting each domain's page creations by the hour.
 
-The model is a level per domain times a daily rhythm shared by all domains, fitted once for people
-and once for bots: people follow the clock, bots hardly do, and domains mix them differently.
-Sharing the rhythm keeps the forecasts of small domains from chasing single bursts.
+The model is a level times a daily rhythm, fitted for each domain once for people and once for
+bots: people follow their own time zone, bots hardly follow any. A domain's rhythm is drawn towards
+that of all domains, which keeps the forecasts of small domains from chasing single bursts.
 """
 
 from __future__ import annotations
@@ -28,6 +28,14 @@ WEEK = timedelta(days=7)
 # An hour's count is spread over itself and its neighbours with these weights to smooth the rhythm.
 _SMOOTHING = {-2: 1, -1: 2, 0: 3, 1: 2, 2: 1}
 
+# The shared rhythm weighs as much as this many of a domain's own pages. Bots work in bursts, so
+# each of their pages says much less about the time of day.
+_PRIOR_HUMAN_PAGES = 300
+_PRIOR_BOT_PAGES = 30_000
+
+# A domain is taken to have closed once it has been silent for a day and missed this many pages.
+_MISSED_PAGES = 10
+
 
 def forecast_hourly_pages(
     spark: SparkSession, data_dir: str, storage: str | None = None, start: Moment = DEFAULT_FORECAST_START
@@ -59,31 +67,44 @@ def forecast(hourly: DataFrame, start: Moment, hours: int = HORIZON_HOURS) -> Da
     recent = past.where(F.col("time_start") >= start - HISTORY)
     kinds = F.create_map(F.lit(True), F.col("bot_count"), F.lit(False), F.col("page_count") - F.col("bot_count"))
     pages = recent.select("domain", "time_start", F.explode(kinds).alias("is_bot", "pages"))
-    levels = pages.groupBy("domain", "is_bot").agg((F.sum("pages") / _observed_days(recent, start)).alias("per_day"))
     expected = (
-        levels.join(_rhythm(pages), "is_bot")
+        _pages_by_time_of_day(pages)
+        .join(_open_domains(recent, start), "domain")
         .groupBy("domain", "hour_of_day")
-        .agg(F.round(F.sum(F.col("per_day") * F.col("share")), 6).alias("forecast"))
+        .agg(F.round(F.sum(F.col("pages") / F.col("days")), 6).alias("forecast"))
     )
     horizon = F.explode(F.sequence(start, start + HOUR * (hours - 1), F.lit(HOUR))).alias("time_start")
     grid = past.select("domain").distinct().select("domain", horizon).withColumn("hour_of_day", F.hour("time_start"))
     return grid.join(expected, ["domain", "hour_of_day"], "left").fillna({"forecast": 0.0}).drop("hour_of_day")
 
 
-def _observed_days(recent: DataFrame, start: Column) -> Column:
-    """The days from the first recent event to ``start``, and at least one."""
-    first = recent.agg(F.min(F.unix_seconds("time_start"))).first()[0]
-    return F.greatest((F.unix_seconds(start) - F.lit(first)) / DAY.total_seconds(), F.lit(1.0))
+def _open_domains(recent: DataFrame, start: Column) -> DataFrame:
+    """The domains that have not closed, with the ``days`` from their first recent page to ``start``, at least one."""
+
+    def days_since(time: Column) -> Column:
+        return (F.unix_seconds(start) - F.unix_seconds(time)) / DAY.total_seconds()
+
+    spans = recent.groupBy("domain").agg(
+        F.greatest(days_since(F.min("time_start")), F.lit(1.0)).alias("days"),
+        days_since(F.max("time_end")).alias("silent_days"),
+        F.sum("page_count").alias("total"),
+    )
+    missed = F.col("total") / F.col("days") * F.col("silent_days")
+    return spans.where((F.col("silent_days") < 1) | (missed < _MISSED_PAGES)).select("domain", "days")
 
 
-def _rhythm(pages: DataFrame) -> DataFrame:
-    """The ``share`` of a day's pages that falls in each ``hour_of_day``, for bots and for people."""
-    by_hour = pages.groupBy("is_bot", F.hour("time_start").alias("hour")).agg(F.sum("pages").alias("pages"))
+def _pages_by_time_of_day(pages: DataFrame) -> DataFrame:
+    """Spread each domain's ``pages`` of either kind over the 24 values of ``hour_of_day`` by its rhythm."""
     kernel = F.create_map(*(F.lit(number) for entry in _SMOOTHING.items() for number in entry))
-    smoothed = (
-        by_hour.select("*", F.explode(kernel).alias("shift", "weight"))
-        .groupBy("is_bot", F.pmod(F.col("hour") + F.col("shift"), F.lit(24)).alias("hour_of_day"))
-        .agg(F.sum(F.col("pages") * F.col("weight")).alias("pages"))
+    own = (
+        pages.select("*", F.explode(kernel).alias("shift", "weight"))
+        .groupBy("domain", "is_bot", F.pmod(F.hour("time_start") + F.col("shift"), F.lit(24)).alias("hour_of_day"))
+        .agg(F.sum(F.col("pages") * F.col("weight")).alias("own"))
     )
-    share = F.try_divide("pages", F.sum("pages").over(Window.partitionBy("is_bot")))
-    return smoothed.select("is_bot", "hour_of_day", share.alias("share"))
+    shared = own.groupBy("is_bot", "hour_of_day").agg(F.sum("own").alias("all"))
+    shared = shared.withColumn("share", F.try_divide("all", F.sum("all").over(Window.partitionBy("is_bot"))))
+    totals = pages.groupBy("domain", "is_bot").agg(F.sum("pages").alias("total"))
+    prior = F.when(F.col("is_bot"), _PRIOR_BOT_PAGES).otherwise(_PRIOR_HUMAN_PAGES)
+    share = (F.zeroifnull("own") / sum(_SMOOTHING.values()) + prior * F.col("share")) / (F.col("total") + prior)
+    rhythms = totals.join(shared, "is_bot").join(own, ["domain", "is_bot", "hour_of_day"], "left")
+    return rhythms.select("domain", "hour_of_day", (F.col("total") * share).alias("pages"))

@@ -17,7 +17,8 @@ logger = logging.getLogger(__name__)
 def report_metrics(spark: SparkSession, storage: str | None, job: str, metrics: dict) -> None:
     """Log a job's held-out figures and store them as the next version of ``<storage>/metrics/<job>``."""
     logger.info("%s: %s", job, json.dumps(metrics))
-    row = spark.range(1, numPartitions=1).select(*(F.lit(value).cast("double").alias(name) for name, value in metrics.items()))
+    figures = (F.lit(value).cast("double").alias(name) for name, value in metrics.items())
+    row = spark.range(1, numPartitions=1).select(*figures)
     _table(spark, storage_folder(spark, storage), job).write(row)
 
 

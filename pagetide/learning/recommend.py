@@ -74,12 +74,14 @@ def _candidates(sets: DataFrame, shared: DataFrame, user_count: int, k: int) ->
     """
     sizes = shared.where(F.col("a") == F.col("b")).select(F.col("a").alias("domain"), F.col("shared").alias("creators"))
     per_creator = F.round(_SCALE / (F.col("creators") + PRIOR_CREATORS)).cast("bigint")
-    used = sets.withColumn("src", F.explode("groups")).join(sizes.select(F.col("domain").alias("src"), per_creator.alias("unit")), "src")
+    sources = sizes.select(F.col("domain").alias("src"), per_creator.alias("unit"))
+    used = sets.withColumn("src", F.explode("groups")).join(sources, "src")
     related = used.join(both_directions(shared), "src").select(
         "groups", F.col("dst").alias("domain"), (F.col("weight") * F.col("unit")).alias("evidence")
     )
     ranked = with_position(sizes.withColumn("rarity", -F.col("creators")), [], ["rarity", "domain"])
-    popular = sets.withColumn("position", F.explode(F.sequence(F.lit(1), F.size("groups") + k))).join(ranked, "position")
+    places = F.explode(F.sequence(F.lit(1), F.size("groups") + k))
+    popular = sets.withColumn("position", places).join(ranked, "position")
     evidence = (
         related.unionByName(popular.select("groups", "domain", F.lit(0).alias("evidence")))
         .where(~F.array_contains("groups", F.col("domain")))
@@ -88,4 +90,5 @@ def _candidates(sets: DataFrame, shared: DataFrame, user_count: int, k: int) ->
     )
     units = used.groupBy("groups").agg(F.sum("unit").alias("units"))
     prior = F.col("units") * PRIOR_CREATORS * (F.col("creators") / max(user_count, 1))
-    return evidence.join(sizes, "domain").join(units, "groups").withColumn("score", F.col("evidence") + prior.cast("bigint"))
+    score = F.col("evidence") + prior.cast("bigint")
+    return evidence.join(sizes, "domain").join(units, "groups").withColumn("score", score)

@@ -91,7 +91,8 @@ def _by_joins(edges: DataFrame) -> DataFrame:
     total = nodes.agg(F.sum("strength")).first()[0]
     while True:
         offers = _offers(edges, nodes, total).where(F.col("gain") > _MIN_GAIN)
-        sides = offers.select(F.explode(F.array("home", "target")).alias("side"), F.struct(*offers.columns).alias("offer"))
+        side = F.explode(F.array("home", "target")).alias("side")
+        sides = offers.select(side, F.struct(*offers.columns).alias("offer"))
         best = latest_by_key(sides, ["side"], "offer")
         agreed = cut_lineage(best.groupBy("offer").count().where(F.col("count") == 2).select("offer.*"))
         if agreed.isEmpty():

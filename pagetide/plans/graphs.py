@@ -23,7 +23,8 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_accounts(events: DataFrame) -> DataFrame:
     """Each account's group, named by its smallest id. Ids are linked to a name's smallest id, not pairwise."""
     uses = cut_lineage(events.where(is_registered()).groupBy("user_id", "user_name").agg(F.count("*").alias("pages")))
-    names = uses.where(F.col("user_name") != "").groupBy("user_name").agg(F.min("user_id").alias("dst"), F.count("*").alias("ids"))
+    named = uses.where(F.col("user_name") != "")
+    names = named.groupBy("user_name").agg(F.min("user_id").alias("dst"), F.count("*").alias("ids"))
     edges = uses.join(names.where(F.col("ids") > 1), "user_name").select(F.col("user_id").alias("src"), "dst")
     labels = connected_components(edges).withColumnRenamed("node", "user_id")
     users = uses.groupBy("user_id").agg(F.sum("pages").alias("pages"))

@@ -57,7 +57,9 @@ def trending_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def rising_words(events: DataFrame, k: int = TRENDING_WORDS, min_users: int = TRENDING_MIN_USERS) -> DataFrame:
     """Rank lower-cased words by creators, not by pages, so that one bot cannot make a trend."""
     words = events.select(event_date(), "user_id", F.explode(title_words(F.col("page_title"))).alias("word"))
-    counts = words.groupBy("event_date", F.lower("word").alias("word")).agg(F.count_distinct("user_id").alias("user_count"))
+    counts = words.groupBy("event_date", F.lower("word").alias("word")).agg(
+        F.count_distinct("user_id").alias("user_count")
+    )
     day_before = Window.partitionBy("word").orderBy(F.unix_date("event_date")).rangeBetween(-1, -1)
     compared = (
         counts.withColumn("previous_count", F.zeroifnull(F.max("user_count").over(day_before)))

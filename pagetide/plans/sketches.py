@@ -77,7 +77,8 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each domain's median and tail arrival delay in bounded memory."""
     percents = (50, 90, 99)
     quantiles = F.percentile_approx(arrival_delay(), [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    domains = read_events(spark, data_dir).groupBy("domain").agg(F.count("*").alias("event_count"), quantiles.alias("q"))
+    events = read_events(spark, data_dir)
+    domains = events.groupBy("domain").agg(F.count("*").alias("event_count"), quantiles.alias("q"))
     named = (F.col("q")[index].alias(f"p{percent}_ms") for index, percent in enumerate(percents))
     return domains.select("domain", "event_count", *named)
 

@@ -1,5 +1,6 @@
 WITH RECURSIVE visits AS (
-    SELECT domain, lag(domain) OVER (PARTITION BY user_id ORDER BY event_time, seq) AS previous FROM $events WHERE user_id <> 0
+    SELECT domain, lag(domain) OVER (PARTITION BY user_id ORDER BY event_time, seq) AS previous FROM $events
+    WHERE user_id <> 0
 ), moves AS (
     SELECT previous AS src, domain AS dst, count(*) AS n FROM visits WHERE previous <> domain GROUP BY ALL
 ), nodes AS (

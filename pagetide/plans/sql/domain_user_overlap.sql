@@ -1,5 +1,6 @@
 WITH creators AS (
-    SELECT domain, user_id, count(*) OVER (PARTITION BY domain) AS users FROM $events WHERE user_id <> 0 GROUP BY domain, user_id
+    SELECT domain, user_id, count(*) OVER (PARTITION BY domain) AS users FROM $events WHERE user_id <> 0
+    GROUP BY domain, user_id
 )
 SELECT a.domain AS domain_a, b.domain AS domain_b, count(*) AS shared_users, a.users AS users_a, b.users AS users_b,
        count(*) / (a.users + b.users - count(*)) AS jaccard

@@ -1,5 +1,6 @@
 WITH records AS (
-    SELECT seq, CAST(broker_time AT TIME ZONE 'UTC' AS DATE) AS arrival_date, CASE WHEN json_valid(text) THEN text END AS j
+    SELECT seq, CAST(broker_time AT TIME ZONE 'UTC' AS DATE) AS arrival_date,
+           CASE WHEN json_valid(text) THEN text END AS j
     FROM (SELECT *, try(decode(payload)) AS text FROM raw_topic)
 ), objects AS (
     SELECT seq, arrival_date, prefix, json_extract(j, pointer) AS object

@@ -8,9 +8,11 @@ WITH asked AS (
     GROUP BY ALL HAVING total > 0
 )
 SELECT report_hour,
-       '{"time_start":"' || strftime(report_hour - INTERVAL 6 HOUR, '%H:%M') || '","time_end":"' || strftime(report_hour, '%H:%M')
+       '{"time_start":"' || strftime(report_hour - INTERVAL 6 HOUR, '%H:%M') || '","time_end":"'
+       || strftime(report_hour, '%H:%M')
        || '","statistics":['
-       || coalesce(string_agg('{"domain":' || to_json(domain) || ',"created_by_bots":' || total || '}', ',' ORDER BY domain), '')
+       || coalesce(string_agg('{"domain":' || to_json(domain) || ',"created_by_bots":' || total || '}',
+           ',' ORDER BY domain), '')
        || ']}' AS document
 FROM asked LEFT JOIN totals USING (report_hour)
 GROUP BY report_hour

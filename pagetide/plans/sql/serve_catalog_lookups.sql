@@ -1,10 +1,12 @@
 WITH calls AS (SELECT DISTINCT * FROM report_requests)
 SELECT request_id, route,
-       (SELECT '{"domains":' || to_json(coalesce(list(domain ORDER BY domain), [])) || '}' FROM stored_domains) AS document
+       (SELECT '{"domains":' || to_json(coalesce(list(domain ORDER BY domain), [])) || '}'
+           FROM stored_domains) AS document
 FROM calls WHERE route = 'domains'
 UNION ALL
 SELECT request_id, route,
-       '{"domain":' || to_json(domain) || ',"article_count":' || (SELECT count(*) FROM stored_pages p WHERE p.domain = c.domain) || '}'
+       '{"domain":' || to_json(domain) || ',"article_count":'
+       || (SELECT count(*) FROM stored_pages p WHERE p.domain = c.domain) || '}'
 FROM calls c WHERE route = 'article_count'
 UNION ALL
 SELECT request_id, route,

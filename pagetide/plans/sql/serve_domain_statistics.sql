@@ -4,7 +4,8 @@ WITH asked AS (
 ), entries AS (
     SELECT time_start,
            '{"time_start":"' || strftime(time_start, '%H:%M') || '","time_end":"' || strftime(time_end, '%H:%M')
-           || '","statistics":[' || string_agg('{' || to_json(domain) || ':' || n || '}', ',' ORDER BY domain) || ']}' AS entry
+           || '","statistics":[' || string_agg('{' || to_json(domain) || ':' || n || '}', ',' ORDER BY domain)
+           || ']}' AS entry
     FROM $hour_entries
     WHERE NOT bots_only AND n IS NOT NULL AND time_end = time_start + INTERVAL 1 HOUR
     GROUP BY time_start, time_end

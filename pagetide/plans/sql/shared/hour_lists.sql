@@ -6,6 +6,7 @@ WITH counts AS (
     GROUP BY ALL
 )
 SELECT time_start, time_start + INTERVAL 1 HOUR AS time_end, bots_only,
-       coalesce(list({'domain': domain, 'page_count': page_count} ORDER BY domain) FILTER (page_count > 0), []) AS statistics
+       coalesce(list({'domain': domain, 'page_count': page_count} ORDER BY domain) FILTER (page_count > 0),
+           []) AS statistics
 FROM counts
 GROUP BY time_start, bots_only

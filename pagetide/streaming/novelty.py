@@ -84,7 +84,9 @@ class NewDomains(TableJob):
         return self.announcements.read()
 
 
-def stream_article_counts(spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN) -> DataFrame:
+def stream_article_counts(
+    spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN
+) -> DataFrame:
     """Keep every domain's count of distinct pages current on the stream, starting from the stored catalogue."""
     job = ArticleCounts(spark, storage, read_table(spark, data_dir, "stored_pages"))
     return job.run(stream_events(spark, data_dir, pace.files_per_batch), pace).read()

@@ -33,7 +33,9 @@ BURST_PAGES = 8
 TALK_WAIT = HOUR
 
 
-def stream_user_sessions(spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN) -> DataFrame:
+def stream_user_sessions(
+    spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN
+) -> DataFrame:
     """Group each account's page creations into working sessions as they stream in."""
     return UserSessions(spark, storage).run(stream_events(spark, data_dir, pace.files_per_batch), pace).read()
 
@@ -50,14 +52,16 @@ class UserSessions(TableJob):
     def __init__(self, spark: SparkSession, storage: str | None = None, gap: timedelta = SESSION_GAP):
         super().__init__(spark, storage)
         self.gap = gap
-        self.sessions = BatchTable(spark, f"{self.storage}/sessions", merge=net_changes, sort_by=["session_end"]).create(
+        path = f"{self.storage}/sessions"
+        self.sessions = BatchTable(spark, path, merge=net_changes, sort_by=["session_end"]).create(
             "user_id bigint, session_start timestamp, session_end timestamp, page_count bigint, bot_count bigint, "
             f"domains array<string>, {SIGN} bigint"
         )
 
     def start(self, stream: DataFrame, pace: Pace = DRAIN):
         """Follow the events of registered users."""
-        return super().start(stream.where(is_registered()).select("user_id", "event_time", "domain", "user_is_bot"), pace)
+        events = stream.where(is_registered()).select("user_id", "event_time", "domain", "user_is_bot")
+        return super().start(events, pace)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the batch with its users' sessions nearby, and take back those that grew or were joined."""
@@ -93,7 +97,9 @@ class UserSessions(TableJob):
         return sessions.drop("session")
 
 
-def stream_silent_domains(spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN) -> DataFrame:
+def stream_silent_domains(
+    spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN
+) -> DataFrame:
     """Detect when a domain creates no page for more than an hour, and when it starts again."""
     return SilentDomains(spark, storage).run(stream_events(spark, data_dir, pace.files_per_batch), pace).read()
 
@@ -138,7 +144,9 @@ class SilentDomains(TableJob):
         )
 
 
-def stream_creation_bursts(spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN) -> DataFrame:
+def stream_creation_bursts(
+    spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN
+) -> DataFrame:
     """Alert on accounts without the bot flag that create pages at machine speed."""
     return CreationBursts(spark, storage).run(stream_events(spark, data_dir, pace.files_per_batch), pace).read()
 
@@ -190,7 +198,9 @@ class CreationBursts(TableJob):
         return self.alerts.read().drop("batch_id")
 
 
-def stream_talk_page_pairs(spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN) -> DataFrame:
+def stream_talk_page_pairs(
+    spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN
+) -> DataFrame:
     """Match each new talk page with its subject page, if that was created within the hour before."""
     return TalkPagePairs(spark, storage).run(stream_events(spark, data_dir, pace.files_per_batch), pace).read()
 
@@ -240,7 +250,8 @@ class TalkPagePairs(TableJob):
     def _match(self, talks: DataFrame, subjects: DataFrame) -> DataFrame:
         newest = running_last(F.struct("time", "id", "page_id", "user_id"))
         joined = as_of_join(talks, subjects, self._TITLE_KEYS, subject=newest)
-        recent = joined.withColumn("subject", F.when(F.col("subject.time") >= F.col("time") - self.wait, F.col("subject")))
+        in_time = F.col("subject.time") >= F.col("time") - self.wait
+        recent = joined.withColumn("subject", F.when(in_time, F.col("subject")))
         same_user = (F.col("subject.user_id") == F.col("user_id")) & (F.col("subject.user_id") != ANONYMOUS_USER)
         return recent.select(
             F.col("id").alias("talk_seq"),

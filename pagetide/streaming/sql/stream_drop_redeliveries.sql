@@ -1 +1,2 @@
-SELECT min(seq) AS seq, event_time, domain, user_name, user_id, user_is_bot, page_id, page_title FROM $events GROUP BY ALL
+SELECT min(seq) AS seq, event_time, domain, user_name, user_id, user_is_bot, page_id, page_title FROM $events
+GROUP BY ALL

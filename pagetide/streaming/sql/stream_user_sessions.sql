@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time, seq) + INTERVAL 30 MINUTE AS opens
+    SELECT *, lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time, seq) + INTERVAL 30 MINUTE < event_time
+               AS opens
     FROM $events WHERE user_id <> 0
 ), numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY event_time, seq) AS session FROM marked

@@ -24,7 +24,9 @@ from pagetide.transforms.rollups import ALLOWED_LATENESS, HOUR_KEYS, count_by_ho
 _EPOCH_SHIFT = timedelta(days=720_000)
 
 
-def stream_closed_hours(spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN) -> DataFrame:
+def stream_closed_hours(
+    spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN
+) -> DataFrame:
     """Emit each hour's domain counts once and for good, ten minutes after it ends, with bounded state."""
     storage = storage_folder(spark, storage)
     hours = closed_hours(stream_events(spark, data_dir, pace.files_per_batch))
@@ -136,7 +138,8 @@ class TopUsers(TableJob):
             "time_start timestamp, on_the_hour boolean, user_id bigint, user_name string, seq bigint, page_count bigint"
         )
         self.report = SnapshotTable(spark, f"{self.storage}/top_users").create(
-            "position int, user_id bigint, user_name string, time_start timestamp, time_end timestamp, page_count bigint"
+            "position int, user_id bigint, user_name string, time_start timestamp, time_end timestamp, "
+            "page_count bigint"
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

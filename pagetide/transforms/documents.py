@@ -37,7 +37,8 @@ def domain_statistics_documents(report_hours: DataFrame, counts: DataFrame) -> D
 
     ``counts`` has ``time_start``, ``domain`` and ``page_count``. Hours without counts are left out.
     """
-    hours = counts.groupBy("time_start").agg(F.sort_array(F.collect_list(F.struct("domain", "page_count"))).alias("all"))
+    entries = F.sort_array(F.collect_list(F.struct("domain", "page_count")))
+    hours = counts.groupBy("time_start").agg(entries.alias("all"))
     covered = _with_covered_hours(report_hours).join(hours, "time_start", "left")
     hour = F.when(F.col("all").isNotNull(), F.struct("time_start", "all"))
     lists = covered.groupBy("report_hour").agg(F.sort_array(F.collect_list(hour)).alias("hours"))
@@ -90,6 +91,18 @@ def page_entry() -> Column:
     return F.struct("page_id", "page_title", iso_text("event_time").alias("time"))
 
 
+def user_entry() -> Column:
+    """How a user is listed among the users of a time range."""
+    return F.struct("user_id", "user_name", "page_count")
+
+
+def in_parts(numbered: DataFrame, item: Column, part_size: int = PART_SIZE) -> DataFrame:
+    """The rows of a single answer as ``part`` and ``items``. An empty answer is one empty part."""
+    if numbered.isEmpty():
+        return numbered.agg(F.lit(1).cast("bigint").alias("part"), F.collect_list(item).alias("items"))
+    return collect_parts(numbered, [], item, part_size)
+
+
 def user_pages_document(pages: Column) -> Column:
     """The document for a row with a ``user_id`` and a list of page entries, null meaning none."""
     return to_document(F.struct("user_id", F.coalesce(pages, F.array()).alias("pages"))).alias("document")
@@ -103,8 +116,7 @@ def user_pages_documents(users: DataFrame, pages: DataFrame, part_size: int = PA
 
 def active_users_documents(ranges: DataFrame, users: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
     """Each parsed range's numbered ``users``, in parts, or an error if a bound is unreadable."""
-    entry = F.struct("user_id", "user_name", "page_count")
-    parts = _parts_for(ranges, users, RANGE_KEYS, entry, part_size)
+    parts = _parts_for(ranges, users, RANGE_KEYS, user_entry(), part_size)
     listed = to_document(F.coalesce("items", F.array()))
     document = F.when(F.col("error").isNull(), listed).otherwise(error_document(F.col("error")))
     return parts.select(*RANGE_KEYS, "part", document.alias("document"))

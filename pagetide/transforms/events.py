@@ -25,8 +25,10 @@ def decode_raw(records: DataFrame) -> DataFrame:
 
     No record is dropped. A missing or mistyped field is null, except that the user id becomes 0.
     ``reason`` is ``not_json``, the name of the first null field, or null for a valid event.
+    Times are cut to milliseconds, which is all that the flat topic carries.
     """
-    return _decode(records, RAW_EVENT, RAW_FIELD_PATHS)
+    decoded = _decode(records, RAW_EVENT, RAW_FIELD_PATHS)
+    return decoded.withColumn("event_time", floor_time("event_time", MILLISECOND))
 
 
 def decode_flat(records: DataFrame) -> DataFrame:
@@ -81,12 +83,9 @@ def arrival_delay() -> Column:
 def _decode(records: DataFrame, schema: StructType, paths: Mapping[str, str]) -> DataFrame:
     parsed = with_declared_fields(records, F.col("payload").cast("string"), schema, "_json")
     fields = {name: F.col(f"_json.{paths[name]}") for name in EVENT_COLUMNS}
-    typed = parsed.withColumns(fields | {"event_time": parse_instant(fields["event_time"])}).withColumns(
-        {
-            "event_time": floor_time("event_time", MILLISECOND),
-            "user_id": F.coalesce("user_id", F.lit(ANONYMOUS_USER)),
-        }
-    )
+    fields["event_time"] = parse_instant(fields["event_time"])
+    fields["user_id"] = F.coalesce(fields["user_id"], F.lit(ANONYMOUS_USER))
+    typed = parsed.withColumns(fields)
     reason = F.when(F.col("_json").isNull(), NOT_JSON)
     for name in EVENT_COLUMNS:
         reason = reason.when(F.col(name).isNull(), name)

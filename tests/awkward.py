@@ -23,6 +23,7 @@ OFFSETS = [timedelta(minutes=minutes) for minutes in (0, 0, 0, 5, 10, 30, 60)]
 JITTERS = [timedelta(microseconds=micros) for micros in (0, 0, 0, 1, -1, 1500, 999_999)]
 DELAYS = [timedelta(seconds=seconds) for seconds in (0, 1, 1, 600, 601, 4200, -90, 200_000)]
 BROKEN_PAYLOADS = [None, b"", b"\xff\xfe{x", b'{"meta": {"dt"', b"{}", b"[1]", b"42", b"null", b'{"a":1} x', b"{'a':1}"]
+FRAME_HEADS = [["event: message"], ["event:message", ": note"], [], ["event: ping"], ["event: x", "event"]]
 BOUNDS = [
     *("2024-01-30", "2024-01-30T06:00:00", "2024-01-30 11:00:00", "2024-01-30T08:00:00+02:00"),
     *("1969-01-01", "9999-12-31", "2024-01-30T06:00:00.001500Z", "2024-02-30", "soon", "", None),
@@ -61,6 +62,11 @@ def _time(rng):
     return at(rng.choice(ANCHORS)) + rng.choice(OFFSETS) + rng.choice(JITTERS)
 
 
+def _chained_name(rng, user_id):
+    """A name that neighbouring ids share, so that accounts link up in chains."""
+    return f"N{user_id // 2 + rng.randrange(2) * (user_id % 5 > 0)}"
+
+
 def _events(rng, count):
     rows, seq = [], -50
     for number in range(count):
@@ -69,7 +75,7 @@ def _events(rng, count):
         row = {
             "event_time": _time(rng),
             "domain": rng.choice(DOMAINS),
-            "user_name": rng.choice(NAMES) if user_id < 100 else f"N{user_id // 2 + rng.randrange(2) * (user_id % 5 > 0)}",
+            "user_name": rng.choice(NAMES) if user_id < 100 else _chained_name(rng, user_id),
             "user_id": user_id,
             "user_is_bot": rng.random() < 0.25,
             "page_id": rng.choice(PAGE_IDS),
@@ -88,7 +94,8 @@ def _events(rng, count):
 
 def _mistyped(rng, fields):
     if rng.random() < 0.15:
-        fields[rng.choice(["user_id", "page_id", "user_is_bot"])] = rng.choice(["1", "true", 1.5, 2**63, [1], {"a": 1}, None])
+        wrong = rng.choice(["1", "true", 1.5, 2**63, [1], {"a": 1}, None])
+        fields[rng.choice(["user_id", "page_id", "user_is_bot"])] = wrong
     return fields
 
 
@@ -98,7 +105,8 @@ def _raw_payload(rng, row):
     row = _mistyped(rng, dict(row))
     moment = row["event_time"] or _time(rng)
     shifted = (moment + timedelta(hours=5, minutes=30)).replace(tzinfo=None).isoformat() + "+05:30"
-    times = [moment.isoformat(), moment.replace(tzinfo=None).isoformat(), shifted] * 5 + ["2024-02-30T00:00:00Z", "2024"]
+    readable = [moment.isoformat(), moment.replace(tzinfo=None).isoformat(), shifted]
+    times = readable * 5 + ["2024-02-30T00:00:00Z", "2024"]
     message = {
         "meta": {"dt": rng.choice(times), "domain": row["domain"], "id": rng.choice([1, "x", None, [2]])},
         "performer": {"user_text": row["user_name"], "user_id": row["user_id"], "user_is_bot": row["user_is_bot"]},
@@ -135,7 +143,7 @@ def _captures(rng):
         frames = []
         for row in _events(rng, 20):
             data = (_raw_payload(rng, row) or b"").decode(errors="replace").replace(', "page_id"', ',\n"page_id"')
-            head = rng.choice([["event: message"], ["event:message", ": note"], [], ["event: ping"], ["event: x", "event"]])
+            head = rng.choice(FRAME_HEADS)
             lines = [rng.choice(["data: ", "data:", "data:  "]) + line for line in data.split("\n")]
             frames.append("\n".join(head + lines if rng.random() < 0.9 else ["retry: 5", "Data: 1", "database: 2"]))
         body = rng.choice(["", "\n"]) + rng.choice(["\n\n", "\n\n\n"]).join(frames) + rng.choice(["", "\n", "\n\n"])
@@ -149,7 +157,8 @@ def _stored_hours(rng):
     rows = []
     for first, last in spans:
         for bots_only in rng.choice([[False, True]] * 4 + [[False], [True]]):
-            counts = [(domain, rng.choice([0, 1, 5, 2**33, None])) for domain in rng.sample(DOMAINS[2:], rng.randrange(5))]
+            domains = rng.sample(DOMAINS[2:], rng.randrange(5))
+            counts = [(domain, rng.choice([0, 1, 5, 2**33, None])) for domain in domains]
             times = {"time_start": start + timedelta(hours=first), "time_end": start + timedelta(hours=last)}
             rows.append(times | {"bots_only": bots_only, "statistics": counts if rng.random() < 0.9 else None})
     return rows

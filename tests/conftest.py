@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.maxMetadataStringLength": "2000",
+        # Any join without an equality condition then fails its test.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }

@@ -1,10 +1,12 @@
 """Every job with an exact result against its independent SQL statement."""
 
+import re
+
 import pytest
 
 from pagetide import sql_checks
 from pagetide.jobs import all_jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 JOBS = all_jobs()
 
@@ -14,6 +16,7 @@ def test_awkward_rows_over_many_partitions(spark, awkward_dir, many_partitions,
     result = JOBS[job](spark, awkward_dir)
     assert_matches_sql(result, job, awkward_dir)
     assert not result.isEmpty()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("job", sql_checks.checked_jobs())

@@ -1,6 +1,7 @@
 """Frames, strict JSON, times and the flat encoding. The corrupt payloads are made up for the tests."""
 
 import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -53,14 +54,20 @@ def test_one_bad_field_leaves_the_others(spark):
         ("06:00:00Z", "08:00:00.123999+02:00", {"event_time": at("06:00:00.123")}),
         ("2024-01-01T06:00:00Z", "x", {"event_time": None, "reason": "event_time"}),
         ('"performer"', '"other"', {"user_name": None, "user_id": 0, "user_is_bot": None, "reason": "user_name"}),
-        ('{"dt":"2024-01-01T06:00:00Z","domain":"a.org"}', "[7]", {"event_time": None, "domain": None, "reason": "event_time"}),
+        (
+            '{"dt":"2024-01-01T06:00:00Z","domain":"a.org"}',
+            "[7]",
+            {"event_time": None, "domain": None, "reason": "event_time"},
+        ),
     ]
-    assert decode(spark, [VALID.replace(old, new) for old, new, _ in cases]) == [DECODED | change for *_, change in cases]
+    decoded = decode(spark, [VALID.replace(old, new) for old, new, _ in cases])
+    assert decoded == [DECODED | change for *_, change in cases]
 
 
 def test_only_one_whole_json_value_is_well_formed(spark):
     well_formed = ["{}", "[1]", "42", "null", '"ok"', " {} \n", f"[{VALID}]", '{"a":1,"a":2}']
     malformed = [None, "", " ", "{x", VALID[:-1], VALID + " x", VALID + VALID, "1,2", "1]", '1,"a":2', "{'a':1}"]
+    malformed += [VALID + ',"a":2', VALID + ",{}", VALID + "]}", VALID.replace(":3", ":03")]
     malformed += ['{"a":NaN}', '{"a":01}', '{"a":1,}', '"a\nb"', VALID.encode().replace(b"Ann", b"A\xffn")]
     assert decode(spark, well_formed) == [NOTHING | {"reason": "event_time"}] * len(well_formed)
     assert decode(spark, malformed) == [NOTHING | {"reason": "not_json"}] * len(malformed)
@@ -68,6 +75,43 @@ def test_only_one_whole_json_value_is_well_formed(spark):
     assert sorted(row.seq for row in kept.collect()) == list(range(len(well_formed)))
 
 
+def test_damaged_payloads_decode_as_with_an_independent_parser(spark):
+    rng = random.Random(11)
+    pieces = [*'{}[],:"\\ \n-.e0x', "", "null", "true", "12", '""', "{}", "[{}]", ',"a":', "},{", "]}"]
+    values = ["null", "7", "true", '"7"', "[7]", '{"dt":7}']
+    payloads = []
+    for _ in range(3000):
+        text = VALID
+        for _ in range(rng.randrange(1, 3)):
+            if rng.random() < 0.5:
+                text = text.replace(rng.choice([":1", ":3", ":false"]), f":{rng.choice(values)}")
+            else:
+                cut = rng.randrange(len(text) + 1)
+                text = text[:cut] + rng.choice(pieces) + text[cut + rng.randrange(3) :]
+        payloads.append(text)
+
+    def expected(text):
+        try:
+            message = json.loads(text)
+        except ValueError:
+            return None
+
+        def field(kind, *path):
+            value = message
+            for name in path:
+                value = value.get(name) if isinstance(value, dict) else None
+            return value if type(value) is kind else None
+
+        user_id, is_bot = field(int, "performer", "user_id"), field(bool, "performer", "user_is_bot")
+        return field(str, "meta", "domain"), user_id or 0, is_bot, field(int, "page_id"), field(str, "page_title")
+
+    names = ("domain", "user_id", "user_is_bot", "page_id", "page_title")
+    rows = decode(spark, payloads)
+    decoded = [None if row["reason"] == "not_json" else tuple(row[name] for name in names) for row in rows]
+    assert [(text, got) for text, got in zip(payloads, decoded) if got != expected(text)] == []
+    assert 500 < decoded.count(None) < 2500
+
+
 def test_every_record_is_either_valid_or_rejected_untouched(spark):
     decoded = decode_raw(topic(spark, [VALID, b"\xff\xfe{x", None]))
     assert [row.seq for row in valid_events(decoded).collect()] == [0]
@@ -76,7 +120,9 @@ def test_every_record_is_either_valid_or_rejected_untouched(spark):
 
 def test_filters_do_not_repeat_the_parse(spark, sample_dir):
     plan = plan_of(valid_events(decode_raw(spark.read.parquet(f"{sample_dir}/raw_topic.parquet"))))
-    assert plan.count("_pair\":[") == 1
+    assert plan.count("from_json(") == plan.count("parseJson") == 1
+    plan = plan_of(drop_malformed(feed_messages(spark.read.parquet(f"{sample_dir}/feed_captures.parquet"))))
+    assert plan.count("regexp_extract_all(") == 2
 
 
 def test_iso_times(spark):
@@ -113,13 +159,14 @@ def test_milliseconds_round_down_below_zero_too(spark):
 
 
 def test_frames_are_the_same_with_either_line_end(spark):
-    body = '\n:ok\n\nevent: message\ndata: {"a":\ndata:1}\n\n\nevent: ping\ndata:  x\n\ndata\n\nevent: a\nevent:\ndata: 2 data: 3'
+    body = '\n:ok\n\nevent: message\ndata: {"a":\ndata:1}\n\n\nevent: ping\ndata:  x\n\ndata\n\n'
+    body += 'event: a\nevent:\ndata: 2\u2028data: 3'
     expected = [
         (1, "message", None),
         (2, "message", '{"a":\n1}'),
         (3, "ping", " x"),
         (4, "message", ""),
-        (5, "message", "2 data: 3"),
+        (5, "message", "2\u2028data: 3"),
     ]
     for text in (body, body.replace("\n", "\r\n"), body + "\n"):
         captures = frame(spark, [{"capture_id": 1, "body": text}, {"capture_id": 2, "body": None}], "feed_captures")
@@ -134,7 +181,8 @@ def test_flat_records_round_trip(spark):
         event(3, None, user_name=""),
     ]
     encoded = encode_flat(frame(spark, events))
-    assert tuples(decode_flat(encoded).select(*EVENT_COLUMNS)) == [tuple(row[name] for name in EVENT_COLUMNS) for row in events]
+    expected = [tuple(row[name] for name in EVENT_COLUMNS) for row in events]
+    assert tuples(decode_flat(encoded).select(*EVENT_COLUMNS)) == expected
     first, second, _ = (row.payload for row in encoded.collect())
     assert first.startswith('{"event_time":"2024-01-01T06:13:52.000Z","domain":"a.org",') and "Київ" in first
     assert list(json.loads(second)) == [name for name in EVENT_COLUMNS if name != "domain"]

@@ -9,7 +9,7 @@ import pytest
 
 from pagetide.learning.anomalies import flag_unusual_accounts, rank_unusual
 from pagetide.learning.bots import classify_bot_accounts, suspected_bots
-from pagetide.learning.forecast import DEFAULT_FORECAST_START, forecast_hourly_pages
+from pagetide.learning.forecast import DEFAULT_FORECAST_START, forecast, forecast_hourly_pages
 from pagetide.learning.metrics import read_metrics
 from pagetide.learning.recommend import DEFAULT_HISTORY_END, recommend_domains
 from pagetide.learning.segments import cluster_user_behaviour, segment_users
@@ -41,7 +41,8 @@ def crowd():
 def test_bot_scores_separate_held_out_accounts(spark, request, tmp_path, folder, floor):
     data_dir = request.getfixturevalue(folder)
     scored = tuples(classify_bot_accounts(spark, data_dir, str(tmp_path)))
-    labels = "SELECT user_id, count(*), bool_or(user_is_bot) FROM events WHERE user_id <> 0 AND user_id % 5 = 0 GROUP BY ALL"
+    labels = """SELECT user_id, count(*), bool_or(user_is_bot) FROM events
+                WHERE user_id <> 0 AND user_id % 5 = 0 GROUP BY ALL"""
     assert sorted(row[:3] for row in scored) == sorted(query_rows(data_dir, labels))
     bots, others = (np.array([row[3] for row in scored if row[2] == label]) for label in (True, False))
     area = (np.sign(bots[:, None] - others).mean() + 1) / 2
@@ -51,7 +52,9 @@ def test_bot_scores_separate_held_out_accounts(spark, request, tmp_path, folder,
 
 def test_held_out_flags_do_not_reach_the_scores(spark, awkward_dir, tmp_path):
     flipped = [
-        row | {"user_is_bot": not row["user_is_bot"]} if row["user_id"] % 5 == 0 and row["user_is_bot"] is not None else row
+        row | {"user_is_bot": not row["user_is_bot"]}
+        if row["user_id"] % 5 == 0 and row["user_is_bot"] is not None
+        else row
         for row in reversed(awkward_tables()["page_events"])
     ]
     first, second = (
@@ -62,7 +65,8 @@ def test_held_out_flags_do_not_reach_the_scores(spark, awkward_dir, tmp_path):
 
 
 def test_an_unflagged_machine_is_suspected_and_most_unusual(spark, tmp_path):
-    assert [row.user_id for row in suspected_bots(spark, write_tables(tmp_path, page_events=crowd())).collect()] == [5000]
+    suspects = suspected_bots(spark, write_tables(tmp_path, page_events=crowd()))
+    assert [row.user_id for row in suspects.collect()] == [5000]
     ranked = records(rank_unusual(frame(spark, crowd())).orderBy("position"))
     assert [row["position"] for row in ranked] == list(range(1, 331))
     assert ranked[0]["user_id"] == 5000 and ranked[0]["reason"].startswith("high ")
@@ -114,7 +118,7 @@ def test_forecasts_beat_simple_rules(spark, request, tmp_path, folder, beats_the
     grid = [(domain, DEFAULT_FORECAST_START + timedelta(hours=hour)) for domain in domains for hour in range(48)]
     assert sorted(row[:3] for row in rows) == sorted((*key, counts[key]) for key in grid)
 
-    error = sum((actual - forecast) ** 2 for *_, actual, forecast in rows)
+    error = sum((actual - expected) ** 2 for *_, actual, expected in rows)
     week_earlier = sum((actual - counts[domain, hour - week]) ** 2 for domain, hour, actual, _ in rows)
     assert error < week_earlier and min(row[3] for row in rows) >= 0
     assert sum(row[3] for row in rows) == pytest.approx(sum(row[2] for row in rows), rel=0.4)
@@ -123,11 +127,29 @@ def test_forecasts_beat_simple_rules(spark, request, tmp_path, folder, beats_the
     assert (metrics["squared_error"], metrics["week_earlier_squared_error"]) == pytest.approx((error, week_earlier))
 
 
-@pytest.mark.parametrize(("job", "end"), [(forecast_hourly_pages, DEFAULT_FORECAST_START), (recommend_domains, DEFAULT_HISTORY_END)])
+def test_forecasts_follow_time_zones_openings_and_closures(spark):
+    def counts(domain, days, hours):
+        starts = (DEFAULT_FORECAST_START - timedelta(days=day, hours=-hour) for day in days for hour in hours)
+        return [(start, start + timedelta(hours=1), domain, 100, 0) for start in starts]
+
+    always, morning, evening = range(1, 15), range(0, 8), range(14, 22)
+    rows = counts("east", always, morning) + counts("west", always, evening)
+    rows += counts("new", (1, 2), morning) + counts("closed", range(4, 15), morning)
+    schema = "time_start timestamp, time_end timestamp, domain string, page_count bigint, bot_count bigint"
+    forecasts = records(forecast(spark.createDataFrame(rows, schema), DEFAULT_FORECAST_START, hours=24))
+    pages = {(row["domain"], row["time_start"].hour): row["forecast"] for row in forecasts}
+    assert [pages["east", 4], pages["west", 18], pages["new", 4]] == pytest.approx([100] * 3, rel=0.1)
+    assert max(pages["east", 18], pages["west", 4]) < 5 and pages["closed", 4] == 0
+
+
+@pytest.mark.parametrize(
+    ("job", "end"), [(forecast_hourly_pages, DEFAULT_FORECAST_START), (recommend_domains, DEFAULT_HISTORY_END)]
+)
 def test_later_events_change_no_prediction(spark, sample_dir, tmp_path, job, end):
     history = [row for row in events_of(sample_dir) if row["event_time"] and row["event_time"] < end]
     with_later, without = (
-        sorted(tuples(job(spark, folder).drop("actual"))) for folder in (sample_dir, write_tables(tmp_path, page_events=history))
+        sorted(tuples(job(spark, folder).drop("actual")))
+        for folder in (sample_dir, write_tables(tmp_path, page_events=history))
     )
     assert with_later == without
 
@@ -136,7 +158,8 @@ def test_later_events_change_no_prediction(spark, sample_dir, tmp_path, job, end
 def test_suggestions_are_new_and_beat_popularity(spark, request, tmp_path, folder):
     data_dir = request.getfixturevalue(folder)
     used, later, suggested = defaultdict(set), defaultdict(set), defaultdict(list)
-    for user_id, domain, is_history in query_rows(data_dir, f"SELECT DISTINCT user_id, domain, event_time < '2024-01-26' FROM {HUMANS}"):
+    visits = f"SELECT DISTINCT user_id, domain, event_time < '2024-01-26' FROM {HUMANS}"
+    for user_id, domain, is_history in query_rows(data_dir, visits):
         (used if is_history else later)[user_id].add(domain)
     for user_id, position, domain in sorted(tuples(recommend_domains(spark, data_dir, str(tmp_path)))):
         suggested[user_id].append(domain)
@@ -158,7 +181,8 @@ def test_suggestions_are_new_and_beat_popularity(spark, request, tmp_path, folde
 def test_domain_communities_are_locally_best(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     pairs = f"""WITH creators AS (SELECT DISTINCT user_id, domain FROM {HUMANS})
-                SELECT a.domain, b.domain, count(*) FROM creators a JOIN creators b USING (user_id) WHERE a.domain < b.domain GROUP BY ALL"""
+                SELECT a.domain, b.domain, count(*) FROM creators a JOIN creators b USING (user_id)
+                WHERE a.domain < b.domain GROUP BY ALL"""
     weights = {(a, b): weight for a, b, weight in query_rows(data_dir, pairs)}
     rows = tuples(domain_communities(spark, data_dir))
     communities = {domain: community for domain, _, community in rows}

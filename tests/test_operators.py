@@ -18,6 +18,7 @@ from pagetide.operators.ordered import (
     SLICE,
     as_of_join,
     collect_parts,
+    running_last,
     running_max,
     running_min,
     running_sum,
@@ -37,7 +38,8 @@ def skewed():
     """Rows of key, order and value. One key has half of them, and keys and values can be null."""
     rng = random.Random(3)
     keys = ["hot"] * 8 + [None, None, None, "a", "b", "x", "y", "z"]
-    return [(rng.choice(keys), order, rng.choice([None, *range(-5, 50)])) for order in rng.sample(range(-999, 999), 400)]
+    values = [None, *range(-5, 50)]
+    return [(rng.choice(keys), order, rng.choice(values)) for order in rng.sample(range(-999, 999), 400)]
 
 
 def table(spark, rows):
@@ -54,13 +56,25 @@ def test_running_totals_carry_over_slices(spark, skewed, keys):
     assert Counter(tuples(with_preceding(table(spark, skewed), keys, ["seq"], **totals))) == Counter(expected)
 
 
-def test_a_hot_key_is_spread_over_slices(spark, skewed):
-    sizes = with_slice(table(spark, skewed), ["key"], ["seq"]).groupBy(SLICE).count().collect()
-    assert max(row["count"] for row in sizes) < len(skewed) / 5
+def test_the_last_value_carries_over_slices_and_nulls(spark, skewed):
+    expected, last = [], {}
+    for key, seq, value in sorted(skewed, key=lambda row: row[1]):
+        expected.append((key, seq, value, last.get(key)))
+        last[key] = last.get(key) if value is None else value
+    scanned = with_preceding(table(spark, skewed), ["key"], ["seq"], previous=running_last("value"))
+    assert Counter(tuples(scanned)) == Counter(expected)
+
+
+def test_a_hot_key_is_spread_over_slices_and_tasks(spark, skewed):
+    sliced = with_slice(table(spark, skewed), ["key"], ["seq"])
+    assert max(row["count"] for row in sliced.groupBy(SLICE).count().collect()) < len(skewed) / 5
+    numbered = with_position(table(spark, skewed), ["key"], ["seq"])
+    assert max(row["count"] for row in numbered.groupBy(F.spark_partition_id()).count().collect()) < len(skewed) / 5
 
 
 def test_parts_hold_every_item_in_order(spark, skewed):
-    parts = tuples(collect_parts(with_position(table(spark, skewed), ["key"], ["seq"]), ["key"], "seq", 7).orderBy("part"))
+    numbered = with_position(table(spark, skewed), ["key"], ["seq"])
+    parts = tuples(collect_parts(numbered, ["key"], "seq", 7).orderBy("part"))
     for key in {row[0] for row in skewed}:
         expected = sorted(seq for k, seq, _ in skewed if k == key)
         chunks = [(key, start // 7 + 1, expected[start : start + 7]) for start in range(0, len(expected), 7)]
@@ -71,8 +85,12 @@ def test_as_of_join_sees_facts_up_to_and_at_its_time(spark):
     rng = random.Random(4)
     probes, facts = ([(rng.choice("hhhab"), rng.randrange(30), number) for number in range(150)] for _ in range(2))
     schema = "key string, time int, id int"
-    joined = as_of_join(spark.createDataFrame(probes, schema), spark.createDataFrame(facts, schema), ["key"], best=running_max("id"))
-    expected = [(key, time, id_, max((i for k, t, i in facts if k == key and t <= time), default=None)) for key, time, id_ in probes]
+    sides = (spark.createDataFrame(rows, schema) for rows in (probes, facts))
+    joined = as_of_join(*sides, ["key"], best=running_max("id"))
+    expected = [
+        (key, time, id_, max((i for k, t, i in facts if k == key and t <= time), default=None))
+        for key, time, id_ in probes
+    ]
     assert Counter(tuples(joined)) == Counter(expected)
 
 
@@ -94,23 +112,34 @@ def test_changes_turn_old_rows_into_new_ones(spark, skewed):
 
 def test_top_rows(spark, skewed):
     rows = table(spark, skewed)
-    assert tuples(top_rows(rows, ["seq"], 3).select("seq", "position")) == list(zip(sorted(r[1] for r in skewed), (1, 2, 3)))
+    first = tuples(top_rows(rows, ["seq"], 3).select("seq", "position"))
+    assert first == list(zip(sorted(row[1] for row in skewed), (1, 2, 3)))
     per_key = top_rows_per_group(rows, ["key"], ["seq"], 2)
     assert "Partial" in next(line for line in reversed(plan_of(per_key).splitlines()) if "WindowGroupLimit" in line)
-    assert sorted(row.seq for row in per_key.where("key = 'hot'").collect()) == sorted(s for k, s, _ in skewed if k == "hot")[:2]
+    hot = sorted(seq for key, seq, _ in skewed if key == "hot")
+    assert sorted(row.seq for row in per_key.where("key = 'hot'").collect()) == hot[:2]
 
 
 @pytest.mark.parametrize("limit", [0, 1000])
 def test_range_join_with_and_without_broadcast(spark, setting, limit):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     rng = random.Random(5)
-    times = [at("1970-01-01 00:00") + timedelta(hours=rng.randrange(-600, 600), microseconds=rng.choice([0, 0, 1, -1])) for _ in range(120)]
+    times = [
+        at("1970-01-01 00:00") + timedelta(hours=rng.randrange(-600, 600), microseconds=rng.choice([0, 0, 1, -1]))
+        for _ in range(120)
+    ]
     lengths = [timedelta(hours=hours) for hours in (0, 1, 8, 64, 65, -3, 5000)]
     ranges = [(number, start, start + rng.choice(lengths)) for number, start in enumerate(times[:40])]
     ranges += [(40, at("0002-01-01 00:00"), at("9998-01-01 00:00")), (41, None, times[0])]
     points = spark.createDataFrame(list(enumerate(times)), "point int, time timestamp")
-    joined = join_within(points, "time", spark.createDataFrame(ranges, "range int, start timestamp, end timestamp"), limit)
-    expected = [(point, number) for point, time in enumerate(times) for number, start, end in ranges if start and start <= time <= end]
+    spans = spark.createDataFrame(ranges, "range int, start timestamp, end timestamp")
+    joined = join_within(points, "time", spans, limit)
+    expected = [
+        (point, number)
+        for point, time in enumerate(times)
+        for number, start, end in ranges
+        if start and start <= time <= end
+    ]
     assert sorted(tuples(joined.select("point", "range"))) == sorted(expected)
     assert ("BroadcastHashJoin" in plan_of(joined)) == bool(limit) and "NestedLoop" not in plan_of(joined)
 
@@ -119,14 +148,17 @@ def test_range_join_with_and_without_broadcast(spark, setting, limit):
 def test_size_checked_joins_agree_on_both_sides_of_the_limit(spark, setting, limit):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     few, many = spark.range(90, 110), spark.range(100)
-    assert sorted(row.id for row in narrow_to(many, few, ["id"], limit).collect()) == list(range(90 if limit else 0, 100))
+    narrowed = narrow_to(many, few, ["id"], limit)
+    assert sorted(row.id for row in narrowed.collect()) == list(range(90 if limit else 0, 100))
+    assert sorted(row.id for row in few.join(narrowed, "id", "left_anti").collect()) == list(range(100, 110))
     assert ("BroadcastHashJoin" in plan_of(many.join(broadcast_if_small(few, limit), "id"))) == bool(limit)
 
 
 def test_bloom_filter_keeps_known_ids_and_screens_the_rest(spark):
     ids = spark.range(40_000).select((F.col("id") * 1024 - 2**35).alias("id"))
     blocks = build_filter(ids.where("id % 2048 = 0"), "id")
-    passed = dict(probe_filter(ids, "id", blocks, "maybe").where("maybe").groupBy(F.col("id") % 2048 == 0).count().collect())
+    hits = probe_filter(ids, "id", blocks, "maybe").where("maybe")
+    passed = dict(hits.groupBy(F.col("id") % 2048 == 0).count().collect())
     assert passed[True] == 20_000 and passed.get(False, 0) < 200
     assert probe_filter(ids, "id", blocks.limit(0), "maybe").where("maybe").isEmpty()
 
@@ -158,7 +190,8 @@ def test_pagerank_in_memory_and_by_joins(spark, small_rows):
     for _ in range(4):
         stuck = sum(expected[node] for node in nodes if not outgoing[node]) / 5
         expected = {
-            node: 0.03 + 0.85 * (stuck + sum(expected[s] * w / outgoing[s] for s, d, w in edges if d == node)) for node in nodes
+            node: 0.03 + 0.85 * (stuck + sum(expected[s] * w / outgoing[s] for s, d, w in edges if d == node))
+            for node in nodes
         }
     graph = spark.createDataFrame(edges + [(node, None, 0) for node in nodes], "src string, dst string, weight bigint")
     assert dict(tuples(pagerank(graph, 4, small_rows=small_rows))) == pytest.approx(expected)
@@ -166,7 +199,8 @@ def test_pagerank_in_memory_and_by_joins(spark, small_rows):
 
 @pytest.mark.parametrize("small_edges", [0, 1000])
 def test_communities_in_memory_and_by_joins(spark, small_edges):
-    weights = {pair: 5 for clique in ("abc", "def", "gh") for pair in combinations(clique, 2)} | {("c", "d"): 1, ("f", "g"): 2}
+    weights = {pair: 5 for clique in ("abc", "def", "gh") for pair in combinations(clique, 2)}
+    weights |= {("c", "d"): 1, ("f", "g"): 2}
     edges = [(src, dst, weight) for pair, weight in weights.items() for src, dst in (pair, pair[::-1])]
     graph = spark.createDataFrame(edges, "src string, dst string, weight bigint")
     communities = dict(tuples(find_communities(graph, small_edges)))
@@ -177,7 +211,8 @@ def test_communities_in_memory_and_by_joins(spark, small_edges):
 @pytest.mark.parametrize("seed", range(3))
 def test_communities_of_random_graphs_are_locally_best(spark, seed):
     rng = random.Random(seed)
-    weights = {pair: rng.choice([1, 1, 2, 30]) for pair in combinations([f"n{n:02}" for n in range(30)], 2) if rng.random() < 0.15}
+    nodes = [f"n{number:02}" for number in range(30)]
+    weights = {pair: rng.choice([1, 1, 2, 30]) for pair in combinations(nodes, 2) if rng.random() < 0.15}
     edges = [(src, dst, weight) for pair, weight in weights.items() for src, dst in (pair, pair[::-1])]
     communities = dict(tuples(find_communities(spark.createDataFrame(edges, "src string, dst string, weight bigint"))))
     assert best_modularity_gain(weights, communities) <= 1e-12

@@ -50,7 +50,12 @@ BOT_PAGES = {
 TOP_USERS = [
     {"user_id": user_id, "user_name": name, "time_start": "05:00", "time_end": "11:00"}
     | {"page_titles": titles.split(), "page_count": len(titles.split())}
-    for user_id, name, titles in [(2, "Bot", "P4 P5 P9 P9"), (1, "Ann2", "P2 P3 P11"), (0, "192.0.2.2", "P6 P8"), (3, "Cy", "P7")]
+    for user_id, name, titles in [
+        (2, "Bot", "P4 P5 P9 P9"),
+        (1, "Ann2", "P2 P3 P11"),
+        (0, "192.0.2.2", "P6 P8"),
+        (3, "Cy", "P7"),
+    ]
 ]
 DOMAINS = {"domains": ["a.org", "b.org", "c.org"]}
 USER_PAGES = {
@@ -106,7 +111,11 @@ def store(spark, tmp_path_factory):
     messages = (
         {
             "meta": {"dt": row["event_time"].isoformat(), "domain": row["domain"]},
-            "performer": {"user_text": row["user_name"], "user_id": row["user_id"] or None, "user_is_bot": row["user_is_bot"]},
+            "performer": {
+                "user_text": row["user_name"],
+                "user_id": row["user_id"] or None,
+                "user_is_bot": row["user_is_bot"],
+            },
             "page_id": row["page_id"],
             "page_title": row["page_title"],
         }
@@ -148,7 +157,8 @@ def test_the_command_line_lists_and_runs_jobs(spark, data_dir, tmp_path, capsys)
     main(["list"])
     assert "report_bot_pages" in capsys.readouterr().out
     main(["run", "report_bot_pages", "--data-dir", data_dir, "--as-of", AS_OF, "--output", str(tmp_path)])
-    assert sorted(tuples(SnapshotTable(spark, tmp_path).read().select("domain", "created_by_bots"))) == [("a.org", 3), ("b.org", 2)]
+    written = SnapshotTable(spark, tmp_path).read().select("domain", "created_by_bots")
+    assert sorted(tuples(written)) == [("a.org", 3), ("b.org", 2)]
 
 
 def test_timed_reports_write_one_document(spark, data_dir, tmp_path):
@@ -169,7 +179,8 @@ def test_lookups_write_a_document_per_question(spark, data_dir, tmp_path):
     unreadable = {"soon": {"error": "Unreadable range_end"}}
     assert published(tmp_path, "domains") == [DOMAINS]
     assert documents("pages_by_user", "user_id") == {1: USER_PAGES, 99: {"user_id": 99, "pages": []}}
-    assert {line["domain"]: line["article_count"] for line in published(tmp_path, "article_counts")} == {"a.org": 7, "A.org": 0}
+    counts = published(tmp_path, "article_counts")
+    assert {line["domain"]: line["article_count"] for line in counts} == {"a.org": 7, "A.org": 0}
     assert documents("page_by_id", "request_id") == {number: CALLS[number][2] for number in (12, 13, 14)}
     assert documents("active_users", "range_end") == {RANGE["range_end"]: ACTIVE_USERS, "2024-01-01": []} | unreadable
     assert documents("last_seen_errors", "range_end") == unreadable
@@ -189,10 +200,12 @@ def test_long_answers_are_stored_whole_in_parts(spark, awkward_dir, tmp_path, ma
         parts[question].append(json.loads(document))
     assert len(calls) == 300
     for call in (call for call in calls if call["status"] == "ok"):
-        assert (call["parts"], json.loads(call["document"])) == (len(parts[call["question"]]), parts[call["question"]][0])
+        answer = parts[call["question"]]
+        assert (call["parts"], json.loads(call["document"])) == (len(answer), answer[0])
 
     pages = [page["page_title"] for part in parts['{"route":"pages_by_user","user_id":7}'] for page in part["pages"]]
-    assert [(title,) for title in pages] == query_rows(awkward_dir, "SELECT page_title FROM events WHERE user_id = 7 ORDER BY seq")
+    created = query_rows(awkward_dir, "SELECT page_title FROM events WHERE user_id = 7 ORDER BY seq")
+    assert [(title,) for title in pages] == created
     titles = defaultdict(list)
     for part in parts['{"route":"top_users","report_hour":"2024-01-30T12:00:00.000Z"}']:
         for user in part:
@@ -208,7 +221,8 @@ def test_a_tie_at_the_cut_goes_to_the_smaller_id(spark):
 
 def test_reports_over_the_user_table_see_only_last_pages(spark):
     last_pages = USERS.latest(frame(spark, EVENTS))
-    assert tuples(reports.top_users(last_pages, AS_OF).select("user_id", "page_titles")) == [(0, ["P8"]), (1, ["P11"]), (3, ["P7"])]
+    listed = reports.top_users(last_pages, AS_OF).select("user_id", "page_titles")
+    assert tuples(listed) == [(0, ["P8"]), (1, ["P11"]), (3, ["P7"])]
 
 
 @pytest.mark.parametrize(("merge", "name"), [(merge_users, "stored_users"), (merge_pages, "stored_pages")])

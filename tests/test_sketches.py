@@ -34,8 +34,10 @@ def test_active_users(spark, data_dir):
     exact = query_rows(
         data_dir,
         """WITH days AS (SELECT domain, event_time::DATE AS day, user_id, count(*) AS n FROM events GROUP BY ALL)
-           SELECT d.domain, d.day, sum(n) FILTER (e.day = d.day)::BIGINT, count(*) FILTER (e.day = d.day), count(DISTINCT user_id)
-           FROM (SELECT DISTINCT domain, day FROM days) d JOIN days e ON e.domain = d.domain AND d.day - e.day BETWEEN 0 AND 6
+           SELECT d.domain, d.day, sum(n) FILTER (e.day = d.day)::BIGINT, count(*) FILTER (e.day = d.day),
+                  count(DISTINCT user_id)
+           FROM (SELECT DISTINCT domain, day FROM days) d
+           JOIN days e ON e.domain = d.domain AND d.day - e.day BETWEEN 0 AND 6
            GROUP BY ALL""",
     )
     for got, true in zip(sorted(tuples(sketches.approx_active_users(spark, data_dir))), sorted(exact), strict=True):
@@ -59,7 +61,8 @@ def test_estimates_ignore_repeats_and_order(spark, crowded_dir):
 
 
 def test_heavy_users(spark, data_dir):
-    counts = "SELECT event_time::DATE AS day, user_id, count(*), sum(count(*)) OVER (PARTITION BY day)::BIGINT FROM events GROUP BY 1, 2"
+    counts = """SELECT event_time::DATE AS day, user_id, count(*), sum(count(*)) OVER (PARTITION BY day)::BIGINT
+                FROM events GROUP BY 1, 2"""
     exact = {(day, user_id): (count, total) for day, user_id, count, total in query_rows(data_dir, counts)}
     found = tuples(sketches.approx_heavy_users(spark, data_dir))
     assert {key for key, (count, total) in exact.items() if count * 100 >= total} <= {row[:2] for row in found}
@@ -80,8 +83,10 @@ def test_delay_quantiles(spark, data_dir):
 
 
 def test_page_filter(spark, data_dir, tmp_path):
-    known = {page_id for (page_id,) in query_rows(data_dir, "SELECT page_id FROM events UNION SELECT page_id FROM stored_pages")}
-    asked = "SELECT page_id, count(DISTINCT request_id) FROM report_requests WHERE route = 'page_by_id' AND page_id IS NOT NULL GROUP BY ALL"
+    ids = "SELECT page_id FROM events UNION SELECT page_id FROM stored_pages"
+    known = {page_id for (page_id,) in query_rows(data_dir, ids)}
+    asked = """SELECT page_id, count(DISTINCT request_id) FROM report_requests
+               WHERE route = 'page_by_id' AND page_id IS NOT NULL GROUP BY ALL"""
     found = tuples(sketches.approx_page_filter(spark, data_dir, str(tmp_path)))
     assert sorted(row[:2] for row in found) == sorted(query_rows(data_dir, asked))
     unknown = [maybe for page_id, _, maybe in found if page_id not in known]

@@ -21,7 +21,8 @@ def counts(spark, *rows):
 def failing(spark):
     """Rows whose last partition fails, after the others have been written."""
     return spark.range(0, 8, numPartitions=8).select(
-        F.lit("a").alias("key"), F.when(F.col("id") == 7, F.raise_error("disk on fire")).otherwise(F.col("id")).alias("n")
+        F.lit("a").alias("key"),
+        F.when(F.col("id") == 7, F.raise_error("disk on fire")).otherwise(F.col("id")).alias("n"),
     )
 
 
@@ -64,7 +65,8 @@ def test_folding_keeps_the_rows_and_bounds_the_folders(spark, tmp_path, monkeypa
     assert tuples(table.read(before=3)) == [("a", 7)]
     in_use = {Path(file).parent.name for file in table.read().inputFiles()}
     assert in_use == {"batches=0_3", "batches=4_5", "batches=6_6"}
-    assert {Path(path).name for path in table.superseded()} == {path.name for path in tmp_path.glob("batches=*")} - in_use
+    folders = {path.name for path in tmp_path.glob("batches=*")}
+    assert {Path(path).name for path in table.superseded()} == folders - in_use
 
 
 def test_a_table_refuses_another_checkpoint_or_schema(spark, tmp_path):
@@ -73,6 +75,8 @@ def test_a_table_refuses_another_checkpoint_or_schema(spark, tmp_path):
     table.append(counts(spark, ("a", 1)), 1)
     with pytest.raises(ValueError, match="checkpoint"):
         table.append(counts(spark, ("a", 1)), 0)
+    with pytest.raises(ValueError, match="in use"):
+        table.seed(counts(spark, ("a", 1)))
     with pytest.raises(ValueError, match="holds"):
         BatchTable(spark, tmp_path).create("key string")
     with pytest.raises(FileNotFoundError):
