@@ -1,10 +1,11 @@
-"""Weighted PageRank with a fixed number of iterations."""
+"""Weighted PageRank with a fixed number of iterations.
+
+Score that is spread evenly over all nodes is held by one extra node, the pool, which moves on as
+the average node does. An iteration is then one join and one sum, with no total to send around.
+"""
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,49 +14,34 @@ from pagetide.session import cut_lineage
 DAMPING = 0.85
 ITERATIONS = 20
 
-# A graph with at most this many rows, a few megabytes, is iterated in memory instead of by joins.
-SMALL_GRAPH_ROWS = 200_000
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
-def pagerank(
-    graph: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING, small_rows: int = SMALL_GRAPH_ROWS
-) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """The ``score`` of each ``node``, starting from equal scores. Scores add up to 1.
 
-    ``graph`` has one row per ``src`` and ``dst`` with a ``weight``, and must be cheap to read again.
-    Every node must occur as a ``src``, if need be with a null ``dst``. A node without edges shares
-    its score among all nodes.
+    ``nodes`` are distinct and not null. ``edges`` has one row per ``src`` and ``dst`` with a positive
+    ``weight``. Both must be cheap to read again. A node without edges shares its score among all nodes.
     """
-    if graph.count() <= small_rows:
-        return _in_memory(graph, iterations, damping)
-    return _by_joins(graph, iterations, damping)
-
-
-def _in_memory(graph: DataFrame, iterations: int, damping: float) -> DataFrame:
-    table = graph.select("src", "dst", "weight").toArrow().sort_by([("src", "ascending"), ("dst", "ascending")])
-    nodes, edges = pc.unique(table["src"]), table.drop_null()
-    src, dst = (pc.index_in(edges[end], nodes).to_numpy() for end in ("src", "dst"))
-    weight, count = edges["weight"].to_numpy(), len(nodes)
-    share = weight / np.bincount(src, weight, count)[src]
-    score = np.ones(count) / count
-    for _ in range(iterations if count else 0):
-        received = damping * np.bincount(dst, score[src] * share, count)
-        # What did not travel along an edge is spread evenly.
-        score = received + (1 - received.sum()) / count
-    return graph.sparkSession.createDataFrame(pa.table({"node": nodes, "score": score}))
-
-
-def _by_joins(graph: DataFrame, iterations: int, damping: float) -> DataFrame:
-    outgoing = F.sum(F.when(F.col("dst").isNotNull(), F.col("weight"))).alias("outgoing")
-    nodes = cut_lineage(graph.groupBy(F.col("src").alias("node")).agg(outgoing))
-    count = nodes.count()
-    edges = graph.where(F.col("dst").isNotNull()).join(nodes, F.col("src") == F.col("node"))
-    edges = cut_lineage(edges.select("node", "dst", (F.col("weight") / F.col("outgoing")).alias("share")))
-    scores = nodes.select("node", F.lit(1 / count).alias("score"))
-    for _ in range(iterations):
-        sent = edges.join(scores, "node").select("dst", (F.col("score") * F.col("share") * damping).alias("score"))
-        everyone = sent.toDF("node", "score").unionByName(nodes.select("node", F.lit(0.0).alias("score")))
-        received = cut_lineage(everyone.groupBy("node").agg(F.sum("score").alias("score")))
-        spread = (1 - received.agg(F.sum("score")).first()[0]) / count
-        scores = received.withColumn("score", F.col("score") + spread)
-    return scores
+    count = max(nodes.count(), 1)
+    steps = cut_lineage(_steps(nodes, edges, count, damping))
+    # The pool is the null node and starts with everything, so the first iteration is its own step.
+    held = steps.where(F.col("src").isNull()).select(F.col("dst").alias("node"), F.col("chance").alias("score"))
+    for iteration in range(2, iterations + 1):
+        moved = steps.join(held, F.col("src").eqNullSafe(F.col("node")))
+        held = moved.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
+        if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+            held = cut_lineage(held)
+    pool = held.where(F.col("node").isNull()).agg(F.sum("score")).first()[0] or 0.0
+    return nodes.join(held, "node", "left").select("node", (F.zeroifnull("score") + pool / count).alias("score"))
+
+
+def _steps(nodes: DataFrame, edges: DataFrame, count: int, damping: float) -> DataFrame:
+    """The ``chance`` of a step from ``src`` to ``dst``, where null at either end is the pool."""
+    totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
+    along = edges.join(totals, "src").select("src", "dst", (damping * F.col("weight") / F.col("total")).alias("chance"))
+    leaving = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping).alias("chance")
+    to_pool = nodes.toDF("src").join(totals, "src", "left").select("src", leaving)
+    of_nodes = along.unionByName(to_pool, allowMissingColumns=True)
+    of_pool = of_nodes.groupBy("dst").agg((F.sum("chance") / count).alias("chance"))
+    return of_nodes.unionByName(of_pool, allowMissingColumns=True)

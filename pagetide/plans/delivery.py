@@ -88,16 +88,15 @@ def timeline_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_overwrites(events: DataFrame) -> DataFrame:
     """Count slots (a domain and an exact time), slots claimed by several pages, and pages that win none."""
     day = ["domain", "event_date"]
-    claims = events.groupBy("domain", "event_time", "page_id").agg(
-        F.count("*").alias("events"), F.max("seq").alias("seq")
-    )
-    slots = claims.groupBy("domain", "event_time").agg(
-        F.sum("events").alias("events"), F.count("*").alias("pages"), F.max_by("page_id", "seq").alias("winner")
+    slots = events.groupBy("domain", "event_time").agg(
+        F.count("*").alias("events"),
+        (F.min("page_id") != F.max("page_id")).alias("contested"),
+        F.max_by("page_id", "seq").alias("winner"),
     )
     by_day = slots.groupBy("domain", event_date()).agg(
         F.sum("events").alias("event_count"),
         F.count("*").alias("slot_count"),
-        F.count_if(F.col("pages") > 1).alias("contested_slots"),
+        F.count_if("contested").alias("contested_slots"),
         F.count_distinct("winner").alias("kept_pages"),
     )
     pages = events.groupBy("domain", event_date()).agg(F.count_distinct("page_id").alias("all_pages"))

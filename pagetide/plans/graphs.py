@@ -84,17 +84,11 @@ def rank_flows(events: DataFrame) -> DataFrame:
     steps = with_preceding(visits, ["user_id"], ["event_time", "seq"], previous=running_last("domain"))
     pairs = cut_lineage(steps.groupBy(F.col("previous").alias("src"), F.col("domain").alias("dst")).count())
     moves = pairs.where(F.col("src") != F.col("dst")).withColumnRenamed("count", "weight")
-    # A row without a destination makes a node of every domain, with or without moves.
-    nodes = pairs.select(F.col("dst").alias("src"), F.lit(0).alias("weight")).distinct()
-    graph = moves.unionByName(nodes, allowMissingColumns=True)
-    moves_in = graph.groupBy(F.col("dst").alias("domain")).agg(F.sum("weight").alias("moves_in"))
-    moves_out = graph.groupBy(F.col("src").alias("domain")).agg(F.sum("weight").alias("moves_out"))
-    scores = pagerank(graph).withColumnRenamed("node", "domain")
-    return (
-        moves_out.join(moves_in, "domain", "left")
-        .join(scores, "domain")
-        .select("domain", F.zeroifnull("moves_in").alias("moves_in"), "moves_out", "score")
-    )
+    domains = pairs.select(F.col("dst").alias("node")).distinct()
+    moves_in = moves.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("moves_in"))
+    moves_out = moves.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("moves_out"))
+    ranked = pagerank(domains, moves).join(moves_in, "node", "left").join(moves_out, "node", "left")
+    return ranked.fillna(0).select(F.col("node").alias("domain"), "moves_in", "moves_out", "score")
 
 
 def _shared_creators(events: DataFrame) -> DataFrame:

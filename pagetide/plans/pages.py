@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.titles import title_words
+from pagetide.operators.joins import broadcast_if_small
 from pagetide.operators.ranking import top_rows_per_group
+from pagetide.session import cut_lineage
 from pagetide.sources.inputs import read_events, read_table
 from pagetide.transforms.events import event_date
 from pagetide.transforms.views import known_pages
@@ -36,17 +38,17 @@ def find_recreations(events: DataFrame) -> DataFrame:
     """The titles with several page ids. A plain aggregate finds them; only they need the distinct counts."""
     title = ["domain", "page_title"]
     ids = events.groupBy(*title).agg((F.min("page_id") != F.max("page_id")).alias("recreated"))
-    return (
-        events.join(ids.where("recreated"), title, "left_semi")
-        .groupBy(*title)
-        .agg(
-            F.count_distinct("page_id").alias("creations"),
-            F.count_distinct("user_id").alias("user_count"),
-            F.min("event_time").alias("first_time"),
-            F.max("event_time").alias("last_time"),
-            F.max(F.struct("event_time", "page_id"))["page_id"].alias("last_page_id"),
-        )
+    recreated = cut_lineage(ids.where("recreated").select(F.xxhash64(*title).alias("hash")))
+    candidates = events.join(broadcast_if_small(recreated), F.xxhash64(*title) == F.col("hash"), "left_semi")
+    titles = candidates.groupBy(*title).agg(
+        F.count_distinct("page_id").alias("creations"),
+        F.count_distinct("user_id").alias("user_count"),
+        F.min("event_time").alias("first_time"),
+        F.max("event_time").alias("last_time"),
+        F.max(F.struct("event_time", "page_id"))["page_id"].alias("last_page_id"),
     )
+    # Titles are matched by hash, which is short whatever the title but can let another one through.
+    return titles.where(F.col("creations") > 1)
 
 
 def trending_title_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,25 +22,16 @@ def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summarise_users(events: DataFrame) -> DataFrame:
-    """One row per user. Grouping by page, then domain, then user yields both distinct counts on the way."""
-    pages = events.groupBy("user_id", "domain", "page_id").agg(
+    """One row per user. Only ids are shuffled page by page; names and titles are reduced per user first."""
+    totals = events.groupBy("user_id").agg(
         *page_and_bot_counts(),
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
-        F.max(F.struct("seq", "user_name", "page_id", "page_title")).alias("last"),
+        F.max_by(F.struct("user_name", "page_id", "page_title"), "seq").alias("last"),
     )
-    merged = [
-        F.sum("page_count").alias("page_count"),
-        F.sum("bot_count").alias("bot_count"),
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-        F.max("last").alias("last"),
-    ]
-    domains = pages.groupBy("user_id", "domain").agg(*merged, F.count("*").alias("distinct_pages"))
-    users = domains.groupBy("user_id").agg(
-        *merged, F.sum("distinct_pages").alias("distinct_pages"), F.count("*").alias("domain_count")
-    )
-    return users.select(
+    domains = events.groupBy("user_id", "domain").agg(F.count_distinct("page_id").alias("pages"))
+    breadth = domains.groupBy("user_id").agg(F.sum("pages").alias("distinct_pages"), F.count("*").alias("domain_count"))
+    return totals.join(breadth, "user_id").select(
         "user_id",
         "last.user_name",
         "page_count",

@@ -44,7 +44,7 @@ class UserSessions(TableJob):
     """Sessions that end after more than ``gap`` without a page. The session table is the only state.
 
     Spark's ``session_window`` would need a watermark and would pass all of a user's events through
-    one task. Here events are first reduced to one fragment per user and stretch of ``gap``.
+    one task. Here events are first reduced to one fragment per user, domain and stretch of ``gap``.
     """
 
     name = "user_sessions"
@@ -65,16 +65,14 @@ class UserSessions(TableJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the batch with its users' sessions nearby, and take back those that grew or were joined."""
-        fragments = batch.groupBy("user_id", floor_time("event_time", self.gap).alias("stretch")).agg(
-            F.min("event_time").alias("session_start"),
-            F.max("event_time").alias("session_end"),
-            *page_and_bot_counts(),
-            F.collect_set("domain").alias("domains"),
+        stretches = batch.groupBy("user_id", floor_time("event_time", self.gap).alias("stretch"), "domain").agg(
+            F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"), *page_and_bot_counts()
         )
+        fragments = stretches.withColumn("domains", F.array("domain")).drop("stretch", "domain")
         days = TouchedDays.of(batch, self.gap) if self.sessions.has_batches(before=batch_id) else NO_DAYS
         stored = self.sessions.read(before=batch_id).where(days.overlap("session_start", "session_end"))
         nearby = stored.join(batch.select("user_id").distinct(), "user_id", "left_semi").drop(SIGN)
-        merged = self._merge(fragments.drop("stretch").unionByName(nearby))
+        merged = self._merge(fragments.unionByName(nearby))
         self.sessions.append(changes(nearby, merged), batch_id)
 
     def read(self) -> DataFrame:

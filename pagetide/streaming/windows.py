@@ -5,14 +5,15 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import HOUR, hour_of
+from pagetide.operators.joins import broadcast_if_small
 from pagetide.operators.keyed import sum_by_key
-from pagetide.operators.ordered import running_max, with_preceding
+from pagetide.operators.ordered import as_of_join, running_max, running_min
 from pagetide.operators.ranking import top_rows
-from pagetide.session import gather, storage_folder
+from pagetide.session import cut_lineage, storage_folder
 from pagetide.sources.inputs import stream_events
 from pagetide.sources.tables import BatchTable, SnapshotTable
 from pagetide.streaming.history import EventClock
@@ -75,17 +76,34 @@ class LateEvents(TableJob):
         return super().start(stream.select("seq", "domain", "event_time"), pace)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Compare each event with the greatest event time before it, in this batch or any earlier one."""
-        scanned = with_preceding(batch, [], ["seq"], frontier=running_max("event_time")).withColumns(
-            {"frontier": F.greatest("frontier", self.clock.time(before=batch_id)), "time_start": hour_of("event_time")}
-        )
-        late = scanned.where(F.col("frontier") >= F.col("time_start") + (HOUR + self.lateness))
-        gather(self.spark, partial(self.late.append, late, batch_id), partial(self.clock.advance, batch, batch_id))
+        """Find the late events from when each hour closed, so that only they are sorted to get their frontier."""
+        clock = self.clock.time(before=batch_id)
+        # Of the events at one instant, only the first to arrive can close an hour or move the frontier.
+        firsts = cut_lineage(batch.groupBy("event_time").agg(F.min("seq").alias("seq")))
+        closings = broadcast_if_small(self._closings(firsts))
+        events = batch.withColumn("time_start", hour_of("event_time")).join(closings, "time_start")
+        late = events.where((F.col("seq") > F.col("closed_by")) | (clock >= self._deadline()))
+        by_arrival = (rows.withColumns({"time": F.col("seq"), "id": F.col("seq")}) for rows in (late, firsts))
+        scanned = as_of_join(*by_arrival, [], frontier=running_max("event_time"))
+        self.late.append(scanned.withColumn("frontier", F.greatest("frontier", clock)), batch_id)
+        self.clock.advance(firsts, batch_id)
 
     def read(self) -> DataFrame:
         """The late events so far."""
         return self.late.read()
 
+    def _deadline(self) -> Column:
+        return F.col("time_start") + (HOUR + self.lateness)
+
+    def _closings(self, firsts: DataFrame) -> DataFrame:
+        """For each hour, the ``seq`` of the first arrival from its deadline or later, as ``closed_by``."""
+        hours = firsts.select(hour_of("event_time").alias("time_start")).distinct()
+        # Time runs backwards in this join, so that it looks ahead.
+        probes = hours.withColumns({"time": -F.unix_micros(self._deadline()), "id": F.lit(0)})
+        facts = firsts.withColumns({"time": -F.unix_micros("event_time"), "id": F.lit(0)})
+        closings = as_of_join(probes, facts, [], closed_by=running_min("seq"))
+        return cut_lineage(closings.select("time_start", "closed_by"))
+
 
 def stream_sliding_bot_pages(
     spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN

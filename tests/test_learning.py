@@ -9,6 +9,7 @@ import pytest
 
 from pagetide.learning.anomalies import flag_unusual_accounts, rank_unusual
 from pagetide.learning.bots import classify_bot_accounts, suspected_bots
+from pagetide.learning.features import account_totals, behaviour_features
 from pagetide.learning.forecast import DEFAULT_FORECAST_START, forecast, forecast_hourly_pages
 from pagetide.learning.metrics import read_metrics
 from pagetide.learning.recommend import DEFAULT_HISTORY_END, recommend_domains
@@ -73,6 +74,22 @@ def test_an_unflagged_machine_is_suspected_and_most_unusual(spark, tmp_path):
     assert ranked[0]["score"] > 3 * ranked[1]["score"]
 
 
+def test_scores_are_distances_from_the_typical_peers(spark):
+    events, features = frame(spark, crowd()), behaviour_features()
+    accounts = sorted(tuples(account_totals(events).select("user_id", "is_bot", *features.values())))
+    is_bot, points = np.array([row[1] for row in accounts]), np.array([row[2:] for row in accounts])
+
+    def distances(peers, typical):
+        covariance = np.cov(typical.T, bias=True) + 1e-3 * np.eye(len(features))
+        offsets = peers - typical.mean(0)
+        return np.sqrt((offsets @ np.linalg.inv(covariance) * offsets).sum(1))
+
+    scores = np.array([score for _, score in sorted(tuples(rank_unusual(events).select("user_id", "score")))])
+    for group in (is_bot, ~is_bot):
+        peers = points[group]
+        assert scores[group] == pytest.approx(distances(peers, peers[distances(peers, peers) <= 6]), abs=1e-3)
+
+
 def test_every_account_is_ranked(spark, awkward_dir):
     ranked = records(flag_unusual_accounts(spark, awkward_dir).orderBy("position"))
     accounts = query_rows(awkward_dir, "SELECT user_id, count(*) FROM events WHERE user_id <> 0 GROUP BY ALL")
@@ -127,6 +144,13 @@ def test_forecasts_beat_simple_rules(spark, request, tmp_path, folder, beats_the
     assert (metrics["squared_error"], metrics["week_earlier_squared_error"]) == pytest.approx((error, week_earlier))
 
 
+def test_every_known_domain_gets_a_forecast(spark, awkward_dir):
+    rows = tuples(forecast_hourly_pages(spark, awkward_dir))
+    known = query_rows(awkward_dir, "SELECT DISTINCT domain, 48 FROM events WHERE event_time < '2024-01-29'")
+    assert Counter(row[0] for row in rows) == dict(known)
+    assert all(0 <= row[3] < 100 for row in rows)
+
+
 def test_forecasts_follow_time_zones_openings_and_closures(spark):
     def counts(domain, days, hours):
         starts = (DEFAULT_FORECAST_START - timedelta(days=day, hours=-hour) for day in days for hour in hours)

@@ -182,19 +182,20 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark):
     assert sorted(found.values()) == [[-5, 2**40], chain, star]
 
 
-@pytest.mark.parametrize("small_rows", [0, 1000])
-def test_pagerank_in_memory_and_by_joins(spark, small_rows):
+@pytest.mark.parametrize("iterations", [1, 6])
+def test_pagerank_with_dead_ends_and_a_lone_node(spark, iterations):
     nodes, edges = "abcde", [("a", "b", 3), ("a", "c", 1), ("b", "a", 2), ("b", "d", 5), ("c", "a", 1)]
     outgoing = Counter({node: sum(weight for src, _, weight in edges if src == node) for node in nodes})
     expected = dict.fromkeys(nodes, 0.2)
-    for _ in range(4):
+    for _ in range(iterations):
         stuck = sum(expected[node] for node in nodes if not outgoing[node]) / 5
         expected = {
             node: 0.03 + 0.85 * (stuck + sum(expected[s] * w / outgoing[s] for s, d, w in edges if d == node))
             for node in nodes
         }
-    graph = spark.createDataFrame(edges + [(node, None, 0) for node in nodes], "src string, dst string, weight bigint")
-    assert dict(tuples(pagerank(graph, 4, small_rows=small_rows))) == pytest.approx(expected)
+    links = spark.createDataFrame(edges, "src string, dst string, weight bigint")
+    scores = pagerank(spark.createDataFrame([(node,) for node in nodes], "node string"), links, iterations)
+    assert dict(tuples(scores)) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("small_edges", [0, 1000])
