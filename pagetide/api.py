@@ -11,6 +11,7 @@ from pagetide.functions.strict_json import to_document
 from pagetide.operators.ordered import with_position
 from pagetide.streaming.store import EventStore
 from pagetide.transforms import documents, reports
+from pagetide.transforms.documents import PART_SIZE
 from pagetide.transforms.reports import Moment
 
 
@@ -42,9 +43,9 @@ class Reports:
         """Every domain that ever had a page created."""
         return documents.domain_list_document(self._keyed.read("domains"))
 
-    def pages_by_user(self, user_id: int) -> DataFrame:
+    def pages_by_user(self, user_id: int, part_size: int = PART_SIZE) -> DataFrame:
         """All pages that one user created, in arrival order."""
-        parts = documents.in_parts(reports.pages_by_user(self._log.read(), user_id), documents.page_entry())
+        parts = documents.in_parts(reports.pages_by_user(self._log.read(), user_id), documents.page_entry(), part_size)
         return parts.withColumn("user_id", F.lit(user_id)).select("part", documents.user_pages_document(F.col("items")))
 
     def article_count(self, domain: str) -> DataFrame:
@@ -57,10 +58,10 @@ class Reports:
         answer = match.agg((F.count("*") > 0).alias("found"), *(F.max(name).alias(name) for name in match.columns))
         return answer.select(documents.page_document())
 
-    def active_users(self, start: str, end: str) -> DataFrame:
+    def active_users(self, start: Moment, end: Moment, part_size: int = PART_SIZE) -> DataFrame:
         """Everyone who created a page between two ISO-8601 times, both included. Unreadable times raise."""
         users = with_position(reports.active_users(self._log.read(), start, end), [], ["user_id"])
-        parts = documents.in_parts(users, documents.user_entry())
+        parts = documents.in_parts(users, documents.user_entry(), part_size)
         return parts.select("part", to_document(F.col("items")).alias("document"))
 
     def _recent_hours(self, as_of: Moment | None) -> tuple[DataFrame, DataFrame]:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pagetide.api import Reports
 from pagetide.jobs import all_jobs, purpose
@@ -17,8 +19,14 @@ from pagetide.streaming.pipeline import run_application
 from pagetide.streaming.runner import Pace
 from pagetide.streaming.store import EventStore
 
+
+def iso_time(text: str) -> datetime:
+    """An ISO-8601 date or time. The parser shows this function's name when the text is unreadable."""
+    return datetime.fromisoformat(text)
+
+
 # How the text of an option is read, by the annotation of its parameter. Everything else stays text.
-_OPTION_TYPES = {"int": int, "float": float}
+_OPTION_TYPES = {"int": int, "float": float, "Moment": iso_time}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -26,7 +34,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig()
     logging.getLogger("pagetide").setLevel(logging.INFO)
     arguments = _parser().parse_args(argv)
-    arguments.command(arguments)
+    try:
+        arguments.command(arguments)
+    except FileNotFoundError as error:
+        sys.exit(f"pagetide: {error}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -80,7 +91,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         required = parameter.default is inspect.Parameter.empty
         parser.add_argument(
             f"--{parameter.name.replace('_', '-')}",
-            type=_OPTION_TYPES.get(parameter.annotation, str),
+            type=_OPTION_TYPES.get(parameter.annotation.removesuffix(" | None"), str),
             required=required,
             default=None if required else parameter.default,
             help=None if required or parameter.default is None else "default: %(default)s",

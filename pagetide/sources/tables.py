@@ -21,8 +21,10 @@ from pagetide.sources.files import Folder
 
 _SCHEMA_FILE = "_schema.json"
 
-# This many consecutive batch folders are folded into one, and so on for the folded ones.
+# This many consecutive batch folders are folded into one, and so on for the folded ones. A row is
+# rewritten at most once per level, so the work of a fold does not grow with the table.
 FOLD_WIDTH = 16
+FOLD_LEVELS = 3
 
 
 class _StoredTable:
@@ -185,10 +187,9 @@ class BatchTable(_StoredTable):
         return [self.folder.child(_span_name(*span)) for span in sorted(set(spans) - needed)]
 
     def _fold(self, batch_id: int) -> None:
-        """Keep the folders that a reader needs logarithmic in the number of batches."""
-        count, width = batch_id + 1, 1
-        while count % (width * FOLD_WIDTH) == 0:
-            width *= FOLD_WIDTH
+        """Compact the small files of the batches that end here, if they fill a level."""
+        count = batch_id + 1
+        width = max(FOLD_WIDTH**level for level in range(FOLD_LEVELS + 1) if count % FOLD_WIDTH**level == 0)
         name = _span_name(count - width, batch_id)
         if width > 1 and not self.folder.has(name):
             rows = self._merged(_widest([span for span in self._spans() if span[0] >= count - width]))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.operators.keyed import latest_by_key, sum_by_key
-from pagetide.session import gather
+from pagetide.session import gather, storage_folder
 from pagetide.sources.tables import BatchTable
 from pagetide.streaming.history import NO_DAYS, TouchedDays, newest_time
 from pagetide.streaming.runner import DRAIN, Pace, TableJob
@@ -85,9 +85,15 @@ class KeyedTables:
             self.tables[name].create(view.latest(events).schema)
 
     def write(self, events: DataFrame, batch_id: int) -> None:
-        """Upsert a batch into all five."""
-        upserts = {self.tables[name]: view.latest(events) for name, view in KEYED_TABLES.items()}
-        gather(self.spark, *(partial(table.append, rows, batch_id) for table, rows in upserts.items()))
+        """Upsert a batch into all five. The two timelines hold the same rows, so those are reduced once."""
+
+        def upsert(name: str) -> DataFrame:
+            return self.tables[name].append(KEYED_TABLES[name].latest(events), batch_id)
+
+        def upsert_timelines() -> None:
+            self.tables["hour"].append(upsert("domain"), batch_id)
+
+        gather(self.spark, upsert_timelines, *(partial(upsert, name) for name in ("users", "page_by_id", "domains")))
 
     def adopt(self, name: str, rows: DataFrame) -> None:
         """Take over rows that another writer stored. Any event replaces them."""
@@ -145,10 +151,10 @@ class HourlyStats:
 
     def write(self, events: DataFrame, batch_id: int) -> None:
         """Count a batch and rewrite the finished hours that it changed."""
-        self.counts.write(events, batch_id)
+        added = self.counts.table.append(count_by_hour(events), batch_id)
         counts = self.counts.read()
         was_open = self.counts.read(before=batch_id).agg(F.max("time_start").alias("time_start"))
-        changed = count_by_hour(events).select("time_start").union(was_open)
+        changed = added.select("time_start").union(was_open)
         finished = counts.where(F.col("time_start") < newest_time(counts, "time_start"))
         self.table.append(self._rows(finished.join(changed, "time_start", "left_semi"), batch_id), batch_id)
 
@@ -170,6 +176,7 @@ class EventStore:
     """All three parts, which is what the eight reports need."""
 
     def __init__(self, spark: SparkSession, storage: str):
+        storage = storage_folder(spark, storage)
         self.log = EventLog(spark, storage, lookup_by=["user_id"])
         self.keyed = KeyedTables(spark, storage)
         self.hourly = HourlyStats(spark, storage)
@@ -185,6 +192,11 @@ class EventStore:
         tables["hourly_counts"] = count_by_hour(events), self.hourly.counts.read()
         return reduce(DataFrame.unionByName, (_compare(name, *rows) for name, rows in tables.items()))
 
+    def superseded(self) -> list[str]:
+        """The folders that compaction has replaced, which a retention job may drop."""
+        tables = (self.log.table, *self.keyed.tables.values(), self.hourly.counts.table, self.hourly.table)
+        return [folder for table in tables for folder in table.superseded()]
+
 
 def _compare(name: str, expected: DataFrame, stored: DataFrame) -> DataFrame:
     both = expected.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))

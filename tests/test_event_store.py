@@ -2,6 +2,7 @@
 
 import json
 import re
+import shutil
 
 import duckdb
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pagetide.api import Reports
 from pagetide.cli import main
 from pagetide.schemas import EVENT_COLUMNS
+from pagetide.sources import tables
 from pagetide.streaming.pipeline import adopt_stored_tables
 from pagetide.streaming.store import EventStore
 from pagetide.transforms import reports
@@ -45,6 +47,11 @@ def document(answer):
     return json.loads(answer.first().document)
 
 
+def columns_with_bloom_filter(file):
+    columns = "SELECT path_in_schema FROM parquet_metadata(?) WHERE bloom_filter_offset IS NOT NULL"
+    return [name for (name,) in duckdb.execute(columns, [str(file)]).fetchall()]
+
+
 def filled_store(spark, storage, *batches):
     store = EventStore(spark, str(storage))
     for batch_id, batch in enumerate(batches):
@@ -116,6 +123,17 @@ def test_the_audit_finds_a_batch_that_reached_only_some_tables(spark, tmp_path,
     assert re.search(r"page_by_id\| +2\| +1\| +0\|", capsys.readouterr().out)
 
 
+def test_the_store_is_whole_without_its_superseded_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_WIDTH", 2)
+    store = filled_store(spark, tmp_path, [event(1)], [event(2, "07:00", page_id=1)], [event(3, "08:00")])
+    dropped = store.superseded()
+    assert len(dropped) == 2 * 8
+    for folder in dropped:
+        shutil.rmtree(folder)
+    assert store.log.read().count() == 3 and store.hourly.read().count() == 4
+    assert {row[2:] for row in tuples(store.audit())} == {(0, 0)}
+
+
 @pytest.mark.parametrize(
     ("report", "arguments", "pushed"),
     [
@@ -142,8 +160,3 @@ def test_looked_up_ids_have_bloom_filters(spark, tmp_path):
     for table, column in (("event_log", "user_id"), ("page_by_id", "page_id")):
         files = [file for file in (tmp_path / table).rglob("part-*") if pq.read_metadata(file).num_rows]
         assert files and all(columns_with_bloom_filter(file) == [column] for file in files)
-
-
-def columns_with_bloom_filter(file):
-    columns = "SELECT path_in_schema FROM parquet_metadata(?) WHERE bloom_filter_offset IS NOT NULL"
-    return [name for (name,) in duckdb.execute(columns, [str(file)]).fetchall()]

@@ -153,6 +153,20 @@ def test_reports_from_the_store(store, capsys, arguments, expected):
     assert capsys.readouterr().out == json.dumps(expected, separators=(",", ":")) + "\n"
 
 
+def test_a_long_list_is_printed_in_parts(store, capsys):
+    main(["report", "pages_by_user", "--user-id", "1", "--part-size", "3", "--storage", store])
+    parts = [json.loads(line)["pages"] for line in capsys.readouterr().out.splitlines()]
+    assert parts == [USER_PAGES["pages"][:3], USER_PAGES["pages"][3:]]
+
+
+def test_the_command_line_explains_bad_arguments(store, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["report", "active_users", "--storage", store, "--start", "2024-01-01", "--end", "soon"])
+    assert "argument --end: invalid iso_time value: 'soon'" in capsys.readouterr().err
+    with pytest.raises(SystemExit, match="There is no table at"):
+        main(["report", "domains", "--storage", str(tmp_path)])
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, data_dir, tmp_path, capsys):
     main(["list"])
     assert "report_bot_pages" in capsys.readouterr().out

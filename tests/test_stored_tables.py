@@ -69,6 +69,16 @@ def test_folding_keeps_the_rows_and_bounds_the_folders(spark, tmp_path, monkeypa
     assert {Path(path).name for path in table.superseded()} == folders - in_use
 
 
+def test_a_fold_stays_bounded_as_the_table_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_WIDTH", 2)
+    monkeypatch.setattr(tables, "FOLD_LEVELS", 1)
+    table = summing(spark, tmp_path)
+    for batch_id in range(4):
+        table.append(counts(spark, ("a", 1)), batch_id)
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batches=0_1", "batches=2_3"}
+    assert tuples(table.read()) == [("a", 4)]
+
+
 def test_a_table_refuses_another_checkpoint_or_schema(spark, tmp_path):
     table = summing(spark, tmp_path)
     table.append(counts(spark, ("a", 1)), 0)
