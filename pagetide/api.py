@@ -35,9 +35,10 @@ class Reports:
         """Pages created by bots per domain over the last six finished hours."""
         return documents.bot_pages_documents(*self._recent_hours(as_of)).select("document")
 
-    def top_users(self, as_of: Moment | None = None) -> DataFrame:
+    def top_users(self, as_of: Moment | None = None, part_size: int = PART_SIZE) -> DataFrame:
         """The 20 busiest users of the six hours that ended an hour ago, with their titles."""
-        return documents.top_users_documents(reports.top_users(self._log.read(), _or_now(as_of)))
+        report = reports.top_users_in_parts(self._log.read(), _or_now(as_of), part_size)
+        return documents.top_users_parts_documents(report)
 
     def domains(self) -> DataFrame:
         """Every domain that ever had a page created."""

@@ -44,12 +44,28 @@ def report_bot_pages(
 def report_top_users(
     spark: SparkSession, data_dir: str, storage: str | None = None, as_of: Moment = DEFAULT_REPORT_TIME
 ) -> DataFrame:
-    """Report the 20 busiest users of the six hours that ended an hour ago, with their titles."""
+    """Report the 20 busiest users of the six hours that ended an hour ago, with their titles.
+
+    Where one user's titles could outgrow a row, use ``report_top_user_parts``.
+    """
     report = cut_lineage(reports.top_users(read_events(spark, data_dir), as_of))
     _publish(documents.top_users_documents(report), storage, "top_users")
     return report
 
 
+def report_top_user_parts(
+    spark: SparkSession,
+    data_dir: str,
+    storage: str | None = None,
+    as_of: Moment = DEFAULT_REPORT_TIME,
+    part_size: int = documents.PART_SIZE,
+) -> DataFrame:
+    """Report the 20 busiest users with their titles in numbered lists of bounded length, however busy they are."""
+    report = reports.top_users_in_parts(read_events(spark, data_dir), as_of, part_size)
+    _publish(documents.top_users_parts_documents(report), storage, "top_user_parts")
+    return report
+
+
 def report_domains(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Add newly seen domains to the stored list, and report every domain that ever had a page."""
     storage = storage_folder(spark, storage)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.times import HOUR, hour_of, parse_bound
 from pagetide.operators.joins import broadcast_if_small
-from pagetide.operators.ordered import as_of_join, collect_parts, running_min, with_position
+from pagetide.operators.ordered import as_of_join, running_min, with_position
 from pagetide.plans.reports import asked_for, catalog_for, page_lookups
 from pagetide.plans.tables import merge_hours
 from pagetide.session import cut_lineage, gather, storage_folder
@@ -257,9 +257,8 @@ def _top_users_answers(report_hours: DataFrame, events: DataFrame, part_size: in
     titles = events.select(counted_in, "user_id", "seq", "page_title").join(
         broadcast_if_small(leaders.select(*keys)), keys, "left_semi"
     )
-    parts = collect_parts(with_position(titles, keys, ["seq"]), keys, "page_title", part_size)
     start, end = reports.report_window(F.col("report_hour"), lag_hours=reports.TOP_USERS_LAG_HOURS)
-    titled = parts.withColumnRenamed("items", "page_titles").join(leaders, keys)
+    titled = reports.title_parts_by(titles, keys, part_size).join(leaders, keys)
     report = titled.withColumns({"time_start": start, "time_end": end})
     listed = documents.top_users_documents(report, "report_hour", "part")
     return report_hours.join(listed, "report_hour", "left").fillna({"part": 1, "document": "[]"})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetide.operators.joins import broadcast_if_small
-from pagetide.operators.ordered import collect_parts, running_last, running_sum, with_position, with_preceding
+from pagetide.operators.ordered import running_last, running_sum, with_preceding
 from pagetide.operators.ranking import top_rows_per_group
 from pagetide.session import cut_lineage
 from pagetide.sources.inputs import read_events
@@ -56,10 +56,8 @@ def user_daily_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_daily_title_parts(spark: SparkSession, data_dir: str, part_size: int = PART_SIZE) -> DataFrame:
     """Collect each user's titles of each day in numbered lists of bounded length, however busy the user."""
-    keys = ["user_id", "event_date"]
-    titles = read_events(spark, data_dir).select("user_id", event_date(), "seq", "page_title")
-    parts = collect_parts(with_position(titles, keys, ["seq"]), keys, "page_title", part_size)
-    return parts.withColumnRenamed("items", "page_titles")
+    events = read_events(spark, data_dir).withColumn("event_date", event_date())
+    return reports.title_parts_by(events, ["user_id", "event_date"], part_size)
 
 
 def hourly_top_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,6 +70,13 @@ def top_users_documents(report: DataFrame, *keys: str) -> DataFrame:
     return report.groupBy(*keys).agg(to_document(ordered_list("position", entry)).alias("document"))
 
 
+def top_users_parts_documents(report: DataFrame) -> DataFrame:
+    """Part 1 lists all ranked users, if any; later parts go on with the titles of those who have more."""
+    if report.isEmpty():
+        return top_users_documents(report).select(F.lit(1).cast("bigint").alias("part"), "document")
+    return top_users_documents(report, "part")
+
+
 def domain_list_document(domains: DataFrame) -> DataFrame:
     """The one document that lists the distinct ``domains`` in code point order."""
     return domains.agg(to_document(F.struct(F.sort_array(F.collect_list("domain")).alias("domains"))).alias("document"))

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pagetide.functions.times import HOUR, hour_of, instant, parse_bound
 from pagetide.operators.joins import broadcast_if_small, join_within
 from pagetide.operators.keyed import earliest_by_key
-from pagetide.operators.ordered import SLICE, ordered_list, with_position, with_slice
-from pagetide.operators.ranking import top_rows_per_group
+from pagetide.operators.ordered import SLICE, collect_parts, ordered_list, with_position, with_slice
+from pagetide.operators.ranking import top_rows, top_rows_per_group
+from pagetide.session import cut_lineage
 from pagetide.transforms.rollups import HOUR_KEYS
 
 # The report time that jobs use unless they are given another.
@@ -93,6 +94,12 @@ def titles_by(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def title_parts_by(events: DataFrame, keys: Sequence[str], part_size: int) -> DataFrame:
+    """For each key, its ``page_titles`` in arrival order, in numbered lists of at most ``part_size``."""
+    numbered = with_position(events.select(*keys, "seq", "page_title"), keys, ["seq"])
+    return collect_parts(numbered, keys, "page_title", part_size).withColumnRenamed("items", "page_titles")
+
+
 def top_users(
     events: DataFrame,
     as_of: Moment,
@@ -119,6 +126,18 @@ def top_users(
     ).orderBy("position")
 
 
+def top_users_in_parts(events: DataFrame, as_of: Moment, part_size: int, k: int = TOP_USERS) -> DataFrame:
+    """``top_users`` with one row per user and ``part`` of their titles, so that no row grows with a user."""
+    start, end = report_window(instant(as_of), lag_hours=TOP_USERS_LAG_HOURS)
+    in_range = in_time_range(events, start, end)
+    leaders = F.broadcast(cut_lineage(top_rows(user_activity(in_range), busiest_first(), k)))
+    parts = title_parts_by(in_range.join(leaders, "user_id", "left_semi"), ["user_id"], part_size)
+    bounds = start.alias("time_start"), end.alias("time_end")
+    return parts.join(leaders, "user_id").select(
+        "position", "user_id", "user_name", *bounds, "part", "page_titles", "page_count"
+    )
+
+
 def user_hours(events: DataFrame) -> DataFrame:
     """Each user's count and last name per hour: all that the user ranking needs of the events.
 

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.sql.maxMetadataStringLength": "2000",
         # Any join without an equality condition then fails its test.
         "spark.sql.crossJoin.enabled": "false",
+        # Some tests lose shuffle files again and again.
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }

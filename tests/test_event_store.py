@@ -138,7 +138,6 @@ def test_the_store_is_whole_without_its_superseded_folders(spark, tmp_path, monk
     ("report", "arguments", "pushed"),
     [
         ("domain_statistics", [AS_OF], r"PushedFilters: \[[^]]*GreaterThanOrEqual\(time_start"),
-        ("top_users", [AS_OF], r"PartitionFilters: \[[^]]*event_date#\d+ <= 2024-01-01"),
         ("article_count", ["a.org"], r"PushedFilters: \[[^]]*EqualTo\(domain,a.org\)"),
         ("page_by_id", [1], r"PushedFilters: \[[^]]*EqualTo\(page_id,1\)"),
     ],
@@ -149,6 +148,12 @@ def test_a_report_filters_every_scan(spark, storage, report, arguments, pushed):
     assert scans and all(re.search(pushed, scan) for scan in scans)
 
 
+def test_the_user_ranking_reads_only_its_dates(spark, storage):
+    plan = plan_of(reports.top_users(EventStore(spark, storage).log.read(), AS_OF))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert scans and all(re.search(r"PartitionFilters: \[[^]]*event_date#\d+ <= 2024-01-01", scan) for scan in scans)
+
+
 def test_a_time_range_reads_only_its_dates_and_columns(spark, storage):
     plan = plan_of(reports.active_users(EventStore(spark, storage).log.read(), "2024-01-04", "2024-01-05T12:00"))
     assert re.search(r"PartitionFilters: \[[^]]*event_date#\d+ >= 2024-01-04", plan)

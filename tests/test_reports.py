@@ -159,6 +159,13 @@ def test_a_long_list_is_printed_in_parts(store, capsys):
     assert parts == [USER_PAGES["pages"][:3], USER_PAGES["pages"][3:]]
 
 
+def test_later_parts_go_on_with_the_users_who_have_more_titles(store, capsys):
+    main(["report", "top_users", "--as-of", AS_OF, "--part-size", "2", "--storage", store])
+    first, second = map(json.loads, capsys.readouterr().out.splitlines())
+    assert first == [user | {"page_titles": user["page_titles"][:2]} for user in TOP_USERS]
+    assert second == [user | {"page_titles": user["page_titles"][2:]} for user in TOP_USERS[:2]]
+
+
 def test_the_command_line_explains_bad_arguments(store, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["report", "active_users", "--storage", store, "--start", "2024-01-01", "--end", "soon"])
