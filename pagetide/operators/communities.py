@@ -1,117 +1,61 @@
 """Communities of a weighted graph by greedy modularity (after Blondel and others, 2008).
 
 The result is locally best: neither moving one node nor merging two communities raises modularity.
-With ``total`` as the sum of all strengths, joining a community gains in proportion to
-``weight to it * total - own strength * its strength``.
+Only moves to a neighbouring community need trying. A node's gains over those add up to at least 0,
+which is the gain of being alone.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+import itertools
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.operators.keyed import latest_by_key
-from pagetide.session import cut_lineage
+from pagetide.session import save_step
 
-# A graph with at most this many edges, a few megabytes, is optimised in memory instead of by joins.
-SMALL_GRAPH_EDGES = 200_000
-
-# The joins work in floating point, and ignore gains in modularity below this.
+# Gains in modularity below this are ignored.
 _MIN_GAIN = 1e-9
 
-Graph = dict[str, Counter]
-
 
-def find_communities(edges: DataFrame, small_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
-    """The ``community`` of each ``node`` that has an edge, named after its smallest node.
+@dataclass(frozen=True)
+class _Partition:
+    """Each node's community, and the ``weight`` of its ``links`` to its own and to neighbouring ones."""
 
-    ``edges`` has text ``src`` and ``dst`` and an integer ``weight``, in both directions and
-    without loops, and must be cheap to read again. The same edges give the same communities.
-    """
-    return _in_memory(edges) if edges.count() <= small_edges else _by_joins(edges)
-
-
-def _in_memory(edges: DataFrame) -> DataFrame:
-    graph: Graph = defaultdict(Counter)
-    for src, dst, weight in sorted(edges.select("src", "dst", "weight").collect()):
-        graph[src][dst] = weight
-    labels = {node: node for node in graph}
-    while True:
-        labels = _move_nodes(graph, labels)
-        contracted: Graph = defaultdict(Counter)
-        for src, neighbours in graph.items():
-            for dst, weight in neighbours.items():
-                contracted[labels[src]][labels[dst]] += weight
-        # Moving a whole community, as one node, into another is a merge.
-        merged = _move_nodes(contracted, {label: label for label in contracted})
-        if len(set(merged.values())) == len(contracted):
-            break
-        labels = {node: merged[label] for node, label in labels.items()}
-    columns = {"node": pa.array(list(labels), pa.string()), "community": pa.array(list(labels.values()), pa.string())}
-    return edges.sparkSession.createDataFrame(pa.table(columns))
+    nodes: DataFrame
+    links: DataFrame
+    modularity: float
 
 
-def _move_nodes(graph: Graph, labels: dict[str, str]) -> dict[str, str]:
-    """Move nodes one by one until none gains, then name each community after its smallest node.
+def find_communities(edges: DataFrame) -> DataFrame:
+    """The ``community`` of each ``node`` that has an edge, named after its smallest node.
 
-    A community of its own is never a node's best move: its gains over the communities of its
-    neighbours add up to at least 0, the gain of being alone.
+    ``edges`` has ``src``, ``dst`` and an integer ``weight``, in both directions and without loops.
+    Each step tries many changes at once, and falls back on a few safe ones if those do not pay.
+    The same edges give the same communities.
     """
-    labels = dict(labels)
-    strength = {node: neighbours.total() for node, neighbours in graph.items()}
-    total, sizes = sum(strength.values()), Counter()
-    for node, label in labels.items():
-        sizes[label] += strength[node]
-    moved = True
-    while moved:
-        moved = False
-        for node in sorted(graph):
-            home = labels[node]
-            sizes[home] -= strength[node]
-            links = Counter({home: 0})
-            for neighbour, weight in graph[node].items():
-                links[labels[neighbour]] += weight if neighbour != node else 0
-            labels[node] = max(links, key=lambda label: links[label] * total - strength[node] * sizes[label])
-            sizes[labels[node]] += strength[node]
-            moved |= labels[node] != home
-    smallest = {label: node for node, label in sorted(labels.items(), reverse=True)}
-    return {node: smallest[label] for node, label in labels.items()}
-
-
-def _by_joins(edges: DataFrame) -> DataFrame:
-    """In each step, apply the moves and merges that are the best offer of both communities involved.
-
-    Such changes touch disjoint communities, so their gains add up and modularity always rises.
-    """
-    strengths = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").cast("double").alias("strength"))
-    nodes = cut_lineage(strengths.withColumn("community", F.col("node")))
-    total = nodes.agg(F.sum("strength")).first()[0]
-    while True:
-        offers = _offers(edges, nodes, total).where(F.col("gain") > _MIN_GAIN)
-        side = F.explode(F.array("home", "target")).alias("side")
-        sides = offers.select(side, F.struct(*offers.columns).alias("offer"))
-        best = latest_by_key(sides, ["side"], "offer")
-        agreed = cut_lineage(best.groupBy("offer").count().where(F.col("count") == 2).select("offer.*"))
-        if agreed.isEmpty():
+    edges = save_step(edges)
+    total = float(edges.agg(F.sum("weight")).first()[0] or 1)
+    strengths = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
+    current = _evaluate(edges, strengths.withColumn("community", F.col("node")), total)
+    for step in itertools.count():
+        offers = _offers(current.links, total)
+        attempts = (_many_changes(offers, step), _disjoint_changes(offers))
+        outcomes = (_evaluate(edges, _apply(changes, current.nodes), total) for changes in attempts)
+        better = next((outcome for outcome in outcomes if outcome.modularity > current.modularity + _MIN_GAIN), None)
+        if better is None:
             break
-        applies = (F.col("community") == F.col("home")) & (F.col("mover").isNull() | (F.col("mover") == F.col("node")))
-        moved = nodes.join(agreed, applies, "left").withColumn("community", F.coalesce("target", "community"))
-        nodes = cut_lineage(moved.select(*nodes.columns))
-    names = nodes.groupBy("community").agg(F.min("node").alias("name"))
-    return nodes.join(names, "community").select("node", F.col("name").alias("community"))
-
+        current = better
+    names = current.nodes.groupBy("community").agg(F.min("node").alias("name"))
+    return current.nodes.join(names, "community").select("node", F.col("name").alias("community"))
 
-def _offers(edges: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
-    """The ``gain`` of taking a ``mover``, or with a null one all of ``home``, to a neighbouring ``target``."""
-
-    def pull(weight: str, strength: str, size: Column) -> Column:
-        return 2 * (F.col(weight) / total - F.col(strength) * size / total**2)
 
+def _evaluate(edges: DataFrame, nodes: DataFrame, total: float) -> _Partition:
+    nodes = save_step(nodes)
     sizes = nodes.groupBy("community").agg(F.sum("strength").alias("size"))
-    links = (
+    links = save_step(
         edges.join(nodes.select(F.col("node").alias("dst"), F.col("community").alias("target")), "dst")
         .groupBy(F.col("src").alias("mover"), "target")
         .agg(F.sum("weight").alias("weight"))
@@ -119,12 +63,22 @@ def _offers(edges: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
         .join(sizes.toDF("home", "home_size"), "home")
         .join(sizes.toDF("target", "target_size"), "target")
     )
-    links = cut_lineage(links)
+    inside = (F.col("home") == F.col("target")).cast("int")
+    modularity = links.agg(F.sum(F.col("weight") / total * (inside - F.col("home_size") / total))).first()[0]
+    return _Partition(nodes, links, modularity or 0.0)
+
+
+def _offers(links: DataFrame, total: float) -> DataFrame:
+    """The ``gain`` of taking a ``mover``, or with a null one all of ``home``, to a neighbouring ``target``."""
+
+    def pull(weight: str, size: Column) -> Column:
+        return 2 * (F.col(weight) / total - (F.col("strength") / total) * (size / total))
+
     at_home = F.col("home") == F.col("target")
     ties = links.where(at_home).select("mover", F.col("weight").alias("home_weight"))
     outward = links.where(~at_home)
-    to_target = pull("weight", "strength", F.col("target_size"))
-    to_home = pull("home_weight", "strength", F.col("home_size") - F.col("strength"))
+    to_target = pull("weight", F.col("target_size"))
+    to_home = pull("home_weight", F.col("home_size") - F.col("strength"))
     moves = outward.join(ties, "mover", "left").fillna({"home_weight": 0}).withColumn("gain", to_target - to_home)
     merges = (
         outward.where(F.col("home") < F.col("target"))
@@ -132,4 +86,26 @@ def _offers(edges: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
         .agg(F.sum("weight").alias("weight"))
         .withColumn("gain", to_target)
     )
-    return moves.unionByName(merges, allowMissingColumns=True).select("gain", "home", "target", "mover")
+    offers = moves.unionByName(merges, allowMissingColumns=True).select("gain", "home", "target", "mover")
+    return offers.where(F.col("gain") > _MIN_GAIN)
+
+
+def _many_changes(offers: DataFrame, step: int) -> DataFrame:
+    """The best offers of most nodes and communities. If all moved, neighbours would only swap places."""
+    best = latest_by_key(offers, ["home", "mover"], F.struct("gain", "target"))
+    return best.where(F.pmod(F.xxhash64(F.coalesce("mover", "home"), F.lit(step)), 4) > 0)
+
+
+def _disjoint_changes(offers: DataFrame) -> DataFrame:
+    """The offers that are the best of both their communities. Their gains add up, so modularity rises."""
+    side = F.explode(F.array("home", "target")).alias("side")
+    best = latest_by_key(offers.select(side, F.struct(*offers.columns).alias("offer")), ["side"], "offer")
+    return best.groupBy("offer").count().where(F.col("count") == 2).select("offer.*")
+
+
+def _apply(changes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """A node follows its own move if it has one, and otherwise its community's."""
+    moves = changes.select(F.col("mover").alias("node"), F.col("target").alias("moved_to"))
+    merges = changes.where(F.col("mover").isNull()).select(F.col("home").alias("community"), "target")
+    changed = nodes.join(moves, "node", "left").join(merges, "community", "left")
+    return changed.select("node", "strength", F.coalesce("moved_to", "target", "community").alias("community"))

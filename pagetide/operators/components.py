@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.session import cut_lineage
+from pagetide.session import save_step
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,13 +16,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number of steps is logarithmic. Neighbours are only ever reduced to a minimum, never listed.
     """
     steps: list[DataFrame] = []
-    edges = cut_lineage(_simple(edges))
+    edges = save_step(_simple(edges))
     while not edges.isEmpty():
-        step = cut_lineage(_representatives(edges, seed=len(steps)))
+        step = save_step(_representatives(edges, seed=len(steps)))
         steps.append(step)
         for end in ("src", "dst"):
             edges = edges.join(step.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("label", end)
-        edges = cut_lineage(_simple(edges))
+        edges = save_step(_simple(edges))
     if not steps:
         return edges.select(F.col("src").alias("node"), F.col("dst").alias("label"))
     labels = steps.pop()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.session import cut_lineage
+from pagetide.session import save_step
 
 DAMPING = 0.85
 ITERATIONS = 20
@@ -24,14 +24,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = ITERATIONS, d
     ``weight``. Both must be cheap to read again. A node without edges shares its score among all nodes.
     """
     count = max(nodes.count(), 1)
-    steps = cut_lineage(_steps(nodes, edges, count, damping))
+    steps = save_step(_steps(nodes, edges, count, damping))
     # The pool is the null node and starts with everything, so the first iteration is its own step.
     held = steps.where(F.col("src").isNull()).select(F.col("dst").alias("node"), F.col("chance").alias("score"))
     for iteration in range(2, iterations + 1):
         moved = steps.join(held, F.col("src").eqNullSafe(F.col("node")))
         held = moved.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
-            held = cut_lineage(held)
+            held = save_step(held)
     pool = held.where(F.col("node").isNull()).agg(F.sum("score")).first()[0] or 0.0
     return nodes.join(held, "node", "left").select("node", (F.zeroifnull("score") + pool / count).alias("score"))
 

@@ -90,6 +90,17 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def save_step(rows: DataFrame) -> DataFrame:
+    """Cut lineage inside an iteration, by writing ``rows`` to the shared folder and reading them back.
+
+    A checkpoint keeps Spark's size estimate, which each join multiplies, so that after a dozen
+    steps planning takes longer than the work. A written table starts again from its true size.
+    """
+    path = storage_folder(rows.sparkSession, None)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def gather(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results, or raise the first failure.
 

@@ -109,10 +109,10 @@ def published(storage, report):
     return [json.loads(line) for part in sorted(newest.glob("part-*")) for line in part.read_bytes().splitlines()]
 
 
-def plan_of(rows):
-    """A DataFrame's physical plan as text."""
+def plan_of(rows, mode="simple"):
+    """A DataFrame's plan as text."""
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
+        rows.explain(mode)
     return printed.getvalue()
 
 

@@ -1,6 +1,7 @@
 """The general operators against brute force, on keys that span several partitions."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations, combinations_with_replacement
@@ -28,6 +29,7 @@ from pagetide.operators.ordered import (
 )
 from pagetide.operators.pagerank import pagerank
 from pagetide.operators.ranking import top_rows, top_rows_per_group
+from pagetide.session import save_step
 from tests.support import at, best_modularity_gain, plan_of, tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -182,6 +184,13 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark):
     assert sorted(found.values()) == [[-5, 2**40], chain, star]
 
 
+def test_saved_steps_keep_the_size_estimate_from_exploding(spark):
+    rows = spark.range(10)
+    for _ in range(6):
+        rows = save_step(rows.join(rows, "id").join(rows, "id"))
+    assert re.search(r"parquet, Statistics\(sizeInBytes=[\d.]+ (B|KiB)\)", plan_of(rows, "cost"))
+
+
 @pytest.mark.parametrize("iterations", [1, 6])
 def test_pagerank_with_dead_ends_and_a_lone_node(spark, iterations):
     nodes, edges = "abcde", [("a", "b", 3), ("a", "c", 1), ("b", "a", 2), ("b", "d", 5), ("c", "a", 1)]
@@ -198,13 +207,12 @@ def test_pagerank_with_dead_ends_and_a_lone_node(spark, iterations):
     assert dict(tuples(scores)) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("small_edges", [0, 1000])
-def test_communities_in_memory_and_by_joins(spark, small_edges):
+def test_communities_of_loosely_tied_cliques(spark):
     weights = {pair: 5 for clique in ("abc", "def", "gh") for pair in combinations(clique, 2)}
     weights |= {("c", "d"): 1, ("f", "g"): 2}
     edges = [(src, dst, weight) for pair, weight in weights.items() for src, dst in (pair, pair[::-1])]
     graph = spark.createDataFrame(edges, "src string, dst string, weight bigint")
-    communities = dict(tuples(find_communities(graph, small_edges)))
+    communities = dict(tuples(find_communities(graph)))
     assert communities == dict(zip("abcdefgh", "aaadddgg"))
     assert best_modularity_gain(weights, communities) <= 0
 
