@@ -53,10 +53,14 @@ class Folder:
 
     def add_text(self, name: str, text: str) -> None:
         """Add a small text file, which appears whole or not at all."""
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
+        """Add a small file, which appears whole or not at all."""
         draft = self.draft_name()
         stream = self._fs.create(self._entry(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.publish(draft, name)
