@@ -84,6 +84,16 @@ def without(names: Iterable[str], taken: Iterable[str]) -> list[str]:
     return [name for name in dict.fromkeys(names) if name.lower() not in taken]
 
 
+def bundle(docs: DataFrame, *beside: str) -> DataFrame:
+    """``text`` and the columns ``beside`` it, with all but the text also in a struct ``others``, safe from clashes."""
+    return docs.select("text", *beside, F.struct(*map(named, without(docs.columns, ["text"]))).alias("others"))
+
+
+def unbundle(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` that went into ``bundle``."""
+    return rows.select("text", "others.*").select(*map(named, columns))
+
+
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm import quantiles
-from pagetide.llm.batches import map_texts, named, without
+from pagetide.llm.batches import bundle, map_texts, named, unbundle, without
 from pagetide.llm.words import (
     Words,
     byte_class,
@@ -84,9 +84,8 @@ def apply_rules(docs: DataFrame) -> DataFrame:
 def keep_passing(docs: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns. Measuring twice spares the texts a shuffle."""
     sketches = sketch_metrics(measure(docs))
-    carried = docs.select("text", *GROUP, F.struct(*map(named, without(docs.columns, ["text"]))).alias("others"))
-    passing = judge(measure(carried, ["text", "others"]), sketches).where("kept")
-    return passing.select("text", "others.*").select(*map(named, docs.columns))
+    judged = judge(measure(bundle(docs, *GROUP), ["text", "others"]), sketches)
+    return unbundle(judged.where("kept"), docs.columns)
 
 
 def measure(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

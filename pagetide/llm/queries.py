@@ -2,17 +2,36 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.llm import quality_rules, secret_scan, sharding, token_counts
+from pagetide.llm import (
+    packing,
+    quality_classifier,
+    quality_rules,
+    search,
+    secret_scan,
+    sentence_pieces,
+    sharding,
+    similarity_join,
+    token_counts,
+    toxicity,
+)
 from pagetide.llm.batches import tokenizer_path
+from pagetide.llm.labelled import is_held_out
 from pagetide.session import configure
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 TOKEN_LIMIT = 1024
 SHARDS = 16
+END_OF_DOCUMENT = 1
+QUERY_EVERY = 20
+MIN_TOXICITY = 0.5
+MIN_QUALITY = 0.3
+CLOSE_COPIES = similarity_join.Similarity(words=4, threshold=Fraction(85, 100))
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +39,49 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return configure(spark).read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
 
 
+def read_training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One column of the labels as ``label``, without the fifth of the documents that is held out."""
+    labels = configure(spark).read.parquet(f"{data_dir}/labels.parquet")
+    return labels.where(~is_held_out(F.col("doc_id"))).select("doc_id", F.col(name).alias("label"))
+
+
+def encode_sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = tokenizer_path("piece_bpe_32k.model", tokenizer_dir)
+    encoded = sentence_pieces.encode(read_documents(spark, data_dir), model, verify=True)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trips")
+
+
+def classify_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether its label was held out of training."""
+    docs = read_documents(spark, data_dir)
+    model = toxicity.fit_toxicity(docs, read_training_labels(spark, data_dir, "toxic"))
+    return _with_prediction(toxicity.score_toxicity(docs, model), MIN_TOXICITY)
+
+
+def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by the vote of its labelled neighbours, and whether its own label was held out."""
+    docs = read_documents(spark, data_dir)
+    model = quality_classifier.fit_quality(docs, read_training_labels(spark, data_dir, "quality"))
+    return _with_prediction(quality_classifier.score_quality(docs, model), MIN_QUALITY)
+
+
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of at most 4,096 word-BPE tokens, with their ``ids`` and a checksum of them."""
+    pieces = packing.cut_pieces(docs, tokenizer_path("word_bpe_49k.json", tokenizer_dir), END_OF_DOCUMENT)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids")
+
+
+def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of each piece of each document in sequences of at most 4,096 tokens."""
+    return packing.pack(training_pieces(read_documents(spark, data_dir), tokenizer_dir).drop("ids"))
+
+
+def link_close_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component, where documents link if their four-word shingles are 85% alike."""
+    return similarity_join.find_components(read_documents(spark, data_dir), CLOSE_COPIES)
+
+
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the secrets that the patterns and the formats learnt from their matches find.
 
@@ -63,3 +125,15 @@ def count_document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str
     vocabulary = tokenizer_path("byte_bpe_50k.json", tokenizer_dir)
     counted = token_counts.count_tokens(read_documents(spark, data_dir), vocabulary)
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def search_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches in the whole corpus for the whole text of every twentieth document."""
+    docs = read_documents(spark, data_dir)
+    asked = docs.where(F.col("doc_id") % QUERY_EVERY == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search.top_k(asked, docs, k=10)
+
+
+def _with_prediction(scored: DataFrame, least: float) -> DataFrame:
+    held_out, predicted = is_held_out(F.col("doc_id")), (F.col("score") >= least).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), *scored.columns[2:])

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.llm import automata
-from pagetide.llm.batches import map_texts, named
+from pagetide.llm.batches import bundle, map_texts, unbundle
 from pagetide.llm.words import as_strings, bounds_of, byte_class, hash_strings, in_class, ranges, runs, text_bytes
 
 # For each kind, the pattern whose last group is the secret, and the least length of that group.
@@ -114,8 +114,6 @@ def find_secrets(
 
 def redact(docs: DataFrame, formats: Formats, min_bits: float = 24.0, mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with each secret, or set of overlapping ones, replaced by ``mask``. A null text stays null."""
-    others = [name for name in docs.columns if name.lower() != "text"]
-    carried = docs.select("text", F.struct(*map(named, others)).alias("others"))
     text = F.col("text")
 
     def copy_up_to(state, span):
@@ -126,9 +124,8 @@ def redact(docs: DataFrame, formats: Formats, min_bits: float = 24.0, mask: str
 
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("done"))
     masked = F.aggregate("spans", start, copy_up_to, lambda end: F.concat(end["text"], F.substr(text, end["done"] + 1)))
-    found = find_secrets(carried, formats, min_bits, keep=["text", "others"])
-    redacted = found.select(F.when(F.size("spans") > 0, masked).otherwise(text).alias("text"), "others.*")
-    return redacted.select(*map(named, docs.columns))
+    found = find_secrets(bundle(docs), formats, min_bits, keep=["text", "others"])
+    return unbundle(found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(text)), docs.columns)
 
 
 def _everyday_tokens() -> list[list[bytes]]:

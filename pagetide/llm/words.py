@@ -46,7 +46,7 @@ class Words:
         """Add up a number that is known for each distinct word."""
         return sum_between(of_distinct[self.codes], self.bounds)
 
-    def join_per_text(self, of_distinct: list[bytes], dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    def join_per_text(self, of_distinct: list[bytes] | pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
         """String together packed numbers that are known for each distinct word; also returns the texts' bounds."""
         data, offsets = text_bytes(pa.array(of_distinct, pa.large_binary()).take(self.codes))
         return data.view(dtype), offsets[self.bounds] // np.dtype(dtype).itemsize
@@ -76,9 +76,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets of the texts in them."""
     if not len(texts):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
-    _, offsets, data = texts.cast(pa.large_binary()).buffers()
-    start = texts.cast(pa.large_binary()).offset
-    offsets = np.frombuffer(offsets, np.int64)[start : start + len(texts) + 1]
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
