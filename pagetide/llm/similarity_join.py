@@ -26,7 +26,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.batches import map_texts, named, without
-from pagetide.llm.words import as_lists, bounds_of, hash_strings, hash_windows, scramble, split_words
+from pagetide.llm.words import (
+    as_lists,
+    as_strings,
+    bounds_of,
+    hash_strings,
+    hash_windows,
+    scramble,
+    split_words,
+    text_bytes,
+)
 from pagetide.operators.components import connected_components
 from pagetide.operators.joins import broadcast_if_small
 from pagetide.session import save_step
@@ -102,7 +111,8 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted, distinct shingle hashes of each text."""
-    words = split_words(pc.ascii_lower(texts))
+    # Arrow's ``ascii_lower`` gives broken offsets for an array that starts inside its buffer.
+    words = split_words(pc.ascii_lower(as_strings(*text_bytes(texts))))
     hashes = hash_strings(words.distinct)[words.codes]
     shingles = scramble(hash_windows(hashes, width)).view(np.int64)
 
