@@ -62,7 +62,7 @@ def top_k(
     docs: DataFrame,
     k: int = 10,
     bm25: Bm25 = Bm25(),
-    shard_postings: int = 4_000_000,
+    shard_postings: int = 3_000_000,
     block_terms: int = 5_000_000,
 ) -> DataFrame:
     """For each query (``query_id``, ``text``), the ``k`` best documents as ``rank`` from 1, ``doc_id`` and ``score``.

@@ -16,10 +16,10 @@ import pyarrow as pa
 
 from pagetide.llm.words import as_strings, bounds_of, text_bytes
 
-BLOCK_DOCS = 16
+BLOCK_DOCS = 8
 
 # A list is long if it has one document in this many. It is then stored densely, for lookups in one step.
-_LONG_LIST = 16
+_LONG_LIST = 8
 
 # Scores are compared at this many decimals, so that the order of additions cannot break a tie.
 DECIMALS = 6
