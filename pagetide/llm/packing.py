@@ -26,6 +26,7 @@ from pagetide.session import save_step
 CAPACITY = 4096
 
 _ID = np.dtype("<u4")
+_WORDS_PER_CALL = 256
 
 # Pieces are numbered in about this many buckets at most, which bounds the broadcast table of their counts.
 _MAX_BUCKETS = 1 << 18
@@ -132,16 +133,32 @@ class _Encoder:
         self._tokenizer.no_padding()
         probe = b" It's \t of\n\nthe 12 3,\v-\fend.\r"
         self._drops_space = self._packed(probe) == b"".join(map(self._packed, probe.split()))
-        self._known = Memo(self._packed)
+        self._known = Memo(self._packed, capacity=900_000)
+        self._specials = self._tokenizer.get_added_tokens_decoder()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of the texts."""
         if self._drops_space:
             words = split_words(texts)
-            return words.join_per_text(self._known.each(words.distinct), _ID)
+            return words.join_per_text(self._known.each(words.distinct, self._packed_together), _ID)
         packed = self._known.each(texts)
         return np.frombuffer(b"".join(packed), _ID), bounds_of([len(ids) // _ID.itemsize for ids in packed])
 
+    def _packed_together(self, words: list[bytes]) -> list[bytes]:
+        """Tokenise many words per call, which halves the cost, with a special token after each to tell them apart."""
+        if not self._specials:
+            return list(map(self._packed, words))
+        mark_id, mark = max(self._specials.items())
+        packed, mark = [], mark.content.encode()
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            group = words[start : start + _WORDS_PER_CALL]
+            ids = self._packed(mark.join(group) + mark)
+            ends = (_ID.itemsize * np.flatnonzero(np.frombuffer(ids, _ID) == mark_id)).tolist()
+            parts = [ids[after + _ID.itemsize : end] for after, end in zip([-_ID.itemsize, *ends], ends)]
+            # A word can spell the special token itself.
+            packed += parts if len(parts) == len(group) else map(self._packed, group)
+        return packed
+
     def _packed(self, text: bytes) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
         return np.array(encoding.ids, _ID).tobytes()

@@ -60,17 +60,26 @@ class Memo(dict):
         self._compute, self._capacity, self._longest = compute, capacity, longest
 
     def __missing__(self, key):
-        value = self._compute(key)
+        return self._remember(key, self._compute(key))
+
+    def each(self, keys: pa.Array, compute_all: Callable[[list[bytes]], list] | None = None) -> list:
+        """The value for each of the strings, looked up as bytes. ``compute_all`` can work out the new ones in bulk."""
+        keys = as_bytes(keys)
+        if compute_all is None:
+            return list(map(self.__getitem__, keys))
+        values = list(map(self.get, keys))
+        new = [place for place, value in enumerate(values) if value is None]
+        for place, value in zip(new, compute_all([keys[place] for place in new]), strict=True):
+            values[place] = self._remember(keys[place], value)
+        return values
+
+    def _remember(self, key, value):
         if len(key) <= self._longest:
             if len(self) >= self._capacity:
                 self.clear()
             self[key] = value
         return value
 
-    def each(self, keys: pa.Array) -> list:
-        """The value for each of the strings, which are looked up as bytes."""
-        return list(map(self.__getitem__, as_bytes(keys)))
-
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets of the texts in them."""
