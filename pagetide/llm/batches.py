@@ -40,10 +40,11 @@ def map_texts(
     ship_library(docs.sparkSession)
     added = StructType.fromDDL(schema)
     kept = without(keep, added.names)
-    sent = [*without(kept, ["text"]), "text"]
-    valid_text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
-    rows = docs.select(*map(named, sent[:-1]), valid_text)
-    places = [sent.index(name) if name in sent else -1 for name in kept]
+    others = without(kept, ["text"])
+    # Columns travel under their numbers, because Spark would take a dot in a name for a struct field.
+    columns = [*map(named, others), F.make_valid_utf8(F.col("text").cast("string"))]
+    rows = docs.select(*(column.alias(f"_{place}") for place, column in enumerate(columns)))
+    places = [others.index(name) if name in others else len(others) for name in kept]
     result = StructType([*(rows.schema[place] for place in places), *added])
     types = to_arrow_schema(added).types
 
@@ -54,7 +55,7 @@ def map_texts(
                 made = [as_arrow(values, kind) for values, kind in zip(made, types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*(part.column(place) for place in places), *made], result.names)
 
-    return rows.mapInArrow(run, result)
+    return rows.mapInArrow(run, result).toDF(*kept, *added.names)
 
 
 def bounded_parts(rows: pa.RecordBatch | pa.Array, sizes: pa.Array) -> Iterator:
