@@ -26,6 +26,8 @@ from pagetide.sources.files import Folder
 BATCH_BYTES = 4 << 20
 BATCH_ROWS = 2048
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -37,7 +39,7 @@ def map_texts(
     ``work`` gets a string array without nulls and returns one array per column, with one value per
     text. If nothing is kept, it may return any number of rows.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     added = StructType.fromDDL(schema)
     kept = without(keep, added.names)
     others = without(kept, ["text"])
@@ -54,6 +56,8 @@ def map_texts(
                 made = work(part.columns[-1].fill_null("").cast(pa.large_string()))
                 made = [as_arrow(values, kind) for values, kind in zip(made, types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*(part.column(place) for place in places), *made], result.names)
+        # A worker lives on, and would hold this memory through stages that need no Python.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, result).toDF(*kept, *added.names)
 
@@ -105,9 +109,11 @@ def broadcast_file(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_bytes())
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable by Python workers, also those of executors that start later."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep Arrow batches small, and make this library importable by Python workers, also those that start later."""
     context, root = configure(spark).sparkContext, Path(pagetide.__file__).parent
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, BATCH_BYTES * 3 // 4)
     # A library that is not a folder was itself loaded from an archive that Spark distributes.
     if context in _supplied or not root.is_dir():
         return

@@ -67,10 +67,13 @@ def fit_quality(
     sample = draw_sample(docs, labels, max_per_label, max_bytes)
     if not sample.has_both_labels:
         return QualityModel(np.zeros((3 * _COLUMNS, 0)), np.zeros((0, 0)), np.zeros(0), np.zeros(0), sample.prior)
-    terms = np.concatenate([_term_matrix(texts) for texts in sample.batches()])
+    terms = np.concatenate([_term_matrix(texts).astype(np.float32) for texts in sample.batches()])
     rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
-    projection = rarity[:, None] * _leading_directions(_unit_rows(terms * rarity), dimensions)
-    return QualityModel(projection, _unit_rows(terms @ projection), sample.labels, sample.weights, sample.prior)
+    terms *= rarity
+    terms /= np.maximum(np.sqrt(np.einsum("ij,ij->i", terms, terms)), 1e-12)[:, None]
+    directions = _leading_directions(terms, dimensions)
+    vectors = _unit_rows((terms @ directions).astype(np.float64))
+    return QualityModel(rarity[:, None] * directions, vectors, sample.labels, sample.weights, sample.prior)
 
 
 def score_quality(
@@ -107,7 +110,7 @@ def _term_matrix(texts: pa.Array) -> np.ndarray:
 
 def _leading_directions(matrix: np.ndarray, count: int) -> np.ndarray:
     """The leading right singular vectors, by randomised subspace iteration (Halko, Martinsson and Tropp, 2011)."""
-    basis = np.random.default_rng(0).standard_normal((matrix.shape[1], count + 16))
+    basis = np.random.default_rng(0).standard_normal((matrix.shape[1], count + 16), matrix.dtype)
     for _ in range(4):
         basis, _ = np.linalg.qr(matrix.T @ (matrix @ basis))
     _, _, rotation = np.linalg.svd(matrix @ basis, full_matrices=False)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from pagetide.llm.batches import bounded_parts, broadcast_file, map_texts, named, ship_library, without
+from pagetide.llm.batches import bounded_parts, broadcast_file, map_texts, named, prepare_workers, without
 from pagetide.llm.words import Memo, Words, as_lists, bounds_of, split_before, text_bytes
 
 _Model = sentencepiece_model_pb2.ModelProto
@@ -64,7 +64,7 @@ def decode(rows: DataFrame, model_file: str, keep: Sequence[str] = ("doc_id",))
     Control ids give nothing, null and unknown ids give the model's unknown mark, and a byte that is
     not part of a character gives U+FFFD.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     model = broadcast_file(rows.sparkSession, model_file)
 
     @F.arrow_udf("string")
