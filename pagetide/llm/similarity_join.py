@@ -8,7 +8,8 @@ first few, and with each further shingle of prefix they have one more. The steps
    the postings that a longer prefix reads against the verifications that it saves.
 3. The sets in crowded posting lists are first verified against one leader each. Sets under the same
    leader are known to be connected, so a large group of near copies is never expanded into pairs.
-4. Prefixes are joined, pairs with enough matches are verified, and the links give the components.
+4. The shortest prefixes are joined. A pair is verified only if its lengthened prefixes match as
+   often as was asked, and the links give the components.
 
 Shingles and sets are compared by 64-bit hashes. Beyond that, nothing is approximate or capped.
 """
@@ -51,6 +52,8 @@ _VERIFY_COST = 0.25
 # A posting list of this many sets is crowded.
 _CROWD = 6
 
+_ENDS = ("src", "dst")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -89,8 +92,9 @@ def find_components(
     """
     kept = without(keep, ["n_shingles", "component_id"])
     grouped = _group(docs, similarity, kept)
-    least = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(least, "group").select("doc.*", F.col("size").alias("n_shingles"), "component_id")
+    named_rows = grouped.join(_for_shared_groups(grouped, F.min("doc_id").alias("least")), "group", "left")
+    component_id = F.coalesce("least", "doc_id").alias("component_id")
+    return named_rows.select("doc.*", F.col("size").alias("n_shingles"), component_id)
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -98,10 +102,10 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     Of rows that agree in ``doc_id`` and ``text``, one stays even if they have no words.
     """
-    rows = _group(docs, similarity, ["doc_id"]).groupBy("group", "doc_id", "row_key").count()
+    grouped = _group(docs, similarity, ["doc_id"])
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    winners = rows.groupBy("group").agg(F.min_by("row_key", rank).alias("winner"))
-    marked = rows.join(winners, "group").select("row_key", "count", (F.col("row_key") == F.col("winner")).alias("wins"))
+    rivals = grouped.join(_for_shared_groups(grouped, F.min_by("row_key", rank).alias("winner")), "group")
+    marked = rivals.groupBy("row_key", (F.col("row_key") == F.col("winner")).alias("wins")).count()
     special = save_step(marked.where(~F.col("wins") | (F.col("count") > 1)))
     single = _match_rows(docs, special, "left_anti")
     if (repeated := special.where("wins")).isEmpty():
@@ -134,13 +138,20 @@ def _group(docs: DataFrame, similarity: Similarity, kept: Sequence[str]) -> Data
     prefixes = save_step(_choose_prefixes(sets, similarity))
     led = save_step(_verify(_leader_pairs(prefixes, similarity), sets, similarity))
     led_by = led.select(F.col("src").alias("set_id"), F.col("dst").alias("leader"))
-    prefixes = prefixes.join(led_by, "set_id", "left").withColumn("leader", F.coalesce("leader", "set_id"))
-    links = led.union(_verify(_matching_pairs(prefixes, similarity), sets, similarity))
+    followers = prefixes.join(led_by, "set_id", "left").withColumn("leader", F.coalesce("leader", "set_id"))
+    first_matches = _first_matches(followers, similarity)
+    links = led.union(_verify(_with_enough_matches(first_matches, prefixes, similarity), sets, similarity))
     labels = connected_components(links).withColumnRenamed("node", "set_id")
     group = F.when(F.col("size") == 0, F.col("row_key")).otherwise(F.coalesce("label", "set_id")).alias("group")
     return save_step(members.join(labels, "set_id", "left").select("doc", "doc_id", "row_key", "size", group))
 
 
+def _for_shared_groups(grouped: DataFrame, aggregate: Column) -> DataFrame:
+    """An aggregate of each group of several rows. It is saved, so that a join with it can split a hot group."""
+    totals = grouped.groupBy("group").agg(aggregate, F.count("*").alias("rows"))
+    return broadcast_if_small(save_step(totals.where(F.col("rows") > 1).drop("rows")))
+
+
 def _row_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"])
 
@@ -181,6 +192,7 @@ def _choose_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Per set: the number of its ``shared`` shingles, the rarest as ``prefix``, and the ``matches`` it asks for.
 
     Shingles that no other set has come first in the order, so they use up prefix and need no posting.
+    ``typical`` is the mean number of other sets that have one of its shingles.
     """
     postings = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     others = postings.groupBy("shingle").agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0)
@@ -189,8 +201,11 @@ def _choose_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     least = similarity.least_overlap(F.col("size"))
     spare = F.size("ordered") - least
 
+    def postings_of(shingles: Column) -> Column:
+        return F.aggregate(shingles, F.lit(0.0), lambda total, shingle: total + shingle["others"])
+
     def cost(matches: Column) -> Column:
-        read = F.aggregate(F.slice("ordered", 1, spare + matches), F.lit(0.0), lambda total, at: total + at["others"])
+        read = postings_of(F.slice("ordered", 1, spare + matches))
         # A candidate takes up ``matches`` of the postings read, which bounds how many there can be.
         total = read + read / matches * F.col("size") * _VERIFY_COST
         return F.struct(total.alias("cost"), matches.alias("matches"))
@@ -202,80 +217,71 @@ def _choose_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
         F.size("ordered").alias("shared"),
         F.slice("ordered.shingle", 1, spare + MAX_MATCHES).alias("prefix"),
         cheapest["matches"].alias("matches"),
+        (postings_of(F.col("ordered")) / F.col("size")).alias("typical"),
     )
 
 
-def _probes(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """A posting for each shingle of a set's own prefix, with the largest partner that a match there allows."""
-    length = F.col("shared") - similarity.least_overlap(F.col("size")) + F.col("matches")
-    postings = prefixes.select("*", F.posexplode(F.slice("prefix", 1, length)).alias("place", "shingle"))
-    overlap = F.col("shared") - F.greatest(F.col("place") + 1 - F.col("matches"), F.lit(0))
-    reach = similarity.reach(overlap, F.col("size")).alias("reach")
-    return postings.select("shingle", F.col("set_id").alias("src"), "size", "matches", "leader", reach)
-
+def _postings(prefixes: DataFrame, similarity: Similarity, end: str) -> DataFrame:
+    """The shortest prefixes, with the largest partner (``reach``) that a first match at each shingle allows.
 
-def _index(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The postings of each set as the smaller of a pair, for which a shorter prefix is enough."""
-    spare = F.col("shared") - similarity.pair_overlap(2 * F.col("size"))
-    postings = prefixes.where(spare >= 0).select(
-        "*", F.posexplode(F.slice("prefix", 1, spare + MAX_MATCHES)).alias("place", "shingle")
-    )
-    return postings.select(
-        "shingle",
-        F.col("set_id").alias("dst"),
-        F.col("size").alias("dst_size"),
-        F.col("leader").alias("dst_leader"),
-        F.col("shared").alias("dst_shared"),
-        (F.col("shared") - F.col("place") - 1).alias("dst_rest"),
+    The ``dst`` of a pair is its smaller set, so it overlaps more for its size and needs fewer postings.
+    """
+    size = F.col("size")
+    least = similarity.pair_overlap(2 * size) if end == "dst" else similarity.least_overlap(size)
+    length = F.greatest(F.col("shared") - least + 1, F.lit(0))
+    exploded = prefixes.select("*", F.posexplode(F.slice("prefix", 1, length)).alias("place", "shingle"))
+    reach = similarity.reach(F.col("shared") - F.col("place"), size)
+    described = {"size": size, "reach": reach, "leader": F.col("leader"), "typical": F.col("typical")}
+    return exploded.select(
+        "shingle", F.col("set_id").alias(end), *(value.alias(f"{end}_{name}") for name, value in described.items())
     )
 
 
-def _may_link(similarity: Similarity) -> Column:
-    """Whether a probe and a posting can be one of the first ``matches`` common shingles of a linked pair."""
-    needed = similarity.pair_overlap(F.col("size") + F.col("dst_size"))
-    possible = F.least(F.col("dst_shared"), F.col("dst_rest") + F.col("matches"))
-    return (F.col("dst_size") <= F.col("reach")) & (possible >= needed)
+def _within_reach() -> Column:
+    return (F.col("dst_size") <= F.col("src_reach")) & (F.col("src_size") <= F.col("dst_reach"))
 
 
 def _leader_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each set, the one that leads most of its crowded lists. A list is led by its most typical set."""
-    prefixes = prefixes.withColumn("leader", F.col("set_id"))
-    standing = F.struct((F.col("dst_shared") / F.col("dst_size")).alias("typical"), "dst")
-    best = F.max(F.struct(standing.alias("standing"), "dst_size", "dst_shared", "dst_rest")).alias("best")
-    lists = _index(prefixes, similarity).groupBy("shingle").agg(best, F.count("*").alias("sets"))
-    leaders = lists.where(F.col("sets") >= _CROWD).select("shingle", "best.*")
-    votes = _probes(prefixes, similarity).join(leaders, "shingle").where(_may_link(similarity))
-    chosen = votes.groupBy("src", "standing").count().groupBy("src").agg(F.max(F.struct("count", "standing")).alias("top"))
-    return chosen.select("src", F.col("top.standing.dst").alias("dst")).where(F.col("src") != F.col("dst"))
-
-
-def _matching_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs under different leaders whose prefixes match as often as the larger set asks.
-
-    A set is first matched against the most hopeful figures of each leader's sets taken together.
-    Only if that gives enough matches does it meet those sets one by one.
+    """Pair each set with the most typical set within its reach that leads one of its crowded lists."""
+    probes, index = (_postings(prefixes.withColumn("leader", F.col("set_id")), similarity, end) for end in _ENDS)
+    best = F.max(F.struct("dst_typical", "dst", "dst_size", "dst_reach")).alias("best")
+    leaders = index.groupBy("shingle").agg(best, F.count("*").alias("sets")).where(F.col("sets") >= _CROWD)
+    offers = probes.join(leaders.select("shingle", "best.*"), "shingle").where(_within_reach())
+    chosen = offers.groupBy("src").agg(F.max(F.struct("dst_typical", "dst"))["dst"].alias("dst"))
+    return chosen.where(F.col("src") != F.col("dst"))
+
+
+def _first_matches(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs under different leaders whose shortest prefixes meet within reach.
+
+    The sets of one leader and size are one entry of a posting list, which is opened only for an
+    outsider that can reach the best of them.
     """
-    probes, index = _probes(prefixes, similarity), _index(prefixes, similarity)
-    hopeful = [F.min("dst_size").alias("dst_size"), *(F.max(name).alias(name) for name in ("dst_shared", "dst_rest"))]
-    summaries = index.groupBy("shingle", "dst_leader").agg(*hopeful)
-    apart = (F.col("leader") != F.col("dst_leader")) & (F.col("dst_size") <= F.col("size")) & _may_link(similarity)
+    probes, index = (_postings(prefixes, similarity, end) for end in _ENDS)
+    entry = ["shingle", "dst_leader", "dst_size"]
+    entries = index.groupBy(*entry).agg(F.max("dst_reach").alias("dst_reach"))
+    apart = (F.col("src_leader") != F.col("dst_leader")) & (F.col("dst_size") <= F.col("src_size"))
+    opened = probes.join(entries, "shingle").where(apart & _within_reach()).drop("dst_reach").join(index, entry)
+    is_smaller = (F.col("dst_size") < F.col("src_size")) | (F.col("dst") < F.col("src"))
+    return opened.where(is_smaller & _within_reach()).select(*_ENDS).distinct()
 
-    def with_enough_matches(matched: DataFrame, partner: str) -> DataFrame:
-        counted = matched.groupBy("src", "matches", partner).count()
-        return counted.where(F.col("count") >= F.col("matches")).select("src", partner)
 
-    promising = with_enough_matches(probes.join(summaries, "shingle").where(apart), "dst_leader")
-    is_smaller = (F.col("dst_size") < F.col("size")) | (F.col("dst") < F.col("src"))
-    matched = probes.join(promising, "src").join(index, ["shingle", "dst_leader"]).where(apart & is_smaller)
-    return with_enough_matches(matched, "dst")
+def _with_enough_matches(pairs: DataFrame, prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Lengthen both prefixes as the larger set chose, and keep the pairs that then have that many matches."""
+    for end in _ENDS:
+        pairs = pairs.join(prefixes.select(F.col("set_id").alias(end), F.struct("*").alias(f"{end}_set")), end)
+    matches, overlap = F.col("src_set.matches"), similarity.pair_overlap(F.col("src_set.size") + F.col("dst_set.size"))
+    lengths = {end: F.greatest(F.col(f"{end}_set.shared") - overlap + matches, F.lit(0)) for end in _ENDS}
+    lengthened = (F.slice(f"{end}_set.prefix", 1, length) for end, length in lengths.items())
+    return pairs.where(F.size(F.array_intersect(*lengthened)) >= matches).select(*_ENDS)
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs (``src``, ``dst``) whose whole sets are similar enough."""
-    for end in ("src", "dst"):
+    for end in _ENDS:
         pairs = pairs.join(sets.select(F.col("set_id").alias(end), F.col("shingles").alias(f"{end}_set")), end)
     needed = similarity.pair_overlap(F.size("src_set").cast("long") + F.size("dst_set"))
-    return pairs.where(F.size(F.array_intersect("src_set", "dst_set")) >= needed).select("src", "dst")
+    return pairs.where(F.size(F.array_intersect("src_set", "dst_set")) >= needed).select(*_ENDS)
 
 
 def _ceil_times(value: Column, factor: Fraction) -> Column:
