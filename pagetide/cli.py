@@ -1,4 +1,4 @@
-"""The command line: ``list``, ``run``, ``ingest``, ``audit`` and ``report``."""
+"""The command line: ``list``, ``run``, ``ingest``, ``flatten``, ``consume``, ``audit`` and ``report``."""
 
 from __future__ import annotations
 
@@ -9,13 +9,15 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.sql import SparkSession
+
 from pagetide.api import Reports
 from pagetide.jobs import all_jobs, purpose
 from pagetide.session import build_session
 from pagetide.sources.captures import stream_capture_files
 from pagetide.sources.tables import SnapshotTable
-from pagetide.sources.topics import KafkaTopic
-from pagetide.streaming.pipeline import run_application
+from pagetide.sources.topics import KAFKA_BATCH_RECORDS, FolderTopic, KafkaTopic, Topic
+from pagetide.streaming.pipeline import consume_topic, flatten_topic, run_application
 from pagetide.streaming.runner import Pace
 from pagetide.streaming.store import EventStore
 
@@ -56,12 +58,24 @@ def _parser() -> argparse.ArgumentParser:
     ingest = commands.add_parser("ingest", help="run the pipeline from feed capture files to an event store")
     ingest.add_argument("--captures", required=True, help="folder of text files, one per feed connection")
     ingest.add_argument("--storage", required=True, help="folder of the event store")
-    ingest.add_argument("--kafka", metavar="SERVERS", help="pass records through Kafka instead of folders")
     ingest.add_argument("--raw-topic", default="input_stream")
     ingest.add_argument("--flat-topic", default="output_stream")
     ingest.add_argument("--adopt-from", metavar="FOLDER", help="start a new store from the stored_ tables there")
-    _add_pace(ingest)
-    ingest.set_defaults(command=_ingest)
+
+    flatten = commands.add_parser("flatten", help="only flatten a raw topic into a flat topic")
+    flatten.add_argument("--raw-topic", required=True, help="a Parquet folder, or with --kafka a topic name")
+    flatten.add_argument("--flat-topic", required=True, help="likewise")
+    flatten.add_argument("--storage", required=True, help="folder for the saved progress")
+
+    consume = commands.add_parser("consume", help="only consume a flat topic into an event store")
+    consume.add_argument("--flat-topic", required=True, help="a Parquet folder, or with --kafka a topic name")
+    consume.add_argument("--storage", required=True, help="folder of the event store")
+
+    for stage, command in ((ingest, _ingest), (flatten, _flatten), (consume, _consume)):
+        stage.add_argument("--kafka", metavar="SERVERS", help="use Kafka topics instead of folders")
+        stage.add_argument("--records-per-batch", type=int, default=KAFKA_BATCH_RECORDS, help="the bound for Kafka")
+        _add_pace(stage)
+        stage.set_defaults(command=command)
 
     audit = commands.add_parser("audit", help="check the tables of an event store against its event log")
     audit.add_argument("--storage", required=True, help="folder of the event store")
@@ -132,10 +146,28 @@ def _ingest(arguments: argparse.Namespace) -> None:
     captures = stream_capture_files(spark, arguments.captures, arguments.files_per_batch)
     topics = None
     if arguments.kafka:
-        topics = KafkaTopic(arguments.kafka, arguments.raw_topic), KafkaTopic(arguments.kafka, arguments.flat_topic)
+        topics = _topic(spark, arguments, arguments.raw_topic), _topic(spark, arguments, arguments.flat_topic)
     run_application(captures, arguments.storage, _pace(arguments), topics, arguments.adopt_from)
 
 
+def _flatten(arguments: argparse.Namespace) -> None:
+    spark = build_session(master=arguments.master)
+    raw = _topic(spark, arguments, arguments.raw_topic)
+    flat = _topic(spark, arguments, arguments.flat_topic) if arguments.kafka else FolderTopic(arguments.flat_topic)
+    flatten_topic(spark, raw, flat, arguments.storage, _pace(arguments))
+
+
+def _consume(arguments: argparse.Namespace) -> None:
+    spark = build_session(master=arguments.master)
+    consume_topic(spark, _topic(spark, arguments, arguments.flat_topic), arguments.storage, _pace(arguments))
+
+
+def _topic(spark: SparkSession, arguments: argparse.Namespace, name: str) -> Topic:
+    if arguments.kafka:
+        return KafkaTopic(arguments.kafka, name, records_per_batch=arguments.records_per_batch)
+    return FolderTopic.existing(spark, name, arguments.files_per_batch)
+
+
 def _audit(arguments: argparse.Namespace) -> None:
     EventStore(build_session(master=arguments.master), arguments.storage).audit().show()
 

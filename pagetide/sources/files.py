@@ -17,6 +17,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_fs = spark._jvm.org.apache.hadoop.fs
         self._io_utils = spark._jvm.org.apache.commons.io.IOUtils
+        self._arrays = spark._jvm.org.apache.commons.lang3.ArrayUtils
         self._path_class = self._hadoop_fs.Path
         self._root = self._path_class(self.path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -26,8 +27,9 @@ class Folder:
         return f"{self.path}/{name}"
 
     def create(self) -> None:
-        """Make the folder unless it exists."""
-        self._fs.mkdirs(self._root)
+        """Make the folder unless something is there."""
+        if not self._fs.exists(self._root):
+            self._fs.mkdirs(self._root)
 
     def has(self, name: str) -> bool:
         """Whether the entry exists."""
@@ -41,7 +43,10 @@ class Folder:
         """The names of the entries; none if the folder does not exist."""
         if not self._fs.exists(self._root):
             return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._root)]
+        # Fetched as one string, since every single entry would cost several calls to the JVM.
+        listed = self._arrays.toString(self._hadoop_fs.FileUtil.stat2Paths(self._fs.listStatus(self._root)))
+        prefix = self._fs.makeQualified(self._root).toString() + "/"
+        return f",{listed[1:-1]}".split(f",{prefix}")[1:]
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

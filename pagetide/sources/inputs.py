@@ -12,6 +12,9 @@ from pagetide.session import configure
 from pagetide.sources.files import Folder
 from pagetide.transforms.events import complete_events
 
+# Unless a number of files is given, a batch takes up to this much input for each core of the cluster.
+BATCH_BYTES_PER_CORE = 256 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
@@ -20,25 +23,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One input table as a stream, from its oldest file on."""
-    entry = f"{name}.parquet"
-    if Folder(spark, data_dir).has_file(entry):
-        # The file source takes a folder or a pattern, but not the plain path of one file.
-        entry = f"{{{entry}}}"
-    return stream_parquet(spark, f"{data_dir}/{entry}", INPUT_TABLES[name], files_per_batch)
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet", INPUT_TABLES[name], files_per_batch)
 
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files under ``path`` as a stream."""
+    """The Parquet file at ``path``, or the files under it, as a stream."""
+    parent, _, entry = path.rstrip("/").rpartition("/")
+    if parent and Folder(spark, parent).has_file(entry):
+        # The file source takes a folder or a pattern, but not the plain path of one file.
+        path = f"{parent}/{{{entry}}}"
     return file_stream_reader(spark, files_per_batch).schema(schema).parquet(path)
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes files oldest first. A batch has all new files unless it is limited."""
+    """A reader that takes files oldest first, in batches bounded by their number or else by their bytes."""
     # By default the source would skip a file that is a week older than the newest one it has seen.
     reader = configure(spark).readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Stored Parquet tables that a failed or repeated write cannot damage.
 
 Rows are written to a hidden draft folder and published by one rename, the same guarantee that
-streaming checkpoints ask of a file system. Published folders never change, and nothing is
-deleted: ``superseded`` lists the folders that a retention job may drop.
+streaming checkpoints ask of a file system. Published folders never change, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -21,10 +20,8 @@ from pagetide.sources.files import Folder
 
 _SCHEMA_FILE = "_schema.json"
 
-# This many consecutive batch folders are folded into one, and so on for the folded ones. A row is
-# rewritten at most once per level, so the work of a fold does not grow with the table.
-FOLD_WIDTH = 16
-FOLD_LEVELS = 3
+# Running totals are saved whole after this many batches.
+TOTALS_EVERY = 16
 
 
 class _StoredTable:
@@ -97,39 +94,37 @@ class _StoredTable:
 class SnapshotTable(_StoredTable):
     """A table that is replaced as a whole. Readers see the newest complete ``version=N`` folder."""
 
-    @property
-    def all_versions(self) -> str:
-        """A path pattern for the published versions, which a stream can follow."""
-        return self.folder.child("version=*")
-
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Publish ``rows`` as the next version and return them as read back.
 
         A stream passes its batch id as ``version``, so that a replayed batch writes nothing.
         """
         self.create(rows.schema)
-        versions = _versions(self.folder)
         if version is None:
-            version = max(versions, default=-1) + 1
-        if version not in versions:
-            self._publish(rows, _version_name(version))
-        return self._scan([_version_name(version)])
+            version = max(_numbered(self.folder, "version"), default=-1) + 1
+        if not self.folder.has(f"version={version}"):
+            self._publish(rows, f"version={version}")
+        return self._scan([f"version={version}"])
 
     def read(self) -> DataFrame:
         """The newest version; empty if none was written."""
-        return self._scan([_version_name(version) for version in _versions(self.folder)[-1:]])
+        return self._scan([f"version={version}" for version in _numbered(self.folder, "version")[-1:]])
+
+    def read_or(self, initial: DataFrame) -> DataFrame:
+        """The newest version in the columns of ``initial``, or ``initial`` itself if none was written."""
+        return self.read().select(*initial.columns) if _numbered(self.folder, "version") else initial
 
     def superseded(self) -> list[str]:
-        """The folders of older versions."""
-        return [self.folder.child(_version_name(version)) for version in _versions(self.folder)[:-1]]
+        """The folders of older versions, which a retention job may drop."""
+        return [self.folder.child(f"version={version}") for version in _numbered(self.folder, "version")[:-1]]
 
 
 class BatchTable(_StoredTable):
     """A table that a stream adds to, one folder per micro-batch.
 
-    A write costs as much as its batch, however large the table is. Without ``merge`` the table is
-    a plain log. With it, each batch holds upserts or increments, and ``merge`` reduces the rows of
-    any run of batches to one row per key. Batches must already be reduced when they are appended.
+    A write lists nothing and costs as much as its batch, however old the table is. Without
+    ``merge`` the table is a plain log. With it, each batch holds upserts or increments, already
+    reduced to one row per key, and ``merge`` does the same for the rows of several batches.
     """
 
     # The batch id for rows that a table holds before its stream starts.
@@ -147,61 +142,65 @@ class BatchTable(_StoredTable):
 
     def seed(self, rows: DataFrame) -> None:
         """Give a new table its initial rows. Calling it again changes nothing."""
-        spans = self._spans()
-        if not spans:
-            self._publish(rows, _span_name(self.SEED, self.SEED))
-        elif (self.SEED, self.SEED) not in spans:
+        if self.folder.has(f"batch={self.SEED}"):
+            return
+        if self.folder.has("batch=0"):
             raise ValueError(f"{self.folder.path} is already in use, so it cannot be given initial rows.")
+        self._publish(rows, f"batch={self.SEED}")
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add one batch and return it as read back. Appending the newest batch again changes nothing."""
-        spans = self._spans()
-        newest = max((last for _, last in spans), default=self.SEED)
-        if batch_id < newest:
+        if self.folder.has(f"batch={batch_id + 1}"):
             raise ValueError(
-                f"{self.folder.path} is at batch {newest}, but the stream is at {batch_id}. "
+                f"{self.folder.path} is beyond batch {batch_id}. "
                 "A table must stay with the checkpoint that it was written from."
             )
-        if batch_id > newest:
-            self._publish(rows, _span_name(batch_id, batch_id))
-        self._fold(batch_id)
-        return self._scan([_span_name(batch_id, batch_id)])
+        if not self.folder.has(f"batch={batch_id}"):
+            self._publish(rows, f"batch={batch_id}")
+        return self._scan([f"batch={batch_id}"])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, or its rows as they were ``before`` a batch.
 
         A job that looks up its own history passes its batch id, and so sees the same on a replay.
         """
-        spans = [span for span in self._spans() if before is None or span[1] < before]
-        return self._merged(_widest(spans))
+        names = [f"batch={number}" for number in _numbered(self.folder, "batch") if before is None or number < before]
+        return self._merged(self._scan(names), len(names))
 
     def has_batches(self, before: int) -> bool:
         """Whether anything was written before a batch. Starts no Spark job."""
-        return any(last < before for _, last in self._spans())
+        return before > 0 or self.folder.has(f"batch={self.SEED}")
 
-    def superseded(self) -> list[str]:
-        """The folders that were folded into wider ones and that a replay would not need."""
-        spans = self._spans()
-        newest = max((last for _, last in spans), default=self.SEED)
-        needed = {*_widest(spans), *_widest([span for span in spans if span[1] < newest]), (newest, newest)}
-        return [self.folder.child(_span_name(*span)) for span in sorted(set(spans) - needed)]
-
-    def _fold(self, batch_id: int) -> None:
-        """Compact the small files of the batches that end here, if they fill a level."""
-        count = batch_id + 1
-        width = max(FOLD_WIDTH**level for level in range(FOLD_LEVELS + 1) if count % FOLD_WIDTH**level == 0)
-        name = _span_name(count - width, batch_id)
-        if width > 1 and not self.folder.has(name):
-            rows = self._merged(_widest([span for span in self._spans() if span[0] >= count - width]))
-            self._publish(rows, name)
-
-    def _merged(self, spans: list[tuple[int, int]]) -> DataFrame:
-        rows = self._scan([_span_name(*span) for span in spans])
-        return self._merge(rows).select(*self.schema.names) if self._merge and len(spans) > 1 else rows
-
-    def _spans(self) -> list[tuple[int, int]]:
-        matches = (re.fullmatch(r"batches=(-?\d+)_(-?\d+)", name) for name in self.folder.names())
-        return [(int(match[1]), int(match[2])) for match in matches if match]
+    def _merged(self, rows: DataFrame, folders: int) -> DataFrame:
+        return self._merge(rows).select(*self.schema.names) if self._merge and folders > 1 else rows
+
+
+class RunningTotals(BatchTable):
+    """A table that its stream reads back in every batch, and that grows with the calendar at most.
+
+    Its merged rows are saved every few batches, so reading ``before`` a batch opens a few known
+    folders and lists nothing.
+    """
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add one batch and return it as read back."""
+        added = super().append(rows, batch_id)
+        if (batch_id + 1) % TOTALS_EVERY == 0 and not self.folder.has(f"totals={batch_id + 1}"):
+            self._publish(self._since(batch_id + 1 - TOTALS_EVERY, batch_id + 1), f"totals={batch_id + 1}")
+        return added
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The totals now, or ``before`` a batch."""
+        if before is None:
+            before = max(_numbered(self.folder, "batch"), default=-1) + 1
+        start = before - before % TOTALS_EVERY
+        # A reader can come between a batch and the totals that follow it.
+        return self._since(start - TOTALS_EVERY if start and not self.folder.has(f"totals={start}") else start, before)
+
+    def _since(self, start: int, before: int) -> DataFrame:
+        first = self.SEED if start == 0 and self.has_batches(before=0) else start
+        rows = self._scan([f"batch={number}" for number in range(first, before)])
+        return self._merged(rows.union(self._scan([f"totals={start}"])) if start else rows, before - first + bool(start))
 
 
 def write_documents(documents: DataFrame, path: str) -> str:
@@ -213,30 +212,19 @@ def write_documents(documents: DataFrame, path: str) -> str:
     if labels := [name for name in documents.columns if name != "document"]:
         opening = F.regexp_replace(to_document(F.struct(*labels)), r"\}\z", ",")
         line = F.concat(opening, F.lit('"document":'), line, F.lit("}"))
-    folder = Folder(documents.sparkSession, path)
-    draft, name = folder.draft_name(), _version_name(max(_versions(folder), default=-1) + 1)
-    documents.select(line).write.text(folder.child(draft))
+    return write_lines(documents.select(line), path)
+
+
+def write_lines(lines: DataFrame, path: str) -> str:
+    """Publish a single text column in a new ``version=N`` folder; return that folder."""
+    folder = Folder(lines.sparkSession, path)
+    draft, name = folder.draft_name(), f"version={max(_numbered(folder, 'version'), default=-1) + 1}"
+    lines.write.text(folder.child(draft))
     folder.publish(draft, name)
     return folder.child(name)
 
 
-def _versions(folder: Folder) -> list[int]:
-    matches = (re.fullmatch(r"version=(\d+)", name) for name in folder.names())
+def _numbered(folder: Folder, kind: str) -> list[int]:
+    """The numbers of the ``<kind>=N`` entries, rising."""
+    matches = (re.fullmatch(rf"{kind}=(-?\d+)", name) for name in folder.names())
     return sorted(int(match[1]) for match in matches if match)
-
-
-def _version_name(version: int) -> str:
-    return f"version={version}"
-
-
-def _span_name(first: int, last: int) -> str:
-    return f"batches={first}_{last}"
-
-
-def _widest(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The spans that lie inside no other. Together they hold every batch once."""
-    chosen: list[tuple[int, int]] = []
-    for first, last in sorted(spans, key=lambda span: (span[0], -span[1])):
-        if not chosen or first > chosen[-1][1]:
-            chosen.append((first, last))
-    return chosen

@@ -6,6 +6,7 @@ orderable type. Jobs take either kind of topic, so they run with or without a br
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -18,10 +19,17 @@ from pagetide.session import configure
 from pagetide.sources.files import Folder
 from pagetide.sources.inputs import stream_parquet
 
+# The most records that one batch takes from Kafka, unless a topic is given another bound.
+KAFKA_BATCH_RECORDS = 10_000_000
+
 
 class Topic(Protocol):
     """What the pipeline needs of a topic."""
 
+    @property
+    def key(self) -> str:
+        """A short name for the topic's address, under which a reader saves its progress."""
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """All records from the earliest on, carrying on past lost ones."""
 
@@ -37,6 +45,16 @@ class FolderTopic:
     seq_type: str = "bigint"
     files_per_batch: int | None = None
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str, files_per_batch: int | None = None) -> FolderTopic:
+        """The topic at ``path``, with the type of ``seq`` that its writer chose."""
+        return cls(path, dict(configure(spark).read.parquet(path).dtypes)["seq"], files_per_batch)
+
+    @property
+    def key(self) -> str:
+        """A short name for the path, under which a reader saves its progress."""
+        return _short_name(self.path.rstrip("/"))
+
     @property
     def schema(self) -> str:
         """The schema of the stored records."""
@@ -63,6 +81,12 @@ class KafkaTopic:
     bootstrap_servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    records_per_batch: int = KAFKA_BATCH_RECORDS
+
+    @property
+    def key(self) -> str:
+        """A short name for the topic, which stays the same when the brokers change."""
+        return _short_name(f"kafka:{self.name}")
 
     def read_options(self) -> dict[str, str]:
         """The source's options: start at the earliest offset and carry on past lost ones."""
@@ -71,6 +95,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
+            "maxOffsetsPerTrigger": str(self.records_per_batch),
             **self.options,
         }
 
@@ -107,3 +132,7 @@ def from_kafka(rows: DataFrame) -> DataFrame:
 def to_kafka(records: DataFrame) -> DataFrame:
     """Records in the shape that the Kafka sink takes."""
     return as_records(records).select(F.col("record_key").alias("key"), F.col("payload").alias("value"))
+
+
+def _short_name(address: str) -> str:
+    return hashlib.sha256(address.encode()).hexdigest()[:12]

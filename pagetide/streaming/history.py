@@ -2,64 +2,94 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import DAY
-from pagetide.sources.tables import BatchTable
+from pagetide.functions.columns import floor_divide
+from pagetide.functions.times import HOUR, micros
+from pagetide.sources.tables import RunningTotals
 
-# A batch that touches more dates than this is a backfill, and reads all history.
-_MOST_DAYS = 100
+# Beyond these, spans are joined across their shortest gaps. A filter then passes more rows, never fewer.
+_MOST_HOURS, _MOST_SPANS = 10_000, 24
 
 
 @dataclass(frozen=True)
-class TouchedDays:
-    """The dates near a batch's events, as filters that skip the rest of a stored table.
+class TouchedHours:
+    """The hours near a batch's events, as filters that let a scan skip the rest of a stored table.
 
     They only prune: the joins that follow decide which rows matter.
     """
 
-    # Days since 1970, or None for all of them.
-    days: tuple[int, ...] | None
+    # Each span's first microsecond since 1970, and the one after its last.
+    spans: tuple[tuple[int, int], ...] = ()
 
     @classmethod
-    def of(cls, events: DataFrame, reach: timedelta = timedelta(0)) -> TouchedDays:
-        """The dates that come within ``reach`` of the date of an event."""
-        found = events.select(F.unix_date(F.to_date("event_time"))).distinct().take(_MOST_DAYS + 1)
-        if len(found) > _MOST_DAYS:
-            return cls(None)
-        margin = math.ceil(reach / DAY)
-        return cls(tuple(sorted({row[0] + shift for row in found for shift in range(-margin, margin + 1)})))
-
-    def contain(self, date: str) -> Column:
-        """Whether a date column is one of the days."""
-        return F.lit(True) if self.days is None else F.col(date).isin([_date(day) for day in self.days])
+    def of(cls, rows: DataFrame, reach: timedelta = timedelta(0), time: str = "event_time") -> TouchedHours:
+        """The hours of the rows, widened by ``reach`` on both sides."""
+        width = micros(HOUR)
+        hours = rows.select(floor_divide(F.unix_micros(time), width).alias("hour")).dropna().distinct()
+        found = sorted(row.hour for row in hours.limit(_MOST_HOURS + 1).collect())
+        if len(found) > _MOST_HOURS:
+            found, gaps = list(hours.agg(F.min("hour"), F.max("hour")).first()), []
+        else:
+            gaps = [(before, after) for before, after in zip(found, found[1:]) if (after - before - 1) * HOUR > 2 * reach]
+        gaps = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_SPANS - 1])
+        edges = [*found[:1], *(hour for gap in gaps for hour in gap), *found[-1:]]
+        spans = zip(edges[::2], edges[1::2])
+        return cls(tuple((first * width - micros(reach), (last + 1) * width + micros(reach)) for first, last in spans))
+
+    @property
+    def end(self) -> Column:
+        """Where the last span ends; null if there is none."""
+        return _time(self.spans[-1][1] if self.spans else None)
+
+    def contain(self, time: str) -> Column:
+        """Whether a time column lies in one of the spans."""
+        return self.overlap(time, time)
 
     def overlap(self, start: str, end: str) -> Column:
-        """Whether the span between two time columns reaches into one of the days."""
-        if self.days is None:
-            return F.lit(True)
-        firsts = [day for day in self.days if day - 1 not in self.days]
-        lasts = [day for day in self.days if day + 1 not in self.days]
+        """Whether the stretch between two time columns reaches into one of the spans."""
         overlaps = F.lit(False)
-        for first, last in zip(firsts, lasts):
-            opens, closes = (_date(day).cast("timestamp") for day in (first, last + 1))
-            overlaps |= (F.col(start) < closes) & (F.col(end) >= opens)
+        for opens, closes in self.spans:
+            overlaps |= (F.col(start) < _time(closes)) & (F.col(end) >= _time(opens))
         return overlaps
 
+    def include_date(self, date: str) -> Column:
+        """Whether a date column has some time in one of the spans."""
+        included = F.lit(False)
+        for opens, closes in self.spans:
+            included |= F.col(date).between(F.to_date(_time(opens)), F.to_date(_time(closes - 1)))
+        return included
 
-NO_DAYS = TouchedDays(())
+
+class ArrivalOrder:
+    """Stops a stream whose result depends on arrival order, if a batch reaches back before an earlier one."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = RunningTotals(spark, path, merge=_seq_range).create("first_seq bigint, last_seq bigint")
+
+    def check(self, events: DataFrame, batch_id: int) -> None:
+        """Record a batch, and raise if it is out of order. It then fails on every replay too."""
+        seqs = events.select(F.col("seq").alias("first_seq"), F.col("seq").alias("last_seq"))
+        added = self.table.append(_seq_range(seqs), batch_id)
+        if batch_id == 0:
+            return
+        first, seen = added.first().first_seq, self.table.read(before=batch_id).first().last_seq
+        if None not in (first, seen) and first < seen:
+            raise ValueError(
+                f"Events are out of order: seq {first} came in a batch after seq {seen}. Files are taken oldest "
+                "first, so write them in order of arrival, or start again with batches that hold them all."
+            )
 
 
 class EventClock:
     """The greatest event time that a stream has seen, kept per batch so that a replay sees the same."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = BatchTable(spark, path, merge=_newest).create("event_time timestamp")
+        self.table = RunningTotals(spark, path, merge=_newest).create("event_time timestamp")
 
     def advance(self, events: DataFrame, batch_id: int) -> None:
         """Record a batch."""
@@ -72,12 +102,16 @@ class EventClock:
 
 def newest_time(rows: DataFrame, time: str) -> Column:
     """The greatest value of a time column as a literal; null if there is none."""
-    return F.timestamp_micros(F.lit(rows.agg(F.max(F.unix_micros(time))).first()[0]))
+    return _time(rows.agg(F.max(F.unix_micros(time))).first()[0])
 
 
 def _newest(rows: DataFrame) -> DataFrame:
     return rows.agg(F.max("event_time").alias("event_time"))
 
 
-def _date(day: int) -> Column:
-    return F.date_from_unix_date(F.lit(day))
+def _seq_range(rows: DataFrame) -> DataFrame:
+    return rows.agg(F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq"))
+
+
+def _time(microseconds: int | None) -> Column:
+    return F.timestamp_micros(F.lit(microseconds))

@@ -1,11 +1,12 @@
 """Streaming jobs that act on the first sight of an event, a domain or a page.
 
-A repeat can come after any delay, so no watermark could bound their state. What has been seen is
-kept in tables, and each batch is anti-joined with them.
+A repeat can come after any delay, so no watermark could bound their state. The smallest ``seq``
+wins across batches too, so the order in which files are taken changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,19 @@ from pyspark.sql import functions as F
 from pagetide.operators.joins import narrow_to
 from pagetide.operators.keyed import earliest_by_key, sum_by_key
 from pagetide.schemas import EVENT_COLUMNS
-from pagetide.sources.inputs import read_table, stream_events
-from pagetide.sources.tables import BatchTable
+from pagetide.session import cut_lineage
+from pagetide.sources.inputs import read_table, stream_events, stream_table
+from pagetide.sources.tables import RunningTotals
 from pagetide.streaming.runner import DRAIN, Pace, TableJob
 from pagetide.streaming.store import EventLog
 from pagetide.transforms.views import PAGES
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# As good as no limit on the files of a batch.
+_ALL_FILES = 2**31 - 1
+
 
 def stream_drop_redeliveries(
     spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN
@@ -29,13 +37,13 @@ def stream_drop_redeliveries(
 
 
 class FirstCopies(TableJob):
-    """Logs the first copy of each event. Batches must come in ``seq`` order."""
+    """Logs the first copy of each event. One that is overtaken by a later copy replaces it."""
 
     name = "first_copies"
 
     def __init__(self, spark: SparkSession, storage: str | None = None):
         super().__init__(spark, storage)
-        self.log = EventLog(spark, self.storage, "first_copies")
+        self.log = EventLog(spark, self.storage, "first_copies", merge=_first_copies)
 
     def start(self, stream: DataFrame, pace: Pace = DRAIN):
         """Create the log if it is missing, then follow the events."""
@@ -44,10 +52,9 @@ class FirstCopies(TableJob):
         return super().start(events, pace)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Copies share their event time, so only the dates of the batch are searched."""
-        firsts = batch.groupBy(*EVENT_COLUMNS).agg(F.min("seq").alias("seq"))
+        """Copies share their event time, so only the hours of the batch are searched."""
         seen = narrow_to(self.log.near(batch, batch_id), batch, EVENT_COLUMNS)
-        self.log.write(firsts.join(seen, list(EVENT_COLUMNS), "left_anti"), batch_id)
+        self.log.write(_earlier_than(seen, _first_copies(batch), EVENT_COLUMNS), batch_id)
 
     def read(self) -> DataFrame:
         """The distinct events so far."""
@@ -61,23 +68,26 @@ def stream_new_domains(spark: SparkSession, data_dir: str, storage: str | None =
 
 
 class NewDomains(TableJob):
-    """Extends a domain table that starts as ``stored_domains``. Batches must come in ``seq`` order."""
+    """Extends a domain table that starts as ``stored_domains``. An earlier event corrects an announcement."""
 
     name = "new_domains"
 
     def __init__(self, spark: SparkSession, storage: str | None, stored_domains: DataFrame):
         super().__init__(spark, storage)
-        self.domains = BatchTable(spark, f"{self.storage}/known_domains").create("domain string")
+        self.domains = RunningTotals(spark, f"{self.storage}/known_domains").create("domain string")
         self.domains.seed(stored_domains)
-        self.announcements = BatchTable(spark, f"{self.storage}/new_domains").create(
+        merge = partial(earliest_by_key, keys=["domain"])
+        self.announcements = RunningTotals(spark, f"{self.storage}/new_domains", merge=merge).create(
             "domain string, seq bigint, event_time timestamp, user_id bigint, page_title string"
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Announce the batch's unknown domains, then add them to the known ones."""
-        unknown = batch.join(self.domains.read(before=batch_id), "domain", "left_anti")
+        unknown = batch.join(self.domains.read(before=0), "domain", "left_anti")
         firsts = earliest_by_key(unknown.select(*self.announcements.schema.names), ["domain"])
-        self.domains.append(self.announcements.append(firsts, batch_id), batch_id)
+        announced = self.announcements.read(before=batch_id)
+        added = self.announcements.append(_earlier_than(announced, firsts, ["domain"]), batch_id)
+        self.domains.append(added.join(announced, "domain", "left_anti"), batch_id)
 
     def read(self) -> DataFrame:
         """The announcements so far."""
@@ -88,41 +98,54 @@ def stream_article_counts(
     spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
     """Keep every domain's count of distinct pages current on the stream, starting from the stored catalogue."""
+    catalogue = stream_table(spark, data_dir, "stored_pages", _ALL_FILES).select(*PAGES.keys)
+    events = stream_events(spark, data_dir, pace.files_per_batch).select(*PAGES.keys)
     job = ArticleCounts(spark, storage, read_table(spark, data_dir, "stored_pages"))
-    return job.run(stream_events(spark, data_dir, pace.files_per_batch), pace).read()
+    return job.run(catalogue.union(events), pace).read()
 
 
 class ArticleCounts(TableJob):
-    """Counts the pages that are neither in ``stored_pages``, which is read in place, nor seen before."""
+    """Counts the distinct pages of a stream whose first batch also brings all of ``stored_pages``.
+
+    The known pages are Spark's deduplication state, kept on disk, so a batch reads no history.
+    """
 
     name = "article_counts"
 
     def __init__(self, spark: SparkSession, storage: str | None, stored_pages: DataFrame):
         super().__init__(spark, storage)
-        self.stored_pages = stored_pages.select(*PAGES.keys)
-        self.new_pages = BatchTable(spark, f"{self.storage}/new_pages", sort_by=PAGES.keys).create(
-            "domain string, page_id bigint"
-        )
-        self.counts = BatchTable(spark, f"{self.storage}/article_counts", merge=partial(sum_by_key, keys=["domain"]))
+        self.stored_pages = stored_pages
+        self.counts = RunningTotals(spark, f"{self.storage}/article_counts", merge=partial(sum_by_key, keys=["domain"]))
         self.counts.create("domain string, stored_count bigint, new_pages bigint")
-        self.counts.seed(self._count(self.stored_pages, "stored_count"))
 
     def start(self, stream: DataFrame, pace: Pace = DRAIN):
-        """Follow the events."""
-        return super().start(stream.select(*PAGES.keys), pace)
+        """Follow the pages. A stream keeps the settings that it was started with."""
+        previous = self.spark.conf.get(_STATE_STORE)
+        self.spark.conf.set(_STATE_STORE, _ON_DISK)
+        try:
+            return super().start(stream.dropDuplicates(list(PAGES.keys)), pace)
+        finally:
+            self.spark.conf.set(_STATE_STORE, previous)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Record the batch's unknown pages, then add their number to each domain."""
-        known = narrow_to(self.stored_pages.unionByName(self.new_pages.read(before=batch_id)), batch, PAGES.keys)
-        new = self.new_pages.append(batch.distinct().join(known, list(PAGES.keys), "left_anti"), batch_id)
-        self.counts.append(self._count(new, "new_pages"), batch_id)
+        """Add each domain's pages that were not seen before. In the first batch, the stored ones are not new."""
+        counts = batch.groupBy("domain").agg(F.lit(0).cast("bigint").alias("stored_count"), F.count("*").alias("new_pages"))
+        if batch_id == 0:
+            stored = self.stored_pages.groupBy("domain").agg(F.count("*"), -F.count_distinct("page_id"))
+            counts = sum_by_key(counts.union(stored), ["domain"])
+        # Spark saves its state only as the batch is computed, which a replayed append would skip.
+        self.counts.append(cut_lineage(counts), batch_id)
 
     def read(self) -> DataFrame:
         """Each domain's stored, new and total pages."""
         return self.counts.read().withColumn("article_count", F.col("stored_count") + F.col("new_pages"))
 
-    @staticmethod
-    def _count(pages: DataFrame, column: str) -> DataFrame:
-        zero = F.lit(0).cast("bigint")
-        counts = {"stored_count": zero, "new_pages": zero, column: F.col("count")}
-        return pages.groupBy("domain").count().withColumns(counts)
+
+def _first_copies(events: DataFrame) -> DataFrame:
+    return events.groupBy(*(name for name in events.columns if name != "seq")).agg(F.min("seq").alias("seq"))
+
+
+def _earlier_than(known: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not known yet, or only with a greater ``seq``."""
+    compared = rows.join(known.select(*keys, F.col("seq").alias("known_seq")), list(keys), "left")
+    return compared.where(F.col("known_seq").isNull() | (F.col("seq") < F.col("known_seq"))).drop("known_seq")

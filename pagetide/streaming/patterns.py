@@ -19,8 +19,8 @@ from pagetide.operators.ordered import as_of_join, running_last
 from pagetide.schemas import ANONYMOUS_USER
 from pagetide.session import gather
 from pagetide.sources.inputs import stream_events
-from pagetide.sources.tables import BatchTable
-from pagetide.streaming.history import NO_DAYS, TouchedDays, newest_time
+from pagetide.sources.tables import BatchTable, RunningTotals
+from pagetide.streaming.history import TouchedHours, newest_time
 from pagetide.streaming.runner import DRAIN, Pace, TableJob
 from pagetide.streaming.store import EventLog
 from pagetide.transforms.events import is_human, is_registered
@@ -69,8 +69,8 @@ class UserSessions(TableJob):
             F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"), *page_and_bot_counts()
         )
         fragments = stretches.withColumn("domains", F.array("domain")).drop("stretch", "domain")
-        days = TouchedDays.of(batch, self.gap) if self.sessions.has_batches(before=batch_id) else NO_DAYS
-        stored = self.sessions.read(before=batch_id).where(days.overlap("session_start", "session_end"))
+        hours = TouchedHours.of(batch, self.gap) if self.sessions.has_batches(before=batch_id) else TouchedHours()
+        stored = self.sessions.read(before=batch_id).where(hours.overlap("session_start", "session_end"))
         nearby = stored.join(batch.select("user_id").distinct(), "user_id", "left_semi").drop(SIGN)
         merged = self._merge(fragments.unionByName(nearby))
         self.sessions.append(changes(nearby, merged), batch_id)
@@ -114,10 +114,10 @@ class SilentDomains(TableJob):
     def __init__(self, spark: SparkSession, storage: str | None = None, silence: timedelta = SILENCE):
         super().__init__(spark, storage)
         self.silence = silence
-        self.activity = BatchTable(spark, f"{self.storage}/domain_activity", merge=self._stretches).create(
+        self.activity = RunningTotals(spark, f"{self.storage}/domain_activity", merge=self._stretches).create(
             "domain string, first_time timestamp, last_time timestamp"
         )
-        self.silences = BatchTable(spark, f"{self.storage}/silences", merge=net_changes).create(
+        self.silences = RunningTotals(spark, f"{self.storage}/silences", merge=net_changes).create(
             f"domain string, silent_from timestamp, resumed_at timestamp, {SIGN} bigint"
         )
 
@@ -125,7 +125,7 @@ class SilentDomains(TableJob):
         """Add the batch's activity, and store the silences that began, ended, split or vanished."""
         times = batch.select("domain", F.col("event_time").alias("first_time"), F.col("event_time").alias("last_time"))
         self.activity.append(self._stretches(times), batch_id)
-        activity = self.activity.read()
+        activity = self.activity.read(before=batch_id + 1)
         resumed_at = F.lead("first_time").over(Window.partitionBy("domain").orderBy("first_time"))
         gaps = activity.select("domain", F.col("last_time").alias("silent_from"), resumed_at.alias("resumed_at"))
         gap_end = F.coalesce("resumed_at", newest_time(activity, "last_time"))
@@ -182,7 +182,9 @@ class CreationBursts(TableJob):
         keys = list(self._WINDOW_KEYS)
         time_start = floor_time("event_time", self.window)
         new = batch.withColumn("time_start", time_start)
-        nearby = self.log.near(batch, batch_id, self.window).withColumn("time_start", time_start)
+        # A window that divides the hour never reaches into another.
+        reach = self.window if HOUR % self.window else timedelta(0)
+        nearby = self.log.near(batch, batch_id, reach).withColumn("time_start", time_start)
         touched = new.unionByName(nearby.join(new.select(*keys).distinct(), keys, "left_semi"))
         pages = touched.groupBy(*keys, "domain", "page_id").agg(F.max(F.struct("seq", "user_name")).alias("last"))
         windows = pages.groupBy(*keys).agg(F.max("last").alias("last"), F.count("*").alias("distinct_pages"))

@@ -1,8 +1,9 @@
 """The ingest pipeline: feed -> raw topic -> flat topic -> event store -> reports.
 
-The ``start_`` functions run one stage between any streams and topics. The jobs below them run
-stages over a data folder, with folders under ``storage`` standing in for the topics. Every stage
-has its own checkpoint, so a job that is run again on the same storage takes only new input.
+The ``start_`` functions run one stage between any streams and topics, and ``flatten_topic`` and
+``consume_topic`` run one alone. The jobs below them run stages over a data folder, with folders under
+``storage`` standing in for the topics. Every stage has its own checkpoint, so a job that is run
+again on the same storage takes only new input.
 """
 
 from __future__ import annotations
@@ -14,15 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.functions.times import instant
+from pagetide.operators.keyed import sum_by_key
 from pagetide.schemas import EVENT_COLUMNS
 from pagetide.session import storage_folder
-from pagetide.sources.inputs import read_table, stream_parquet, stream_table
+from pagetide.sources.files import Folder
+from pagetide.sources.inputs import read_table, stream_events, stream_table
 from pagetide.sources.tables import SnapshotTable
 from pagetide.sources.topics import FolderTopic, Topic
+from pagetide.streaming.history import newest_time
 from pagetide.streaming.runner import DRAIN, Pace, TableJob, run_stages, start, wait_for
 from pagetide.streaming.store import Consumer, EventLog, EventStore, HourlyCounts, HourlyStats, KeyedTables
 from pagetide.transforms import reports
-from pagetide.transforms.events import complete_events, decode_flat, decode_raw, encode_flat, valid_events
+from pagetide.transforms.events import decode_flat, decode_raw, encode_flat, valid_events
 from pagetide.transforms.feed import FEED_SEQ_TYPE, drop_malformed, feed_messages
 from pagetide.transforms.reports import DEFAULT_REPORT_TIME, Moment
 from pagetide.transforms.rollups import HOUR_KEYS, repair_hours, with_listed_statistics
@@ -45,7 +49,7 @@ def start_flattening(records: DataFrame, flat_topic: Topic, storage: str, pace:
 
 
 def start_consuming(
-    records: DataFrame, storage: str, pace: Pace = DRAIN, adopt_from: str | None = None
+    records: DataFrame, storage: str, pace: Pace = DRAIN, adopt_from: str | None = None, source: str | None = None
 ) -> StreamingQuery:
     """Write flat records to every part of the event store.
 
@@ -59,7 +63,22 @@ def start_consuming(
         for name, source in ADOPTED_TABLES.items():
             store.keyed.adopt(name, read_table(spark, adopt_from, source))
         store.hourly.adopt(repair_hours(read_table(spark, adopt_from, "stored_hours")))
-    return Consumer(spark, storage, decode_flat, store.parts).start(records, pace)
+    return Consumer(spark, storage, decode_flat, store.parts, source).start(records, pace)
+
+
+def flatten_topic(spark: SparkSession, raw: Topic, flat: Topic, storage: str, pace: Pace = DRAIN) -> None:
+    """Run the flattening stage alone. Its progress on this pair of topics is saved under ``storage``."""
+    progress = f"{storage}/flattening/{raw.key}-{flat.key}"
+    # A folder knows its batches by number, and would take those of a second writer for repeats.
+    if isinstance(flat, FolderTopic) and Folder(spark, flat.path).names() and not Folder(spark, progress).names():
+        raise ValueError(f"{flat.path} already has another writer; choose a new folder.")
+    Folder(spark, f"{progress}/checkpoints").create()
+    wait_for(start_flattening(raw.stream(spark), flat, progress, pace))
+
+
+def consume_topic(spark: SparkSession, flat: Topic, storage: str, pace: Pace = DRAIN) -> None:
+    """Run the consumer alone. A store can take several topics in turn, and remembers its progress on each."""
+    wait_for(start_consuming(flat.stream(spark), storage, pace, source=flat.key))
 
 
 def run_application(
@@ -74,7 +93,8 @@ def run_application(
     ``topics`` are the raw and the flat topic; by default both are folders under ``storage``.
     """
     spark = captures.sparkSession
-    raw, flat = topics or (FolderTopic(f"{storage}/{name}", FEED_SEQ_TYPE) for name in ("raw_topic", "flat_topic"))
+    folders = (FolderTopic(f"{storage}/{name}_topic", FEED_SEQ_TYPE, pace.files_per_batch) for name in ("raw", "flat"))
+    raw, flat = topics or folders
     run_stages(
         pace,
         lambda: start_publishing(captures, raw, storage, pace),
@@ -190,13 +210,34 @@ def raw_topic_to_top_users(
     return reports.top_users(log.read(), as_of).drop("time_start", "time_end")
 
 
+def run_stages_separately(
+    spark: SparkSession, data_dir: str, storage: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Consume the flat topic, flatten the raw one, consume that too, and count what the one store holds per domain."""
+    storage = storage_folder(spark, storage)
+    first, raw, second = (
+        FolderTopic(path, files_per_batch=files_per_batch)
+        for path in (f"{data_dir}/flat_topic.parquet", f"{data_dir}/raw_topic.parquet", f"{storage}/flat_topic")
+    )
+    store = EventStore(spark, storage)
+    consume_topic(spark, first, storage)
+    first_run = store.hourly.counts.read().groupBy("domain").agg(F.sum("page_count").alias("first_run_count"))
+    first_run = SnapshotTable(spark, f"{storage}/first_run_counts").write(first_run, version=0)
+    flatten_topic(spark, raw, second, storage)
+    consume_topic(spark, second, storage)
+    totals = sum_by_key(store.hourly.counts.read().select("domain", "page_count", "bot_count"), ["domain"])
+    articles = store.keyed.read("page_by_id").groupBy("domain").agg(F.count("*").alias("article_count"))
+    counts = totals.join(articles, "domain").join(first_run, "domain", "left").fillna({"first_run_count": 0})
+    return counts.select("domain", "first_run_count", "page_count", "bot_count", "article_count")
+
+
 class HourlyCounter(TableJob):
     """Counts a stream of events by hour and domain."""
 
     name = "hourly_counter"
 
-    def __init__(self, spark: SparkSession, storage: str | None = None):
-        super().__init__(spark, storage)
+    def __init__(self, spark: SparkSession, storage: str | None = None, source: str | None = None):
+        super().__init__(spark, storage, source)
         self.counts = HourlyCounts(spark, self.storage)
 
     def start(self, stream: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
@@ -214,21 +255,18 @@ def resume_after_stop(
 ) -> DataFrame:
     """Drill a restart: stop the hourly counter partway, start it again, and show the counts at both points.
 
-    The recording is replayed unchanged into an inbox, first up to the arrival time ``stop_at`` and
-    then to its end. Each run is a new stream that knows of the other only through the storage.
+    The first run streams the events that arrived before ``stop_at``. A file stream cannot stop inside
+    a file, so that time is stored as progress, and the second run streams what lies beyond it. Both
+    follow the table itself: called again, the job counts new files and leaves ``count_at_stop`` as it was.
     """
     storage = storage_folder(spark, storage)
-    recorded = read_table(spark, data_dir, "page_events")
-    arrived = F.col("broker_time") < instant(stop_at)
-    inbox = SnapshotTable(spark, f"{storage}/inbox")
-
-    def deliver_and_count(rows: DataFrame, delivery: int) -> DataFrame:
-        inbox.write(rows, version=delivery)
-        events = complete_events(stream_parquet(spark, inbox.all_versions, inbox.schema))
-        return HourlyCounter(spark, storage).run(events).counts.read()
-
-    keys = ["time_start", "domain"]
-    first_run = deliver_and_count(recorded.where(arrived), 0).select(*keys, F.col("page_count").alias("count_at_stop"))
+    cut = SnapshotTable(spark, f"{storage}/stopped_at").write(spark.range(1).select(instant(stop_at).alias("time")), 0)
+    arrived = F.col("broker_time") < newest_time(cut, "time")
+    events, keys = stream_events(spark, data_dir), ["time_start", "domain"]
+    before, after = (HourlyCounter(spark, storage, source) for source in ("before_stop", "after_stop"))
+    if after.was_interrupted():
+        after.run(events.where(~arrived))
+    first_run = before.run(events.where(arrived)).counts.read().select(*keys, F.col("page_count").alias("count_at_stop"))
     at_stop = SnapshotTable(spark, f"{storage}/counts_at_stop").write(first_run, version=0)
-    final = deliver_and_count(recorded.where(~arrived), 1).join(at_stop, keys, "left")
+    final = after.run(events.where(~arrived)).counts.read().join(at_stop, keys, "left")
     return final.select(*keys, F.zeroifnull("count_at_stop").alias("count_at_stop"), "page_count", "bot_count")

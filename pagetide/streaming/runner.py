@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pagetide.session import configure, storage_folder
+from pagetide.sources.files import Folder
 
 
 @dataclass(frozen=True)
@@ -18,7 +19,8 @@ class Pace:
     """How a stream runs.
 
     Without an ``interval`` it stops once its input is drained; with one, such as ``"30 seconds"``,
-    it runs until it is stopped. ``files_per_batch`` bounds the batches of a file source.
+    it runs until it is stopped. ``files_per_batch`` bounds the batches of every file source, which
+    are otherwise bounded by their bytes.
     """
 
     interval: str | None = None
@@ -63,6 +65,38 @@ def run_stages(pace: Pace, *stages: Callable[[], StreamingQuery]) -> None:
         wait_for(*running)
 
 
+class BatchLedger:
+    """Numbers the batches of the streams that take turns at one job's tables. Each stream counts from 0."""
+
+    def __init__(self, spark: SparkSession, storage: str, job: str):
+        self._entries = Folder(spark, f"{storage}/ledgers/{job}")
+        self._checkpoints = Folder(spark, f"{storage}/checkpoints")
+        # For each stream, its last batch id and the number that it got.
+        self._last: dict[str, tuple[int, int]] = {}
+        for name in self._entries.names():
+            if not name.startswith(("_", ".")):
+                number, batch_id, stream = name.split(".", 2)
+                self._last[stream] = max(self._last.get(stream, (-1, -1)), (int(batch_id), int(number)))
+
+    def interrupted(self) -> str | None:
+        """The stream that stopped in the middle of a batch, if there is one."""
+        stopped = (name for name, (last, _) in self._last.items() if not self._checkpoints.has(f"{name}/commits/{last}"))
+        return next(stopped, None)
+
+    def number(self, stream: str, batch_id: int) -> int:
+        """The batch's number in the tables, which a replay gets again."""
+        last_id, number = self._last.get(stream, (-1, -1))
+        if batch_id < last_id:
+            raise ValueError(f"The tables are beyond batch {batch_id} of {stream}; they must stay with its checkpoint.")
+        if batch_id > last_id:
+            if (other := self.interrupted()) not in (None, stream):
+                raise ValueError(f"{other} stopped in the middle of a batch. Run it again before {stream}.")
+            number = max((number for _, number in self._last.values()), default=-1) + 1
+            self._entries.add_text(f"{number}.{batch_id}.{stream}", "")
+            self._last[stream] = batch_id, number
+        return number
+
+
 class TableJob(ABC):
     """A stream whose state lives in stored tables rather than in the executors.
 
@@ -74,9 +108,11 @@ class TableJob(ABC):
     # Names the job's checkpoint.
     name: str
 
-    def __init__(self, spark: SparkSession, storage: str | None = None):
+    def __init__(self, spark: SparkSession, storage: str | None = None, source: str | None = None):
+        """Jobs with different ``source`` names keep their own progress, and may use one storage in turn."""
         self.spark = configure(spark)
         self.storage = storage_folder(spark, storage)
+        self.stream_name = f"{self.name}-{source}" if source else self.name
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -84,7 +120,16 @@ class TableJob(ABC):
 
     def start(self, stream: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
         """Start following ``stream``, from where the job last stopped."""
-        return start(stream.writeStream.foreachBatch(self.process), f"{self.storage}/checkpoints/{self.name}", pace)
+        ledger = BatchLedger(self.spark, self.storage, self.name)
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            self.process(batch, ledger.number(self.stream_name, batch_id))
+
+        return start(stream.writeStream.foreachBatch(process), f"{self.storage}/checkpoints/{self.stream_name}", pace)
+
+    def was_interrupted(self) -> bool:
+        """Whether this source stopped in the middle of a batch, which it must finish before another may write."""
+        return BatchLedger(self.spark, self.storage, self.name).interrupted() == self.stream_name
 
     def run(self, stream: DataFrame, pace: Pace = DRAIN):
         """Follow ``stream`` until it is drained or stopped. Returns the job."""

@@ -4,7 +4,8 @@ Under one storage folder, the store has up to three parts and a quarantine:
 
 - ``event_log``: every valid event, partitioned by date;
 - ``domain``, ``hour``, ``users``, ``page_by_id`` and ``domains``: the keyed tables;
-- ``hourly_counts`` and ``hourly_domain_stats``: the rollup, as rows and as maps.
+- ``hourly_counts`` and ``hourly_domain_stats``: the rollup, as rows and as maps;
+- ``incomplete_hours``: the adopted hours whose counts are only lower bounds.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pagetide.functions.times import HOUR
 from pagetide.operators.keyed import latest_by_key, sum_by_key
 from pagetide.session import gather, storage_folder
-from pagetide.sources.tables import BatchTable
-from pagetide.streaming.history import NO_DAYS, TouchedDays, newest_time
+from pagetide.sources.tables import BatchTable, RunningTotals, SnapshotTable
+from pagetide.streaming.history import TouchedHours
 from pagetide.streaming.runner import DRAIN, Pace, TableJob
 from pagetide.transforms.events import event_date, rejected_records, valid_events
 from pagetide.transforms.rollups import HOUR_KEYS, count_by_hour, pack_hours
@@ -44,10 +46,9 @@ class StorePart(Protocol):
 class EventLog:
     """All valid events, redelivered and late ones included, laid out by ``event_date``."""
 
-    def __init__(self, spark: SparkSession, storage: str, name: str = "event_log", lookup_by: Sequence[str] = ()):
-        self.table = BatchTable(
-            spark, f"{storage}/{name}", partition_by=["event_date"], sort_by=["event_time"], lookup_by=lookup_by
-        )
+    def __init__(self, spark: SparkSession, storage: str, name: str = "event_log", **options):
+        """``options`` are further ones of ``BatchTable``."""
+        self.table = BatchTable(spark, f"{storage}/{name}", partition_by=["event_date"], sort_by=["event_time"], **options)
 
     def create(self, events: DataFrame) -> None:
         """Create the log unless it exists."""
@@ -62,9 +63,10 @@ class EventLog:
         return self.table.read()
 
     def near(self, batch: DataFrame, batch_id: int, reach: timedelta = timedelta(0)) -> DataFrame:
-        """The events of earlier batches on the dates that come within ``reach`` of this one's events."""
-        days = TouchedDays.of(batch, reach) if self.table.has_batches(before=batch_id) else NO_DAYS
-        return self.table.read(before=batch_id).where(days.contain("event_date")).drop("event_date")
+        """The events of earlier batches within ``reach`` of the hours of this one's events."""
+        hours = TouchedHours.of(batch, reach) if self.table.has_batches(before=batch_id) else TouchedHours()
+        earlier = self.table.read(before=batch_id)
+        return earlier.where(hours.include_date("event_date") & hours.contain("event_time")).drop("event_date")
 
 
 class KeyedTables:
@@ -118,7 +120,7 @@ class HourlyCounts:
 
     def __init__(self, spark: SparkSession, storage: str):
         merge = partial(sum_by_key, keys=HOUR_KEYS)
-        self.table = BatchTable(spark, f"{storage}/hourly_counts", merge=merge, sort_by=HOUR_KEYS)
+        self.table = RunningTotals(spark, f"{storage}/hourly_counts", merge=merge, sort_by=HOUR_KEYS)
 
     def create(self, events: DataFrame) -> None:
         """Create the table unless it exists."""
@@ -143,23 +145,25 @@ class HourlyStats:
         self.counts = HourlyCounts(spark, storage)
         merge = partial(latest_by_key, keys=["time_start", "time_end", "bots_only"], order="batch_id")
         self.table = BatchTable(spark, f"{storage}/hourly_domain_stats", merge=merge, sort_by=["time_start"])
+        self.incomplete_hours = SnapshotTable(spark, f"{storage}/incomplete_hours")
 
     def create(self, events: DataFrame) -> None:
         """Create the tables unless they exist."""
         self.counts.create(events)
-        self.table.create(self._rows(self.counts.read(), 0).schema)
+        self.table.create(self._rows(self.counts.table.empty(), 0).schema)
 
     def write(self, events: DataFrame, batch_id: int) -> None:
         """Count a batch and rewrite the finished hours that it changed."""
         added = self.counts.table.append(count_by_hour(events), batch_id)
-        counts = self.counts.read()
         was_open = self.counts.read(before=batch_id).agg(F.max("time_start").alias("time_start"))
-        changed = added.select("time_start").union(was_open)
-        finished = counts.where(F.col("time_start") < newest_time(counts, "time_start"))
-        self.table.append(self._rows(finished.join(changed, "time_start", "left_semi"), batch_id), batch_id)
+        changed = TouchedHours.of(added.select("time_start").union(was_open), time="time_start")
+        is_finished = F.col("time_start") < changed.end - HOUR
+        counts = self.counts.read(before=batch_id + 1).where(changed.contain("time_start") & is_finished)
+        self.table.append(self._rows(counts, batch_id), batch_id)
 
     def adopt(self, counts: DataFrame) -> None:
-        """Take over hourly counts that another writer stored. Events add to them."""
+        """Take over repaired hourly counts of another writer, noting the hours that lost some. Events add to them."""
+        self.incomplete_hours.write(counts.where(~F.col("is_complete")).select("time_start").distinct(), version=0)
         self.counts.table.seed(counts)
         self.table.seed(self._rows(self.counts.read(before=0), BatchTable.SEED))
 
@@ -192,11 +196,6 @@ class EventStore:
         tables["hourly_counts"] = count_by_hour(events), self.hourly.counts.read()
         return reduce(DataFrame.unionByName, (_compare(name, *rows) for name, rows in tables.items()))
 
-    def superseded(self) -> list[str]:
-        """The folders that compaction has replaced, which a retention job may drop."""
-        tables = (self.log.table, *self.keyed.tables.values(), self.hourly.counts.table, self.hourly.table)
-        return [folder for table in tables for folder in table.superseded()]
-
 
 def _compare(name: str, expected: DataFrame, stored: DataFrame) -> DataFrame:
     both = expected.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
@@ -222,8 +221,9 @@ class Consumer(TableJob):
         storage: str,
         decode: Callable[[DataFrame], DataFrame],
         parts: Sequence[StorePart],
+        source: str | None = None,
     ):
-        super().__init__(spark, storage)
+        super().__init__(spark, storage, source)
         self.decode = decode
         self.parts = parts
         self.quarantine = BatchTable(spark, f"{self.storage}/quarantine")
@@ -239,7 +239,10 @@ class Consumer(TableJob):
         return super().start(decoded, pace)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Write a decoded batch to the quarantine, which also fills the cache, then to all parts at once."""
+        """Write a decoded batch to the quarantine, which also fills the cache, then to all parts at once.
+
+        The source bounds the batch, and with it the cache.
+        """
         batch.persist()
         try:
             self.quarantine.append(rejected_records(batch), batch_id)

@@ -16,8 +16,8 @@ from pagetide.operators.ranking import top_rows
 from pagetide.session import cut_lineage, storage_folder
 from pagetide.sources.inputs import stream_events
 from pagetide.sources.tables import BatchTable, SnapshotTable
-from pagetide.streaming.history import EventClock
-from pagetide.streaming.runner import DRAIN, Pace, TableJob, start, wait_for
+from pagetide.streaming.history import ArrivalOrder, EventClock
+from pagetide.streaming.runner import DRAIN, Pace, TableJob, run_stages, start
 from pagetide.transforms import reports
 from pagetide.transforms.rollups import ALLOWED_LATENESS, HOUR_KEYS, count_by_hour, page_and_bot_counts
 
@@ -28,12 +28,21 @@ _EPOCH_SHIFT = timedelta(days=720_000)
 def stream_closed_hours(
     spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
-    """Emit each hour's domain counts once and for good, ten minutes after it ends, with bounded state."""
+    """Emit each hour's domain counts once and for good, ten minutes after it ends, with bounded state.
+
+    An hour must not close ahead of events that arrived in time, so the job fails if batches are out of order.
+    """
     storage = storage_folder(spark, storage)
-    hours = closed_hours(stream_events(spark, data_dir, pace.files_per_batch))
+    events = stream_events(spark, data_dir, pace.files_per_batch)
+    order = ArrivalOrder(spark, f"{storage}/closed_hours_order")
+    checker, hours = events.select("seq").writeStream.foreachBatch(order.check), closed_hours(events)
     table = f"{storage}/closed_hours"
     writer = hours.writeStream.outputMode("append").format("parquet").option("path", table)
-    wait_for(start(writer, f"{storage}/checkpoints/closed_hours", pace))
+    run_stages(
+        pace,
+        lambda: start(checker, f"{storage}/checkpoints/closed_hours_order", pace),
+        lambda: start(writer, f"{storage}/checkpoints/closed_hours", pace),
+    )
     return spark.read.schema(hours.schema).parquet(table)
 
 
@@ -55,7 +64,7 @@ def stream_late_events(spark: SparkSession, data_dir: str, storage: str | None =
 
 
 class LateEvents(TableJob):
-    """Finds the events whose hour was closed by an earlier arrival. Batches must come in ``seq`` order.
+    """Finds the events whose hour was closed by an earlier arrival. Fails on a batch that is out of order.
 
     Spark's watermark moves only between batches. The ``frontier`` here moves with every event, so
     the result does not depend on how the stream is cut.
@@ -66,6 +75,7 @@ class LateEvents(TableJob):
     def __init__(self, spark: SparkSession, storage: str | None = None, lateness: timedelta = ALLOWED_LATENESS):
         super().__init__(spark, storage)
         self.lateness = lateness
+        self.order = ArrivalOrder(spark, f"{self.storage}/late_events_order")
         self.clock = EventClock(spark, f"{self.storage}/late_events_clock")
         self.late = BatchTable(spark, f"{self.storage}/late_events").create(
             "seq bigint, domain string, event_time timestamp, time_start timestamp, frontier timestamp"
@@ -77,6 +87,7 @@ class LateEvents(TableJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Find the late events from when each hour closed, so that only they are sorted to get their frontier."""
+        self.order.check(batch, batch_id)
         clock = self.clock.time(before=batch_id)
         # Of the events at one instant, only the first to arrive can close an hour or move the frontier.
         firsts = cut_lineage(batch.groupBy("event_time").agg(F.min("seq").alias("seq")))
@@ -163,7 +174,7 @@ class TopUsers(TableJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Move the clock, add the batch's counts and rank the hours now in range."""
         self.clock.advance(batch, batch_id)
-        first, last = reports.report_window(self.clock.time(), lag_hours=reports.TOP_USERS_LAG_HOURS)
+        first, last = reports.report_window(self.clock.time(batch_id + 1), lag_hours=reports.TOP_USERS_LAG_HOURS)
         # The clock never goes back, so events from before the range can never count again.
         self.hours.append(reports.user_hours(batch.where(F.col("event_time") >= first)), batch_id)
         hour = F.col("time_start")

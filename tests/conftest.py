@@ -52,13 +52,20 @@ def many_partitions(setting):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder that holds sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def sample_dir(samples):
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(samples):
+    return str(samples / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,6 @@
 
 import json
 import re
-import shutil
 
 import duckdb
 import pyarrow.parquet as pq
@@ -13,6 +12,8 @@ from pagetide.api import Reports
 from pagetide.cli import main
 from pagetide.schemas import EVENT_COLUMNS
 from pagetide.sources import tables
+from pagetide.sources.files import Folder
+from pagetide.streaming import history
 from pagetide.streaming.pipeline import adopt_stored_tables
 from pagetide.streaming.store import EventStore
 from pagetide.transforms import reports
@@ -123,17 +124,40 @@ def test_the_audit_finds_a_batch_that_reached_only_some_tables(spark, tmp_path,
     assert re.search(r"page_by_id\| +2\| +1\| +0\|", capsys.readouterr().out)
 
 
-def test_the_store_is_whole_without_its_superseded_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "FOLD_WIDTH", 2)
-    store = filled_store(spark, tmp_path, [event(1)], [event(2, "07:00", page_id=1)], [event(3, "08:00")])
-    dropped = store.superseded()
-    assert len(dropped) == 2 * 8
-    for folder in dropped:
-        shutil.rmtree(folder)
+def test_writing_a_batch_lists_no_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "TOTALS_EVERY", 2)
+    with monkeypatch.context() as patched:
+        patched.delattr(Folder, "names")
+        store = filled_store(spark, tmp_path, [event(1)], [event(2, "07:00", page_id=1)], [event(3, "08:00")])
     assert store.log.read().count() == 3 and store.hourly.read().count() == 4
     assert {row[2:] for row in tuples(store.audit())} == {(0, 0)}
 
 
+def test_a_batch_reads_and_rewrites_only_its_own_hours(spark, tmp_path):
+    first, late = [event(hour, f"{hour:02}:30") for hour in range(24)], [event(30, "03:10"), event(31, "15:59")]
+    store = filled_store(spark, tmp_path, first, late)
+    rewritten = store.hourly.table.read().where("batch_id = 1")
+    assert {row["time_start"].hour for row in records(rewritten)} == {3, 15}
+    nearby = store.log.near(frame(spark, late), 1)
+    assert sorted(row.seq for row in nearby.collect()) == [3, 15]
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(event_time", plan_of(nearby))
+
+
+def test_scattered_hours_are_all_covered_by_a_few_spans(spark, monkeypatch):
+    events = frame(spark, [event(day, f"2024-{day % 12 + 1:02}-{day // 12 + 1:02} 23:59") for day in range(60)])
+    for most_hours in (100, 10):
+        monkeypatch.setattr(history, "_MOST_HOURS", most_hours)
+        hours = history.TouchedHours.of(events)
+        assert len(hours.spans) <= 24 and events.where(hours.contain("event_time")).count() == 60
+
+
+def test_adopted_hours_that_lost_counts_stay_marked(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", stored_hours=STORED_HOURS)
+    adopt_stored_tables(spark, data_dir, str(tmp_path / "store"))
+    marked = EventStore(spark, str(tmp_path / "store")).hourly.incomplete_hours.read()
+    assert sorted(tuples(marked)) == [(at("06:00"),), (at("10:00"),)]
+
+
 @pytest.mark.parametrize(
     ("report", "arguments", "pushed"),
     [

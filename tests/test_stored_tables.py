@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pagetide import session
 from pagetide.operators.keyed import sum_by_key
 from pagetide.sources import tables
-from pagetide.sources.tables import BatchTable, SnapshotTable, write_documents
+from pagetide.sources.files import Folder
+from pagetide.sources.tables import BatchTable, RunningTotals, SnapshotTable, write_documents
 from tests.support import tuples
 
 
@@ -56,27 +57,29 @@ def test_a_batch_written_twice_or_after_a_failure_counts_once(spark, tmp_path):
     assert tuples(table.read(before=1)) == [("a", 101)]
 
 
-def test_folding_keeps_the_rows_and_bounds_the_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "FOLD_WIDTH", 2)
-    table = summing(spark, tmp_path)
-    for batch_id in range(7):
-        table.append(counts(spark, ("a", 2**batch_id)), batch_id)
-        assert tuples(table.read()) == [("a", 2 ** (batch_id + 1) - 1)]
-    assert tuples(table.read(before=3)) == [("a", 7)]
-    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
-    assert in_use == {"batches=0_3", "batches=4_5", "batches=6_6"}
-    folders = {path.name for path in tmp_path.glob("batches=*")}
-    assert {Path(path).name for path in table.superseded()} == folders - in_use
-
-
-def test_a_fold_stays_bounded_as_the_table_grows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "FOLD_WIDTH", 2)
-    monkeypatch.setattr(tables, "FOLD_LEVELS", 1)
-    table = summing(spark, tmp_path)
-    for batch_id in range(4):
-        table.append(counts(spark, ("a", 1)), batch_id)
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batches=0_1", "batches=2_3"}
-    assert tuples(table.read()) == [("a", 4)]
+def test_running_totals_read_few_folders_and_list_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "TOTALS_EVERY", 3)
+    table = RunningTotals(spark, tmp_path, merge=partial(sum_by_key, keys=["key"])).create("key string, n bigint")
+    with monkeypatch.context() as patched:
+        patched.delattr(Folder, "names")
+        table.seed(counts(spark, ("a", 1)))
+        for batch_id in range(7):
+            table.append(counts(spark, ("a", 2**batch_id)), batch_id)
+            assert tuples(table.read(before=batch_id + 1)) == [("a", 2 ** (batch_id + 1))]
+    assert tuples(table.read(before=2)) == [("a", 4)]
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"totals=6", "batch=6"}
+    (tmp_path / "totals=6").rename(tmp_path / "_not_yet_published")
+    assert tuples(table.read()) == [("a", 128)]
+
+
+def test_a_listing_keeps_awkward_names(spark, tmp_path):
+    folder = Folder(spark, tmp_path / "a, b c")
+    assert folder.names() == []
+    folder.create()
+    assert folder.names() == []
+    for name in ("x, y", "z]"):
+        folder.add_text(name, "")
+    assert sorted(folder.names()) == ["x, y", "z]"]
 
 
 def test_a_table_refuses_another_checkpoint_or_schema(spark, tmp_path):
