@@ -16,10 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.columns import as_column, floor_divide
+from pagetide.operators.joins import broadcast_if_small
 from pagetide.session import cut_lineage
 
 SLICE = "_slice"
 
+# ``with_position`` leaves a key with no more rows than this to a single task.
+HOT_ROWS = 500_000
+
 
 @dataclass(frozen=True)
 class Running:
@@ -82,9 +86,24 @@ def with_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number each key's rows from 1, in a ``position`` column."""
-    counted = with_preceding(rows, keys, order, position=running_sum(F.lit(1)))
-    return counted.withColumn("position", F.col("position") + 1)
+    """Number each key's rows from 1, in a ``position`` column.
+
+    The keys are counted first. Only the hot ones are sliced; the others are shuffled once, by a plain window.
+    """
+
+    def sliced(hot_rows: DataFrame) -> DataFrame:
+        counted = with_preceding(hot_rows, keys, order, position=running_sum(F.lit(1)))
+        return counted.withColumn("position", F.col("position") + 1)
+
+    if not keys:
+        return sliced(rows)
+    hot = cut_lineage(rows.groupBy(_key(keys).alias("_hot")).count().where(F.col("count") > HOT_ROWS).select("_hot"))
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
+    if hot.isEmpty():
+        return rows.withColumn("position", position)
+    hot, is_hot = broadcast_if_small(hot), _key(keys) == F.col("_hot")
+    ordinary = rows.join(hot, is_hot, "left_anti").withColumn("position", position)
+    return ordinary.unionByName(sliced(rows.join(hot, is_hot, "left_semi")))
 
 
 def as_of_join(probes: DataFrame, facts: DataFrame, keys: Sequence[str], **totals: Running) -> DataFrame:

@@ -13,7 +13,7 @@ from pagetide.operators.ordered import with_position
 from pagetide.plans.tables import store_hourly_counts
 from pagetide.session import cut_lineage, storage_folder
 from pagetide.sources.inputs import read_events, read_requests, read_table
-from pagetide.sources.tables import SnapshotTable, write_documents
+from pagetide.sources.tables import SnapshotTable, write_documents, write_lines
 from pagetide.transforms import documents, reports
 from pagetide.transforms.reports import DEFAULT_REPORT_TIME, RANGE_KEYS, Moment
 from pagetide.transforms.views import PAGES, known_pages
@@ -49,7 +49,7 @@ def report_top_users(
     Where one user's titles could outgrow a row, use ``report_top_user_parts``.
     """
     report = cut_lineage(reports.top_users(read_events(spark, data_dir), as_of))
-    _publish(documents.top_users_documents(report), storage, "top_users")
+    write_lines(documents.top_users_lines(report), f"{storage_folder(spark, storage)}/reports/top_users")
     return report
 
 
@@ -69,10 +69,11 @@ def report_top_user_parts(
 def report_domains(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Add newly seen domains to the stored list, and report every domain that ever had a page."""
     storage = storage_folder(spark, storage)
-    stored = read_table(spark, data_dir, "stored_domains").withColumn("is_new", F.lit(False))
+    table = SnapshotTable(spark, f"{storage}/merged_domains")
+    stored = table.read_or(read_table(spark, data_dir, "stored_domains").withColumn("is_new", F.lit(False)))
     seen = read_events(spark, data_dir).select("domain", F.lit(True).alias("is_new"))
     merged = stored.unionByName(seen).groupBy("domain").agg(F.bool_and("is_new").alias("is_new"))
-    domains = SnapshotTable(spark, f"{storage}/merged_domains").write(merged)
+    domains = table.write(merged)
     _publish(documents.domain_list_document(domains), storage, "domains")
     return domains
 
@@ -109,9 +110,10 @@ def report_active_users(spark: SparkSession, data_dir: str, storage: str | None
     A range with an unreadable bound gives no rows, and an error in place of its document.
     """
     ranges = cut_lineage(reports.parse_ranges(read_requests(spark, data_dir, "created_pages")))
-    users = with_position(reports.active_users_by_range(read_events(spark, data_dir), ranges), RANGE_KEYS, ["user_id"])
-    _publish(documents.active_users_documents(ranges, users), storage, "active_users")
-    return users.drop("position")
+    users = cut_lineage(reports.active_users_by_range(read_events(spark, data_dir), ranges))
+    numbered = with_position(users, RANGE_KEYS, ["user_id"])
+    _publish(documents.active_users_documents(ranges, numbered), storage, "active_users")
+    return users
 
 
 def report_last_seen_users(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:

@@ -77,11 +77,12 @@ def serve_user_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_all_requests(
     spark: SparkSession, data_dir: str, storage: str | None = None, part_size: int = documents.PART_SIZE
 ) -> DataFrame:
-    """Answer the whole request log: one row per call, with its JSON document or an error.
+    """Answer the whole request log: every call gets its whole JSON answer or an error.
 
     Hourly reports are those of the call's hour; lookups see the stored tables and all events.
-    Long answers are paginated. A call's row holds part 1 of ``parts``, and every part is stored
-    in ``<storage>/answers`` under the call's ``question``, so a busy user's pages are kept once.
+    A call's row holds part 1 of ``parts``. The further parts of a long answer follow once per
+    ``question``, in rows with the status ``continued`` and no ``request_id``, so a busy user's pages
+    are not repeated for every call. The answers are also stored in ``<storage>/answers``.
     """
     calls = cut_lineage(_calls(read_table(spark, data_dir, "report_requests")))
     asked = calls.where(F.col("error").isNull())
@@ -109,18 +110,21 @@ def serve_all_requests(
         created_pages=active_users,
     )
     table = SnapshotTable(spark, f"{storage_folder(spark, storage)}/answers", sort_by=["question", "part"])
-    first_parts = table.write(answers).groupBy("question").agg(
-        F.count("*").alias("parts"), F.max(F.when(F.col("part") == 1, F.col("document"))).alias("document")
-    )
+    stored = table.write(answers)
+    counts = stored.groupBy("question").agg(F.count("*").alias("parts"))
+    parts = stored.join(counts, "question")
     failed = F.col("error").isNotNull()
-    return calls.join(first_parts, "question", "left").select(
+    openings = calls.join(parts.where(F.col("part") == 1), "question", "left").select(
         "request_id",
         "route",
         "question",
         F.when(failed, "error").otherwise("ok").alias("status"),
+        F.lit(1).cast("bigint").alias("part"),
         F.coalesce("parts", F.lit(1)).alias("parts"),
         F.when(failed, documents.error_document(F.col("error"))).otherwise(F.col("document")).alias("document"),
     )
+    labels = {"route": F.get_json_object("question", "$.route"), "status": F.lit("continued")}
+    return openings.unionByName(parts.where(F.col("part") > 1).withColumns(labels), allowMissingColumns=True)
 
 
 def request_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Jobs that build, merge and re-encode the stored tables.
 
 Each writes under ``storage``, or in a new folder in the shared one. A table is published as a
-whole new version, so a merge that fails or runs twice leaves no partial or double rows.
+whole new version, so a merge that fails or runs twice leaves no partial or double rows. A merge
+starts from the newest version under ``storage``, and from the data folder's table only if there is none.
 """
 
 from __future__ import annotations
@@ -41,8 +42,9 @@ def domain_timeline(spark: SparkSession, data_dir: str, storage: str | None = No
 
 def upsert_users(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Merge the events into the stored table of each user's last-arrived page."""
-    merged = merge_users(read_table(spark, data_dir, "stored_users"), read_events(spark, data_dir))
-    return SnapshotTable(spark, f"{storage_folder(spark, storage)}/merged_users", sort_by=USERS.keys).write(merged)
+    table = SnapshotTable(spark, f"{storage_folder(spark, storage)}/merged_users", sort_by=USERS.keys)
+    stored = table.read_or(read_table(spark, data_dir, "stored_users"))
+    return table.write(merge_users(stored, read_events(spark, data_dir)))
 
 
 def merge_users(stored: DataFrame, events: DataFrame) -> DataFrame:
@@ -53,8 +55,9 @@ def merge_users(stored: DataFrame, events: DataFrame) -> DataFrame:
 
 def upsert_page_catalog(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Merge the events into the stored page catalogue, keeping each page's last title."""
-    merged = merge_pages(read_table(spark, data_dir, "stored_pages"), read_events(spark, data_dir))
-    return SnapshotTable(spark, f"{storage_folder(spark, storage)}/merged_pages", sort_by=PAGES.keys).write(merged)
+    table = SnapshotTable(spark, f"{storage_folder(spark, storage)}/merged_pages", sort_by=PAGES.keys)
+    stored = table.read_or(read_table(spark, data_dir, "stored_pages"))
+    return table.write(merge_pages(stored, read_events(spark, data_dir)))
 
 
 def merge_pages(stored: DataFrame, events: DataFrame) -> DataFrame:
@@ -66,9 +69,9 @@ def merge_pages(stored: DataFrame, events: DataFrame) -> DataFrame:
 
 def upsert_hourly_stats(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Backfill the stored rollup: recount every hour that has events and replace or insert its two rows."""
-    merged = merge_hours(read_table(spark, data_dir, "stored_hours"), read_events(spark, data_dir))
     table = SnapshotTable(spark, f"{storage_folder(spark, storage)}/merged_hours", sort_by=["time_start"])
-    return with_listed_statistics(table.write(merged))
+    stored = table.read_or(read_table(spark, data_dir, "stored_hours"))
+    return with_listed_statistics(table.write(merge_hours(stored, read_events(spark, data_dir))))
 
 
 def merge_hours(stored: DataFrame, events: DataFrame) -> DataFrame:

@@ -65,9 +65,16 @@ def bot_pages_documents(report_hours: DataFrame, counts: DataFrame) -> DataFrame
 
 def top_users_documents(report: DataFrame, *keys: str) -> DataFrame:
     """The ranked users of each group of ``keys`` as one list. Without keys, always one document."""
-    labels = _labels(F.col("time_start"), F.col("time_end"))
-    entry = F.struct("user_id", "user_name", *labels, "page_titles", "page_count")
-    return report.groupBy(*keys).agg(to_document(ordered_list("position", entry)).alias("document"))
+    return report.groupBy(*keys).agg(to_document(ordered_list("position", _top_user_entry())).alias("document"))
+
+
+def top_users_lines(report: DataFrame) -> DataFrame:
+    """The ranked users as one document of several lines, one per user, so that no value holds all their titles."""
+    listed, position = report.count(), F.col("position")
+    if not listed:
+        return top_users_documents(report)
+    opening, closing = F.when(position == 1, "[").otherwise(""), F.when(position == listed, "]").otherwise(",")
+    return report.orderBy(position).select(F.concat(opening, to_document(_top_user_entry()), closing).alias("document"))
 
 
 def top_users_parts_documents(report: DataFrame) -> DataFrame:
@@ -129,6 +136,11 @@ def active_users_documents(ranges: DataFrame, users: DataFrame, part_size: int =
     return parts.select(*RANGE_KEYS, "part", document.alias("document"))
 
 
+def _top_user_entry() -> Column:
+    labels = _labels(F.col("time_start"), F.col("time_end"))
+    return F.struct("user_id", "user_name", *labels, "page_titles", "page_count")
+
+
 def _parts_for(questions: DataFrame, rows: DataFrame, keys: Sequence[str], item: Column, size: int) -> DataFrame:
     parts = questions.join(collect_parts(rows, keys, item, size), list(keys), "left")
     return parts.withColumn("part", F.coalesce("part", F.lit(1)))

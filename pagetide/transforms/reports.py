@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import HOUR, hour_of, instant, parse_bound
@@ -109,21 +109,16 @@ def top_users(
 ) -> DataFrame:
     """The ``k`` users with most pages in the report's range, both ends included, with their titles.
 
-    Users are ranked on counts alone, so titles are gathered only for the ``k`` who are listed.
+    Users are ranked on counts alone, so titles are gathered only for the ``k`` who are listed, and
+    their lists never meet. The rows are not sorted; ``position`` gives the order.
     """
     start, end = report_window(instant(as_of), hours, lag_hours)
     in_range = in_time_range(events, start, end)
-    leaders = in_range.groupBy("user_id").agg(F.count("*").alias("page_count")).orderBy(*busiest_first()).limit(k)
-    listed = titles_by(in_range.join(F.broadcast(leaders), "user_id", "left_semi"), ["user_id"])
-    return listed.select(
-        F.row_number().over(Window.orderBy(*busiest_first())).alias("position"),
-        "user_id",
-        "user_name",
-        start.alias("time_start"),
-        end.alias("time_end"),
-        "page_titles",
-        "page_count",
-    ).orderBy("position")
+    counts = in_range.groupBy("user_id").agg(F.count("*").alias("page_count"))
+    leaders = F.broadcast(top_rows(counts, busiest_first(), k).drop("page_count"))
+    listed = titles_by(in_range.join(leaders, "user_id", "left_semi"), ["user_id"]).join(leaders, "user_id")
+    bounds = start.alias("time_start"), end.alias("time_end")
+    return listed.select("position", "user_id", "user_name", *bounds, "page_titles", "page_count")
 
 
 def top_users_in_parts(events: DataFrame, as_of: Moment, part_size: int, k: int = TOP_USERS) -> DataFrame:

@@ -9,6 +9,7 @@ from itertools import combinations, combinations_with_replacement
 import pytest
 from pyspark.sql import functions as F
 
+from pagetide.operators import ordered
 from pagetide.operators.bloom import build_filter, probe_filter
 from pagetide.operators.communities import find_communities
 from pagetide.operators.components import connected_components
@@ -67,7 +68,17 @@ def test_the_last_value_carries_over_slices_and_nulls(spark, skewed):
     assert Counter(tuples(scanned)) == Counter(expected)
 
 
-def test_a_hot_key_is_spread_over_slices_and_tasks(spark, skewed):
+@pytest.mark.parametrize("hot_rows", [0, 60, 1000])
+def test_positions_are_the_same_whichever_keys_are_sliced(spark, skewed, monkeypatch, hot_rows):
+    monkeypatch.setattr(ordered, "HOT_ROWS", hot_rows)
+    numbered = with_position(table(spark, skewed), ["key"], ["seq"])
+    expected = [(*row, sum(key == row[0] and seq <= row[1] for key, seq, _ in skewed)) for row in skewed]
+    assert Counter(tuples(numbered)) == Counter(expected)
+    assert hot_rows < 1000 or plan_of(with_position(table(spark, skewed), ["key"], ["seq"])).count("Exchange") == 1
+
+
+def test_a_hot_key_is_spread_over_slices_and_tasks(spark, skewed, monkeypatch):
+    monkeypatch.setattr(ordered, "HOT_ROWS", 40)
     sliced = with_slice(table(spark, skewed), ["key"], ["seq"])
     assert max(row["count"] for row in sliced.groupBy(SLICE).count().collect()) < len(skewed) / 5
     numbered = with_position(table(spark, skewed), ["key"], ["seq"])

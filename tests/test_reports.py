@@ -9,11 +9,18 @@ import pytest
 from pagetide.cli import main
 from pagetide.plans import reports as jobs
 from pagetide.plans.serving import serve_all_requests
-from pagetide.plans.tables import domain_timeline, merge_pages, merge_users
+from pagetide.plans.tables import (
+    domain_timeline,
+    merge_pages,
+    merge_users,
+    upsert_hourly_stats,
+    upsert_page_catalog,
+    upsert_users,
+)
 from pagetide.sources.tables import SnapshotTable
 from pagetide.transforms import reports
 from pagetide.transforms.views import USERS
-from tests.support import at, bag, event, frame, published, query_rows, records, tuples, write_tables
+from tests.support import at, bag, event, frame, plan_of, published, query_rows, records, tuples, write_tables
 
 AS_OF = "2024-01-01T12:30:00"
 EVENTS = [
@@ -187,7 +194,8 @@ def test_timed_reports_write_one_document(spark, data_dir, tmp_path):
         job(spark, data_dir, str(tmp_path), AS_OF)
     assert published(tmp_path, "domain_statistics") == [DOMAIN_STATISTICS]
     assert published(tmp_path, "bot_pages") == [BOT_PAGES]
-    assert published(tmp_path, "top_users") == [TOP_USERS]
+    lines = [line for part in sorted(tmp_path.glob("reports/top_users/*/part-*")) for line in part.read_text().splitlines()]
+    assert json.loads("".join(lines)) == TOP_USERS and len(lines) == len(TOP_USERS)
 
 
 def test_lookups_write_a_document_per_question(spark, data_dir, tmp_path):
@@ -214,15 +222,14 @@ def test_every_logged_call_gets_its_document_or_an_error(spark, data_dir):
     assert {row["parts"] for row in answers} == {1}
 
 
-def test_long_answers_are_stored_whole_in_parts(spark, awkward_dir, tmp_path, many_partitions):
-    calls = records(serve_all_requests(spark, awkward_dir, str(tmp_path), part_size=5))
-    parts = defaultdict(list)
-    for question, _, document in sorted(tuples(SnapshotTable(spark, tmp_path / "answers").read())):
-        parts[question].append(json.loads(document))
-    assert len(calls) == 300
-    for call in (call for call in calls if call["status"] == "ok"):
-        answer = parts[call["question"]]
-        assert (call["parts"], json.loads(call["document"])) == (len(answer), answer[0])
+def test_every_whole_answer_can_be_rebuilt_from_the_result(spark, awkward_dir, many_partitions):
+    rows = records(serve_all_requests(spark, awkward_dir, part_size=5).orderBy("part"))
+    calls = [row for row in rows if row["status"] != "continued"]
+    parts = {call["question"]: [json.loads(call["document"])] for call in calls}
+    for row in (row for row in rows if row["status"] == "continued"):
+        assert row["request_id"] is None and row["part"] == len(parts[row["question"]]) + 1
+        parts[row["question"]].append(json.loads(row["document"]))
+    assert len(calls) == 300 and all(call["parts"] == len(parts[call["question"]]) for call in calls)
 
     pages = [page["page_title"] for part in parts['{"route":"pages_by_user","user_id":7}'] for page in part["pages"]]
     created = query_rows(awkward_dir, "SELECT page_title FROM events WHERE user_id = 7 ORDER BY seq")
@@ -237,12 +244,17 @@ def test_long_answers_are_stored_whole_in_parts(spark, awkward_dir, tmp_path, ma
 
 def test_a_tie_at_the_cut_goes_to_the_smaller_id(spark):
     events = frame(spark, [event(seq, user_id=user_id) for seq, user_id in enumerate([9, 9, 5, 3, 4])])
-    assert tuples(reports.top_users(events, AS_OF, k=2).select("position", "user_id")) == [(1, 9), (2, 3)]
+    assert sorted(tuples(reports.top_users(events, AS_OF, k=2).select("position", "user_id"))) == [(1, 9), (2, 3)]
+
+
+def test_the_title_lists_never_meet_in_one_partition(spark):
+    above_the_lists = plan_of(reports.top_users(frame(spark, EVENTS), AS_OF)).split("collect_list")[0]
+    assert "SinglePartition" not in above_the_lists and "Window" not in above_the_lists
 
 
 def test_reports_over_the_user_table_see_only_last_pages(spark):
     last_pages = USERS.latest(frame(spark, EVENTS))
-    listed = reports.top_users(last_pages, AS_OF).select("user_id", "page_titles")
+    listed = reports.top_users(last_pages, AS_OF).orderBy("position").select("user_id", "page_titles")
     assert tuples(listed) == [(0, ["P8"]), (1, ["P11"]), (3, ["P7"])]
 
 
@@ -257,6 +269,20 @@ def test_merging_in_steps_or_twice_gives_the_same_table(spark, merge, name):
     assert merged(EVENTS) == merged(EVENTS[:6], EVENTS[6:]) == merged(EVENTS, EVENTS)
 
 
+@pytest.mark.parametrize("job", [upsert_users, upsert_page_catalog, upsert_hourly_stats, jobs.report_domains])
+def test_merges_on_one_storage_accumulate(spark, tmp_path, job):
+    first, second = [event(1), event(2, user_id=2)], [event(3, "08:00", "b.org", 2), event(4, "08:00", "b.org", 3)]
+    stored = {"stored_users": [event(0, user_id=50)], "stored_pages": [event(0)], "stored_domains": [{"domain": "c.org"}]}
+
+    def merged(name, events, storage=None):
+        data_dir = write_tables(tmp_path / name, page_events=events, **stored)
+        return bag(job(spark, data_dir, storage).drop("action").toArrow())
+
+    storage = str(tmp_path / "storage")
+    merged("first", first, storage)
+    assert merged("second", second, storage) == merged("again", second, storage) == merged("both", first + second)
+
+
 def test_the_timelines_are_stored_in_their_own_orders(spark, awkward_dir, tmp_path, many_partitions):
     count = domain_timeline(spark, awkward_dir, str(tmp_path)).count()
     for table in ("timeline_by_domain", "timeline_by_time"):
