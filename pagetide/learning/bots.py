@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -10,11 +12,12 @@ from pyspark.sql import functions as F
 
 from pagetide.learning.features import account_totals, behaviour_features, name_features
 from pagetide.learning.metrics import report_metrics
-from pagetide.session import cut_lineage
+from pagetide.session import cut_lineage, gather
 from pagetide.sources.inputs import read_events
 
 # One account in this many is kept from training and used to judge the model.
 HOLD_OUT_ONE_IN = 5
+SUSPECT_FOLDS = 3
 
 # Sums over partitions differ in their last bits from run to run; rounding hides that.
 _SCORE_DECIMALS = 6
@@ -33,9 +36,17 @@ def classify_bot_accounts(spark: SparkSession, data_dir: str, storage: str | Non
 
 
 def suspected_bots(spark: SparkSession, data_dir: str, min_score: float = 0.5) -> DataFrame:
-    """List the accounts that were never flagged as bots but look like the flagged ones."""
+    """List the accounts that were never flagged as bots but look like the flagged ones.
+
+    Each account is scored by a model that has not seen it, and so was not taught that it is no bot.
+    """
     accounts = cut_lineage(account_totals(read_events(spark, data_dir)))
-    scored = score_accounts(accounts, accounts.where(~F.col("is_bot")))
+    fold = F.pmod(F.xxhash64("user_id"), F.lit(SUSPECT_FOLDS))
+    folds = (
+        partial(score_accounts, accounts.where(fold != number), accounts.where((fold == number) & ~F.col("is_bot")))
+        for number in range(SUSPECT_FOLDS)
+    )
+    scored = reduce(DataFrame.union, gather(spark, *folds))
     return scored.where(F.col("bot_score") > min_score).select("user_id", "user_name", "page_count", "bot_score")
 
 

@@ -2,7 +2,8 @@
 
 The model is a level times a daily rhythm, fitted for each domain once for people and once for
 bots: people follow their own time zone, bots hardly follow any. A domain's rhythm is drawn towards
-that of all domains, which keeps the forecasts of small domains from chasing single bursts.
+that of all domains, which keeps the forecasts of small domains from chasing single bursts. All
+history counts, with weights that halve every ``HALF_LIFE``.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pagetide.transforms.rollups import count_by_hour
 # Where the forecast starts, unless the job is given another time.
 DEFAULT_FORECAST_START = datetime(2024, 1, 29, tzinfo=timezone.utc)
 HORIZON_HOURS = 48
-HISTORY = timedelta(days=28)
+HALF_LIFE = timedelta(days=28)
 WEEK = timedelta(days=7)
 
 # An hour's count is spread over itself and its neighbours with these weights to smooth the rhythm.
@@ -33,6 +34,9 @@ _SMOOTHING = {-2: 1, -1: 2, 0: 3, 1: 2, 2: 1}
 _PRIOR_HUMAN_PAGES = 300
 _PRIOR_BOT_PAGES = 30_000
 
+# Pages that weigh less than this, such as those stamped 1970, do not tell when their domain opened.
+_FADED = 1e-9
+
 # A domain is taken to have closed once it has been silent for a day and missed this many pages.
 _MISSED_PAGES = 10
 
@@ -64,12 +68,13 @@ def forecast(hourly: DataFrame, start: Moment, hours: int = HORIZON_HOURS) -> Da
     """A ``forecast`` for every domain known before the hour of ``start``, from those earlier hours alone."""
     start = hour_of(instant(start))
     past = hourly.where(F.col("time_start") < start)
-    recent = past.where(F.col("time_start") >= start - HISTORY)
+    weighed = past.withColumn("decay", _decay(start))
     kinds = F.create_map(F.lit(True), F.col("bot_count"), F.lit(False), F.col("page_count") - F.col("bot_count"))
-    pages = recent.select("domain", "time_start", F.explode(kinds).alias("is_bot", "pages"))
+    pages = weighed.select("domain", "time_start", "decay", F.explode(kinds).alias("is_bot", "pages"))
+    pages = pages.withColumn("pages", F.col("pages") * F.col("decay"))
     expected = (
         _pages_by_time_of_day(pages)
-        .join(_open_domains(recent, start), "domain")
+        .join(_open_domains(weighed, start), "domain")
         .groupBy("domain", "hour_of_day")
         .agg(F.round(F.sum(F.col("pages") / F.col("days")), 6).alias("forecast"))
     )
@@ -78,19 +83,32 @@ def forecast(hourly: DataFrame, start: Moment, hours: int = HORIZON_HOURS) -> Da
     return grid.join(expected, ["domain", "hour_of_day"], "left").fillna({"forecast": 0.0}).drop("hour_of_day")
 
 
-def _open_domains(recent: DataFrame, start: Column) -> DataFrame:
-    """The domains that have not closed, with the ``days`` from their first recent page to ``start``, at least one."""
+def _days_before(start: Column, time: Column) -> Column:
+    return (F.unix_seconds(start) - F.unix_seconds(time)) / DAY.total_seconds()
+
+
+def _decay(start: Column) -> Column:
+    return F.pow(0.5, _days_before(start, F.col("time_start")) / (HALF_LIFE / DAY))
 
-    def days_since(time: Column) -> Column:
-        return (F.unix_seconds(start) - F.unix_seconds(time)) / DAY.total_seconds()
 
-    spans = recent.groupBy("domain").agg(
-        F.greatest(days_since(F.min("time_start")), F.lit(1.0)).alias("days"),
-        days_since(F.max("time_end")).alias("silent_days"),
-        F.sum("page_count").alias("total"),
+def _open_domains(weighed: DataFrame, start: Column) -> DataFrame:
+    """The domains that have not closed, with the weighed ``days`` from their first page to ``start``, at least one.
+
+    Only dates with some event were recorded, so a stray old event does not add years of silence.
+    """
+    dates = weighed.select(F.date_trunc("day", "time_start").alias("date")).distinct()
+    hours = dates.select(F.explode(F.sequence("date", F.col("date") + (DAY - HOUR), F.lit(HOUR))).alias("time_start"))
+    # One row per recorded hour, however many events there are.
+    from_then_on = F.sum(_decay(start)).over(Window.orderBy(F.desc("time_start"))) / (DAY / HOUR)
+    exposure = hours.where(F.col("time_start") < start).withColumn("days", F.greatest(from_then_on, F.lit(1.0)))
+    spans = weighed.groupBy("domain").agg(
+        F.min(F.when(F.col("decay") > _FADED, F.col("time_start"))).alias("time_start"),
+        _days_before(start, F.max("time_end")).alias("silent_days"),
+        F.sum(F.col("page_count") * F.col("decay")).alias("total"),
     )
     missed = F.col("total") / F.col("days") * F.col("silent_days")
-    return spans.where((F.col("silent_days") < 1) | (missed < _MISSED_PAGES)).select("domain", "days")
+    is_open = (F.col("silent_days") < 1) | (missed < _MISSED_PAGES)
+    return spans.join(exposure, "time_start").where(is_open).select("domain", "days")
 
 
 def _pages_by_time_of_day(pages: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.times import instant
 from pagetide.learning.metrics import report_metrics
-from pagetide.operators.cooccurrence import both_directions, count_shared, distinct_group_sets, groups_of_members
+from pagetide.operators.cooccurrence import both_directions, count_shared, groups_of_members
+from pagetide.operators.joins import broadcast_if_small
 from pagetide.operators.ordered import with_position
 from pagetide.operators.ranking import top_rows_per_group
 from pagetide.session import cut_lineage
@@ -58,12 +59,12 @@ def suggest(history: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
     Users with the same domains get the same suggestions, so each distinct set is scored once.
     """
     users = cut_lineage(groups_of_members(history, "user_id", "domain"))
-    sets = distinct_group_sets(users)
-    candidates = _candidates(sets.select("groups"), cut_lineage(count_shared(sets)), users.count(), k)
+    sets = cut_lineage(users.groupBy("groups").agg(F.min("user_id").alias("set_id"), F.count("*").alias("members")))
+    candidates = _candidates(sets, cut_lineage(count_shared(sets)), users.count(), k)
     scores = F.create_map(F.lit("learned"), "score", F.lit("popular"), "creators")
-    scored = candidates.select("groups", "domain", F.explode(scores).alias("model", "score"))
-    best = cut_lineage(top_rows_per_group(scored, ["groups", "model"], [F.desc("score"), "domain"], k))
-    return users.join(best, "groups").select("user_id", "model", "position", "domain")
+    scored = candidates.select("set_id", "domain", F.explode(scores).alias("model", "score"))
+    best = cut_lineage(top_rows_per_group(scored, ["set_id", "model"], [F.desc("score"), "domain"], k))
+    return users.join(sets, "groups").join(best, "set_id").select("user_id", "model", "position", "domain")
 
 
 def _candidates(sets: DataFrame, shared: DataFrame, user_count: int, k: int) -> DataFrame:
@@ -75,20 +76,23 @@ def _candidates(sets: DataFrame, shared: DataFrame, user_count: int, k: int) ->
     sizes = shared.where(F.col("a") == F.col("b")).select(F.col("a").alias("domain"), F.col("shared").alias("creators"))
     per_creator = F.round(_SCALE / (F.col("creators") + PRIOR_CREATORS)).cast("bigint")
     sources = sizes.select(F.col("domain").alias("src"), per_creator.alias("unit"))
-    used = sets.withColumn("src", F.explode("groups")).join(sources, "src")
-    related = used.join(both_directions(shared), "src").select(
-        "groups", F.col("dst").alias("domain"), (F.col("weight") * F.col("unit")).alias("evidence")
+    used = sets.select("set_id", F.explode("groups").alias("src")).join(broadcast_if_small(sources), "src")
+    # With the pairs of domains broadcast, a set's rows stay in one task and are summed before the shuffle.
+    related = used.join(broadcast_if_small(both_directions(shared)), "src").select(
+        "set_id", F.col("dst").alias("domain"), (F.col("weight") * F.col("unit")).alias("evidence")
     )
     ranked = with_position(sizes.withColumn("rarity", -F.col("creators")), [], ["rarity", "domain"])
-    places = F.explode(F.sequence(F.lit(1), F.size("groups") + k))
-    popular = sets.withColumn("position", places).join(ranked, "position")
+    places = F.explode(F.sequence(F.lit(1), F.size("groups") + k)).alias("position")
+    popular = sets.select("set_id", places).join(ranked, "position").select("set_id", "domain", F.lit(0))
+    own = used.select("set_id", "src", F.lit(None))
     evidence = (
-        related.unionByName(popular.select("groups", "domain", F.lit(0).alias("evidence")))
-        .where(~F.array_contains("groups", F.col("domain")))
-        .groupBy("groups", "domain")
-        .agg(F.sum("evidence").alias("evidence"))
+        related.union(popular)
+        .union(own)
+        .groupBy("set_id", "domain")
+        .agg(F.sum("evidence").alias("evidence"), F.bool_or(F.col("evidence").isNull()).alias("is_used"))
+        .where(~F.col("is_used"))
     )
-    units = used.groupBy("groups").agg(F.sum("unit").alias("units"))
+    units = used.groupBy("set_id").agg(F.sum("unit").alias("units"))
     prior = F.col("units") * PRIOR_CREATORS * (F.col("creators") / max(user_count, 1))
     score = F.col("evidence") + prior.cast("bigint")
-    return evidence.join(sizes, "domain").join(units, "groups").withColumn("score", score)
+    return evidence.join(sizes, "domain").join(units, "set_id").withColumn("score", score)

@@ -166,6 +166,21 @@ def test_forecasts_follow_time_zones_openings_and_closures(spark):
     assert max(pages["east", 18], pages["west", 4]) < 5 and pages["closed", 4] == 0
 
 
+def test_old_history_counts_but_a_stray_event_does_not(spark):
+    def daily(domain, days, pages):
+        starts = (DEFAULT_FORECAST_START - timedelta(days=day) for day in days)
+        return [(start, start + timedelta(hours=1), domain, pages, 0) for start in starts]
+
+    rows = daily("faded", range(1, 40), 100) + daily("faded", range(40, 80), 500)
+    rows += daily("steady", range(1, 80), 100) + daily("new", range(1, 4), 100) + daily("new", [19_000], 1)
+    schema = "time_start timestamp, time_end timestamp, domain string, page_count bigint, bot_count bigint"
+    totals = Counter()
+    for row in records(forecast(spark.createDataFrame(rows, schema), DEFAULT_FORECAST_START, hours=24)):
+        totals[row["domain"]] += row["forecast"]
+    assert [totals["steady"], totals["new"]] == pytest.approx([100, 100], rel=0.03)
+    assert 150 < totals["faded"] < 300
+
+
 @pytest.mark.parametrize(
     ("job", "end"), [(forecast_hourly_pages, DEFAULT_FORECAST_START), (recommend_domains, DEFAULT_HISTORY_END)]
 )
