@@ -7,12 +7,22 @@ leaves the hash in second place.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_flawed"}
 
+# How Spark spells a JSON number that it may have changed on the way into a text field.
+_RESPELT_NUMBER = r'\A(?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z'
+
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+
 
 def is_well_formed(text: Column) -> Column:
     """Whether ``text`` is valid UTF-8 and exactly one JSON value, of whatever kind. Never null."""
@@ -36,6 +46,18 @@ def with_declared_fields(rows: DataFrame, text: Column, schema: StructType, name
     return rows.withColumn(name, F.from_json(wrapped, envelope, _STRICT)).withColumn(name, F.when(well_formed, fields))
 
 
+def with_numbers_as_written(rows: DataFrame, text: Column, schema: StructType, paths: Mapping[str, str]) -> DataFrame:
+    """Where a text column that was parsed from its path holds a number, spell it as ``text`` does: 1.50, not 1.5.
+
+    Only the few records that can differ are parsed again, with their numbers put in quotes.
+    """
+    # Digits, the minus and the quote all sort before the colon, which spares most values the pattern.
+    respelt = {name: (F.col(name) < ":") & F.col(name).rlike(_RESPELT_NUMBER) for name in paths}
+    quoted = F.from_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), schema)
+    written = {name: F.when(respelt[name], F.col(f"_quoted.{path}")).otherwise(F.col(name)) for name, path in paths.items()}
+    return rows.withColumn("_quoted", F.when(reduce(or_, respelt.values()), quoted)).withColumns(written).drop("_quoted")
+
+
 def with_any_fields(rows: DataFrame, text: Column, name: str) -> DataFrame:
     """Add column ``name``: the text as a variant, whatever its fields, or null if it is not well formed."""
     parsed = rows.withColumn(name, _as_variant_pair(text))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagetide.functions.columns import computed_once
-from pagetide.functions.strict_json import with_declared_fields
+from pagetide.functions.strict_json import with_declared_fields, with_numbers_as_written
 from pagetide.functions.times import MILLISECOND, floor_time, millis_between, parse_instant
 from pagetide.schemas import ANONYMOUS_USER, EVENT_COLUMNS, FLAT_EVENT, RAW_EVENT, RAW_FIELD_PATHS
 
@@ -48,10 +48,15 @@ def rejected_records(decoded: DataFrame) -> DataFrame:
 
 def complete_events(events: DataFrame) -> DataFrame:
     """Keep the already decoded events that have all seven fields."""
+    return events.where(is_complete())
+
+
+def is_complete() -> Column:
+    """Whether a decoded event has all seven fields. Never null."""
     condition = F.lit(True)
     for name in EVENT_COLUMNS:
         condition &= F.col(name).isNotNull()
-    return events.where(condition)
+    return condition
 
 
 def encode_flat(events: DataFrame) -> DataFrame:
@@ -81,11 +86,13 @@ def arrival_delay() -> Column:
 
 
 def _decode(records: DataFrame, schema: StructType, paths: Mapping[str, str]) -> DataFrame:
-    parsed = with_declared_fields(records, F.col("payload").cast("string"), schema, "_json")
+    text = F.col("payload").cast("string")
+    parsed = with_declared_fields(records, text, schema, "_json")
     fields = {name: F.col(f"_json.{paths[name]}") for name in EVENT_COLUMNS}
     fields["event_time"] = parse_instant(fields["event_time"])
     fields["user_id"] = F.coalesce(fields["user_id"], F.lit(ANONYMOUS_USER))
-    typed = parsed.withColumns(fields)
+    text_paths = {name: paths[name] for name in ("domain", "user_name", "page_title")}
+    typed = with_numbers_as_written(parsed.withColumns(fields), text, schema, text_paths)
     reason = F.when(F.col("_json").isNull(), NOT_JSON)
     for name in EVENT_COLUMNS:
         reason = reason.when(F.col(name).isNull(), name)

@@ -48,6 +48,11 @@ def test_one_bad_field_leaves_the_others(spark):
         ("false", "0", {"user_is_bot": None, "reason": "user_is_bot"}),
         ('"P3"', r'"Київ_\"x\"😀"', {"page_title": 'Київ_"x"😀'}),
         ('"P3"', "1984", {"page_title": "1984"}),
+        ('"P3"', "1.50", {"page_title": "1.50"}),
+        ('"P3"', "-1e999", {"page_title": "-1e999"}),
+        ('"P3"', '"1.5"', {"page_title": "1.5"}),
+        ('"P3"', r'1e3,"x":"1\" 2.0"', {"page_title": "1e3"}),
+        ('"a.org"', "12345678901234567890.123", {"domain": "12345678901234567890.123"}),
         ('"P3"', '""', {"page_title": ""}),
         ('"P3"', "null", {"page_title": None, "reason": "page_title"}),
         ('"a.org"', "null", {"domain": None, "reason": "domain"}),
@@ -120,7 +125,8 @@ def test_every_record_is_either_valid_or_rejected_untouched(spark):
 
 def test_filters_do_not_repeat_the_parse(spark, sample_dir):
     plan = plan_of(valid_events(decode_raw(spark.read.parquet(f"{sample_dir}/raw_topic.parquet"))))
-    assert plan.count("from_json(") == plan.count("parseJson") == 1
+    only_for_respelt_numbers = plan.count("THEN from_json(StructField(meta")
+    assert plan.count("from_json(") - only_for_respelt_numbers == only_for_respelt_numbers == plan.count("parseJson") == 1
     plan = plan_of(drop_malformed(feed_messages(spark.read.parquet(f"{sample_dir}/feed_captures.parquet"))))
     assert plan.count("regexp_extract_all(") == 2
 
