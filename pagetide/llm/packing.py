@@ -85,7 +85,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 def join_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
-    parts = packed.groupBy("sequence_id").agg(ordered_list("offset", F.struct("doc_id", "offset", "ids")).alias("parts"))
+    in_order = ordered_list("offset", F.struct("doc_id", "offset", "ids"))
+    parts = packed.groupBy("sequence_id").agg(in_order.alias("parts"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return parts.select(
         "sequence_id", ids.alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")

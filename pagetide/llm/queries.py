@@ -135,5 +135,6 @@ def search_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_prediction(scored: DataFrame, least: float) -> DataFrame:
-    held_out, predicted = is_held_out(F.col("doc_id")), (F.col("score") >= least).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), *scored.columns[2:])
+    held_out = is_held_out(F.col("doc_id")).alias("held_out")
+    predicted = (F.col("score") >= least).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out, "score", predicted, *scored.columns[2:])

@@ -131,7 +131,7 @@ def redact(docs: DataFrame, formats: Formats, min_bits: float = 24.0, mask: str
 def _everyday_tokens() -> list[list[bytes]]:
     draw = random.Random(0)
     lengths = [*range(MIN_CANDIDATE_LENGTH, 40)] * 4
-    return [["".join(draw.choices(letters, k=length)).encode() for length in lengths] for letters in _EVERYDAY_ALPHABETS]
+    return [["".join(draw.choices(letters, k=size)).encode() for size in lengths] for letters in _EVERYDAY_ALPHABETS]
 
 
 def _match_patterns(texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, str]]:

@@ -130,7 +130,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def _group(docs: DataFrame, similarity: Similarity, kept: Sequence[str]) -> DataFrame:
-    """Each row's kept columns as ``doc``, its ``doc_id``, ``row_key``, set ``size`` and the ``group`` it is linked to."""
+    """Each row's kept columns as ``doc``, with its ``doc_id``, ``row_key``, set ``size`` and linked ``group``."""
     keyed = docs.select(F.struct(*map(named, kept)).alias("doc"), "doc_id", _row_key(docs).alias("row_key"), "text")
     members = save_step(_read_sets(keyed, similarity, ["doc", "doc_id", "row_key"], whole=False))
     contenders = _match_rows(docs.select("doc_id", "text"), save_step(_screen(members, similarity)), "left_semi")

@@ -77,7 +77,8 @@ def test_insults_count_anywhere_in_a_long_text(models):
 
 def test_blocked_votes_equal_one_document_at_a_time(models):
     model = models["quality"]
-    texts = pa.array([f"{prose(seed, seed % 90 + 1)} {shouting(seed)[: 3 * seed]}" for seed in range(300)], pa.large_string())
+    mixed = [f"{prose(seed, seed % 90 + 1)} {shouting(seed)[: 3 * seed]}" for seed in range(300)]
+    texts = pa.array(mixed, pa.large_string())
     expected = []
     for vector in model.embed(texts):
         cosines = np.round(model.vectors @ vector, 9)

@@ -33,7 +33,8 @@ def test_each_stage_takes_effect_and_carries_any_columns(spark, tmp_path, tokeni
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = save_step(stage(spark, docs, data_dir))
         assert kept.dtypes == docs.dtypes
-        lost[name], docs = {row.doc_id for row in docs.select("doc_id").exceptAll(kept.select("doc_id")).collect()}, kept
+        lost[name] = {row.doc_id for row in docs.select("doc_id").exceptAll(kept.select("doc_id")).collect()}
+        docs = kept
     assert lost == {
         "quality_rules": {1, 2, 3, 4, 11, 12, 400, 401},
         "quality_classifier": {row["doc_id"] for row in JUNK},
@@ -47,7 +48,8 @@ def test_each_stage_takes_effect_and_carries_any_columns(spark, tmp_path, tokeni
     pieces = records(corpus_pipeline.STAGES[-1][1](spark, docs, data_dir))
     assert {piece["doc_id"] for piece in pieces} == set(rows)
     expected = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json").encode(rows[404]["text"]).ids
-    assert [np.frombuffer(piece["ids"], "<u4").tolist() for piece in pieces if piece["doc_id"] == 404] == [[*expected, 1]]
+    (redacted,) = (piece for piece in pieces if piece["doc_id"] == 404)
+    assert np.frombuffer(redacted["ids"], "<u4").tolist() == [*expected, 1]
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path, tokenizer_dir):

@@ -55,14 +55,16 @@ def test_limits_follow_the_group(spark):
 
     rows = [doc(seed, prose(seed)) for seed in range(400)]
     rows += [doc(seed, with_symbols(seed), source="code") for seed in range(400, 510)]
-    rows += [doc(900, with_symbols(900)), doc(901, with_symbols(901), source="tiny"), doc(902, prose(902).upper(), "xx")]
+    rows += [doc(900, with_symbols(900)), doc(901, with_symbols(901), source="tiny")]
+    rows += [doc(902, prose(902).upper(), "xx")]
     rejected = quality_rules.apply_rules(documents(spark, rows)).where("not kept").select("doc_id", "broken_rules")
     assert sorted(tuples(rejected)) == [(900, ["symbols"]), (901, ["symbols"]), (902, ["capitals"])]
 
 
 def test_odd_documents_get_their_verdicts(odd_docs, no_docs):
     judged = quality_rules.apply_rules(with_clashes(odd_docs))
-    assert Counter(tuples(judged.select("doc_id", *quality_rules.COUNTS[:5], "base_failed"))) == Counter(map(base_row, ODD_ROWS))
+    counted = judged.select("doc_id", *quality_rules.COUNTS[:5], "base_failed")
+    assert Counter(tuples(counted)) == Counter(map(base_row, ODD_ROWS))
     kept = quality_rules.keep_passing(with_clashes(odd_docs))
     passing = with_clashes(odd_docs).where(F.col("doc_id").isNull() | F.col("doc_id").isin(5, 6, -9, 10))
     assert kept.columns == passing.columns and bag(kept.toArrow()) == bag(passing.toArrow())

@@ -49,7 +49,8 @@ def test_small_shards_blocks_and_ties_change_nothing(spark):
     rows = [doc(seed, prose(seed % 700, 3 + seed % 50)) for seed in range(900)]
     rows += [doc(1000 + copy, prose(20, 23)) for copy in range(60)]
     asked = [*rows[:900:20], doc(-1, "ka"), doc(-2, "nothing known")]
-    found = search.top_k(as_queries(documents(spark, asked)), documents(spark, rows), 7, shard_postings=2000, block_terms=500)
+    sizes = {"shard_postings": 2000, "block_terms": 500}
+    found = search.top_k(as_queries(documents(spark, asked)), documents(spark, rows), 7, **sizes)
     assert_same_hits(found, brute_force(asked, rows, 7))
 
 
@@ -62,7 +63,8 @@ def test_odd_documents_are_searched(odd_docs, no_docs):
 
 def test_most_documents_are_skipped():
     draw = np.random.default_rng(0)
-    matrix = (draw.random((4000, 300)) < 1 / np.arange(1, 301) ** 0.9) * draw.random((4000, 300)) * np.log(np.arange(2, 302))
+    has_term = draw.random((4000, 300)) < 1 / np.arange(1, 301) ** 0.9
+    matrix = has_term * draw.random((4000, 300)) * np.log(np.arange(2, 302))
     docs, terms = np.nonzero(matrix)
     index, query = ShardIndex(np.arange(4000), terms, docs, matrix[docs, terms], 300), np.arange(0, 300, 7)
     assert index.search(query, 5).doc_ids.tolist() == np.argsort(-matrix[:, query].sum(axis=1))[:5].tolist()

@@ -30,7 +30,7 @@ def brute_force(rows, similarity):
             if (common := len(first & second)) and common >= similarity.threshold * (len(first) + len(second) - common):
                 for number in (joined := groups[a] | groups[b]):
                     groups[number] = joined
-    ids = [min((rows[at]["doc_id"] for at in group if rows[at]["doc_id"] is not None), default=None) for group in groups]
+    ids = [min({rows[at]["doc_id"] for at in group} - {None}, default=None) for group in groups]
     return Counter(zip((row["doc_id"] for row in rows), map(len, sets), ids))
 
 
@@ -46,7 +46,8 @@ def families(seed):
     """Stars and chains of edits around the threshold, over a small vocabulary, some with a common passage."""
     draw, texts = random.Random(seed), []
     for family in range(14):
-        words = prose(seed * 100 + family, draw.choice([3, 8, 20, 45, 90])).split() + prose(0, 25).split() * (family % 2)
+        words = prose(seed * 100 + family, draw.choice([3, 8, 20, 45, 90])).split()
+        words += prose(0, 25).split() * (family % 2)
         for _ in range(draw.choice([2, 8, 60])):
             texts.append(edited(draw, words, draw.randint(0, 4)))
             words = texts[-1] if family % 3 == 0 else words

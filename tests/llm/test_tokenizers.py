@@ -58,7 +58,8 @@ def test_the_lowest_rank_merges_first_and_the_leftmost_of_equals():
 
 def test_odd_documents_are_counted(odd_docs, no_docs, bpe_file, counters):
     counted = token_counts.count_tokens(with_clashes(odd_docs), bpe_file, keep=["doc_id", "N_TOKENS", "a.b"])
-    expected = [(row["doc_id"], "own a.b", len((row["text"] or "").encode()), counters[1](row["text"])) for row in ODD_ROWS]
+    texts = [(row["doc_id"], row["text"] or "") for row in ODD_ROWS]
+    expected = [(doc_id, "own a.b", len(text.encode()), counters[1](text)) for doc_id, text in texts]
     assert Counter(tuples(counted)) == Counter(expected)
     assert token_counts.count_tokens(no_docs, bpe_file).collect() == []
 
@@ -120,7 +121,8 @@ def test_null_and_unknown_ids_have_a_defined_text(spark, piece_file):
 
 
 def test_the_sample_is_encoded_exactly(spark, sample_dir, encoders):
-    encoded = {row["doc_id"]: (row["ids"], row["round_trips"]) for row in records(queries.encode_sentence_pieces(spark, sample_dir))}
+    rows = records(queries.encode_sentence_pieces(spark, sample_dir))
+    encoded = {row["doc_id"]: (row["ids"], row["round_trips"]) for row in rows}
     assert encoded == {row["doc_id"]: (encoders[1].encode(row["text"]), True) for row in read_sample(sample_dir)}
 
 
