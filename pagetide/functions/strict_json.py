@@ -54,8 +54,9 @@ def with_numbers_as_written(rows: DataFrame, text: Column, schema: StructType, p
     # Digits, the minus and the quote all sort before the colon, which spares most values the pattern.
     respelt = {name: (F.col(name) < ":") & F.col(name).rlike(_RESPELT_NUMBER) for name in paths}
     quoted = F.from_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), schema)
-    written = {name: F.when(respelt[name], F.col(f"_quoted.{path}")).otherwise(F.col(name)) for name, path in paths.items()}
-    return rows.withColumn("_quoted", F.when(reduce(or_, respelt.values()), quoted)).withColumns(written).drop("_quoted")
+    parsed = rows.withColumn("_quoted", F.when(reduce(or_, respelt.values()), quoted))
+    written = {name: F.when(respelt[name], F.col(f"_quoted.{paths[name]}")).otherwise(F.col(name)) for name in paths}
+    return parsed.withColumns(written).drop("_quoted")
 
 
 def with_any_fields(rows: DataFrame, text: Column, name: str) -> DataFrame:

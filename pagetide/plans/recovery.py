@@ -64,9 +64,9 @@ def replay_hour_change_rollup(spark: SparkSession, data_dir: str, storage: str |
     runs = cut_lineage(count_runs(read_events(spark, data_dir)))
     span = ["time_start", "time_end"]
     newest = runs.groupBy(*span).agg(F.max("ended_by").alias("survivor"))
-    runs = runs.join(newest, span, "left").withColumn("survives", F.ifnull(F.col("ended_by") == F.col("survivor"), F.lit(False)))
-    SnapshotTable(spark, f"{storage_folder(spark, storage)}/replayed_hours").write(pack_hours(runs.where("survives")))
-    survives = F.col("survives")
+    runs = runs.join(newest, span, "left")
+    survives = F.col("survivor").isNotNull() & (F.col("ended_by") == F.col("survivor"))
+    SnapshotTable(spark, f"{storage_folder(spark, storage)}/replayed_hours").write(pack_hours(runs.where(survives)))
     is_read = survives & (F.col("time_end") == F.col("time_start") + HOUR)
 
     def total(count: str, condition: Column) -> Column:
@@ -91,7 +91,8 @@ def count_runs(events: DataFrame) -> DataFrame:
         {"opening": F.when(F.col("time_start") != F.col("previous"), opening), "reversed": F.bitwise_not("seq")}
     )
     backwards = with_preceding(marked, [], ["reversed"], next_run=running_last("opening"))
-    return backwards.groupBy("time_start", "next_run.time_end", "next_run.ended_by", "domain").agg(*page_and_bot_counts())
+    by_run = backwards.groupBy("time_start", "next_run.time_end", "next_run.ended_by", "domain")
+    return by_run.agg(*page_and_bot_counts())
 
 
 def _fill_from_earlier(gaps: DataFrame, rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:

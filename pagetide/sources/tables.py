@@ -200,7 +200,9 @@ class RunningTotals(BatchTable):
     def _since(self, start: int, before: int) -> DataFrame:
         first = self.SEED if start == 0 and self.has_batches(before=0) else start
         rows = self._scan([f"batch={number}" for number in range(first, before)])
-        return self._merged(rows.union(self._scan([f"totals={start}"])) if start else rows, before - first + bool(start))
+        if start == 0:
+            return self._merged(rows, before - first)
+        return self._merged(rows.union(self._scan([f"totals={start}"])), before - first + 1)
 
 
 def write_documents(documents: DataFrame, path: str) -> str:

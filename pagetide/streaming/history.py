@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ class TouchedHours:
         if len(found) > _MOST_HOURS:
             found, gaps = list(hours.agg(F.min("hour"), F.max("hour")).first()), []
         else:
-            gaps = [(before, after) for before, after in zip(found, found[1:]) if (after - before - 1) * HOUR > 2 * reach]
+            gaps = [(before, after) for before, after in pairwise(found) if (after - before - 1) * HOUR > 2 * reach]
         gaps = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_SPANS - 1])
         edges = [*found[:1], *(hour for gap in gaps for hour in gap), *found[-1:]]
         spans = zip(edges[::2], edges[1::2])

@@ -129,7 +129,8 @@ class ArticleCounts(TableJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Add each domain's pages that were not seen before. In the first batch, the stored ones are not new."""
-        counts = batch.groupBy("domain").agg(F.lit(0).cast("bigint").alias("stored_count"), F.count("*").alias("new_pages"))
+        none_stored = F.lit(0).cast("bigint").alias("stored_count")
+        counts = batch.groupBy("domain").agg(none_stored, F.count("*").alias("new_pages"))
         if batch_id == 0:
             stored = self.stored_pages.groupBy("domain").agg(F.count("*"), -F.count_distinct("page_id"))
             counts = sum_by_key(counts.union(stored), ["domain"])

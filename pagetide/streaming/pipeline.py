@@ -266,7 +266,8 @@ def resume_after_stop(
     before, after = (HourlyCounter(spark, storage, source) for source in ("before_stop", "after_stop"))
     if after.was_interrupted():
         after.run(events.where(~arrived))
-    first_run = before.run(events.where(arrived)).counts.read().select(*keys, F.col("page_count").alias("count_at_stop"))
+    before.run(events.where(arrived))
+    first_run = before.counts.read().select(*keys, F.col("page_count").alias("count_at_stop"))
     at_stop = SnapshotTable(spark, f"{storage}/counts_at_stop").write(first_run, version=0)
     final = after.run(events.where(~arrived)).counts.read().join(at_stop, keys, "left")
     return final.select(*keys, F.zeroifnull("count_at_stop").alias("count_at_stop"), "page_count", "bot_count")

@@ -80,8 +80,10 @@ class BatchLedger:
 
     def interrupted(self) -> str | None:
         """The stream that stopped in the middle of a batch, if there is one."""
-        stopped = (name for name, (last, _) in self._last.items() if not self._checkpoints.has(f"{name}/commits/{last}"))
-        return next(stopped, None)
+        for stream, (batch_id, _) in self._last.items():
+            if not self._checkpoints.has(f"{stream}/commits/{batch_id}"):
+                return stream
+        return None
 
     def number(self, stream: str, batch_id: int) -> int:
         """The batch's number in the tables, which a replay gets again."""

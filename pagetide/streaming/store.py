@@ -48,7 +48,8 @@ class EventLog:
 
     def __init__(self, spark: SparkSession, storage: str, name: str = "event_log", **options):
         """``options`` are further ones of ``BatchTable``."""
-        self.table = BatchTable(spark, f"{storage}/{name}", partition_by=["event_date"], sort_by=["event_time"], **options)
+        layout = {"partition_by": ["event_date"], "sort_by": ["event_time"]}
+        self.table = BatchTable(spark, f"{storage}/{name}", **layout, **options)
 
     def create(self, events: DataFrame) -> None:
         """Create the log unless it exists."""

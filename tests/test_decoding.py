@@ -125,8 +125,9 @@ def test_every_record_is_either_valid_or_rejected_untouched(spark):
 
 def test_filters_do_not_repeat_the_parse(spark, sample_dir):
     plan = plan_of(valid_events(decode_raw(spark.read.parquet(f"{sample_dir}/raw_topic.parquet"))))
-    only_for_respelt_numbers = plan.count("THEN from_json(StructField(meta")
-    assert plan.count("from_json(") - only_for_respelt_numbers == only_for_respelt_numbers == plan.count("parseJson") == 1
+    # The one conditional parse runs only for the rare record with a respelt number.
+    conditional = plan.count("THEN from_json(StructField(meta")
+    assert plan.count("from_json(") - conditional == conditional == plan.count("parseJson") == 1
     plan = plan_of(drop_malformed(feed_messages(spark.read.parquet(f"{sample_dir}/feed_captures.parquet"))))
     assert plan.count("regexp_extract_all(") == 2
 

@@ -194,7 +194,8 @@ def test_timed_reports_write_one_document(spark, data_dir, tmp_path):
         job(spark, data_dir, str(tmp_path), AS_OF)
     assert published(tmp_path, "domain_statistics") == [DOMAIN_STATISTICS]
     assert published(tmp_path, "bot_pages") == [BOT_PAGES]
-    lines = [line for part in sorted(tmp_path.glob("reports/top_users/*/part-*")) for line in part.read_text().splitlines()]
+    files = sorted(tmp_path.glob("reports/top_users/*/part-*"))
+    lines = [line for file in files for line in file.read_text().splitlines()]
     assert json.loads("".join(lines)) == TOP_USERS and len(lines) == len(TOP_USERS)
 
 
@@ -272,7 +273,8 @@ def test_merging_in_steps_or_twice_gives_the_same_table(spark, merge, name):
 @pytest.mark.parametrize("job", [upsert_users, upsert_page_catalog, upsert_hourly_stats, jobs.report_domains])
 def test_merges_on_one_storage_accumulate(spark, tmp_path, job):
     first, second = [event(1), event(2, user_id=2)], [event(3, "08:00", "b.org", 2), event(4, "08:00", "b.org", 3)]
-    stored = {"stored_users": [event(0, user_id=50)], "stored_pages": [event(0)], "stored_domains": [{"domain": "c.org"}]}
+    stored = {"stored_users": [event(0, user_id=50)], "stored_pages": [event(0)]}
+    stored["stored_domains"] = [{"domain": "c.org"}]
 
     def merged(name, events, storage=None):
         data_dir = write_tables(tmp_path / name, page_events=events, **stored)
