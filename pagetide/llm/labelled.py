@@ -60,7 +60,7 @@ def draw_sample(docs: DataFrame, labels: DataFrame, max_per_label: int, max_byte
     texts = docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     drawn = texts.join(F.broadcast(zero.union(one)), "doc_id").groupBy("text", "label").agg(F.min("draw").alias("draw"))
     drawn = save_step(drawn.withColumns({"bytes": F.octet_length("text"), "key": F.xxhash64("text", "label")}))
-    # Sizes are fetched first, so that no more than the allowed bytes ever reach the driver.
+    # Sizes are fetched first, so that no more than the allowed bytes are ever collected.
     chosen, room = [], max_bytes
     for row in drawn.select("draw", "key", "bytes").orderBy("draw", "key").limit(2 * max_per_label).collect():
         if row.bytes <= room:

@@ -32,6 +32,7 @@ PATTERNS = {
 }
 LEARNED = "learned"
 KINDS = (*PATTERNS, LEARNED)
+MASK = "[SECRET]"
 
 # The label of examples that are not credentials.
 ORDINARY = "ordinary"
@@ -112,7 +113,7 @@ def find_secrets(
     return map_texts(docs, lambda texts: [_scan(texts, shared.value, min_bits)], _SPANS, keep)
 
 
-def redact(docs: DataFrame, formats: Formats, min_bits: float = 24.0, mask: str = "[SECRET]") -> DataFrame:
+def redact(docs: DataFrame, formats: Formats, min_bits: float = 24.0, mask: str = MASK) -> DataFrame:
     """``docs`` with each secret, or set of overlapping ones, replaced by ``mask``. A null text stays null."""
     text = F.col("text")
 

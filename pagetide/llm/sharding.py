@@ -2,8 +2,8 @@
 
 A node is split at the byte-weighted median of the dimension in which it is widest, so a shard holds
 a compact region of languages, sources and sizes, and a reader that wants one region skips the rest.
-Medians are exact, and are found by narrowing histograms: only cell sums are shuffled, and the driver
-gets one row per node. Everything runs as built-in Spark expressions.
+Medians are exact, and are found by narrowing histograms: only cell sums are shuffled, and one row
+per node is collected. Everything runs as built-in Spark expressions.
 """
 
 from __future__ import annotations
