@@ -34,9 +34,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each credential by a mask, and bring ``n_chars`` up to date."""
+    """Replace each credential by a mask, and bring ``n_chars`` up to date where that happened."""
     redacted = secret_scan.redact(docs, secret_scan.learn_formats(secret_scan.label_examples(docs)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    is_masked = F.col("text").contains(secret_scan.MASK)
+    return redacted.withColumn("n_chars", F.when(is_masked, F.length("text")).otherwise(F.col("n_chars")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
