@@ -7,14 +7,13 @@ which is the gain of being alone.
 
 from __future__ import annotations
 
-import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.operators.keyed import latest_by_key
-from pagetide.session import save_step
+from pagetide.session import gather, save_step
 
 # Gains in modularity below this are ignored.
 _MIN_GAIN = 1e-9
@@ -22,10 +21,10 @@ _MIN_GAIN = 1e-9
 
 @dataclass(frozen=True)
 class _Partition:
-    """Each node's community, and the ``weight`` of its ``links`` to its own and to neighbouring ones."""
+    """Each node's community, and the ``offers`` of changes that would each raise modularity."""
 
     nodes: DataFrame
-    links: DataFrame
+    offers: DataFrame
     modularity: float
 
 
@@ -33,17 +32,16 @@ def find_communities(edges: DataFrame) -> DataFrame:
     """The ``community`` of each ``node`` that has an edge, named after its smallest node.
 
     ``edges`` has ``src``, ``dst`` and an integer ``weight``, in both directions and without loops.
-    Each step tries many changes at once, and falls back on a few safe ones if those do not pay.
-    The same edges give the same communities.
+    Each step moves nodes and merges communities all at once, and falls back on a few safe changes
+    if that does not pay. The same edges give the same communities.
     """
     edges = save_step(edges)
     total = float(edges.agg(F.sum("weight")).first()[0] or 1)
     strengths = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
     current = _evaluate(edges, strengths.withColumn("community", F.col("node")), total)
-    for step in itertools.count():
-        offers = _offers(current.links, total)
-        attempts = (_many_changes(offers, step), _disjoint_changes(offers))
-        outcomes = (_evaluate(edges, _apply(changes, current.nodes), total) for changes in attempts)
+    while not current.offers.isEmpty():
+        attempts = (choose(current.offers) for choose in (_many_changes, _disjoint_changes))
+        outcomes = (_evaluate(edges, _apply(*changes, current.nodes), total) for changes in attempts)
         better = next((outcome for outcome in outcomes if outcome.modularity > current.modularity + _MIN_GAIN), None)
         if better is None:
             break
@@ -64,8 +62,9 @@ def _evaluate(edges: DataFrame, nodes: DataFrame, total: float) -> _Partition:
         .join(sizes.toDF("target", "target_size"), "target")
     )
     inside = (F.col("home") == F.col("target")).cast("int")
-    modularity = links.agg(F.sum(F.col("weight") / total * (inside - F.col("home_size") / total))).first()[0]
-    return _Partition(nodes, links, modularity or 0.0)
+    scored = links.agg(F.sum(F.col("weight") / total * (inside - F.col("home_size") / total)))
+    offers, (modularity,) = gather(edges.sparkSession, lambda: save_step(_offers(links, total)), scored.first)
+    return _Partition(nodes, offers, modularity or 0.0)
 
 
 def _offers(links: DataFrame, total: float) -> DataFrame:
@@ -90,22 +89,30 @@ def _offers(links: DataFrame, total: float) -> DataFrame:
     return offers.where(F.col("gain") > _MIN_GAIN)
 
 
-def _many_changes(offers: DataFrame, step: int) -> DataFrame:
-    """The best offers of most nodes and communities. If all moved, neighbours would only swap places."""
-    best = latest_by_key(offers, ["home", "mover"], F.struct("gain", "target"))
-    return best.where(F.pmod(F.xxhash64(F.coalesce("mover", "home"), F.lit(step)), 4) > 0)
+def _many_changes(offers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each node's best move, and disjoint merges. Two nodes that would only swap places are thereby joined."""
+    moves, merges = _by_kind(offers)
+    return latest_by_key(moves, ["mover"], F.struct("gain", "target")), _best_of_both_sides(merges)
 
 
-def _disjoint_changes(offers: DataFrame) -> DataFrame:
-    """The offers that are the best of both their communities. Their gains add up, so modularity rises."""
+def _disjoint_changes(offers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Moves and merges that share no community. Their gains add up, so modularity rises."""
+    return _by_kind(_best_of_both_sides(offers))
+
+
+def _by_kind(offers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return offers.where(F.col("mover").isNotNull()), offers.where(F.col("mover").isNull())
+
+
+def _best_of_both_sides(offers: DataFrame) -> DataFrame:
     side = F.explode(F.array("home", "target")).alias("side")
     best = latest_by_key(offers.select(side, F.struct(*offers.columns).alias("offer")), ["side"], "offer")
     return best.groupBy("offer").count().where(F.col("count") == 2).select("offer.*")
 
 
-def _apply(changes: DataFrame, nodes: DataFrame) -> DataFrame:
-    """A node follows its own move if it has one, and otherwise its community's."""
-    moves = changes.select(F.col("mover").alias("node"), F.col("target").alias("moved_to"))
-    merges = changes.where(F.col("mover").isNull()).select(F.col("home").alias("community"), "target")
-    changed = nodes.join(moves, "node", "left").join(merges, "community", "left")
-    return changed.select("node", "strength", F.coalesce("moved_to", "target", "community").alias("community"))
+def _apply(moves: DataFrame, merges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Nodes move first, and then follow the merge of the community that they are in."""
+    moved = nodes.join(moves.select(F.col("mover").alias("node"), "target"), "node", "left")
+    moved = moved.select("node", "strength", F.coalesce("target", "community").alias("home"))
+    merged = moved.join(merges.select("home", "target"), "home", "left")
+    return merged.select("node", "strength", F.coalesce("target", "home").alias("community"))

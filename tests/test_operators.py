@@ -228,6 +228,13 @@ def test_communities_of_loosely_tied_cliques(spark):
     assert best_modularity_gain(weights, communities) <= 0
 
 
+def test_nodes_that_would_swap_places_are_joined_in_one_step(spark, monkeypatch):
+    monkeypatch.setattr("pagetide.operators.communities._disjoint_changes", pytest.fail)
+    edges = [(node, node ^ 1, 1) for node in range(40)]
+    communities = find_communities(spark.createDataFrame(edges, "src int, dst int, weight bigint"))
+    assert dict(tuples(communities)) == {node: node & ~1 for node in range(40)}
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_communities_of_random_graphs_are_locally_best(spark, seed):
     rng = random.Random(seed)
