@@ -69,8 +69,9 @@ def top_k(
 
     Terms are runs of letters and digits in lower case, compared by 64-bit hashes. Scores have six
     decimals, and ties go to the smaller ``doc_id``, nulls last. Only documents that share a term with
-    the query are listed, so a null or empty text neither finds nor is found. The last two arguments
-    bound the memory of a task and the size of a broadcast, and do not change the result.
+    the query are listed, so a null or empty text neither finds nor is found. Queries with the same
+    terms are searched once, and each row gets the answer. The last two arguments bound the memory of
+    a task and the size of a broadcast, and do not change the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -78,7 +79,8 @@ def top_k(
     counted = map_texts(docs, _count_terms, "term long, docs long, uses long", keep=())
     statistics = save_step(counted.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("uses").alias("uses")))
     n_postings, n_words = statistics.agg(F.zeroifnull(F.sum("docs")), F.zeroifnull(F.sum("uses"))).first()
-    asked = _in_blocks(queries, block_terms)
+    askers = save_step(_read_queries(queries))
+    asked = _in_blocks(askers, block_terms)
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_postings / shard_postings / _SHARDS_PER_TASK))
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     corpus = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), text.alias("text"))
@@ -88,8 +90,10 @@ def top_k(
         _search_block(corpus.coalesce(tasks), block, k, bm25, shard_postings, f"{folder}/{number}")
     hits = spark.read.schema(_HITS).parquet(*(f"{folder}/{number}" for (number,) in blocks))
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
-    best = hits.withColumn("rank", rank).where(F.col("rank") <= k).join(asked.select("query", "query_id"), "query")
-    return best.select("query_id", "rank", F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"), "score")
+    # The ranking is saved, so that the join can split a query that very many rows ask.
+    best = save_step(hits.withColumn("rank", rank).where(F.col("rank") <= k))
+    answers = askers.select("query", "query_id").join(best, "query")
+    return answers.select("query_id", "rank", F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"), "score")
 
 
 def _postings(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -104,15 +108,20 @@ def _count_terms(texts: pa.Array) -> list[np.ndarray]:
     return [hashes, np.bincount(places), np.bincount(places, frequencies).astype(np.int64)]
 
 
-def _in_blocks(queries: DataFrame, block_terms: int) -> DataFrame:
-    """The queries that have terms, each with a unique ``query`` key, in blocks that one query at most overfills."""
+def _read_queries(queries: DataFrame) -> DataFrame:
+    """The queries that have terms, with their sorted ``terms`` and a hash of those as the ``query`` key."""
 
     def distinct_terms(texts: pa.Array) -> list[pa.Array]:
         hashes, places, owners, *_ = _postings(texts)
         return [as_lists(hashes[places], bounds_of(np.bincount(owners, minlength=len(texts))))]
 
     asked = map_texts(queries, distinct_terms, "terms array<long>", ["query_id"]).where(F.size("terms") > 0)
-    asked = save_step(asked.withColumn("query", F.monotonically_increasing_id()))
+    return asked.withColumn("terms", F.sort_array("terms")).withColumn("query", F.xxhash64("terms"))
+
+
+def _in_blocks(askers: DataFrame, block_terms: int) -> DataFrame:
+    """The distinct queries, in blocks that one query at most overfills."""
+    asked = save_step(askers.select("query", "terms").distinct())
     placed = with_preceding(asked, [], ["query"], before=running_sum(F.size("terms").cast("long")))
     return placed.withColumn("block", F.call_function("div", F.col("before"), F.lit(block_terms)))
 

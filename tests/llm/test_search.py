@@ -54,6 +54,21 @@ def test_small_shards_blocks_and_ties_change_nothing(spark):
     assert_same_hits(found, brute_force(asked, rows, 7))
 
 
+def test_queries_with_the_same_terms_are_searched_once(spark, monkeypatch):
+    rows = [doc(seed, prose(seed, 30)) for seed in range(40)]
+    asked = [doc(number, "ka lo mi" if number % 2 else "Mi, lo KA ka") for number in range(200)] + rows[:1]
+    searched, search_block = [], search._search_block
+
+    def counting(corpus, block, *options):
+        searched.extend(block.keys)
+        search_block(corpus, block, *options)
+
+    monkeypatch.setattr(search, "_search_block", counting)
+    found = search.top_k(as_queries(documents(spark, asked)), documents(spark, rows), 3)
+    assert_same_hits(found, brute_force(asked, rows, 3))
+    assert len(searched) == 2
+
+
 def test_odd_documents_are_searched(odd_docs, no_docs):
     docs = with_clashes(odd_docs)
     assert_same_hits(search.top_k(as_queries(docs), docs, 20), brute_force(ODD_ROWS, ODD_ROWS, 20))
