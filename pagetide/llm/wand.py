@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from pagetide.llm.words import as_strings, bounds_of, text_bytes
+from pagetide.llm.words import as_strings, bounds_of
 
 BLOCK_DOCS = 8
 
@@ -47,6 +47,21 @@ class Hits(NamedTuple):
         return Hits(doc_ids[best], scores[best])
 
 
+class _PackedLists:
+    """Consecutive lists of the given lengths, each kept as a byte string, so that any few are joined by one copy."""
+
+    def __init__(self, values: np.ndarray, lengths: np.ndarray):
+        used = np.flatnonzero(lengths)
+        packed = as_strings(values, values.itemsize * bounds_of(lengths[used]), pa.large_binary())
+        self._lists, self._dtype = np.empty(len(lengths), object), values.dtype
+        self._lists.fill(b"")
+        self._lists[used] = packed.to_numpy(zero_copy_only=False)
+
+    def joined(self, numbers: np.ndarray) -> np.ndarray:
+        """The lists with these numbers, one after the other."""
+        return np.frombuffer(bytearray().join(self._lists.take(numbers).tolist()), self._dtype)
+
+
 class ShardIndex:
     """Posting lists for the terms 0 to ``n_terms``; posting ``i`` gives ``scores[i]`` to document ``docs[i]``.
 
@@ -64,18 +79,17 @@ class ShardIndex:
         self._block_max = self._long.reshape(-1, self._size // BLOCK_DOCS, BLOCK_DOCS).max(axis=2)
         order = np.flatnonzero(~in_long)
         order = order[np.argsort(terms[order])]
-        offsets = 8 * bounds_of(np.where(is_long, 0, lengths))
-        self._short_docs = as_strings(docs[order].astype(np.int64), offsets, pa.large_binary())
-        self._short_scores = as_strings(scores[order], offsets, pa.large_binary())
+        lengths[is_long] = 0
+        self._short_docs = _PackedLists(docs[order].astype(np.min_scalar_type(self._size)), lengths)
+        self._short_scores = _PackedLists(scores[order], lengths)
         self.evaluated = 0
 
     def search(self, terms: np.ndarray, k: int, best: Hits = Hits()) -> Hits:
         """Improve on the ``best`` of earlier shards with the documents that have some of the distinct ``terms``."""
         rows = self._long_row[terms]
-        rows, wanted = rows[rows >= 0], pa.array(terms)
-        docs, scores = (text_bytes(lists.take(wanted))[0] for lists in (self._short_docs, self._short_scores))
-        known = np.bincount(docs.view(np.int64), scores.view(np.float64), self._size)
-        bounds = (known.reshape(-1, BLOCK_DOCS) + self._block_max[rows].sum(axis=0)[:, None]).ravel()
+        rows = rows[rows >= 0]
+        known = np.bincount(self._short_docs.joined(terms), self._short_scores.joined(terms), self._size)
+        bounds = known + (np.ones(len(rows)) @ self._block_max.take(rows, axis=0)).repeat(BLOCK_DOCS)
         pivots, count = np.flatnonzero(bounds[: len(self._doc_ids)] > best.threshold(k)), 8 * k
         cells = rows[:, None] * self._size
         while len(pivots):
