@@ -145,7 +145,7 @@ def _search_block(corpus: DataFrame, block: _QueryBlock, k: int, bm25: Bm25, sha
         asked = shared.value
         queries, best = np.split(asked.terms, asked.bounds[1:-1]), [Hits()] * len(asked.keys)
         for shard in _shards(batches, asked, bm25, shard_postings):
-            best = [shard.search(terms, k, hits) for terms, hits in zip(queries, best)]
+            best = shard.search_all(queries, k, best)
             del shard
         keys = np.repeat(asked.keys, [len(hits.scores) for hits in best])
         yield pa.RecordBatch.from_arrays([keys, *map(np.concatenate, zip(*best))], ["query", "doc_id", "score"])

@@ -9,6 +9,7 @@ threshold. Every other document is skipped, which cannot change the result.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,10 @@ import pyarrow as pa
 
 from pagetide.llm.words import as_strings, bounds_of
 
-BLOCK_DOCS = 8
+BLOCK_DOCS = 4
+
+# The block maxima are summed for this many queries in one matrix product.
+_QUERY_GROUP = 64
 
 # A list is long if it has one document in this many. It is then stored densely, for lookups in one step.
 _LONG_LIST = 8
@@ -86,17 +90,32 @@ class ShardIndex:
 
     def search(self, terms: np.ndarray, k: int, best: Hits = Hits()) -> Hits:
         """Improve on the ``best`` of earlier shards with the documents that have some of the distinct ``terms``."""
-        rows = self._long_row[terms]
-        rows = rows[rows >= 0]
+        return self.search_all([terms], k, [best])[0]
+
+    def search_all(self, queries: Sequence[np.ndarray], k: int, best: Sequence[Hits]) -> list[Hits]:
+        """``search`` for many queries, which is faster than one at a time."""
+        bounded = zip(queries, self._long_bounds(queries), best, strict=True)
+        return [self._prune(terms, rows, block_bounds, k, hits) for terms, (rows, block_bounds), hits in bounded]
+
+    def _long_bounds(self, queries: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each query's long lists, and the most that they can add to a document of each block."""
+        for start in range(0, len(queries), _QUERY_GROUP):
+            group = [rows[rows >= 0] for rows in map(self._long_row.take, queries[start : start + _QUERY_GROUP])]
+            uses = np.zeros((len(group), len(self._long)))
+            for used, rows in zip(uses, group):
+                used[rows] = 1
+            yield from zip(group, uses @ self._block_max)
+
+    def _prune(self, terms: np.ndarray, rows: np.ndarray, block_bounds: np.ndarray, k: int, best: Hits) -> Hits:
         known = np.bincount(self._short_docs.joined(terms), self._short_scores.joined(terms), self._size)
-        bounds = known + (np.ones(len(rows)) @ self._block_max.take(rows, axis=0)).repeat(BLOCK_DOCS)
-        pivots, count = np.flatnonzero(bounds[: len(self._doc_ids)] > best.threshold(k)), 8 * k
+        bounds = known + block_bounds.repeat(BLOCK_DOCS)
+        pivots, count = np.flatnonzero(bounds[: len(self._doc_ids)] > best.threshold(k)), 4 * k
         cells = rows[:, None] * self._size
         while len(pivots):
             if len(pivots) > count:
                 pivots = pivots[np.argpartition(-bounds[pivots], count)]
             now, pivots = np.sort(pivots[:count]), pivots[count:]
             best = best.merged(self._doc_ids[now], known[now] + self._long.take(cells + now).sum(axis=0), k)
-            pivots, count = pivots[bounds[pivots] > best.threshold(k)], 8 * count
+            pivots, count = pivots[bounds[pivots] > best.threshold(k)], 4 * count
             self.evaluated += len(now)
         return best
