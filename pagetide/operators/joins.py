@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.columns import floor_divide
@@ -13,6 +13,9 @@ from pagetide.functions.times import HOUR, micros
 # The most rows of a few short columns that are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
+# Salts are hashed to partitions, so it takes several for each to fill them evenly.
+_SALTS_PER_PARTITION = 2
+
 # Each level of the range-join grid has cells this many times as long as the level below.
 _GRID_GROWTH = 8
 
@@ -26,6 +29,25 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFram
     return F.broadcast(rows) if rows.count() <= limit else rows
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column) -> DataFrame:
+    """Left-join ``rows`` to a ``table`` with one row per ``key``, where both may be large and one key very common.
+
+    A key's rows are dealt over all tasks by a hash of ``spread_by``, and its row of ``table`` is
+    copied only to the tasks that got some.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS_PER_PARTITION * partitions)))
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Column, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """``salted_lookup``, or a broadcast join if ``table`` is counted and found to have at most ``limit`` rows."""
+    if table.count() <= limit:
+        return rows.join(F.broadcast(table), key, "left")
+    return salted_lookup(rows, table, key, spread_by)
+
+
 def narrow_to(known: DataFrame, rows: DataFrame, keys: Sequence[str], limit: int = BROADCAST_ROWS) -> DataFrame:
     """Cut a large table down to about the keys of ``rows``, ahead of an exact join with them.
 

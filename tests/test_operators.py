@@ -14,7 +14,7 @@ from pagetide.operators.bloom import build_filter, probe_filter
 from pagetide.operators.communities import find_communities
 from pagetide.operators.components import connected_components
 from pagetide.operators.cooccurrence import count_shared, distinct_group_sets, groups_of_members
-from pagetide.operators.joins import broadcast_if_small, join_within, narrow_to
+from pagetide.operators.joins import broadcast_if_small, join_within, look_up, narrow_to
 from pagetide.operators.keyed import SIGN, changes, earliest_by_key, latest_by_key, net_changes
 from pagetide.operators.ordered import (
     SLICE,
@@ -243,3 +243,14 @@ def test_communities_of_random_graphs_are_locally_best(spark, seed):
     edges = [(src, dst, weight) for pair, weight in weights.items() for src, dst in (pair, pair[::-1])]
     communities = dict(tuples(find_communities(spark.createDataFrame(edges, "src string, dst string, weight bigint"))))
     assert best_modularity_gain(weights, communities) <= 1e-12
+
+
+@pytest.mark.parametrize("limit", [0, 100])
+def test_a_lookup_keeps_every_row_and_spreads_a_common_key(spark, many_partitions, setting, limit):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(0, 4000, numPartitions=8).selectExpr("id", "nullif(if(id % 10 < 8, 1, id % 7), 0) AS key")
+    found = look_up(rows, spark.createDataFrame([(1, "a"), (2, "b")], "key long, name string"), "key", F.col("id"), limit)
+    placed = tuples(found.select("id", "key", "name", F.spark_partition_id()))
+    assert sorted(row[0] for row in placed) == list(range(4000))
+    assert all(name == {1: "a", 2: "b"}.get(key) for _, key, name, _ in placed)
+    assert max(Counter(row[3] for row in placed).values()) < 1600
