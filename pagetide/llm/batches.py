@@ -16,7 +16,7 @@ from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 import pagetide
 from pagetide.session import configure, storage_folder
@@ -39,21 +39,29 @@ def map_texts(
     ``work`` gets a string array without nulls and returns one array per column, with one value per
     text. If nothing is kept, it may return any number of rows.
     """
-    prepare_workers(docs.sparkSession)
+    rows = docs.select(*map(named, without(keep, ["text"])), valid_text().alias("text"))
+    return map_columns(rows, ["text"], lambda texts: work(texts.fill_null("").cast(pa.large_string())), schema, keep)
+
+
+def map_columns(
+    rows: DataFrame, inputs: Sequence[str], work: Callable[..., Sequence], schema: str, keep: Sequence[str]
+) -> DataFrame:
+    """Like ``map_texts``, but ``work`` gets the ``inputs`` as they are. The first, a text or list, sizes the batches."""
+    prepare_workers(rows.sparkSession)
     added = StructType.fromDDL(schema)
     kept = without(keep, added.names)
-    others = without(kept, ["text"])
+    sent = [*inputs, *without(kept, inputs)]
     # Columns travel under their numbers, because Spark would take a dot in a name for a struct field.
-    columns = [*map(named, others), F.make_valid_utf8(F.col("text").cast("string"))]
-    rows = docs.select(*(column.alias(f"_{place}") for place, column in enumerate(columns)))
-    places = [others.index(name) if name in others else len(others) for name in kept]
+    rows = rows.select(*(named(name).alias(f"_{place}") for place, name in enumerate(sent)))
+    places = [[name.lower() for name in sent].index(name.lower()) for name in kept]
     result = StructType([*(rows.schema[place] for place in places), *added])
     types = to_arrow_schema(added).types
+    length = "list_value_length" if isinstance(rows.schema[0].dataType, ArrayType) else "binary_length"
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in bounded_parts(batch, pc.binary_length(batch.columns[-1])):
-                made = work(part.columns[-1].fill_null("").cast(pa.large_string()))
+            for part in bounded_parts(batch, pc.call_function(length, batch.columns[:1])):
+                made = work(*part.columns[: len(inputs)])
                 made = [as_arrow(values, kind) for values, kind in zip(made, types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*(part.column(place) for place in places), *made], result.names)
         # A worker lives on, and would hold this memory through stages that need no Python.
@@ -62,6 +70,11 @@ def map_texts(
     return rows.mapInArrow(run, result).toDF(*kept, *added.names)
 
 
+def valid_text() -> Column:
+    """The ``text`` column as a string in which U+FFFD stands for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.col("text").cast("string"))
+
+
 def bounded_parts(rows: pa.RecordBatch | pa.Array, sizes: pa.Array) -> Iterator:
     """Consecutive slices of at most ``BATCH_ROWS`` rows and, unless one row is larger, ``BATCH_BYTES``."""
     before = np.concatenate([[0], np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64)])

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.llm import (
+    alignment,
+    fill_in_middle,
     packing,
     quality_classifier,
     quality_rules,
@@ -15,6 +17,7 @@ from pagetide.llm import (
     secret_scan,
     sentence_pieces,
     sharding,
+    simhash,
     similarity_join,
     token_counts,
     toxicity,
@@ -134,6 +137,37 @@ def search_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.top_k(asked, docs, k=10)
 
 
+def rearrange_for_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fill-in-the-middle form and cuts, with digests of the output and of the text rebuilt from it."""
+    arranged = fill_in_middle.rearrange(read_documents(spark, data_dir))
+    return arranged.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def link_close_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of four-word shingles, and its component if up to four bits may differ in a link."""
+    found = simhash.find_components(read_documents(spark, data_dir), words=4, max_distance=4)
+    return found.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, how its byte-level BPE tokens line up with its sentence pieces, and how usual those links are."""
+    files = (tokenizer_path(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = alignment.align(read_documents(spark, data_dir), *files)
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    summary = {name: F.size(column).cast("long") for name, column in sizes.items()} | {"groups_sha256": digest}
+    scored = alignment.score_links(aligned.withColumns(summary), keep=["doc_id", *summary])
+    return scored.select("doc_id", *sizes, *alignment.SCORES, "groups_sha256")
+
+
 def _with_prediction(scored: DataFrame, least: float) -> DataFrame:
     held_out = is_held_out(F.col("doc_id")).alias("held_out")
     predicted = (F.col("score") >= least).cast("int").alias("predicted")

@@ -23,7 +23,7 @@ from pagetide.llm.words import Memo, byte_class, in_class, split_before, text_by
 _PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 # The bytes with which a white-space character of any script can start.
-_SPACE_STARTS = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
+SPACE_STARTS = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -33,7 +33,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, keep: Sequence[str] = ("d
     none. Nothing is shuffled, and a word of any length takes ``n log n`` steps.
     """
     definition = broadcast_file(docs.sparkSession, tokenizer_file)
-    _check_supported(json.loads(definition.value))
+    check_plain_bpe(json.loads(definition.value))
     return map_texts(docs, lambda texts: _counter(definition.value).count(texts), "n_bytes long, n_tokens long", keep)
 
 
@@ -66,7 +66,7 @@ class TokenCounter:
     """Counts with the merges of one tokenizer definition, and remembers the words that it has seen."""
 
     def __init__(self, definition: dict):
-        to_byte = _byte_spelling()
+        to_byte = byte_spelling()
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in definition["model"]["merges"])
         self._ranks = {
             (bytes(map(to_byte.get, left)), bytes(map(to_byte.get, right))): rank
@@ -74,7 +74,7 @@ class TokenCounter:
         }
         specials = sorted((token["content"] for token in definition["added_tokens"]), key=len, reverse=True)
         self._special = regex.compile("|".join(map(regex.escape, specials)) or "(?!)")
-        self._word_start = byte_class(_SPACE_STARTS + bytes(text.encode()[0] for text in specials), negated=True)
+        self._word_start = byte_class(SPACE_STARTS + bytes(text.encode()[0] for text in specials), negated=True)
         self._stretches = Memo(self._count_stretch)
         self._pre_tokens = Memo(self._count_pre_token)
 
@@ -102,14 +102,15 @@ def _counter(definition: bytes) -> TokenCounter:
     return TokenCounter(json.loads(definition))
 
 
-def _byte_spelling() -> dict[str, int]:
+def byte_spelling() -> dict[str, int]:
     """A definition spells a visible byte as itself, and the others as the code points from 256 on."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [byte for byte in range(256) if byte not in visible]
     return {chr(byte): byte for byte in visible} | {chr(256 + place): byte for place, byte in enumerate(others)}
 
 
-def _check_supported(definition: dict) -> None:
+def check_plain_bpe(definition: dict) -> None:
+    """Raise unless the definition is byte-level BPE with the usual pre-tokens and nothing else."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     plain_model = model["type"] == "BPE" and not any(
         model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -122,4 +123,4 @@ def _check_supported(definition: dict) -> None:
         for token in definition["added_tokens"]
     )
     if definition["normalizer"] or not (plain_model and plain_splitter and plain_specials):
-        raise ValueError("Only plain byte-level BPE, without a normaliser or word affixes, can be counted.")
+        raise ValueError("Only plain byte-level BPE, without a normaliser or word affixes, is supported.")
