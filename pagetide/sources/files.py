@@ -5,6 +5,7 @@ There is deliberately no delete: the library only ever adds files.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,9 +27,19 @@ class Folder:
         """The path of an entry."""
         return f"{self.path}/{name}"
 
+    def address(self) -> str:
+        """The one spelling of the path: absolute, with its scheme, and with links and mount points followed."""
+        path = self._fs.resolvePath(self._root) if self.exists() else self._fs.makeQualified(self._root)
+        uri = path.toUri()
+        return f"file:{os.path.realpath(uri.getPath())}" if uri.getScheme() == "file" else path.toString()
+
+    def exists(self) -> bool:
+        """Whether anything is at the path."""
+        return self._fs.exists(self._root)
+
     def create(self) -> None:
         """Make the folder unless something is there."""
-        if not self._fs.exists(self._root):
+        if not self.exists():
             self._fs.mkdirs(self._root)
 
     def has(self, name: str) -> bool:
@@ -41,12 +52,11 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the entries; none if the folder does not exist."""
-        if not self._fs.exists(self._root):
-            return []
-        # Fetched as one string, since every single entry would cost several calls to the JVM.
-        listed = self._arrays.toString(self._hadoop_fs.FileUtil.stat2Paths(self._fs.listStatus(self._root)))
-        prefix = self._fs.makeQualified(self._root).toString() + "/"
-        return f",{listed[1:-1]}".split(f",{prefix}")[1:]
+        return self._relative(self._fs.listStatus(self._root)) if self.exists() else []
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below the folder that match a pattern with a wildcard, such as ``batch=*/bucket=3``."""
+        return self._relative(self._fs.globStatus(self._entry(pattern)))
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
@@ -82,3 +92,9 @@ class Folder:
 
     def _entry(self, name: str):
         return self._path_class(self._root, name)
+
+    def _relative(self, statuses) -> list[str]:
+        # Fetched as one string, since every single entry would cost several calls to the JVM.
+        listed = self._arrays.toString(self._hadoop_fs.FileUtil.stat2Paths(statuses))
+        prefix = self._fs.makeQualified(self._root).toString() + "/"
+        return f",{listed[1:-1]}".split(f",{prefix}")[1:]

@@ -15,6 +15,11 @@ from pagetide.transforms.events import complete_events
 # Unless a number of files is given, a batch takes up to this much input for each core of the cluster.
 BATCH_BYTES_PER_CORE = 256 << 20
 
+# As good as no limit on the files of a batch.
+ALL_FILES = 2**31 - 1
+
+SOURCE_FILE = "source_file"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
@@ -26,15 +31,23 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return stream_parquet(spark, f"{data_dir}/{name}.parquet", INPUT_TABLES[name], files_per_batch)
 
 
+def stream_backlog(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table as a stream for a ``Backlog``: a batch is all new files, and each row has its ``SOURCE_FILE``."""
+    source = F.struct("_metadata.file_path", "_metadata.file_size")
+    return stream_table(spark, data_dir, name, ALL_FILES).withColumn(SOURCE_FILE, source)
+
+
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None, nested: bool = False
 ) -> DataFrame:
-    """The Parquet file at ``path``, or the files under it, as a stream."""
-    parent, _, entry = path.rstrip("/").rpartition("/")
-    if parent and Folder(spark, parent).has_file(entry):
+    """The Parquet file at ``path``, or the files under it, as a stream. If ``nested``, subfolders are no partitions."""
+    # A stream knows the files that it has seen by their paths, so those must not depend on the caller's spelling.
+    path = Folder(spark, path).address()
+    parent, _, entry = path.rpartition("/")
+    if Folder(spark, f"{parent}/.").has_file(entry):
         # The file source takes a folder or a pattern, but not the plain path of one file.
         path = f"{parent}/{{{entry}}}"
-    return file_stream_reader(spark, files_per_batch).schema(schema).parquet(path)
+    return file_stream_reader(spark, files_per_batch).schema(schema).parquet(path, recursiveFileLookup=nested)
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -43,7 +56,12 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None)
     reader = configure(spark).readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input a batch may take on this cluster."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

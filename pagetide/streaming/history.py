@@ -66,26 +66,6 @@ class TouchedHours:
         return included
 
 
-class ArrivalOrder:
-    """Stops a stream whose result depends on arrival order, if a batch reaches back before an earlier one."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = RunningTotals(spark, path, merge=_seq_range).create("first_seq bigint, last_seq bigint")
-
-    def check(self, events: DataFrame, batch_id: int) -> None:
-        """Record a batch, and raise if it is out of order. It then fails on every replay too."""
-        seqs = events.select(F.col("seq").alias("first_seq"), F.col("seq").alias("last_seq"))
-        added = self.table.append(_seq_range(seqs), batch_id)
-        if batch_id == 0:
-            return
-        first, seen = added.first().first_seq, self.table.read(before=batch_id).first().last_seq
-        if None not in (first, seen) and first < seen:
-            raise ValueError(
-                f"Events are out of order: seq {first} came in a batch after seq {seen}. Files are taken oldest "
-                "first, so write them in order of arrival, or start again with batches that hold them all."
-            )
-
-
 class EventClock:
     """The greatest event time that a stream has seen, kept per batch so that a replay sees the same."""
 
@@ -110,9 +90,5 @@ def _newest(rows: DataFrame) -> DataFrame:
     return rows.agg(F.max("event_time").alias("event_time"))
 
 
-def _seq_range(rows: DataFrame) -> DataFrame:
-    return rows.agg(F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq"))
-
-
 def _time(microseconds: int | None) -> Column:
     return F.timestamp_micros(F.lit(microseconds))

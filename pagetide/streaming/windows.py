@@ -14,11 +14,14 @@ from pagetide.operators.keyed import sum_by_key
 from pagetide.operators.ordered import as_of_join, running_max, running_min
 from pagetide.operators.ranking import top_rows
 from pagetide.session import cut_lineage, storage_folder
-from pagetide.sources.inputs import stream_events
+from pagetide.sources.files import Folder
+from pagetide.sources.inputs import SOURCE_FILE, stream_backlog, stream_events
 from pagetide.sources.tables import BatchTable, SnapshotTable
-from pagetide.streaming.history import ArrivalOrder, EventClock
-from pagetide.streaming.runner import DRAIN, Pace, TableJob, run_stages, start
+from pagetide.streaming.backlog import Backlog
+from pagetide.streaming.history import EventClock
+from pagetide.streaming.runner import DRAIN, Pace, TableJob, start, wait_for
 from pagetide.transforms import reports
+from pagetide.transforms.events import complete_events
 from pagetide.transforms.rollups import ALLOWED_LATENESS, HOUR_KEYS, count_by_hour, page_and_bot_counts
 
 # Spark's watermark starts at 1970 and would drop anything older unseen, so times are moved past it.
@@ -30,20 +33,19 @@ def stream_closed_hours(
 ) -> DataFrame:
     """Emit each hour's domain counts once and for good, ten minutes after it ends, with bounded state.
 
-    An hour must not close ahead of events that arrived in time, so the job fails if batches are out of order.
+    An hour must not close ahead of events that arrived in time, so waiting files are first put in order of ``seq``.
     """
     storage = storage_folder(spark, storage)
-    events = stream_events(spark, data_dir, pace.files_per_batch)
-    order = ArrivalOrder(spark, f"{storage}/closed_hours_order")
-    checker, hours = events.select("seq").writeStream.foreachBatch(order.check), closed_hours(events)
-    table = f"{storage}/closed_hours"
-    writer = hours.writeStream.outputMode("append").format("parquet").option("path", table)
-    run_stages(
-        pace,
-        lambda: start(checker, f"{storage}/checkpoints/closed_hours_order", pace),
-        lambda: start(writer, f"{storage}/checkpoints/closed_hours", pace),
-    )
-    return spark.read.schema(hours.schema).parquet(table)
+    table = Folder(spark, f"{storage}/closed_hours")
+    table.create()
+
+    def close_hours(in_order: DataFrame) -> None:
+        writer = closed_hours(in_order).writeStream.outputMode("append").format("parquet").option("path", table.path)
+        wait_for(start(writer, f"{storage}/checkpoints/closed_hours"))
+
+    events = _event_backlog(spark, data_dir, "event_time", "domain", "user_is_bot")
+    Backlog(spark, storage, "closed_hours", close_hours).run(events, pace)
+    return spark.read.schema(closed_hours(events).schema).parquet(table.path)
 
 
 def closed_hours(events: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
@@ -59,12 +61,21 @@ def closed_hours(events: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> D
 
 
 def stream_late_events(spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN) -> DataFrame:
-    """Route the events that arrive after their hour has closed to a side table, for a recount."""
-    return LateEvents(spark, storage).run(stream_events(spark, data_dir, pace.files_per_batch), pace).read()
+    """Route the events that arrive after their hour has closed to a side table, for a recount.
+
+    Waiting files are first put in order of ``seq``, so their number and order change nothing.
+    """
+    job = LateEvents(spark, storage)
+    Backlog(spark, job.storage, job.name, job.run).run(_event_backlog(spark, data_dir, "domain", "event_time"), pace)
+    return job.read()
+
+
+def _event_backlog(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return complete_events(stream_backlog(spark, data_dir, "page_events")).select(SOURCE_FILE, "seq", *columns)
 
 
 class LateEvents(TableJob):
-    """Finds the events whose hour was closed by an earlier arrival. Fails on a batch that is out of order.
+    """Finds the events whose hour was closed by an earlier arrival. Batches must come in order of ``seq``.
 
     Spark's watermark moves only between batches. The ``frontier`` here moves with every event, so
     the result does not depend on how the stream is cut.
@@ -75,7 +86,6 @@ class LateEvents(TableJob):
     def __init__(self, spark: SparkSession, storage: str | None = None, lateness: timedelta = ALLOWED_LATENESS):
         super().__init__(spark, storage)
         self.lateness = lateness
-        self.order = ArrivalOrder(spark, f"{self.storage}/late_events_order")
         self.clock = EventClock(spark, f"{self.storage}/late_events_clock")
         self.late = BatchTable(spark, f"{self.storage}/late_events").create(
             "seq bigint, domain string, event_time timestamp, time_start timestamp, frontier timestamp"
@@ -87,7 +97,6 @@ class LateEvents(TableJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Find the late events from when each hour closed, so that only they are sorted to get their frontier."""
-        self.order.check(batch, batch_id)
         clock = self.clock.time(before=batch_id)
         # Of the events at one instant, only the first to arrive can close an hour or move the frontier.
         firsts = cut_lineage(batch.groupBy("event_time").agg(F.min("seq").alias("seq")))

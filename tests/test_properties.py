@@ -71,9 +71,10 @@ def test_any_event_survives_the_flat_topic(spark, rows):
 @settings(a_few_examples, max_examples=2)
 @given(rows=EVENTS)
 def test_closed_hours_equal_the_batch_counts_if_nothing_is_late(spark, tmp_path_factory, rows):
-    folder, rows = tmp_path_factory.mktemp("in-order"), sorted(rows, key=lambda row: row["event_time"])
-    deliver(folder, "page_events", rows[:5])
-    deliver(folder, "page_events", rows[5:])
+    folder = tmp_path_factory.mktemp("nothing-late")
+    rows = [row | {"seq": seq} for seq, row in enumerate(sorted(rows, key=lambda row: row["event_time"]))]
+    deliver(folder, "page_events", rows[1::2])
+    deliver(folder, "page_events", rows[::2])
     closed = stream_closed_hours(spark, str(folder), pace=Pace(files_per_batch=1))
     watermark = rows[-1]["event_time"] - ALLOWED_LATENESS
     counts = tuples(count_by_hour(frame(spark, rows)))
