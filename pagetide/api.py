@@ -46,7 +46,8 @@ class Reports:
 
     def pages_by_user(self, user_id: int, part_size: int = PART_SIZE) -> DataFrame:
         """All pages that one user created, in arrival order."""
-        parts = documents.in_parts(reports.pages_by_user(self._log.read(), user_id), documents.page_entry(), part_size)
+        pages = reports.pages_by_user(self._log.look_up(user_id), user_id)
+        parts = documents.in_parts(pages, documents.page_entry(), part_size)
         return parts.withColumn("user_id", F.lit(user_id)).select("part", documents.user_pages_document(F.col("items")))
 
     def article_count(self, domain: str) -> DataFrame:
@@ -55,7 +56,7 @@ class Reports:
 
     def page_by_id(self, page_id: int, domain: str | None = None) -> DataFrame:
         """The page with this id, or a "Page not found" error."""
-        match = reports.page_by_id(self._keyed.read("page_by_id"), page_id, domain)
+        match = reports.page_by_id(self._keyed.look_up("page_by_id", page_id), page_id, domain)
         answer = match.agg((F.count("*") > 0).alias("found"), *(F.max(name).alias(name) for name in match.columns))
         return answer.select(documents.page_document())
 

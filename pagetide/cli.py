@@ -1,4 +1,4 @@
-"""The command line: ``list``, ``run``, ``ingest``, ``flatten``, ``consume``, ``audit`` and ``report``."""
+"""The command line: ``list``, ``run``, ``ingest``, ``flatten``, ``consume``, ``counts``, ``audit`` and ``report``."""
 
 from __future__ import annotations
 
@@ -14,9 +14,10 @@ from pyspark.sql import SparkSession
 from pagetide.api import Reports
 from pagetide.jobs import all_jobs, purpose
 from pagetide.session import build_session
-from pagetide.sources.captures import stream_capture_files
+from pagetide.sources.captures import stream_capture_lines
 from pagetide.sources.tables import SnapshotTable
 from pagetide.sources.topics import KAFKA_BATCH_RECORDS, FolderTopic, KafkaTopic, Topic
+from pagetide.streaming.counts import StreamCounts
 from pagetide.streaming.pipeline import consume_topic, flatten_topic, run_application
 from pagetide.streaming.runner import Pace
 from pagetide.streaming.store import EventStore
@@ -77,6 +78,10 @@ def _parser() -> argparse.ArgumentParser:
         _add_pace(stage)
         stage.set_defaults(command=command)
 
+    counts = commands.add_parser("counts", help="show what the streams have passed on, skipped or found late")
+    counts.add_argument("--storage", required=True, help="folder of the event store or job")
+    counts.set_defaults(command=_counts)
+
     audit = commands.add_parser("audit", help="check the tables of an event store against its event log")
     audit.add_argument("--storage", required=True, help="folder of the event store")
     audit.set_defaults(command=_audit)
@@ -143,7 +148,7 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _ingest(arguments: argparse.Namespace) -> None:
     spark = build_session(master=arguments.master)
-    captures = stream_capture_files(spark, arguments.captures, arguments.files_per_batch)
+    captures = stream_capture_lines(spark, arguments.captures, arguments.files_per_batch)
     topics = None
     if arguments.kafka:
         topics = _topic(spark, arguments, arguments.raw_topic), _topic(spark, arguments, arguments.flat_topic)
@@ -168,6 +173,10 @@ def _topic(spark: SparkSession, arguments: argparse.Namespace, name: str) -> Top
     return FolderTopic.existing(spark, name, arguments.files_per_batch)
 
 
+def _counts(arguments: argparse.Namespace) -> None:
+    StreamCounts(build_session(master=arguments.master), arguments.storage).totals().orderBy("stage", "metric").show()
+
+
 def _audit(arguments: argparse.Namespace) -> None:
     EventStore(build_session(master=arguments.master), arguments.storage).audit().show()
 

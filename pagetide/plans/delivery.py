@@ -80,6 +80,26 @@ def group_copies(events: DataFrame) -> DataFrame:
     return repeated.select("first_seq", "last_seq", "domain", "page_id", "event_time", "copies", "spread_ms")
 
 
+def stale_user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the users whose stored row a late or redelivered event set back to an older page, with the newer one."""
+    return find_stale_users(read_table(spark, data_dir, "stored_users"), read_events(spark, data_dir))
+
+
+def find_stale_users(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """The users whose last write (``standing_``) is older than their write with the greatest time (``newest_``).
+
+    Of writes with equal times the later is the newer. A stored row comes before all events and has no ``seq``.
+    """
+    writes = events.unionByName(stored.where(F.col("event_time").isNotNull()), allowMissingColumns=True)
+    time, page = F.col("event_time").alias("time"), ("page_id", F.col("page_title").alias("title"))
+    users = writes.groupBy("user_id").agg(
+        F.max(F.struct("seq", time, *page)).alias("standing"), F.max(F.struct(time, "seq", *page)).alias("newest")
+    )
+    fields = [(write, field) for write in ("standing", "newest") for field in ("seq", "time", "page_id", "title")]
+    stale = users.where(F.col("standing.time") < F.col("newest.time"))
+    return stale.select("user_id", *(F.col(write)[field].alias(f"{write}_{field}") for write, field in fields))
+
+
 def timeline_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per domain and day how many pages the timeline tables lose to events at the same instant."""
     return count_overwrites(read_events(spark, data_dir))

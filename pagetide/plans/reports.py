@@ -1,6 +1,7 @@
 """Jobs for the eight reports.
 
-Each returns the report's rows and writes its JSON under ``<storage>/reports/<name>``.
+Each returns the report's rows and writes its JSON under ``<storage>/reports/<name>``. The two hourly
+reports share a rollup under ``storage``, which each call brings up to date from the log's new files.
 """
 
 from __future__ import annotations
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 
 from pagetide.operators.joins import broadcast_if_small, join_within
 from pagetide.operators.ordered import with_position
-from pagetide.plans.tables import store_hourly_counts
-from pagetide.session import cut_lineage, storage_folder
-from pagetide.sources.inputs import read_events, read_requests, read_table
+from pagetide.session import cut_lineage, save_step, storage_folder
+from pagetide.sources.inputs import read_events, read_requests, read_table, stream_events
 from pagetide.sources.tables import SnapshotTable, write_documents, write_lines
+from pagetide.streaming.refresh import DatedRollup
 from pagetide.transforms import documents, reports
 from pagetide.transforms.reports import DEFAULT_REPORT_TIME, RANGE_KEYS, Moment
 from pagetide.transforms.views import PAGES, known_pages
@@ -24,7 +25,7 @@ def report_domain_statistics(
 ) -> DataFrame:
     """Report the pages created per domain in each of the last six finished hours."""
     storage = storage_folder(spark, storage)
-    recent = reports.recent_hours(store_hourly_counts(read_events(spark, data_dir), storage), as_of)
+    recent = reports.recent_hours(DatedRollup(spark, storage).run(stream_events(spark, data_dir)).read(), as_of)
     document = documents.domain_statistics_documents(documents.single_report_hour(spark, as_of), recent)
     _publish(document.select("document"), storage, "domain_statistics")
     return reports.domain_statistics(recent, as_of)
@@ -35,7 +36,7 @@ def report_bot_pages(
 ) -> DataFrame:
     """Report the pages created by bots per domain over the last six finished hours."""
     storage = storage_folder(spark, storage)
-    recent = reports.recent_hours(store_hourly_counts(read_events(spark, data_dir), storage), as_of)
+    recent = reports.recent_hours(DatedRollup(spark, storage).run(stream_events(spark, data_dir)).read(), as_of)
     document = documents.bot_pages_documents(documents.single_report_hour(spark, as_of), recent)
     _publish(document.select("document"), storage, "bot_pages")
     return reports.bot_pages_by_domain(recent, as_of)
@@ -81,7 +82,7 @@ def report_domains(spark: SparkSession, data_dir: str, storage: str | None = Non
 def report_pages_by_user(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """List all pages ever created by each user who was asked for."""
     users = asked_for(read_requests(spark, data_dir, "pages_by_user"), "user_id")
-    pages = reports.pages_of_users(read_events(spark, data_dir), users)
+    pages = save_step(reports.pages_of_users(read_events(spark, data_dir), users))
     _publish(documents.user_pages_documents(users, pages), storage, "pages_by_user")
     return pages
 

@@ -3,6 +3,7 @@
 Each writes under ``storage``, or in a new folder in the shared one. A table is published as a
 whole new version, so a merge that fails or runs twice leaves no partial or double rows. A merge
 starts from the newest version under ``storage``, and from the data folder's table only if there is none.
+Users and pages are stored in ``buckets`` by key, so that after the first merge only new rows are shuffled.
 """
 
 from __future__ import annotations
@@ -12,22 +13,19 @@ from pyspark.sql import functions as F
 
 from pagetide.session import storage_folder
 from pagetide.sources.inputs import read_events, read_table
+from pagetide.sources.layouts import BucketedTable
 from pagetide.sources.tables import SnapshotTable
 from pagetide.sources.topics import as_records
 from pagetide.transforms.events import encode_flat
-from pagetide.transforms.rollups import count_by_hour, pack_hours, unpack_hours, with_listed_statistics
+from pagetide.transforms.rollups import HOUR_KEYS, count_by_hour, pack_hours, unpack_hours, with_listed_statistics
 from pagetide.transforms.views import DOMAIN_TIMELINE, PAGES, TIME_TIMELINE, USERS
 
 
 def hourly_domain_counts(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Count all pages and bot pages per hour and domain, and store the rollup by date."""
-    return store_hourly_counts(read_events(spark, data_dir), storage_folder(spark, storage)).drop("event_date")
-
-
-def store_hourly_counts(events: DataFrame, storage: str) -> DataFrame:
-    """Write the hourly rollup of ``events``, partitioned by ``event_date``, and read it back."""
-    table = SnapshotTable(events.sparkSession, f"{storage}/hourly_rollup", ["event_date"], ["time_start", "domain"])
-    return table.write(count_by_hour(events).withColumn("event_date", F.to_date("time_start")))
+    table = SnapshotTable(spark, f"{storage_folder(spark, storage)}/hourly_rollup", ["event_date"], HOUR_KEYS)
+    counts = count_by_hour(read_events(spark, data_dir))
+    return table.write(counts.withColumn("event_date", F.to_date("time_start"))).drop("event_date")
 
 
 def domain_timeline(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
@@ -40,31 +38,35 @@ def domain_timeline(spark: SparkSession, data_dir: str, storage: str | None = No
     return by_domain
 
 
-def upsert_users(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
+def upsert_users(
+    spark: SparkSession, data_dir: str, storage: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Merge the events into the stored table of each user's last-arrived page."""
-    table = SnapshotTable(spark, f"{storage_folder(spark, storage)}/merged_users", sort_by=USERS.keys)
+    table = BucketedTable(spark, f"{storage_folder(spark, storage)}/merged_users", USERS.keys, buckets)
     stored = table.read_or(read_table(spark, data_dir, "stored_users"))
-    return table.write(merge_users(stored, read_events(spark, data_dir)))
+    return table.write(merge_users(stored, read_events(spark, data_dir), table.buckets))
 
 
-def merge_users(stored: DataFrame, events: DataFrame) -> DataFrame:
+def merge_users(stored: DataFrame, events: DataFrame, buckets: int | None = None) -> DataFrame:
     """The user table after the events. ``action`` is ``updated`` for any stored user who had one."""
     action = F.when(F.col("stored").isNull(), "inserted").when(F.col("written"), "updated").otherwise("kept")
-    return USERS.upsert(stored, events).select(*USERS.columns, action.alias("action"))
+    return USERS.upsert(stored, events, buckets).select(*USERS.columns, action.alias("action"))
 
 
-def upsert_page_catalog(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
+def upsert_page_catalog(
+    spark: SparkSession, data_dir: str, storage: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Merge the events into the stored page catalogue, keeping each page's last title."""
-    table = SnapshotTable(spark, f"{storage_folder(spark, storage)}/merged_pages", sort_by=PAGES.keys)
+    table = BucketedTable(spark, f"{storage_folder(spark, storage)}/merged_pages", PAGES.keys, buckets)
     stored = table.read_or(read_table(spark, data_dir, "stored_pages"))
-    return table.write(merge_pages(stored, read_events(spark, data_dir)))
+    return table.write(merge_pages(stored, read_events(spark, data_dir), table.buckets))
 
 
-def merge_pages(stored: DataFrame, events: DataFrame) -> DataFrame:
+def merge_pages(stored: DataFrame, events: DataFrame, buckets: int | None = None) -> DataFrame:
     """The catalogue after the events. ``action`` is ``updated`` only if the title changed."""
     same_title = F.col("page_title").eqNullSafe(F.col("stored.page_title"))
     action = F.when(F.col("stored").isNull(), "inserted").when(same_title, "kept").otherwise("updated")
-    return PAGES.upsert(stored, events).select(*PAGES.columns, action.alias("action"))
+    return PAGES.upsert(stored, events, buckets).select(*PAGES.columns, action.alias("action"))
 
 
 def upsert_hourly_stats(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:

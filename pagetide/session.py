@@ -28,6 +28,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split the hot partition of a join even if the next operator then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A bucket that is one sorted file is merged without being sorted again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
 
 

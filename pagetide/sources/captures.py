@@ -1,4 +1,8 @@
-"""Feed captures kept as text files, one per connection, as ``curl`` or any feed recorder writes them."""
+"""Feed captures kept as text files, one per connection, as ``curl`` or any feed recorder writes them.
+
+Files are read line by line, so Spark splits a long capture over several tasks. Blank lines cannot
+serve as the separator: they end in LF or CRLF, and a run of them could be cut in two ways.
+"""
 
 from __future__ import annotations
 
@@ -6,23 +10,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.session import configure
+from pagetide.sources.files import Folder
 from pagetide.sources.inputs import file_stream_reader
 
 # Ids of files with the same modification time are told apart by this many values of a name hash.
 _NAME_BUCKETS = 2**20
 
 
-def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files under ``path`` as ``capture_id``, ``opened_at`` and ``body``. Newer files get greater ids."""
-    return _as_captures(configure(spark).read.text(path, wholetext=True))
+def read_capture_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files under ``path``, as ``join_frames`` takes them. Newer files get a greater ``capture_id``."""
+    return _as_lines(configure(spark).read.text(path, lineSep="\n"))
 
 
-def stream_capture_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_capture_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The same as a stream. A file is read once, so move it into ``path`` only when it is complete."""
-    return _as_captures(file_stream_reader(spark, files_per_batch).text(path, wholetext=True))
-
-
-def _as_captures(files: DataFrame) -> DataFrame:
-    modified = F.col("_metadata.file_modification_time")
-    capture_id = F.unix_millis(modified) * _NAME_BUCKETS + F.pmod(F.xxhash64("_metadata.file_name"), _NAME_BUCKETS)
-    return files.select(capture_id.alias("capture_id"), modified.alias("opened_at"), F.col("value").alias("body"))
+    return _as_lines(file_stream_reader(spark, files_per_batch).text(Folder(spark, path).address(), lineSep="\n"))
+
+
+def _as_lines(text: DataFrame) -> DataFrame:
+    name_hash = F.xxhash64("_metadata.file_name")
+    capture_id = F.unix_millis("_metadata.file_modification_time") * _NAME_BUCKETS + F.pmod(name_hash, _NAME_BUCKETS)
+    line = F.col("value")
+    return text.select(
+        capture_id.alias("capture_id"),
+        name_hash.alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
+    )

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -80,6 +81,12 @@ class Folder:
             stream.close()
         self.publish(draft, name)
 
+    def add_folder(self, name: str, write: Callable[[str], None]) -> None:
+        """Add a folder, which appears whole or not at all. ``write`` makes it at the path that it is given."""
+        draft = self.draft_name()
+        write(self.child(draft))
+        self.publish(draft, name)
+
     @staticmethod
     def draft_name() -> str:
         """A fresh name for work in progress. Spark's readers skip names with a leading underscore."""

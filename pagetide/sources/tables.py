@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,7 +72,9 @@ class _StoredTable:
         return self.spark.range(1).select(*nulls).limit(0)
 
     def _publish(self, rows: DataFrame, name: str) -> None:
-        rows = rows.select(*self.schema.names)
+        self.folder.add_folder(name, partial(self._write, rows.select(*self.schema.names)))
+
+    def _write(self, rows: DataFrame, path: str) -> None:
         if self.partition_by:
             # Gathers each partition's rows into full-sized files, and splits the busy ones.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -80,9 +83,7 @@ class _StoredTable:
         writer = rows.write.partitionBy(*self.partition_by).option("parquet.bloom.filter.adaptive.enabled", True)
         for column in self.lookup_by:
             writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True)
-        draft = self.folder.draft_name()
-        writer.parquet(self.folder.child(draft))
-        self.folder.publish(draft, name)
+        writer.parquet(path)
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
         if not names:
@@ -101,22 +102,26 @@ class SnapshotTable(_StoredTable):
         """
         self.create(rows.schema)
         if version is None:
-            version = max(_numbered(self.folder, "version"), default=-1) + 1
+            version = max(self.versions(), default=-1) + 1
         if not self.folder.has(f"version={version}"):
             self._publish(rows, f"version={version}")
         return self._scan([f"version={version}"])
 
     def read(self) -> DataFrame:
         """The newest version; empty if none was written."""
-        return self._scan([f"version={version}" for version in _numbered(self.folder, "version")[-1:]])
+        return self._scan([f"version={version}" for version in self.versions()[-1:]])
+
+    def versions(self) -> list[int]:
+        """The published versions, rising."""
+        return _numbered(self.folder, "version")
 
     def read_or(self, initial: DataFrame) -> DataFrame:
         """The newest version in the columns of ``initial``, or ``initial`` itself if none was written."""
-        return self.read().select(*initial.columns) if _numbered(self.folder, "version") else initial
+        return self.read().select(*initial.columns) if self.versions() else initial
 
     def superseded(self) -> list[str]:
         """The folders of older versions, which a retention job may drop."""
-        return [self.folder.child(f"version={version}") for version in _numbered(self.folder, "version")[:-1]]
+        return [self.folder.child(f"version={version}") for version in self.versions()[:-1]]
 
 
 class BatchTable(_StoredTable):
@@ -220,9 +225,8 @@ def write_documents(documents: DataFrame, path: str) -> str:
 def write_lines(lines: DataFrame, path: str) -> str:
     """Publish a single text column in a new ``version=N`` folder; return that folder."""
     folder = Folder(lines.sparkSession, path)
-    draft, name = folder.draft_name(), f"version={max(_numbered(folder, 'version'), default=-1) + 1}"
-    lines.write.text(folder.child(draft))
-    folder.publish(draft, name)
+    name = f"version={max(_numbered(folder, 'version'), default=-1) + 1}"
+    folder.add_folder(name, lines.write.text)
     return folder.child(name)
 
 

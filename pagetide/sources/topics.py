@@ -1,7 +1,7 @@
 """Topics: unkeyed streams of UTF-8 JSON records.
 
-A record has a ``payload`` and a ``seq`` that gives its order of arrival. ``seq`` can be of any
-orderable type. Jobs take either kind of topic, so they run with or without a broker.
+A record has a ``payload`` and a ``seq`` that gives its order of arrival. ``seq`` is an integer, a
+time or a struct of those. Jobs take either kind of topic, so they run with or without a broker.
 """
 
 from __future__ import annotations
@@ -22,24 +22,48 @@ from pagetide.sources.inputs import stream_parquet
 # The most records that one batch takes from Kafka, unless a topic is given another bound.
 KAFKA_BATCH_RECORDS = 10_000_000
 
+_IDENTITY_FILE = "_topic_id"
+
 
 class Topic(Protocol):
     """What the pipeline needs of a topic."""
 
-    @property
-    def key(self) -> str:
-        """A short name for the topic's address, under which a reader saves its progress."""
+    def address(self, spark: SparkSession) -> str:
+        """Where the topic is, in a form that does not depend on how the caller spelt it."""
+
+    def identity(self, spark: SparkSession) -> str:
+        """A short name that stays with the topic, under which every reader saves its progress."""
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All records from the earliest on, carrying on past lost ones."""
 
+    def claim(self, spark: SparkSession, checkpoint: str) -> None:
+        """Get ready for the stream with this checkpoint to write."""
+
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """A writer that publishes a stream of records with a null key."""
 
+    def publish(self, records: DataFrame, batch_id: int) -> None:
+        """Publish one batch, for a stream that has other outputs too."""
+
+
+def subscribe(spark: SparkSession, topic: Topic, storage: str) -> str:
+    """The topic's identity, after noting in ``storage`` where it is read from.
+
+    Spark knows the files that it has read by their paths. A topic that was moved or copied would
+    therefore be read a second time, so it is refused.
+    """
+    known, identity, address = Folder(spark, f"{storage}/topics"), topic.identity(spark), topic.address(spark)
+    if not known.has(identity):
+        known.add_text(identity, address)
+    if (former := known.read_text(identity)) != address:
+        raise ValueError(f"{storage} already follows this topic at {former}; reading {address} would repeat it.")
+    return identity
+
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A Parquet folder that stands in for a topic. Streams write each record exactly once."""
+    """A Parquet folder that stands in for a topic. Its one writer publishes each record exactly once."""
 
     path: str
     seq_type: str = "bigint"
@@ -48,30 +72,50 @@ class FolderTopic:
     @classmethod
     def existing(cls, spark: SparkSession, path: str, files_per_batch: int | None = None) -> FolderTopic:
         """The topic at ``path``, with the type of ``seq`` that its writer chose."""
-        return cls(path, dict(configure(spark).read.parquet(path).dtypes)["seq"], files_per_batch)
-
-    @property
-    def key(self) -> str:
-        """A short name for the path, under which a reader saves its progress."""
-        return _short_name(self.path.rstrip("/"))
+        types = dict(configure(spark).read.parquet(path, recursiveFileLookup=True).dtypes)
+        return cls(path, types["seq"], files_per_batch)
 
     @property
     def schema(self) -> str:
-        """The schema of the stored records."""
-        return f"seq {self.seq_type}, record_key binary, payload binary"
+        """The schema of the records. Only a recording of a broker's topic has the three columns after ``seq``."""
+        position = "partition_no int, offset_no bigint, broker_time timestamp"
+        return f"seq {self.seq_type}, {position}, record_key binary, payload binary"
+
+    def address(self, spark: SparkSession) -> str:
+        """The absolute path, with links followed."""
+        return Folder(spark, self.path).address()
+
+    def identity(self, spark: SparkSession) -> str:
+        """The name that its writer stored in the folder. Readers write nothing there, and else go by the address."""
+        folder = Folder(spark, self.path)
+        return folder.read_text(_IDENTITY_FILE) if folder.has(_IDENTITY_FILE) else _short_name(folder.address())
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """All records from the earliest on. The folder need not exist yet."""
-        Folder(spark, self.path).create()
-        return stream_parquet(spark, self.path, self.schema, self.files_per_batch)
+        """All records from the earliest on. The folder exists once a writer has claimed it."""
+        return stream_parquet(spark, self.path, self.schema, self.files_per_batch, nested=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records published so far."""
-        return configure(spark).read.schema(self.schema).parquet(self.path)
+        return configure(spark).read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+
+    def claim(self, spark: SparkSession, checkpoint: str) -> None:
+        """Store the identity. A second writer is refused, because its batches would be taken for repeats."""
+        folder, progress = Folder(spark, self.path), Folder(spark, checkpoint)
+        if not progress.exists() and folder.names():
+            raise ValueError(f"{self.path} already has another writer; choose a new folder.")
+        progress.create()
+        if not folder.has(_IDENTITY_FILE):
+            folder.add_text(_IDENTITY_FILE, self.identity(spark))
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """A writer that appends records and keeps their ``seq``."""
-        return as_records(records).writeStream.format("parquet").option("path", self.path)
+        return as_records(records).writeStream.format("parquet").option("path", self.address(records.sparkSession))
+
+    def publish(self, records: DataFrame, batch_id: int) -> None:
+        """Add a batch as a subfolder that appears whole. Publishing it again changes nothing."""
+        folder = Folder(records.sparkSession, self.path)
+        if not folder.has(name := f"batch-{batch_id}"):
+            folder.add_folder(name, as_records(records).write.parquet)
 
 
 @dataclass(frozen=True)
@@ -83,10 +127,13 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     records_per_batch: int = KAFKA_BATCH_RECORDS
 
-    @property
-    def key(self) -> str:
-        """A short name for the topic, which stays the same when the brokers change."""
-        return _short_name(f"kafka:{self.name}")
+    def address(self, spark: SparkSession) -> str:
+        """The topic's name, which stays the same when the brokers change."""
+        return f"kafka:{self.name}"
+
+    def identity(self, spark: SparkSession) -> str:
+        """A short form of the address."""
+        return _short_name(self.address(spark))
 
     def read_options(self) -> dict[str, str]:
         """The source's options: start at the earliest offset and carry on past lost ones."""
@@ -107,10 +154,17 @@ class KafkaTopic:
         """All records from the earliest on."""
         return from_kafka(configure(spark).readStream.format("kafka").options(**self.read_options()).load())
 
+    def claim(self, spark: SparkSession, checkpoint: str) -> None:
+        """Nothing to do: a broker takes any number of writers."""
+
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """A writer that publishes records with a null key."""
         return to_kafka(records).writeStream.format("kafka").options(**self.write_options())
 
+    def publish(self, records: DataFrame, batch_id: int) -> None:
+        """Send a batch. A replayed one is sent again."""
+        to_kafka(records).write.format("kafka").options(**self.write_options()).save()
+
 
 def as_records(rows: DataFrame) -> DataFrame:
     """Rows with a ``seq`` and a text ``payload`` as unkeyed UTF-8 records."""

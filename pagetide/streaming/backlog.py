@@ -57,9 +57,7 @@ class Backlog(TableJob):
         if self.folder.has(staged):
             self.drain(released)
         else:
-            draft = self.folder.draft_name()
-            self._cut(batch, batch_id).write.partitionBy(_RANGE).parquet(self.folder.child(draft))
-            self.folder.publish(draft, staged)
+            self.folder.add_folder(staged, self._cut(batch, batch_id).write.partitionBy(_RANGE).parquet)
         for number in sorted(int(name.rpartition("=")[2]) for name in self.folder.matching(f"{staged}/{_RANGE}=*")):
             self.folder.publish(f"{staged}/{_RANGE}={number}", f"released/{batch_id}-{number}")
             self.drain(released)

@@ -16,18 +16,16 @@ from pagetide.operators.joins import narrow_to
 from pagetide.operators.keyed import earliest_by_key, sum_by_key
 from pagetide.schemas import EVENT_COLUMNS
 from pagetide.session import cut_lineage
-from pagetide.sources.inputs import read_table, stream_events, stream_table
+from pagetide.sources.files import Folder
+from pagetide.sources.inputs import read_table, stream_events, stream_parquet, stream_table
 from pagetide.sources.tables import RunningTotals
-from pagetide.streaming.runner import DRAIN, Pace, TableJob
+from pagetide.streaming.runner import DRAIN, Pace, TableJob, wait_for
 from pagetide.streaming.store import EventLog
 from pagetide.transforms.views import PAGES
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# As good as no limit on the files of a batch.
-_ALL_FILES = 2**31 - 1
-
 
 def stream_drop_redeliveries(
     spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN
@@ -98,49 +96,57 @@ def stream_article_counts(
     spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
     """Keep every domain's count of distinct pages current on the stream, starting from the stored catalogue."""
-    catalogue = stream_table(spark, data_dir, "stored_pages", _ALL_FILES).select(*PAGES.keys)
-    events = stream_events(spark, data_dir, pace.files_per_batch).select(*PAGES.keys)
-    job = ArticleCounts(spark, storage, read_table(spark, data_dir, "stored_pages"))
-    return job.run(catalogue.union(events), pace).read()
+    job = ArticleCounts(spark, storage, stream_table(spark, data_dir, "stored_pages", pace.files_per_batch))
+    return job.run(stream_events(spark, data_dir, pace.files_per_batch), pace).read()
 
 
 class ArticleCounts(TableJob):
-    """Counts the distinct pages of a stream whose first batch also brings all of ``stored_pages``.
+    """Counts each domain's distinct pages. The known ones are Spark's deduplication state, so a batch reads no history.
 
-    The known pages are Spark's deduplication state, kept on disk, so a batch reads no history.
+    The stream of the ``catalogue`` gives the initial state. It is loaded before any event, in
+    bounded batches of its own, so a failure costs one of those and not the whole catalogue.
     """
 
     name = "article_counts"
 
-    def __init__(self, spark: SparkSession, storage: str | None, stored_pages: DataFrame):
+    def __init__(self, spark: SparkSession, storage: str | None, catalogue: DataFrame):
         super().__init__(spark, storage)
-        self.stored_pages = stored_pages
+        self.catalogue = catalogue.select(*PAGES.keys)
         self.counts = RunningTotals(spark, f"{self.storage}/article_counts", merge=partial(sum_by_key, keys=["domain"]))
         self.counts.create("domain string, stored_count bigint, new_pages bigint")
 
     def start(self, stream: DataFrame, pace: Pace = DRAIN):
-        """Follow the pages. A stream keeps the settings that it was started with."""
-        previous = self.spark.conf.get(_STATE_STORE)
-        self.spark.conf.set(_STATE_STORE, _ON_DISK)
-        try:
-            return super().start(stream.dropDuplicates(list(PAGES.keys)), pace)
-        finally:
-            self.spark.conf.set(_STATE_STORE, previous)
+        """Load what is left of the catalogue, then follow the events."""
+        loading = Folder(self.spark, f"{self.storage}/article_counts_loading")
+        if not loading.has("_done"):
+            # A checkpoint needs the same sources in every run, so a folder without data stands in for the events.
+            loading.create()
+            wait_for(self._start(stream_parquet(self.spark, loading.path, self.catalogue.schema), DRAIN))
+            loading.add_text("_done", "")
+        return self._start(stream.select(*PAGES.keys), pace)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Add each domain's pages that were not seen before. In the first batch, the stored ones are not new."""
-        none_stored = F.lit(0).cast("bigint").alias("stored_count")
-        counts = batch.groupBy("domain").agg(none_stored, F.count("*").alias("new_pages"))
-        if batch_id == 0:
-            stored = self.stored_pages.groupBy("domain").agg(F.count("*"), -F.count_distinct("page_id"))
-            counts = sum_by_key(counts.union(stored), ["domain"])
-        # Spark saves its state only as the batch is computed, which a replayed append would skip.
-        self.counts.append(cut_lineage(counts), batch_id)
+        """Add each domain's pages that were not seen before."""
+        kinds = {"stored_count": F.col("is_stored"), "new_pages": ~F.col("is_stored")}
+        # Spark saves its state only as the batch is computed, which counting does even on a replay.
+        with self.counting(batch, batch_id, **kinds) as pages:
+            counts = pages.groupBy("domain").agg(*(F.count_if(kind).alias(name) for name, kind in kinds.items()))
+            self.counts.append(counts, batch_id)
 
     def read(self) -> DataFrame:
         """Each domain's stored, new and total pages."""
         return self.counts.read().withColumn("article_count", F.col("stored_count") + F.col("new_pages"))
 
+    def _start(self, pages: DataFrame, pace: Pace):
+        """A stream keeps the settings that it was started with, so its state stays on disk."""
+        both = self.catalogue.withColumn("is_stored", F.lit(True)).union(pages.withColumn("is_stored", F.lit(False)))
+        previous = self.spark.conf.get(_STATE_STORE)
+        self.spark.conf.set(_STATE_STORE, _ON_DISK)
+        try:
+            return super().start(both.dropDuplicates(list(PAGES.keys)), pace)
+        finally:
+            self.spark.conf.set(_STATE_STORE, previous)
+
 
 def _first_copies(events: DataFrame) -> DataFrame:
     return events.groupBy(*(name for name in events.columns if name != "seq")).agg(F.min("seq").alias("seq"))

@@ -2,12 +2,13 @@
 
 The ``start_`` functions run one stage between any streams and topics, and ``flatten_topic`` and
 ``consume_topic`` run one alone. The jobs below them run stages over a data folder, with folders under
-``storage`` standing in for the topics. Every stage has its own checkpoint, so a job that is run
-again on the same storage takes only new input.
+``storage`` standing in for the topics. A stage's checkpoint is named after the identity of its
+topics, so whichever command runs it again on the same storage takes only new input.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,67 +19,68 @@ from pagetide.functions.times import instant
 from pagetide.operators.keyed import sum_by_key
 from pagetide.schemas import EVENT_COLUMNS
 from pagetide.session import storage_folder
-from pagetide.sources.files import Folder
 from pagetide.sources.inputs import read_table, stream_events, stream_table
 from pagetide.sources.tables import SnapshotTable
-from pagetide.sources.topics import FolderTopic, Topic
+from pagetide.sources.topics import FolderTopic, Topic, subscribe
+from pagetide.streaming.counts import StreamCounts, observed
 from pagetide.streaming.history import newest_time
+from pagetide.streaming.publisher import Publisher
 from pagetide.streaming.runner import DRAIN, Pace, TableJob, run_stages, start, wait_for
-from pagetide.streaming.store import Consumer, EventLog, EventStore, HourlyCounts, HourlyStats, KeyedTables
+from pagetide.streaming.store import (
+    ADOPTED_TABLES,
+    Consumer,
+    EventLog,
+    EventStore,
+    HourlyCounts,
+    HourlyStats,
+    KeyedTables,
+    StorePart,
+)
 from pagetide.transforms import reports
-from pagetide.transforms.events import decode_flat, decode_raw, encode_flat, valid_events
-from pagetide.transforms.feed import FEED_SEQ_TYPE, drop_malformed, feed_messages
+from pagetide.transforms.arrival import with_topic_seq
+from pagetide.transforms.events import decode_flat, decode_raw, encode_flat
+from pagetide.transforms.feed import FEED_SEQ_TYPE, feed_messages
 from pagetide.transforms.reports import DEFAULT_REPORT_TIME, Moment
 from pagetide.transforms.rollups import HOUR_KEYS, repair_hours, with_listed_statistics
 
-# The input table that each keyed table can start from.
-ADOPTED_TABLES = {"users": "stored_users", "page_by_id": "stored_pages", "domains": "stored_domains"}
-
 # Where the restart drill stops its first run, unless it is given another arrival time.
 DEFAULT_STOP_TIME = datetime(2024, 1, 24, 12, 30, tzinfo=timezone.utc)
 
 
-def start_publishing(captures: DataFrame, raw_topic: Topic, storage: str, pace: Pace = DRAIN) -> StreamingQuery:
-    """Publish every JSON message of a stream of feed captures, whole and unkeyed."""
-    return start(raw_topic.writer(drop_malformed(feed_messages(captures))), f"{storage}/checkpoints/publish", pace)
-
-
-def start_flattening(records: DataFrame, flat_topic: Topic, storage: str, pace: Pace = DRAIN) -> StreamingQuery:
+def start_flattening(spark: SparkSession, raw: Topic, flat: Topic, storage: str, pace: Pace = DRAIN) -> StreamingQuery:
     """Publish each raw record as a flat one. Nothing is dropped; the consumer judges validity."""
-    return start(flat_topic.writer(encode_flat(decode_raw(records))), f"{storage}/checkpoints/flatten", pace)
+    name = f"flatten-{subscribe(spark, raw, storage)}-{flat.identity(spark)}"
+    flat.claim(spark, checkpoint := f"{storage}/checkpoints/{name}")
+    is_complete = F.col("reason").isNull()
+    decoded = observed(decode_raw(raw.stream(spark)), name, complete=is_complete, incomplete=~is_complete)
+    return start(flat.writer(encode_flat(decoded)), checkpoint, pace)
 
 
 def start_consuming(
-    records: DataFrame, storage: str, pace: Pace = DRAIN, adopt_from: str | None = None, source: str | None = None
+    spark: SparkSession, flat: Topic, storage: str, pace: Pace = DRAIN, adopt_from: str | None = None
 ) -> StreamingQuery:
     """Write flat records to every part of the event store.
 
     A new store can start from the ``stored_`` tables of an earlier system, in the data folder ``adopt_from``.
     """
-    spark = records.sparkSession
-    store = EventStore(spark, storage)
+    store, records = EventStore(spark, storage), flat.stream(spark)
+    consumer = Consumer(spark, storage, decode_flat, store.parts, subscribe(spark, flat, storage))
     if adopt_from is not None:
-        for part in store.parts:
-            part.create(valid_events(decode_flat(records)))
-        for name, source in ADOPTED_TABLES.items():
-            store.keyed.adopt(name, read_table(spark, adopt_from, source))
+        consumer.create(records)
+        for name, table in ADOPTED_TABLES.items():
+            store.keyed.adopt(name, read_table(spark, adopt_from, table))
         store.hourly.adopt(repair_hours(read_table(spark, adopt_from, "stored_hours")))
-    return Consumer(spark, storage, decode_flat, store.parts, source).start(records, pace)
+    return consumer.start(records, pace)
 
 
 def flatten_topic(spark: SparkSession, raw: Topic, flat: Topic, storage: str, pace: Pace = DRAIN) -> None:
     """Run the flattening stage alone. Its progress on this pair of topics is saved under ``storage``."""
-    progress = f"{storage}/flattening/{raw.key}-{flat.key}"
-    # A folder knows its batches by number, and would take those of a second writer for repeats.
-    if isinstance(flat, FolderTopic) and Folder(spark, flat.path).names() and not Folder(spark, progress).names():
-        raise ValueError(f"{flat.path} already has another writer; choose a new folder.")
-    Folder(spark, f"{progress}/checkpoints").create()
-    wait_for(start_flattening(raw.stream(spark), flat, progress, pace))
+    wait_for(start_flattening(spark, raw, flat, storage, pace), counts=StreamCounts(spark, storage))
 
 
 def consume_topic(spark: SparkSession, flat: Topic, storage: str, pace: Pace = DRAIN) -> None:
     """Run the consumer alone. A store can take several topics in turn, and remembers its progress on each."""
-    wait_for(start_consuming(flat.stream(spark), storage, pace, source=flat.key))
+    wait_for(start_consuming(spark, flat, storage, pace))
 
 
 def run_application(
@@ -97,9 +99,10 @@ def run_application(
     raw, flat = topics or folders
     run_stages(
         pace,
-        lambda: start_publishing(captures, raw, storage, pace),
-        lambda: start_flattening(raw.stream(spark), flat, storage, pace),
-        lambda: start_consuming(flat.stream(spark), storage, pace, adopt_from),
+        lambda: Publisher(spark, storage, raw).start(captures, pace),
+        lambda: start_flattening(spark, raw, flat, storage, pace),
+        lambda: start_consuming(spark, flat, storage, pace, adopt_from),
+        counts=StreamCounts(spark, storage),
     )
 
 
@@ -107,18 +110,26 @@ def publish_feed_messages(
     spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
     """Read captured feeds and publish every JSON message to the raw topic."""
-    storage = storage_folder(spark, storage)
-    topic = FolderTopic(f"{storage}/raw_topic", FEED_SEQ_TYPE)
-    captures = stream_table(spark, data_dir, "feed_captures", pace.files_per_batch)
-    wait_for(start_publishing(captures, topic, storage, pace))
+    topic, _ = _publish_captures(spark, data_dir, storage, pace)
     return topic.read(spark).select("seq.*", F.col("payload").cast("string"))
 
 
+def stream_producer_log(
+    spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN
+) -> DataFrame:
+    """Publish the feed and list every message as sent or skipped, so that none vanishes unnoticed.
+
+    The stored log also has the ``reason`` for each skipped one.
+    """
+    _, publisher = _publish_captures(spark, data_dir, storage, pace)
+    return publisher.log.read().drop("reason")
+
+
 def flatten_raw_topic(spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN) -> DataFrame:
     """Stream raw nested records into flat seven-field records, and return those as read from the flat topic."""
     storage = storage_folder(spark, storage)
     topic = FolderTopic(f"{storage}/flat_topic")
-    wait_for(start_flattening(stream_table(spark, data_dir, "raw_topic", pace.files_per_batch), topic, storage, pace))
+    flatten_topic(spark, _recorded(data_dir, "raw_topic", pace), topic, storage, pace)
     return decode_flat(topic.read(spark)).select("seq", *EVENT_COLUMNS)
 
 
@@ -128,8 +139,22 @@ def consume_into_keyed_tables(
     """Consume the flat topic and upsert every valid event into the five keyed tables."""
     storage = storage_folder(spark, storage)
     tables = KeyedTables(spark, storage)
-    records = stream_table(spark, data_dir, "flat_topic", pace.files_per_batch)
-    Consumer(spark, storage, decode_flat, [tables]).run(records, pace)
+    wait_for(_start_filling(spark, _recorded(data_dir, "flat_topic", pace), decode_flat, [tables], storage, pace))
+    return tables.read_all()
+
+
+def consume_topics_in_turn(
+    spark: SparkSession, data_dir: str, storage: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Switch a store from the flat topic to the flattened raw one, and list the keyed rows that stand afterwards.
+
+    The topics number their records independently. Where both write a key, the second wins.
+    """
+    storage, pace = storage_folder(spark, storage), Pace(files_per_batch=files_per_batch)
+    tables, second = KeyedTables(spark, storage), FolderTopic(f"{storage}/flat_topic", files_per_batch=files_per_batch)
+    flatten_topic(spark, _recorded(data_dir, "raw_topic", pace), second, storage)
+    for topic in (_recorded(data_dir, "flat_topic", pace), second):
+        wait_for(_start_filling(spark, topic, decode_flat, [tables], storage, pace))
     return tables.read_all()
 
 
@@ -139,8 +164,7 @@ def consume_into_hourly_stats(
     """Consume the flat topic and store each finished hour's per-domain counts of everyone and of bots."""
     storage = storage_folder(spark, storage)
     stats = HourlyStats(spark, storage)
-    records = stream_table(spark, data_dir, "flat_topic", pace.files_per_batch)
-    Consumer(spark, storage, decode_flat, [stats]).run(records, pace)
+    wait_for(_start_filling(spark, _recorded(data_dir, "flat_topic", pace), decode_flat, [stats], storage, pace))
     return with_listed_statistics(stats.read())
 
 
@@ -148,9 +172,8 @@ def ingest_event_log(spark: SparkSession, data_dir: str, storage: str | None = N
     """Parse and validate the raw topic into the dated event log, with bad records quarantined."""
     storage = storage_folder(spark, storage)
     log = EventLog(spark, storage)
-    records = stream_table(spark, data_dir, "raw_topic", pace.files_per_batch)
-    Consumer(spark, storage, decode_raw, [log]).run(records, pace)
-    return log.read()
+    wait_for(_start_filling(spark, _recorded(data_dir, "raw_topic", pace), decode_raw, [log], storage, pace))
+    return with_topic_seq(log.read())
 
 
 def adopt_stored_tables(
@@ -161,11 +184,19 @@ def adopt_stored_tables(
     The stored rollup is repaired on the way, so the hourly reports reach back before the change.
     """
     storage = storage_folder(spark, storage)
-    records = stream_table(spark, data_dir, "flat_topic", pace.files_per_batch)
-    wait_for(start_consuming(records, storage, pace, adopt_from=data_dir))
+    wait_for(start_consuming(spark, _recorded(data_dir, "flat_topic", pace), storage, pace, adopt_from=data_dir))
     return KeyedTables(spark, storage).read_all()
 
 
+def feed_to_stream_counts(
+    spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN
+) -> DataFrame:
+    """Run all three streams and add up what each reported as it ran, to see at which stage records drop out."""
+    storage = storage_folder(spark, storage)
+    run_application(stream_table(spark, data_dir, "feed_captures", pace.files_per_batch), storage, pace)
+    return StreamCounts(spark, storage).totals().where(F.col("count") > 0)
+
+
 def feed_to_audited_store(
     spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
@@ -201,11 +232,11 @@ def raw_topic_to_top_users(
     storage = storage_folder(spark, storage)
     topic = FolderTopic(f"{storage}/flat_topic", files_per_batch=pace.files_per_batch)
     log = EventLog(spark, storage)
-    records = stream_table(spark, data_dir, "raw_topic", pace.files_per_batch)
     run_stages(
         pace,
-        lambda: start_flattening(records, topic, storage, pace),
-        lambda: Consumer(spark, storage, decode_flat, [log]).start(topic.stream(spark), pace),
+        lambda: start_flattening(spark, _recorded(data_dir, "raw_topic", pace), topic, storage, pace),
+        lambda: _start_filling(spark, topic, decode_flat, [log], storage, pace),
+        counts=StreamCounts(spark, storage),
     )
     return reports.top_users(log.read(), as_of).drop("time_start", "time_end")
 
@@ -271,3 +302,27 @@ def resume_after_stop(
     at_stop = SnapshotTable(spark, f"{storage}/counts_at_stop").write(first_run, version=0)
     final = after.run(events.where(~arrived)).counts.read().join(at_stop, keys, "left")
     return final.select(*keys, F.zeroifnull("count_at_stop").alias("count_at_stop"), "page_count", "bot_count")
+
+
+def _recorded(data_dir: str, name: str, pace: Pace) -> FolderTopic:
+    return FolderTopic(f"{data_dir}/{name}.parquet", files_per_batch=pace.files_per_batch)
+
+
+def _publish_captures(
+    spark: SparkSession, data_dir: str, storage: str | None, pace: Pace
+) -> tuple[FolderTopic, Publisher]:
+    storage = storage_folder(spark, storage)
+    topic = FolderTopic(f"{storage}/raw_topic", FEED_SEQ_TYPE)
+    captures = stream_table(spark, data_dir, "feed_captures", pace.files_per_batch).select("capture_id", "body")
+    return topic, Publisher(spark, storage, topic).run(captures, pace)
+
+
+def _start_filling(
+    spark: SparkSession,
+    topic: Topic,
+    decode: Callable[[DataFrame], DataFrame],
+    parts: Sequence[StorePart],
+    storage: str,
+    pace: Pace,
+) -> StreamingQuery:
+    return Consumer(spark, storage, decode, parts, subscribe(spark, topic, storage)).start(topic.stream(spark), pace)

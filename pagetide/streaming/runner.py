@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pagetide.session import configure, storage_folder
 from pagetide.sources.files import Folder
+from pagetide.streaming.counts import StreamCounts, observed
 
 
 @dataclass(frozen=True)
@@ -41,28 +42,34 @@ def start(writer: DataStreamWriter, checkpoint: str, pace: Pace = DRAIN) -> Stre
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Block until one of the streams ends, stop the others, and raise if one failed."""
+def wait_for(*queries: StreamingQuery, counts: StreamCounts | None = None) -> None:
+    """Block until one of the streams ends, stop the others, and raise if one failed.
+
+    Meanwhile, what the streams observe is reported to ``counts``.
+    """
     try:
-        while not any(query.awaitTermination(1) for query in queries):
-            pass
+        has_ended = False
+        while not has_ended:
+            has_ended = any(query.awaitTermination(1) for query in queries)
+            for query in queries if counts else ():
+                counts.follow(query)
     finally:
         for query in queries:
             query.stop()
 
 
-def run_stages(pace: Pace, *stages: Callable[[], StreamingQuery]) -> None:
+def run_stages(pace: Pace, *stages: Callable[[], StreamingQuery], counts: StreamCounts | None = None) -> None:
     """Run streams that feed each other: side by side if continuous, else each to its end in turn."""
     if not pace.continuous:
         for stage in stages:
-            wait_for(stage())
+            wait_for(stage(), counts=counts)
         return
     with ExitStack() as stack:
         running = []
         for stage in stages:
             running.append(stage())
             stack.callback(running[-1].stop)
-        wait_for(*running)
+        wait_for(*running, counts=counts)
 
 
 class BatchLedger:
@@ -85,6 +92,10 @@ class BatchLedger:
                 return stream
         return None
 
+    def turn(self, stream: str) -> int:
+        """The number of the first batch that the stream wrote, or will write, since another one last did."""
+        return max((number for other, (_, number) in self._last.items() if other != stream), default=-1) + 1
+
     def number(self, stream: str, batch_id: int) -> int:
         """The batch's number in the tables, which a replay gets again."""
         last_id, number = self._last.get(stream, (-1, -1))
@@ -115,6 +126,10 @@ class TableJob(ABC):
         self.spark = configure(spark)
         self.storage = storage_folder(spark, storage)
         self.stream_name = f"{self.name}-{source}" if source else self.name
+        self.checkpoint = f"{self.storage}/checkpoints/{self.stream_name}"
+        self.stream_counts = StreamCounts(spark, self.storage)
+        # Set on each start. It rises whenever another source has written in between.
+        self.turn = 0
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -123,11 +138,27 @@ class TableJob(ABC):
     def start(self, stream: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
         """Start following ``stream``, from where the job last stopped."""
         ledger = BatchLedger(self.spark, self.storage, self.name)
+        self.turn = ledger.turn(self.stream_name)
 
         def process(batch: DataFrame, batch_id: int) -> None:
             self.process(batch, ledger.number(self.stream_name, batch_id))
 
-        return start(stream.writeStream.foreachBatch(process), f"{self.storage}/checkpoints/{self.stream_name}", pace)
+        return start(stream.writeStream.foreachBatch(process), self.checkpoint, pace)
+
+    @contextmanager
+    def counting(self, rows: DataFrame, batch_id: int, **conditions: Column) -> Iterator[DataFrame]:
+        """Cache a batch's rows while they are written, then report how many met each condition.
+
+        They are counted in the one job that fills the cache. Observing the stream itself would count
+        them again for every output. The source bounds the batch, and with it the cache.
+        """
+        observation = Observation()
+        try:
+            observed(rows.persist(), observation, **conditions).write.format("noop").mode("append").save()
+            yield rows
+        finally:
+            rows.unpersist()
+        self.stream_counts.record(self.stream_name, batch_id, observation.get)
 
     def was_interrupted(self) -> bool:
         """Whether this source stopped in the middle of a batch, which it must finish before another may write."""

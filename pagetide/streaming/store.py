@@ -6,11 +6,14 @@ Under one storage folder, the store has up to three parts and a quarantine:
 - ``domain``, ``hour``, ``users``, ``page_by_id`` and ``domains``: the keyed tables;
 - ``hourly_counts`` and ``hourly_domain_stats``: the rollup, as rows and as maps;
 - ``incomplete_hours``: the adopted hours whose counts are only lower bounds.
+
+A store can take several topics in turn. Its ``seq`` starts with that turn, so a later topic's write
+wins a key whatever number its own topic gave it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import timedelta
 from functools import partial, reduce
 from typing import Protocol
@@ -22,15 +25,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pagetide.functions.times import HOUR
 from pagetide.operators.keyed import latest_by_key, sum_by_key
 from pagetide.session import gather, storage_folder
+from pagetide.sources.layouts import LookupTable
 from pagetide.sources.tables import BatchTable, RunningTotals, SnapshotTable
 from pagetide.streaming.history import TouchedHours
 from pagetide.streaming.runner import DRAIN, Pace, TableJob
+from pagetide.transforms.arrival import in_turn
 from pagetide.transforms.events import event_date, rejected_records, valid_events
 from pagetide.transforms.rollups import HOUR_KEYS, count_by_hour, pack_hours
 from pagetide.transforms.views import KEYED_TABLES
 
-# The ids that reports look up one at a time.
-_LOOKUP_IDS = {"user_id", "page_id"}
+# The input table that each keyed table can start from.
+ADOPTED_TABLES = {"users": "stored_users", "page_by_id": "stored_pages", "domains": "stored_domains"}
+
+# The id by which a keyed table is looked up.
+_LOOKUP_IDS = {"users": "user_id", "page_by_id": "page_id"}
 
 
 class StorePart(Protocol):
@@ -46,10 +54,10 @@ class StorePart(Protocol):
 class EventLog:
     """All valid events, redelivered and late ones included, laid out by ``event_date``."""
 
-    def __init__(self, spark: SparkSession, storage: str, name: str = "event_log", **options):
-        """``options`` are further ones of ``BatchTable``."""
+    def __init__(self, spark: SparkSession, storage: str, name: str = "event_log", key: str | None = None, **options):
+        """With a ``key``, the log can be looked up by that id. ``options`` are further ones of ``BatchTable``."""
         layout = {"partition_by": ["event_date"], "sort_by": ["event_time"]}
-        self.table = BatchTable(spark, f"{storage}/{name}", **layout, **options)
+        self.table = _batch_table(spark, f"{storage}/{name}", key, **layout, **options)
 
     def create(self, events: DataFrame) -> None:
         """Create the log unless it exists."""
@@ -63,6 +71,10 @@ class EventLog:
         """The logged events."""
         return self.table.read()
 
+    def look_up(self, value: int) -> DataFrame:
+        """The logged events with this value of the log's ``key``."""
+        return self.table.look_up(value)
+
     def near(self, batch: DataFrame, batch_id: int, reach: timedelta = timedelta(0)) -> DataFrame:
         """The events of earlier batches within ``reach`` of the hours of this one's events."""
         hours = TouchedHours.of(batch, reach) if self.table.has_batches(before=batch_id) else TouchedHours()
@@ -71,32 +83,33 @@ class EventLog:
 
 
 class KeyedTables:
-    """The five last-write-wins tables. A batch stores only the rows that it changes."""
+    """The five last-write-wins tables, or those in ``names``. A batch stores only the rows that it changes."""
 
-    def __init__(self, spark: SparkSession, storage: str):
+    def __init__(self, spark: SparkSession, storage: str, names: Iterable[str] = tuple(KEYED_TABLES)):
         self.spark = spark
         self.tables = {
-            name: BatchTable(
-                spark, f"{storage}/{name}", merge=view.merge, sort_by=view.keys, lookup_by=_LOOKUP_IDS & {*view.keys}
-            )
+            name: _batch_table(spark, f"{storage}/{name}", _LOOKUP_IDS.get(name), merge=view.merge, sort_by=view.keys)
             for name, view in KEYED_TABLES.items()
+            if name in names
         }
 
     def create(self, events: DataFrame) -> None:
         """Create the tables unless they exist."""
-        for name, view in KEYED_TABLES.items():
-            self.tables[name].create(view.latest(events).schema)
+        for name, table in self.tables.items():
+            table.create(KEYED_TABLES[name].latest(events).schema)
 
     def write(self, events: DataFrame, batch_id: int) -> None:
-        """Upsert a batch into all five. The two timelines hold the same rows, so those are reduced once."""
+        """Upsert a batch into all tables. The two timelines hold the same rows, so those are reduced once."""
 
-        def upsert(name: str) -> DataFrame:
-            return self.tables[name].append(KEYED_TABLES[name].latest(events), batch_id)
+        def upsert(names: list[str]) -> None:
+            rows = KEYED_TABLES[names[0]].latest(events)
+            for name in names:
+                rows = self.tables[name].append(rows, batch_id)
 
-        def upsert_timelines() -> None:
-            self.tables["hour"].append(upsert("domain"), batch_id)
-
-        gather(self.spark, upsert_timelines, *(partial(upsert, name) for name in ("users", "page_by_id", "domains")))
+        alike: dict[frozenset, list[str]] = {}
+        for name in self.tables:
+            alike.setdefault(frozenset(KEYED_TABLES[name].keys), []).append(name)
+        gather(self.spark, *(partial(upsert, names) for names in alike.values()))
 
     def adopt(self, name: str, rows: DataFrame) -> None:
         """Take over rows that another writer stored. Any event replaces them."""
@@ -107,6 +120,14 @@ class KeyedTables:
         """The current rows of one table."""
         return self.tables[name].read().select(*KEYED_TABLES[name].columns)
 
+    def look_up(self, name: str, value: int) -> DataFrame:
+        """The current rows of one user in ``users``, or of one page id in ``page_by_id``."""
+        return self.tables[name].look_up(value).select(*KEYED_TABLES[name].columns)
+
+    def writes(self, name: str, before: int) -> DataFrame:
+        """All that the batches ``before`` one wrote to a table, with ``seq`` and not yet merged by key."""
+        return BatchTable(self.spark, self.tables[name].folder.path).read(before)
+
     def read_all(self) -> DataFrame:
         """The rows of all five under their ``table_name``, with null for columns that a table lacks."""
         labelled = (self.read(name).withColumn("table_name", F.lit(name)) for name in KEYED_TABLES)
@@ -182,7 +203,7 @@ class EventStore:
 
     def __init__(self, spark: SparkSession, storage: str):
         storage = storage_folder(spark, storage)
-        self.log = EventLog(spark, storage, lookup_by=["user_id"])
+        self.log = EventLog(spark, storage, key="user_id")
         self.keyed = KeyedTables(spark, storage)
         self.hourly = HourlyStats(spark, storage)
         self.parts: tuple[StorePart, ...] = (self.log, self.keyed, self.hourly)
@@ -198,6 +219,10 @@ class EventStore:
         return reduce(DataFrame.unionByName, (_compare(name, *rows) for name, rows in tables.items()))
 
 
+def _batch_table(spark: SparkSession, path: str, key: str | None, **options) -> BatchTable:
+    return LookupTable(spark, path, key, **options) if key else BatchTable(spark, path, **options)
+
+
 def _compare(name: str, expected: DataFrame, stored: DataFrame) -> DataFrame:
     both = expected.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
     copies = both.groupBy(*expected.columns).agg(
@@ -229,25 +254,23 @@ class Consumer(TableJob):
         self.parts = parts
         self.quarantine = BatchTable(spark, f"{self.storage}/quarantine")
 
+    def create(self, records: DataFrame) -> None:
+        """Create the tables unless they exist. ``records`` only supplies the schema."""
+        decoded = in_turn(self.decode(records), self.turn)
+        self.quarantine.create(rejected_records(decoded).schema)
+        for part in self.parts:
+            part.create(valid_events(decoded))
+
     def start(self, stream: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
         """Create missing tables, then follow a stream of records."""
+        self.create(stream)
         # Only the quarantine needs a payload, so those of valid events are dropped before caching.
         decoded = self.decode(stream).withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-        self.quarantine.create(rejected_records(decoded).schema)
-        events = valid_events(decoded)
-        for part in self.parts:
-            part.create(events)
         return super().start(decoded, pace)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Write a decoded batch to the quarantine, which also fills the cache, then to all parts at once.
-
-        The source bounds the batch, and with it the cache.
-        """
-        batch.persist()
-        try:
-            self.quarantine.append(rejected_records(batch), batch_id)
-            events = valid_events(batch)
-            gather(self.spark, *(partial(part.write, events, batch_id) for part in self.parts))
-        finally:
-            batch.unpersist()
+        """Write a decoded batch to the quarantine and all parts at once."""
+        is_valid = F.col("reason").isNull()
+        with self.counting(in_turn(batch, self.turn), batch_id, stored=is_valid, quarantined=~is_valid) as decoded:
+            writes = [partial(part.write, valid_events(decoded), batch_id) for part in self.parts]
+            gather(self.spark, partial(self.quarantine.append, rejected_records(decoded), batch_id), *writes)

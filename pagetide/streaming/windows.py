@@ -18,6 +18,7 @@ from pagetide.sources.files import Folder
 from pagetide.sources.inputs import SOURCE_FILE, stream_backlog, stream_events
 from pagetide.sources.tables import BatchTable, SnapshotTable
 from pagetide.streaming.backlog import Backlog
+from pagetide.streaming.counts import StreamCounts, observed
 from pagetide.streaming.history import EventClock
 from pagetide.streaming.runner import DRAIN, Pace, TableJob, start, wait_for
 from pagetide.transforms import reports
@@ -40,8 +41,9 @@ def stream_closed_hours(
     table.create()
 
     def close_hours(in_order: DataFrame) -> None:
-        writer = closed_hours(in_order).writeStream.outputMode("append").format("parquet").option("path", table.path)
-        wait_for(start(writer, f"{storage}/checkpoints/closed_hours"))
+        hours = closed_hours(observed(in_order, "closed_hours", events=F.lit(True)))
+        writer = hours.writeStream.outputMode("append").format("parquet").option("path", table.path)
+        wait_for(start(writer, f"{storage}/checkpoints/closed_hours"), counts=StreamCounts(spark, storage))
 
     events = _event_backlog(spark, data_dir, "event_time", "domain", "user_is_bot")
     Backlog(spark, storage, "closed_hours", close_hours).run(events, pace)
@@ -102,10 +104,12 @@ class LateEvents(TableJob):
         firsts = cut_lineage(batch.groupBy("event_time").agg(F.min("seq").alias("seq")))
         closings = broadcast_if_small(self._closings(firsts))
         events = batch.withColumn("time_start", hour_of("event_time")).join(closings, "time_start")
-        late = events.where((F.col("seq") > F.col("closed_by")) | (clock >= self._deadline()))
-        by_arrival = (rows.withColumns({"time": F.col("seq"), "id": F.col("seq")}) for rows in (late, firsts))
-        scanned = as_of_join(*by_arrival, [], frontier=running_max("event_time"))
-        self.late.append(scanned.withColumn("frontier", F.greatest("frontier", clock)), batch_id)
+        judged = events.withColumn("is_late", (F.col("seq") > F.col("closed_by")) | (clock >= self._deadline()))
+        with self.counting(judged, batch_id, events=F.lit(True), late=F.col("is_late")) as judged:
+            order = {"time": F.col("seq"), "id": F.col("seq")}
+            by_arrival = (rows.withColumns(order) for rows in (judged.where("is_late"), firsts))
+            scanned = as_of_join(*by_arrival, [], frontier=running_max("event_time"))
+            self.late.append(scanned.withColumn("frontier", F.greatest("frontier", clock)), batch_id)
         self.clock.advance(firsts, batch_id)
 
     def read(self) -> DataFrame:

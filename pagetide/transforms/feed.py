@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.columns import computed_once
-from pagetide.functions.strict_json import is_well_formed
+from pagetide.functions.strict_json import is_well_formed, json_type, with_any_fields
+from pagetide.operators.joins import broadcast_if_small
+from pagetide.operators.ordered import ordered_list
+from pagetide.session import cut_lineage
 
 # The frame type that carries events, which is also the type of a frame that names none.
 MESSAGE = "message"
@@ -14,6 +17,9 @@ MESSAGE = "message"
 # The type of a message's ``seq``: its connection, then its place in that connection.
 FEED_SEQ_TYPE = "struct<capture_id:bigint,frame_no:int>"
 
+# What becomes of a message. One without the labels meta.dt and meta.request_id is sent all the same.
+OUTCOMES = SENT, SENT_UNLABELLED, SKIPPED = "sent", "sent_unlabelled", "skipped"
+
 
 def split_frames(captures: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Replace each ``body`` by its frames: ``frame_no`` (from 1), ``frame_type`` and ``payload``.
@@ -27,11 +33,37 @@ def split_frames(captures: DataFrame, keep_empty: bool = False) -> DataFrame:
     text = F.concat(blank_line, F.replace("body", F.lit("\r\n"), F.lit("\n")), blank_line)
     explode = F.posexplode_outer if keep_empty else F.posexplode
     frames = captures.select(*kept, explode(F.array_remove(F.split(text, r"\n\n+"), "")).alias("index", "frame"))
-    named_type = F.try_element_at(_field_values("event"), F.lit(-1))
-    fields = frames.withColumns({"named_type": named_type, "data": _field_values("data")})
-    frame_type = F.when(F.col("named_type") != "", F.col("named_type")).otherwise(MESSAGE).alias("frame_type")
-    payload = F.when(F.size("data") > 0, F.array_join("data", "\n")).alias("payload")
-    return fields.select(*kept, (F.col("index") + 1).alias("frame_no"), computed_once(frame_type, payload))
+    return _parse(frames.withColumn("frame_no", F.col("index") + 1), kept)
+
+
+def join_frames(lines: DataFrame) -> DataFrame:
+    """The frames of ``split_frames``, from lines (``capture_id``, ``file``, ``block``, ``line``) as a scan gives them.
+
+    A block is the part of a file that one task read, so no task holds more of a capture than that.
+    One summary row per block numbers the frames, and only the pieces at a block's ends are joined again.
+    """
+    block, has_text = ["capture_id", "file", "block"], F.col("frame") != ""
+    in_block = Window.partitionBy(*block)
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    cut = placed.withColumn("piece", F.count_if(F.col("line") == "").over(in_block.orderBy("place")))
+    pieces = cut.groupBy(*block, "piece").agg(_joined("place", F.nullif("line", F.lit(""))))
+    in_order = in_block.orderBy("piece")
+    ends = {"is_first": F.col("piece") == 0, "is_last": F.lead("piece").over(in_order).isNull()}
+    pieces = cut_lineage(pieces.withColumns(ends | {"number": F.count_if(has_text).over(in_order)}))
+
+    blocks = pieces.groupBy(*block).agg(
+        F.max("number").alias("frames"),
+        F.bool_or("is_first").alias("starts_in_frame"),
+        F.bool_or(F.col("is_last") & has_text).alias("ends_in_frame"),
+    )
+    in_file = Window.partitionBy("capture_id", "file").orderBy("block")
+    blocks = blocks.withColumn("continues", F.col("starts_in_frame") & F.lag("ends_in_frame").over(in_file))
+    earlier = F.sum("frames").over(in_file) - F.col("frames") - F.count_if("continues").over(in_file)
+    numbered = pieces.where(has_text).join(broadcast_if_small(blocks.select(*block, earlier.alias("earlier"))), block)
+    numbered = numbered.withColumn("frame_no", (F.col("earlier") + F.col("number")).cast("int"))
+    at_an_end, frame = F.col("is_first") | F.col("is_last"), ["capture_id", "file", "frame_no"]
+    mended = numbered.where(at_an_end).groupBy(*frame).agg(_joined("block", F.col("frame")))
+    return _parse(numbered.where(~at_an_end).select(*frame, "frame").union(mended), ["capture_id"])
 
 
 def is_message() -> Column:
@@ -41,15 +73,58 @@ def is_message() -> Column:
 
 def feed_messages(captures: DataFrame) -> DataFrame:
     """The feed's messages as topic records: ``seq`` and ``payload``."""
-    messages = split_frames(captures.select("capture_id", "body")).where(is_message())
+    return message_records(split_frames(captures.select("capture_id", "body")).where(is_message()))
+
+
+def message_records(messages: DataFrame) -> DataFrame:
+    """Frames as topic records."""
     return messages.select(F.struct("capture_id", "frame_no").alias("seq"), "payload")
 
 
+def judge_messages(frames: DataFrame) -> DataFrame:
+    """The messages among the frames, with their ``outcome`` and the labels ``meta_dt`` and ``meta_request_id``.
+
+    A label counts as present even if it is null, but is shown only if it is a string. The ``reason``
+    for skipping is ``empty``, ``not_utf8``, ``trailing_text`` after a JSON value, or ``not_json``.
+    """
+    payload, is_json = F.col("payload"), F.col("json").isNotNull()
+    labels = {f"meta_{name}": F.try_variant_get("json", f"$.meta.{name}", "variant") for name in ("dt", "request_id")}
+    parsed = with_any_fields(frames.where(is_message()), payload, "json").withColumns(labels)
+    is_labelled = F.col("meta_dt").isNotNull() & F.col("meta_request_id").isNotNull()
+    reason = (
+        F.when(payload.rlike(r"\A\s*\z"), "empty")
+        .when(~F.is_valid_utf8(payload), "not_utf8")
+        .when(F.try_parse_json(payload).isNotNull(), "trailing_text")
+        .otherwise("not_json")
+    )
+    return parsed.select(
+        "capture_id",
+        "frame_no",
+        "payload",
+        F.when(is_labelled, SENT).when(is_json, SENT_UNLABELLED).otherwise(SKIPPED).alias("outcome"),
+        *(F.when(json_type(F.col(name)) == "string", F.col(name).cast("string")).alias(name) for name in labels),
+        F.when(~is_json, reason).alias("reason"),
+    )
+
+
 def drop_malformed(records: DataFrame) -> DataFrame:
     """Keep the records whose payload is one well-formed JSON value, of whatever kind."""
     return records.where(is_well_formed(F.col("payload").cast("string")))
 
 
+def _joined(order: str, text: Column) -> Column:
+    return F.array_join(ordered_list(order, text), "\n").alias("frame")
+
+
+def _parse(frames: DataFrame, kept: list[str]) -> DataFrame:
+    """Replace the text of each ``frame`` by its ``frame_type`` and ``payload``."""
+    named_type = F.try_element_at(_field_values("event"), F.lit(-1))
+    fields = frames.withColumns({"named_type": named_type, "data": _field_values("data")})
+    frame_type = F.when(F.col("named_type") != "", F.col("named_type")).otherwise(MESSAGE).alias("frame_type")
+    payload = F.when(F.size("data") > 0, F.array_join("data", "\n")).alias("payload")
+    return fields.select(*kept, "frame_no", computed_once(frame_type, payload))
+
+
 def _field_values(name: str) -> Column:
     """The values of a frame's lines with this field name, less one leading space each."""
     # (?d) makes LF the only line end, so that U+2028 or a stray CR stays part of the value.

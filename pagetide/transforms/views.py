@@ -7,8 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.operators.keyed import latest_by_key
-
 
 @dataclass(frozen=True)
 class KeyedView:
@@ -24,24 +22,33 @@ class KeyedView:
 
     def latest(self, events: DataFrame) -> DataFrame:
         """The view's rows with the ``seq`` that decided them, so that results can be merged again."""
-        return latest_by_key(events.select(*self.columns, *(["seq"] if self.values else [])), self.keys)
+        return self.merge(events)
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        """Reduce several results of ``latest`` to one. A row with a null ``seq`` is older than any other."""
-        return latest_by_key(rows, self.keys, F.struct("seq"))
+        """Reduce several results of ``latest`` to one.
+
+        A row with a null ``seq`` is older than any other. Should two have the same, the greater values win.
+        """
+        if not self.values:
+            return rows.select(*self.keys).distinct()
+        last = rows.groupBy(*self.keys).agg(F.max(F.struct("seq", *self.values)).alias("last"))
+        return last.select(*self.keys, *(f"last.{name}" for name in (*self.values, "seq")))
 
     def of(self, events: DataFrame) -> DataFrame:
         """The view's rows."""
         return self.latest(events).select(*self.columns)
 
-    def upsert(self, stored: DataFrame, events: DataFrame) -> DataFrame:
+    def upsert(self, stored: DataFrame, events: DataFrame, buckets: int | None = None) -> DataFrame:
         """Merge events into stored rows, which count as older than any event.
 
         ``stored`` tells each row's former values as a struct, and is null for a new key.
-        ``written`` tells whether the key had an event.
+        ``written`` tells whether the key had an event. If the stored rows lie in ``buckets`` by key,
+        only the events' last rows are moved to them.
         """
         old = stored.select(*self.keys, F.struct(*self.columns).alias("stored"))
         new = self.of(events).select(*self.keys, F.struct(*self.columns).alias("_new"))
+        if buckets:
+            new = new.repartition(buckets, *self.keys)
         row = F.coalesce("_new", "stored")
         return old.join(new, list(self.keys), "full").select(
             *self.keys,

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from pagetide import sql_checks
-from pagetide.schemas import INPUT_TABLES
+from pagetide.schemas import EVENT_COLUMNS, INPUT_TABLES
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -64,6 +64,20 @@ def deliver(folder, name, rows):
     draft.rename(table / f"part-{number}.parquet")
 
 
+def forget_last_commit(storage, streams="*"):
+    """Leave the checkpoints as if the process had died after its last writes, before it recorded them."""
+    for commits in Path(storage).glob(f"checkpoints/{streams}/commits"):
+        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+        for path in commits.glob(f"*{last}*"):
+            path.unlink()
+
+
+def flat(row):
+    """An event as a record of the flat topic."""
+    fields = {name: row[name] for name in EVENT_COLUMNS} | {"event_time": row["event_time"].isoformat()}
+    return {"seq": row["seq"], "payload": json.dumps(fields).encode()}
+
+
 def frame(spark, rows, name="page_events"):
     return spark.createDataFrame(arrow_table(name, rows))
 

@@ -18,7 +18,7 @@ from pagetide.streaming.pipeline import adopt_stored_tables
 from pagetide.streaming.store import EventStore
 from pagetide.transforms import reports
 from pagetide.transforms.rollups import repair_hours
-from tests.support import at, event, frame, plan_of, records, tuples, write_tables
+from tests.support import at, event, flat, frame, plan_of, records, tuples, write_tables
 
 AS_OF = "2024-01-01T12:30:00"
 
@@ -39,11 +39,6 @@ STORED_HOURS = [
 ]
 
 
-def flat(row):
-    fields = {name: row[name] for name in EVENT_COLUMNS} | {"event_time": row["event_time"].isoformat()}
-    return {"seq": row["seq"], "payload": json.dumps(fields).encode()}
-
-
 def document(answer):
     return json.loads(answer.first().document)
 
