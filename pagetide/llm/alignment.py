@@ -1,9 +1,12 @@
 """Lines up the tokens of two tokenizers, to carry labels, losses or embeddings from one to the other.
 
-For each text, two dictionaries map the byte offset at which a token ends to the number of tokens up
-to there. Their common keys, sorted, slice both id lists into groups that spell the same bytes. Every
-A token of a group is linked with every B token of it. Over a corpus, the number of documents that
-link two ids shows which B id usually stands for an A id.
+Two dictionaries map the byte offset at which a token ends to the number of tokens up to there.
+Their common keys, sorted, slice both id lists into groups that spell the same bytes. Every A token
+of a group is linked with every B token of it. Over a corpus, the number of documents that link two
+ids shows which B id usually stands for an A id.
+
+Between steps, a document's groups are ``packed`` as little-endian 32-bit integers: per group the A
+ids and then the B ids, each times four, plus 1 for the last A id and 2 for the last B id.
 """
 
 from __future__ import annotations
@@ -11,57 +14,58 @@ from __future__ import annotations
 import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate, count, pairwise
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.batches import broadcast_file, map_columns, map_texts, named, without
-from pagetide.llm.tokenizer_pair import TokenizerPair, Tokens
-from pagetide.llm.words import as_lists, as_strings, bounds_of, owners_of, ranges, sum_between, text_bytes
+from pagetide.llm.tokenizer_pair import TokenizerPair, Tokens, spaced_words
+from pagetide.llm.words import Memo, as_bytes, as_strings, bounds_of, owners_of, ranges, sum_between, text_bytes
 from pagetide.operators.joins import salted_lookup
 from pagetide.session import save_step
 
-ALIGNMENT = ("a_ids", "b_ids", "a_sizes", "b_sizes")
+SIZES = ("n_a", "n_b", "n_groups")
 SCORES = ("n_links", "n_best", "count_sum")
 
 # Up to this many id pairs, at 17 bytes each, are sent to every worker; more are joined.
 BROADCAST_PAIRS = 3_000_000
 
-# A pair of ids, or a group and an id, is one integer with the second part in its lowest bits.
+# What follows an id when it is spelt, by the two lowest bits of its packed form.
+_SEPARATORS = (",", "|", ";", "")
+_LAST_A, _LAST_B = 1, 2
+_PACKED = np.dtype("<i4")
+
+# A pair of ids, or a side of a group and an id, is one integer with the second part in its lowest bits.
 _ID_BITS = 24
 _ID_MASK = (1 << _ID_BITS) - 1
 
-# What follows an id in a spelt alignment: within a side, after the A ids, after the B ids, and at the end.
-_SEPARATORS = (",", "|", ";", "")
+_WORDS_PER_CALL = 1024
 
 
 def align(docs: DataFrame, bpe_file: str, piece_file: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Give each document its ``a_ids`` and ``b_ids``, and in ``a_sizes`` and ``b_sizes`` how many each group has.
+    """Give each document its ``groups``, spelt as ``a1,a2|b1;a3|b2,b3`` and ``packed``, and their ``SIZES``.
 
     A is the byte-level BPE of a space and the text, B the SentencePiece model, which adds that space
-    itself. No special tokens are added or recognised. ``groups`` spells the result as ``a1,a2|b1;a3|b2,b3``.
-    A text that is null or empty, or whose tokens do not spell it back, has no tokens. Nothing is shuffled.
+    itself. No special tokens are added or recognised. A text that is null or empty, or whose tokens
+    do not spell it back, has no tokens. Nothing is shuffled.
     """
     files = [broadcast_file(docs.sparkSession, path) for path in (bpe_file, piece_file)]
+    schema = "groups string, packed binary, " + ", ".join(f"{name} long" for name in SIZES)
+    return map_texts(docs, lambda texts: _aligner(*(file.value for file in files)).align(texts), schema, keep)
 
-    def work(texts: pa.Array) -> list[pa.Array]:
-        a, b = _tokenizers(*(file.value for file in files)).encode(texts)
-        a_sizes, b_sizes, bounds = _group_sizes(a, b)
-        lists = (a.ids, a.bounds), (b.ids, b.bounds), (a_sizes, bounds), (b_sizes, bounds)
-        return [*(as_lists(*parts) for parts in lists), _spell(a, b, a_sizes, b_sizes)]
 
-    return map_texts(docs, work, "".join(f"{name} array<int>, " for name in ALIGNMENT) + "groups string", keep)
+def listed(groups: Column) -> Column:
+    """Spelt groups as a list of structs with the ids ``a`` and ``b``."""
 
+    def sides(group: Column) -> Column:
+        a, b = (F.split(F.substring_index(group, "|", side), ",").cast("array<int>") for side in (1, -1))
+        return F.struct(a.alias("a"), b.alias("b"))
 
-def common_cuts(a_lengths: Sequence[int], b_lengths: Sequence[int]) -> tuple[list[int], list[int]]:
-    """For each byte offset at which tokens of both lists end, how many tokens of each list lie before it."""
-    a_ends, b_ends = (dict(zip(accumulate(lengths), count(1))) for lengths in (a_lengths, b_lengths))
-    common = sorted(a_ends.keys() & b_ends.keys())
-    return list(map(a_ends.get, common)), list(map(b_ends.get, common))
+    return F.transform(F.array_remove(F.split(groups, ";"), ""), sides)
 
 
 def count_pairs(aligned: DataFrame) -> DataFrame:
@@ -70,13 +74,13 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
     ``is_best`` marks the highest counts of each A id, ties included. Tasks count before they shuffle.
     """
 
-    def count_batch(*alignment: pa.Array) -> list[np.ndarray]:
-        links, texts = _Links.of(*alignment), len(alignment[0])
-        once_per_text = np.unique_counts(links.pairs * texts + owners_of(links.bounds)).values
-        pairs, counts = np.unique_counts(once_per_text // texts)
+    def count_batch(packed: pa.Array) -> list[np.ndarray]:
+        links = _Links.of(packed)
+        once_per_text = np.unique_counts(links.pairs * len(packed) + owners_of(links.bounds)).values
+        pairs, counts = np.unique_counts(once_per_text // len(packed))
         return [pairs >> _ID_BITS, pairs & _ID_MASK, counts]
 
-    partial = map_columns(aligned, ALIGNMENT, count_batch, "a_id int, b_id int, count long", keep=())
+    partial = map_columns(aligned, ["packed"], count_batch, "a_id int, b_id int, count long", keep=())
     counts = save_step(partial.groupBy("a_id", "b_id").agg(F.sum("count").alias("count")))
     # One row per id of the A vocabulary at most.
     highest = F.broadcast(counts.groupBy("a_id").agg(F.max("count").alias("highest")))
@@ -90,13 +94,47 @@ def score_links(aligned: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFr
     document without tokens gets zeros. The alignments are saved first, so texts are encoded only once.
     """
     doc = F.struct(*map(named, without(keep, SCORES))).alias("doc")
-    rows = save_step(aligned.select(doc, *ALIGNMENT, F.monotonically_increasing_id().alias("row")))
+    rows = save_step(aligned.select(doc, "packed", F.monotonically_increasing_id().alias("row")))
     pair = F.shiftleft(F.col("a_id").cast("long"), _ID_BITS) + F.col("b_id")
     counts = count_pairs(rows).select(pair.alias("pair"), "count", "is_best")
     score = _score_by_broadcast if counts.count() <= BROADCAST_PAIRS else _score_by_join
     return score(rows, counts).select("doc.*", *SCORES)
 
 
+def common_cuts(a_lengths: Sequence[int], b_lengths: Sequence[int]) -> tuple[list[int], list[int]]:
+    """For each byte offset at which tokens of both lists end, how many tokens of each list lie before it."""
+    a_ends, b_ends = (dict(zip(accumulate(lengths), count(1))) for lengths in (a_lengths, b_lengths))
+    common = sorted(a_ends.keys() & b_ends.keys())
+    return list(map(a_ends.get, common)), list(map(b_ends.get, common))
+
+
+class Aligner:
+    """Aligns with one pair of tokenizers. Both end a token before every word, so a word's groups are remembered."""
+
+    def __init__(self, tokenizers: TokenizerPair):
+        self._tokenizers = tokenizers
+        self._known = Memo(lambda word: self._align_words([word])[0])
+
+    def align(self, texts: pa.Array) -> list:
+        """The columns that ``align`` adds."""
+        words = spaced_words(texts)
+        of_words = pa.array(self._known.each(words.distinct, self._align_words), pa.large_binary())
+        tokens, bounds = _unpacked(of_words)
+        is_b, ends_group = _sides(tokens) % 2, tokens & 3 == _LAST_B
+        is_aligned = (words.sum_per_text(np.diff(bounds) == 0) == 0) & (pc.binary_length(texts).to_numpy() > 0)
+        sizes = [words.sum_per_text(sum_between(kind, bounds)) * is_aligned for kind in (1 - is_b, is_b, ends_group)]
+        data, offsets = text_bytes(_spellings(int(tokens.max(initial=0)).bit_length()).take(tokens))
+        groups = as_strings(*words.join_per_text(as_strings(data, offsets[bounds], pa.large_binary()), np.uint8))
+        packed = as_strings(*words.join_per_text(of_words, np.uint8), pa.large_binary())
+        return [pc.if_else(is_aligned, pc.ascii_rtrim(groups, ";"), ""), pc.if_else(is_aligned, packed, b""), *sizes]
+
+    def _align_words(self, words: list[bytes]) -> list[bytes]:
+        packed = []
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            packed += _pack(*self._tokenizers.encode(list(map(bytes.decode, words[start : start + _WORDS_PER_CALL]))))
+        return packed
+
+
 @dataclass(frozen=True)
 class _Links:
     """The links of a batch: text ``i`` has ``pairs[bounds[i]:bounds[i + 1]]``, each as often as ``times`` says."""
@@ -106,78 +144,75 @@ class _Links:
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> _Links:
+    def of(cls, packed: pa.Array) -> _Links:
         """Expands the distinct ids of each group, so a long run on which the sides never agree stays small."""
-        (a, a_times, a_bounds), (b, b_times, b_bounds) = _distinct_ids(a_ids, a_sizes), _distinct_ids(b_ids, b_sizes)
-        groups = owners_of(a_bounds)
-        partners = np.diff(b_bounds)[groups]
-        b_places = ranges(b_bounds[groups], partners)
-        bounds = bounds_of(partners)[a_bounds[bounds_of(pc.list_value_length(a_sizes).to_numpy())]]
-        pairs = np.repeat(a << _ID_BITS, partners) | b[b_places]
-        return cls(pairs, np.repeat(a_times, partners) * b_times[b_places], bounds)
+        tokens, bounds = _unpacked(packed)
+        sides = _sides(np.append(tokens, 0))
+        keys, times = np.unique_counts(sides[:-1] << _ID_BITS | tokens >> 2)
+        ids, side_starts = keys & _ID_MASK, bounds_of(np.bincount(keys >> _ID_BITS))
+        a_places = np.flatnonzero(keys >> _ID_BITS & 1 == 0)
+        b_sides = (keys[a_places] >> _ID_BITS) + 1
+        partners = np.diff(side_starts)[b_sides]
+        a_places, b_places = np.repeat(a_places, partners), ranges(side_starts[b_sides], partners)
+        pairs = ids[a_places] << _ID_BITS | ids[b_places]
+        return cls(pairs, times[a_places] * times[b_places], np.searchsorted(a_places, side_starts[sides[bounds]]))
+
 
+def _pack(a: Tokens, b: Tokens) -> list[bytes]:
+    """The packed groups of each word."""
+    a_cuts, b_cuts = np.array(common_cuts(a.lengths.tolist(), b.lengths.tolist()), np.int64)
+    a_sizes, b_sizes = np.diff(a_cuts, prepend=0), np.diff(b_cuts, prepend=0)
+    tokens = np.empty(len(a.ids) + len(b.ids), _PACKED)
+    ends = a_cuts + b_cuts
+    tokens[ranges(ends - b_sizes - a_sizes, a_sizes)], tokens[ranges(ends - b_sizes, b_sizes)] = a.ids << 2, b.ids << 2
+    tokens[ends - b_sizes - 1] |= _LAST_A
+    tokens[ends - 1] |= _LAST_B
+    return as_bytes(as_strings(tokens, (a.bounds + b.bounds) * _PACKED.itemsize, pa.large_binary()))
 
-def _distinct_ids(ids: pa.Array, sizes: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct ids of all groups in a row, how often each occurs in its group, and the bounds of the groups."""
-    sizes = sizes.flatten().to_numpy()
-    keys, times = np.unique_counts(np.repeat(np.arange(len(sizes)) << _ID_BITS, sizes) | ids.flatten().to_numpy())
-    return keys & _ID_MASK, times, bounds_of(np.bincount(keys >> _ID_BITS))
+
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = text_bytes(packed)
+    return data.view(_PACKED), offsets // _PACKED.itemsize
+
+
+def _sides(tokens: np.ndarray) -> np.ndarray:
+    """For each token, how many sides of groups come before its own. That is even for an A token."""
+    return bounds_of(tokens & 3 != 0)[:-1]
 
 
 def _score_by_broadcast(rows: DataFrame, counts: DataFrame) -> DataFrame:
     table = counts.toArrow().sort_by("pair")
     shared = rows.sparkSession.sparkContext.broadcast([column.to_numpy() for column in table.columns])
 
-    def score(*alignment: pa.Array) -> list[np.ndarray]:
-        links, (pairs, pair_counts, is_best) = _Links.of(*alignment), shared.value
-        found = np.searchsorted(pairs, links.pairs)
+    def score(packed: pa.Array) -> list[np.ndarray]:
+        links, (pairs, pair_counts, is_best) = _Links.of(packed), shared.value
+        distinct = pc.dictionary_encode(links.pairs)
+        found = np.searchsorted(pairs, distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
         return [sum_between(links.times * weight, links.bounds) for weight in (1, is_best[found], pair_counts[found])]
 
-    return map_columns(rows, ALIGNMENT, score, ", ".join(f"{name} long" for name in SCORES), keep=["doc"])
+    return map_columns(rows, ["packed"], score, ", ".join(f"{name} long" for name in SCORES), keep=["doc"])
 
 
 def _score_by_join(rows: DataFrame, counts: DataFrame) -> DataFrame:
-    def list_links(*columns: pa.Array) -> list[pa.Array]:
-        links = _Links.of(*columns[:-1])
-        table = pa.table({"row": columns[-1].take(owners_of(links.bounds)), "pair": links.pairs, "times": links.times})
+    def list_links(packed: pa.Array, row: pa.Array) -> list[pa.Array]:
+        links = _Links.of(packed)
+        table = pa.table({"row": row.take(owners_of(links.bounds)), "pair": links.pairs, "times": links.times})
         summed = table.group_by(["row", "pair"], use_threads=False).aggregate([("times", "sum")])
         return [summed[name].combine_chunks() for name in ("row", "pair", "times_sum")]
 
-    links = save_step(map_columns(rows, [*ALIGNMENT, "row"], list_links, "row long, pair long, times long", keep=()))
+    links = save_step(map_columns(rows, ["packed", "row"], list_links, "row long, pair long, times long", keep=()))
     weights = F.lit(1), F.col("is_best").cast("int"), F.col("count")
     sums = (F.sum(F.col("times") * weight).alias(name) for name, weight in zip(SCORES, weights))
     scores = salted_lookup(links, counts, "pair", F.col("row")).groupBy("row").agg(*sums)
     return rows.select("doc", "row").join(scores, "row", "left").fillna(0, list(SCORES))
 
 
-def _group_sizes(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The A and the B tokens of each group of a batch, and the bounds of each text's groups."""
-    cuts = [
-        np.array(common_cuts(a.lengths[a_start:a_end].data, b.lengths[b_start:b_end].data), np.int64)
-        + [[a_start], [b_start]]
-        for (a_start, a_end), (b_start, b_end) in zip(pairwise(a.bounds.tolist()), pairwise(b.bounds.tolist()))
-    ]
-    return *np.diff(np.hstack(cuts), prepend=0), bounds_of([of_text.shape[1] for of_text in cuts])
-
-
-def _spell(a: Tokens, b: Tokens, a_sizes: np.ndarray, b_sizes: np.ndarray) -> pa.Array:
-    sizes = np.column_stack([a_sizes, b_sizes]).ravel()
-    is_b = np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)
-    ids, separators, bounds = np.empty(len(is_b), np.int32), np.zeros(len(is_b), np.int32), a.bounds + b.bounds
-    ids[~is_b], ids[is_b] = a.ids, b.ids
-    separators[np.cumsum(sizes) - 1] = 1 + np.arange(len(sizes)) % 2
-    separators[bounds[bounds > 0] - 1] = 3
-    spellings = _spellings(int(ids.max(initial=0)).bit_length())
-    data, offsets = text_bytes(spellings.take(ids * len(_SEPARATORS) + separators))
-    return as_strings(data, offsets[bounds])
-
-
 @functools.cache
 def _spellings(bits: int) -> pa.Array:
-    """Every id of up to so many bits, with each of the separators."""
-    return pa.array((f"{number}{after}" for number in range(1 << bits) for after in _SEPARATORS), pa.large_string())
+    """The text of every packed token of up to so many bits."""
+    return pa.array((f"{token >> 2}{_SEPARATORS[token & 3]}" for token in range(1 << bits)), pa.large_string())
 
 
 @functools.lru_cache(maxsize=1)
-def _tokenizers(bpe_definition: bytes, piece_model: bytes) -> TokenizerPair:
-    return TokenizerPair(bpe_definition, piece_model)
+def _aligner(bpe_definition: bytes, piece_model: bytes) -> Aligner:
+    return Aligner(TokenizerPair(bpe_definition, piece_model))

@@ -161,11 +161,10 @@ def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Per document, how its byte-level BPE tokens line up with its sentence pieces, and how usual those links are."""
     files = (tokenizer_path(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     aligned = alignment.align(read_documents(spark, data_dir), *files)
-    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    summary = {name: F.size(column).cast("long") for name, column in sizes.items()} | {"groups_sha256": digest}
-    scored = alignment.score_links(aligned.withColumns(summary), keep=["doc_id", *summary])
-    return scored.select("doc_id", *sizes, *alignment.SCORES, "groups_sha256")
+    summary = ["doc_id", *alignment.SIZES]
+    scored = alignment.score_links(aligned.withColumn("groups_sha256", digest), keep=[*summary, "groups_sha256"])
+    return scored.select(*summary, *alignment.SCORES, "groups_sha256")
 
 
 def _with_prediction(scored: DataFrame, least: float) -> DataFrame:

@@ -1,12 +1,12 @@
-"""Encodes texts with a byte-level BPE tokenizer and a SentencePiece model, and knows the bytes of their tokens."""
+"""Encodes words with a byte-level BPE tokenizer and a SentencePiece model, and knows the bytes of their tokens."""
 
 from __future__ import annotations
 
 import json
 import os
-from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,65 +15,64 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from pagetide.llm.token_counts import SPACE_STARTS, byte_spelling, check_plain_bpe
-from pagetide.llm.words import Memo, Words, as_strings, bounds_of, byte_class, in_class, split_before, text_bytes
+from pagetide.llm.words import Words, as_strings, bounds_of, byte_class, in_class, split_before, text_bytes
 
 # How SentencePiece spells a space.
 _SPACE_MARK = "▁"
 
 _WORD_STARTS = byte_class(SPACE_STARTS, negated=True)
-_REMEMBERED_WORDS = 400_000
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of a batch: text ``i`` has ``ids[bounds[i]:bounds[i + 1]]``, of as many bytes as ``lengths`` says."""
+    """Word ``i`` has the tokens ``ids[bounds[i]:bounds[i + 1]]``, of as many bytes as ``lengths`` says."""
 
     ids: np.ndarray
     lengths: np.ndarray
     bounds: np.ndarray
 
     def only(self, is_wanted: np.ndarray) -> Tokens:
-        """The same, with no tokens for the texts that are not wanted."""
+        """The same, with no tokens for the words that are not wanted."""
         counts = np.diff(self.bounds)
         stays = np.repeat(is_wanted, counts)
         return Tokens(self.ids[stays], self.lengths[stays], bounds_of(counts * is_wanted))
 
 
+def spaced_words(texts: pa.Array) -> Words:
+    """A space and each text, cut before every single space that starts a word. No token of either side spans a cut."""
+    data, offsets = text_bytes(texts)
+    data, offsets = np.insert(data, offsets[:-1], ord(" ")), offsets + np.arange(len(offsets))
+    is_cut = data == ord(" ")
+    is_cut[1:] &= data[:-1] != ord(" ")
+    is_cut &= np.append(in_class(data[1:], _WORD_STARTS), False)
+    return split_before(data, offsets, is_cut)
+
+
 class TokenizerPair:
-    """Both tokenizers. Neither joins a space to the word before it, so each distinct word is encoded only once."""
+    """Both tokenizers, with the strings of special tokens taken as plain text."""
 
     def __init__(self, bpe_definition: bytes, piece_model: bytes):
         self._encoders = _byte_bpe(bpe_definition), _sentence_pieces(piece_model)
 
-    def encode(self, texts: pa.Array) -> tuple[Tokens, Tokens]:
-        """The tokens of a space and each text; none for an empty text or one that either side does not spell back."""
-        data, offsets = text_bytes(texts)
-        is_wanted = np.diff(offsets) > 0
-        data, offsets = np.insert(data, offsets[:-1], ord(" ")), offsets + np.arange(len(offsets))
-        is_cut = data == ord(" ")
-        is_cut[1:] &= data[:-1] != ord(" ")
-        is_cut[:-1] &= in_class(data[1:], _WORD_STARTS)
-        is_cut[-1:] = False
-        words, expected = split_before(data, offsets, is_cut), as_strings(data, offsets, pa.large_binary())
-        (a, a_spelt), (b, b_spelt) = (encoder.encode(words) for encoder in self._encoders)
-        is_wanted &= pc.and_(pc.equal(a_spelt, expected), pc.equal(b_spelt, expected)).to_numpy(zero_copy_only=False)
-        return a.only(is_wanted), b.only(is_wanted)
+    def encode(self, words: list[str]) -> tuple[Tokens, Tokens]:
+        """The tokens of words that start with a space; none for a word that either side does not spell back."""
+        (a, a_is_exact), (b, b_is_exact) = (encoder.encode(words) for encoder in self._encoders)
+        return a.only(a_is_exact & b_is_exact), b.only(a_is_exact & b_is_exact)
 
 
+@dataclass(frozen=True)
 class _Encoder:
-    def __init__(self, token_bytes: list[bytes], encode_words: Callable[[list[bytes]], Iterable[list[int]]]):
-        self._token_bytes = pa.array(token_bytes, pa.large_binary())
-        self._encode_words = encode_words
-        self._known = Memo(lambda word: self._packed([word])[0], _REMEMBERED_WORDS)
-
-    def encode(self, words: Words) -> tuple[Tokens, pa.Array]:
-        """The tokens of the texts, and the bytes that those of each text spell."""
-        ids, bounds = words.join_per_text(self._known.each(words.distinct, self._packed), np.int32)
-        data, offsets = text_bytes(self._token_bytes.take(ids))
-        return Tokens(ids, np.diff(offsets), bounds), as_strings(data, offsets[bounds], pa.large_binary())
+    token_bytes: pa.Array
+    encode_words: Callable[[list[str]], list[list[int]]]
 
-    def _packed(self, words: list[bytes]) -> list[bytes]:
-        return [array("i", ids).tobytes() for ids in self._encode_words(words)]
+    def encode(self, words: list[str]) -> tuple[Tokens, np.ndarray]:
+        """The tokens, and whether those of each word spell it."""
+        of_words = self.encode_words(words)
+        ids, bounds = np.fromiter(chain.from_iterable(of_words), np.int32), bounds_of(list(map(len, of_words)))
+        data, offsets = text_bytes(self.token_bytes.take(ids))
+        spelt = as_strings(data, offsets[bounds], pa.large_binary())
+        is_exact = pc.equal(spelt, pa.array(words, pa.large_binary())).to_numpy(zero_copy_only=False)
+        return Tokens(ids, np.diff(offsets), bounds), is_exact
 
 
 def _byte_bpe(definition: bytes) -> _Encoder:
@@ -90,13 +89,10 @@ def _byte_bpe(definition: bytes) -> _Encoder:
         entry = tokenizer.id_to_token(number)
         return entry.encode() if number in added else bytes(map(to_byte.get, entry))
 
-    def encode_words(words: list[bytes]) -> Iterable[list[int]]:
-        # An encoding takes a kilobyte, so few are held at a time.
-        for start in range(0, len(words), 1024):
-            texts = [word.decode() for word in words[start : start + 1024]]
-            yield from (encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+    def encode_words(words: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    return _Encoder(list(map(spell, range(tokenizer.get_vocab_size()))), encode_words)
+    return _Encoder(pa.array(map(spell, range(tokenizer.get_vocab_size()))), encode_words)
 
 
 def _sentence_pieces(model: bytes) -> _Encoder:
@@ -108,8 +104,8 @@ def _sentence_pieces(model: bytes) -> _Encoder:
             raise ValueError(f"The piece {piece!r} spans two words, which is not supported.")
         return bytes.fromhex(piece[3:5]) if processor.is_byte(number) else piece.replace(_SPACE_MARK, " ").encode()
 
-    def encode_words(words: list[bytes]) -> Iterable[list[int]]:
+    def encode_words(words: list[str]) -> list[list[int]]:
         # The model puts the leading space back.
-        return processor.encode([word[1:].decode() for word in words], num_threads=1)
+        return processor.encode([word[1:] for word in words], num_threads=1)
 
-    return _Encoder(list(map(spell, range(len(processor)))), encode_words)
+    return _Encoder(pa.array(map(spell, range(len(processor)))), encode_words)

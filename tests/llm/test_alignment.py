@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import product
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -24,8 +25,8 @@ def files(tokenizer_dir):
 
 
 @pytest.fixture(scope="module")
-def pair(files):
-    return TokenizerPair(*(Path(file).read_bytes() for file in files))
+def aligner(files):
+    return alignment.Aligner(TokenizerPair(*(Path(file).read_bytes() for file in files)))
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +57,10 @@ def plain_groups(files):
     return groups_of
 
 
+def spell(groups):
+    return ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
+
+
 def plainly(rows, plain_groups):
     grouped = [plain_groups(row["text"]) for row in rows]
     links = [Counter(link for a, b in groups for link in product(a, b)) for groups in grouped]
@@ -64,7 +69,7 @@ def plainly(rows, plain_groups):
         highest[a] = max(highest[a], count)
     results = []
     for row, groups, times in zip(rows, grouped, links):
-        spelt = ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
+        spelt = spell(groups)
         sizes = *(sum(len(group[side]) for group in groups) for side in (0, 1)), len(groups), times.total()
         best = sum(often for link, often in times.items() if counts[link] == highest[link[0]])
         count_sum = sum(often * counts[link] for link, often in times.items())
@@ -74,10 +79,9 @@ def plainly(rows, plain_groups):
 
 @settings(max_examples=400, deadline=None, derandomize=True, database=None)
 @given(texts=st.lists(TRICKY_TEXT, min_size=1, max_size=6))
-def test_encoding_word_by_word_gives_the_ids_of_whole_texts(pair, plain_groups, texts):
-    for side, tokens in enumerate(pair.encode(pa.array(texts, pa.large_string()))):
-        found = [tokens.ids[start:end].tolist() for start, end in zip(tokens.bounds, tokens.bounds[1:])]
-        assert found == [[number for group in plain_groups(text) for number in group[side]] for text in texts]
+def test_aligning_word_by_word_gives_the_groups_of_whole_texts(aligner, plain_groups, texts):
+    groups = aligner.align(pa.array(texts, pa.large_string()))[0]
+    assert groups.to_pylist() == [spell(plain_groups(text)) for text in texts]
 
 
 def test_common_ends_cut_both_lists():
@@ -95,17 +99,19 @@ def test_odd_rows_by_broadcast_and_by_join(spark, tmp_path, monkeypatch, plain_g
 
 
 def test_a_group_of_a_million_tokens_is_not_expanded(spark):
-    ids = {"a_ids": "array_repeat(7, 500000)", "b_ids": "concat(array(1), array_repeat(2, 499999))"}
-    columns = ids | {"a_sizes": "array(500000)", "b_sizes": "array(500000)", "doc_id": "id"}
-    aligned = spark.range(2).selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
+    tokens = 4 * np.array([7] * 500_000 + [1] + [2] * 499_999, "<i4")
+    tokens[[499_999, -1]] += 1, 2
+    aligned = spark.createDataFrame([(1, tokens.tobytes())] * 2, "doc_id long, packed binary")
     assert set(tuples(alignment.score_links(aligned).drop("doc_id"))) == {(500_000**2, 500_000**2, 2 * 500_000**2)}
     assert sorted(tuples(alignment.count_pairs(aligned))) == [(7, 1, 2, True), (7, 2, 2, True)]
 
 
-def test_clashing_columns_and_an_empty_table(spark, no_docs, files):
+def test_listed_groups_clashing_columns_and_an_empty_table(spark, no_docs, files, plain_groups):
     aligned = alignment.align(with_clashes(documents(spark, ODD_ROWS[:9])), *files, keep=CLASHING)
-    scored = alignment.score_links(aligned, keep=[*CLASHING, "a_ids"])
-    assert scored.columns == [*CLASHING, "a_ids", *alignment.SCORES]
+    scored = alignment.score_links(aligned, keep=[*CLASHING, "groups"])
+    assert scored.columns == [*CLASHING, "groups", *alignment.SCORES]
+    groups = [list(map(tuple, row[0])) for row in scored.select(alignment.listed(scored["groups"])).collect()]
+    assert sorted(groups) == sorted(plain_groups(row["text"]) for row in ODD_ROWS[:9])
     assert [(row["doc"], row["count"]) for row in scored.collect()] == [("own doc", "own count")] * 9
     assert alignment.score_links(alignment.align(no_docs, *files)).collect() == []
 
