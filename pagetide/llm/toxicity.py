@@ -1,39 +1,37 @@
 """Scores toxicity by compression: toxic text gets shorter under a zstandard dictionary of toxic text.
 
-A few words make a text toxic, so two things keep their signal above the noise. Each word is
-respelt as fixed-width codes for itself and its stem, so that a match is worth the same for every
-word and syllables match nothing by chance. And the two dictionaries are trained against each other:
-zstandard's own trainer keeps what is most frequent, which is the same everyday words in both kinds
-of text. Windows are compressed with both dictionaries, and their differences in length are turned
-into a probability by a threshold and a logistic curve that are calibrated out of fold.
+A text is cut into windows, and each is compressed with a toxic and with an ordinary dictionary.
+A few words make a text toxic, so windows are short: in a long one, chance matches would drown
+them. The bytes that the toxic dictionary saves are turned into a probability by a threshold and
+a logistic curve, which are calibrated on texts that the dictionaries were not trained on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 
-from pagetide.llm.batches import map_texts
+from pagetide.llm import dictionaries
+from pagetide.llm.batches import bounded_parts, map_texts
 from pagetide.llm.labelled import Sample, draw_sample
-from pagetide.llm.words import bounds_of, hash_strings, hash_windows, split_terms, sum_between
+from pagetide.llm.words import as_bytes, as_lists, bounds_of, owners_of, ranges, split_terms, sum_between
 
-WINDOW_WORDS = 32
-STEM_LENGTH = 5
+WINDOW_WORDS = 2
 
-# A dictionary holds up to this many codes typical of its kind of text, and then some that are common in both.
-_TYPICAL_CODES, _COMMON_CODES = 8192, 256
+# Words are capitalised and set this far apart, so that matching the start of a word saves more than its inside.
+GAP = "  "
 
-# A typical code is this many times as frequent as in the other kind, with this much evidence (a log-likelihood ratio).
-_MIN_RATIO, _MIN_EVIDENCE = 4.0, 8.0
+# zstandard stores a window as it is unless it can save a few bytes. With this before it, it always can.
+LEAD_IN = "\0" * 24
 
 _FOLDS = 4
-_THRESHOLDS = range(13)
+_THRESHOLDS = range(10)
 _RIDGE = 0.05
 
 
@@ -41,18 +39,19 @@ _RIDGE = 0.05
 class Dictionaries:
     """The contents of the two zstandard dictionaries."""
 
-    toxic: bytes
     ordinary: bytes
+    toxic: bytes
 
-    def savings(self, spelt: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def savings(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each window, the bytes that the toxic dictionary saves over the other; and each text's windows."""
-        data, size = [codes.tobytes() for codes in spelt], 2 * 8 * WINDOW_WORDS
-        windows = [text[start : start + size] for text in data for start in range(0, len(text), size)]
-        toxic, ordinary = (
-            np.fromiter(map(len, map(_compressor(content).compress, windows)), np.int64, len(windows))
-            for content in (self.toxic, self.ordinary)
+        windows, counts = _windows(texts, WINDOW_WORDS, LEAD_IN)
+        windows = pc.dictionary_encode(windows)
+        distinct = as_bytes(windows.dictionary)
+        ordinary, toxic = (
+            np.fromiter(map(len, map(dictionaries.compressor(content).compress, distinct)), np.int32, len(distinct))
+            for content in (self.ordinary, self.toxic)
         )
-        return ordinary - toxic, bounds_of([-(-len(text) // size) for text in data])
+        return (ordinary - toxic)[windows.indices.to_numpy()], counts
 
 
 @dataclass(frozen=True)
@@ -65,10 +64,9 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's probability of being toxic, its windows, and how many of them exceed the threshold."""
-        spelt = _respell(texts)
-        savings, bounds = self.dictionaries.savings(spelt)
-        scores = _logistic(_evidence(spelt, savings, bounds, self.threshold) @ self.coefficients)
-        return [np.round(scores, 9), np.diff(bounds), sum_between(savings > self.threshold, bounds)]
+        savings, counts = self.dictionaries.savings(texts)
+        flagged = sum_between(savings > self.threshold, bounds_of(counts))
+        return [np.round(_logistic(_evidence(flagged, counts) @ self.coefficients), 9), counts, flagged]
 
 
 def fit_toxicity(
@@ -78,20 +76,30 @@ def fit_toxicity(
 
     Without examples of both labels, the model gives every text the share of label 1.
     """
-    spelt, sample = _without_near_copies(draw_sample(docs, labels, max_per_label, max_bytes))
+    return fit_on_sample(draw_sample(docs, labels, max_per_label, max_bytes))
+
+
+def fit_on_sample(sample: Sample) -> ToxicityModel:
+    """Calibrate by cross-validation, then train the dictionaries on all of the sample."""
     if not sample.has_both_labels:
         return ToxicityModel(Dictionaries(b"", b""), 0, np.array([np.log(sample.prior / (1 - sample.prior)), 0, 0]))
-    vocabularies, folds = [np.unique(codes) for codes in spelt], np.arange(len(spelt)) % _FOLDS
-    tested = []
-    for fold in range(_FOLDS):
-        own = [spelt[row] for row in np.flatnonzero(folds == fold)]
-        tested.append((own, *_train(vocabularies, np.where(folds == fold, -1, sample.labels)).savings(own)))
-    order, fits = np.argsort(folds, kind="stable"), []
+    spelt = [text for texts in sample.batches() for text in as_bytes(_windows(texts)[0])]
+
+    def trained_on(rows: np.ndarray) -> Dictionaries:
+        by_label = (list(compress(spelt, rows & (sample.labels == label))) for label in (0, 1))
+        return Dictionaries(*dictionaries.train(*by_label))
+
+    folds, tested = np.arange(len(spelt)) * _FOLDS // len(spelt), []
+    for fold in np.unique(folds):
+        others, own = trained_on(folds != fold), sample.texts.filter(folds == fold)
+        tested += map(others.savings, bounded_parts(own, pc.binary_length(own)))
+    savings, counts = map(np.concatenate, zip(*tested))
+    fits = []
     for threshold in _THRESHOLDS:
-        evidence = np.concatenate([_evidence(*fold, threshold) for fold in tested])
-        fits.append((*_fit_logistic(evidence, sample.labels[order], sample.weights[order]), threshold))
+        evidence = _evidence(sum_between(savings > threshold, bounds_of(counts)), counts)
+        fits.append((*_fit_logistic(evidence, sample.labels, sample.weights), threshold))
     _, coefficients, threshold = min(fits, key=lambda fit: fit[0])
-    return ToxicityModel(_train(vocabularies, sample.labels), threshold, coefficients)
+    return ToxicityModel(trained_on(folds >= 0), threshold, coefficients)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -105,63 +113,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] =
     return map_texts(docs, lambda texts: shared.value.score(texts), schema, keep)
 
 
-def _respell(texts: pa.Array) -> list[np.ndarray]:
-    """Each text as the codes of each word's stem and of the word itself."""
+def _windows(texts: pa.Array, size: int | None = None, lead_in: str = "") -> tuple[pa.Array, np.ndarray]:
+    """The texts without punctuation in windows of ``size`` words, or else each as one; and how many each has."""
     words = split_terms(texts)
-    stems = pc.utf8_slice_codeunits(words.distinct, 0, STEM_LENGTH)
-    codes = np.column_stack([hash_strings(stems, seed=1), hash_strings(words.distinct)]).astype("<u8")
-    return np.split(codes[words.codes].ravel(), 2 * words.bounds[1:-1])
-
-
-def _without_near_copies(sample: Sample) -> tuple[list[np.ndarray], Sample]:
-    """Keep one of the texts that share a label and a min-hash, or any word of a much copied text would look typical."""
-    spelt = [codes for texts in sample.batches() for codes in _respell(texts)]
-    first = {}
-    for row, (codes, label) in enumerate(zip(spelt, sample.labels)):
-        first.setdefault((label, hash_windows(codes[1::2], 4).min() if len(codes) >= 8 else row), row)
-    rows = np.array(list(first.values()), np.int64)
-    return [spelt[row] for row in rows], Sample(sample.texts.take(rows), sample.labels[rows], sample.prior)
-
-
-def _train(vocabularies: list[np.ndarray], labels: np.ndarray) -> Dictionaries:
-    """Train on the distinct codes of the texts labelled 0 or 1."""
-    counted = [
-        np.unique_counts(np.concatenate([np.zeros(0, "<u8"), *(vocabularies[row] for row in rows)]))
-        for rows in (np.flatnonzero(labels == 0), np.flatnonzero(labels == 1))
-    ]
-    codes = np.union1d(*(values[counts > 1] for values, counts in counted))
-    texts = np.zeros((2, len(codes)))
-    for row, (values, counts) in zip(texts, counted):
-        found = np.isin(values, codes)
-        row[np.searchsorted(codes, values[found])] = counts[found]
-    totals = np.array([[(labels == 0).sum()], [(labels == 1).sum()]]) + 0.5
-    expected = texts.sum(axis=0) * totals / totals.sum()
-    evidence = (texts * np.log(np.maximum(texts, 1) / expected)).sum(axis=0)
-    rates = (texts + 0.5) / totals
-    typical = (evidence >= _MIN_EVIDENCE) & (rates >= _MIN_RATIO * rates[::-1])
-
-    def strongest(allowed: np.ndarray, strength: np.ndarray, count: int) -> bytes:
-        return codes[allowed][np.argsort(strength[allowed], kind="stable")[-count:]].tobytes()
-
-    # The common part comes last, where it has the same offsets, and so the same cost, in both dictionaries.
-    common = strongest(~typical.any(axis=0), rates.min(axis=0), _COMMON_CODES)
-    ordinary, toxic = (strongest(own, evidence, _TYPICAL_CODES) + common for own in typical)
-    return Dictionaries(toxic, ordinary)
-
-
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, window_log=17, hash_log=17, chain_log=16, search_log=3, min_match=5
-    )
-    dictionary = zstandard.ZstdCompressionDict(content.rjust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(compression_params=parameters)
-    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
-
-
-def _evidence(spelt: Sequence[np.ndarray], savings: np.ndarray, bounds: np.ndarray, threshold: int) -> np.ndarray:
-    """Per text: a constant, the savings beyond the threshold, and the length in which they could arise by chance."""
-    excess = sum_between(np.maximum(savings - threshold, 0), bounds)
-    return np.column_stack([np.ones(len(spelt)), np.log1p(excess), np.log1p([len(codes) / 2 for codes in spelt])])
+    counts = -(-words.counts // size) if size else np.ones(len(texts), np.int64)
+    starts = words.bounds[owners_of(bounds_of(counts))] + (size or 0) * ranges(np.zeros_like(counts), counts)
+    listed = as_lists(pc.utf8_capitalize(words.distinct).take(words.codes), np.append(starts, words.bounds[-1]))
+    lead_in, gap, nothing = pa.array([lead_in, GAP, ""], pa.large_string())
+    return pc.binary_join_element_wise(lead_in, pc.binary_join(listed, gap), nothing, gap), counts
+
+
+def _evidence(flagged: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Per text: a constant, the windows beyond the threshold, and all those that could exceed it by chance."""
+    return np.column_stack([np.ones(len(windows)), np.log1p(flagged), np.log1p(windows)])
 
 
 def _fit_logistic(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:

@@ -1,5 +1,6 @@
 """The toxicity and quality classifiers on held-out documents. The insults and the junk are made up for the test."""
 
+import math
 import random
 import zlib
 from collections import Counter
@@ -7,8 +8,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
-from pagetide.llm import labelled, quality_classifier, queries, toxicity
+from pagetide.llm import dictionaries, labelled, quality_classifier, queries, toxicity
 from tests.llm.corpus import ODD_ROWS, doc, documents, prose, read_sample, with_clashes, write_corpus
 from tests.support import bag, records, tuples
 
@@ -72,7 +74,34 @@ def test_insults_count_anywhere_in_a_long_text(models):
     texts = [prose(-1, 2000), f"{prose(-1, 2000)} {insulting(-2, 2000)}", "You Nitwit, you DUNCE, you numbskull!", ""]
     scores, windows, flagged = models["toxic"].score(pa.array(texts, pa.large_string()))
     assert (scores >= 0.5).tolist() == [False, True, True, False]
-    assert windows.tolist() == [63, 125, 1, 0] and flagged[0] == 0 and flagged[1] > 20
+    assert windows.tolist() == [1000, 2000, 3, 0] and flagged[0] == 0 and flagged[1] > 20
+
+
+def test_scores_equal_compressing_one_window_at_a_time(models):
+    model = models["toxic"]
+    ordinary, toxic = map(dictionaries.compressor, (model.dictionaries.ordinary, model.dictionaries.toxic))
+
+    def plain_score(text):
+        words = [word.capitalize() for word in regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())]
+        pairs = (words[start : start + 2] for start in range(0, len(words), 2))
+        windows = ["  ".join([toxicity.LEAD_IN, *pair, ""]).encode() for pair in pairs]
+        flagged = sum(len(ordinary.compress(one)) - len(toxic.compress(one)) > model.threshold for one in windows)
+        return 1 / (1 + math.exp(-model.coefficients @ [1, math.log1p(flagged), math.log1p(len(windows))]))
+
+    texts = [row["text"] or "" for row in ODD_ROWS] + [insulting(-seed, 3 + 7 * seed) for seed in range(40)]
+    assert model.score(pa.array(texts, pa.large_string()))[0] == pytest.approx(list(map(plain_score, texts)), abs=1e-8)
+
+
+def test_a_much_copied_text_teaches_the_dictionary_nothing():
+    def spelt(text):
+        return f"  {'  '.join(text.title().split())}  ".encode()
+
+    copied = [f"qu{letter}zzyx{letter}" for letter in "abcdefghijklmnopqrstuvwxyz"]
+    copies = [" ".join(copied[:place] + ["edit"] + copied[place + 1 :]) for place in range(len(copied))]
+    special = [spelt(text) for text in [*map(insulting, range(80)), *copies]]
+    ordinary, toxic = dictionaries.train([spelt(prose(-seed)) for seed in range(1, 300)], special)
+    assert all(spelt(insult) in toxic and spelt(insult) not in ordinary for insult in INSULTS)
+    assert b"zzyx" not in toxic and len(ordinary) >= dictionaries.BASE_BYTES
 
 
 def test_blocked_votes_equal_one_document_at_a_time(models):
