@@ -48,30 +48,38 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 
+# A count may exceed its limit by this many standard deviations, which spares short texts.
+CHANCE = 3.0
+
 _SYMBOLS = byte_class(b"#*$%&|<>")
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Limits the ratio of two counts. ``slack`` is the least room beyond a quartile, for groups that hardly vary."""
+    """Limits the ratio of two counts."""
 
     count: str
     per: str
-    slack: float
     has_lower_limit: bool = False
 
     @property
     def metric(self) -> Column:
-        """The ratio; null for a text without words."""
-        return F.try_divide(F.col(self.count), F.col(self.per))
+        """The ratio that is sketched; null without words. It adds one, as a count of 0 only shows a rate below that."""
+        return F.try_divide(F.col(self.count) + 1, F.col(self.per))
+
+    def is_broken(self, limits: Column) -> Column:
+        """Whether the count is beyond what the ``low`` and ``high`` ratios allow, by more than chance explains."""
+        count, least, most = F.col(self.count), limits["low"] * F.col(self.per), limits["high"] * F.col(self.per)
+        too_few = count < least - CHANCE * F.sqrt(least)
+        return (count > most + CHANCE * F.sqrt(most)) | (too_few & F.lit(self.has_lower_limit))
 
 
 RULES = {
-    "word_length": Rule("word_chars", "n_words", slack=3.0, has_lower_limit=True),
-    "symbols": Rule("n_symbols", "n_words", slack=0.15),
-    "duplicate_lines": Rule("n_dup_lines", "n_lines", slack=0.5),
-    "capitals": Rule("n_capital_words", "n_words", slack=0.4),
-    "letterless_words": Rule("n_letterless_words", "n_words", slack=0.5),
+    "word_length": Rule("word_chars", "n_words", has_lower_limit=True),
+    "symbols": Rule("n_symbols", "n_words"),
+    "duplicate_lines": Rule("n_dup_lines", "n_lines"),
+    "capitals": Rule("n_capital_words", "n_words"),
+    "letterless_words": Rule("n_letterless_words", "n_words"),
 }
 
 
@@ -103,44 +111,51 @@ def sketch_metrics(measured: DataFrame) -> DataFrame:
     return save_step(quantiles.sketch(measured, GROUP, {name: rule.metric for name, rule in RULES.items()}))
 
 
-def judge(measured: DataFrame, sketches: DataFrame, spread: float = 4.0, min_docs: int = 100) -> DataFrame:
-    """Add ``base_failed``, ``broken_rules`` and ``kept`` to measured documents.
+def judge(measured: DataFrame, sketches: DataFrame, **options: float) -> DataFrame:
+    """Add ``base_failed``, ``broken_rules`` and ``kept`` to measured documents; ``options`` are those of ``limits``.
 
-    A text fails the base if it has under ten words or over a fifth of them are repeats. It breaks a
-    rule if it lies more than ``spread`` interquartile ranges beyond a quartile; one on the limit
-    passes. A group of fewer than ``min_docs`` borrows the limits of its language, or else those of
-    the corpus. A null language or source is a value like any other.
+    A text fails the base if it has under ten words or over a fifth of them are repeats. One exactly on
+    a limit passes. A null language or source is a value like any other, and a group that the
+    sketches lack takes the limits of the whole corpus.
     """
-    columns = without(measured.columns, VERDICT)
-    rows = measured.select(F.struct(*map(named, columns)).alias("doc"), *GROUP, *COUNTS)
-    levels = []
-    for keys in (GROUP, GROUP[:1]):
-        levels.append(f"limits_by_{keys[-1]}")
-        found = save_step(limits(sketches, keys, spread, min_docs))
-        found = found.select(F.struct(*keys).alias("key"), F.col("limits").alias(levels[-1]))
-        rows = rows.join(broadcast_if_small(found, 100_000), F.struct(*keys) == F.col("key"), "left").drop("key")
-    overall = F.from_json(F.lit(limits(sketches, (), spread, 0).select(F.to_json("limits")).first()[0]), _LIMITS)
-    chosen = F.coalesce(*levels, overall)
-    broken = [
-        F.when(~rule.metric.between(chosen[name]["low"], chosen[name]["high"]), name) for name, rule in RULES.items()
-    ]
+    rows = measured.select(F.struct(*map(named, without(measured.columns, VERDICT))).alias("doc"), *GROUP, *COUNTS)
+    of_groups = save_step(limits(sketches, GROUP, **options).select(F.struct(*GROUP).alias("key"), "limits"))
+    rows = rows.join(broadcast_if_small(of_groups, 100_000), F.struct(*GROUP) == F.col("key"), "left")
+    overall = F.from_json(F.lit(limits(sketches, (), **options).select(F.to_json("limits")).first()[0]), _LIMITS)
+    broken = [F.when(rule.is_broken(F.coalesce("limits", overall)[name]), name) for name, rule in RULES.items()]
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     base_failed = (F.col("n_words") < MIN_WORDS) | repetitive
     judged = rows.select("doc.*", base_failed.alias("base_failed"), F.array_compact(F.array(*broken)).alias(VERDICT[1]))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
 
 
-def limits(sketches: DataFrame, keys: Sequence[str], spread: float = 4.0, min_docs: int = 100) -> DataFrame:
-    """For each large enough group of ``keys``, a map ``limits`` from rule to ``low`` and ``high``."""
-    quartiles = quantiles.quantiles(sketches, keys, first=0.25, third=0.75).where(F.col("count") >= min_docs)
-    slack = F.create_map(*(F.lit(part) for name, rule in RULES.items() for part in (name, rule.slack)))[F.col("metric")]
-    room = F.greatest(spread * (F.col("third") - F.col("first")), slack)
-    two_sided = F.col("metric").isin([name for name, rule in RULES.items() if rule.has_lower_limit])
-    low, high = F.when(two_sided, F.col("first") - room).otherwise(0.0), F.col("third") + room
+def limits(sketches: DataFrame, keys: Sequence[str] = GROUP, spread: float = 2.0, few_docs: float = 40) -> DataFrame:
+    """For each group of ``keys``, a map ``limits`` from rule to the ratios ``low`` and ``high``.
+
+    They lie ``spread`` interquartile ranges beyond the quartiles, on a logarithmic scale. The range
+    is never less than that of the corpus, so that a flood of copies cannot narrow a group to itself.
+    """
+    corpus = _quartiles(sketches, (), few_docs).select("metric", (F.col("third") - F.col("first")).alias("least_range"))
+    room = spread * F.greatest(F.col("third") - F.col("first"), "least_range")
+    low, high = F.exp(F.col("first") - room), F.exp(F.col("third") + room)
     entry = F.struct("metric", F.struct(low.alias("low"), high.alias("high")))
+    quartiles = _quartiles(sketches, keys, few_docs).join(F.broadcast(corpus), "metric")
     return quartiles.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("limits"))
 
 
+def _quartiles(sketches: DataFrame, keys: Sequence[str], few_docs: float) -> DataFrame:
+    """The logarithms of the quartiles. Up to about ``few_docs``, a group leans on those of the next wider group."""
+    own = quantiles.quantiles(sketches, keys, first=0.25, third=0.75)
+    own = own.withColumns({name: F.ln(name) for name in ("first", "third")})
+    if not keys:
+        return own
+    key, wider = F.struct(*keys[:-1], "metric"), _quartiles(sketches, keys[:-1], few_docs)
+    wider = wider.select(key.alias("key"), F.struct("first", "third").alias("wider"))
+    lean = F.exp(-F.pow(F.col("count") / few_docs, 2))
+    blended = {name: (1 - lean) * F.col(name) + lean * F.col("wider")[name] for name in ("first", "third")}
+    return own.join(wider, key == F.col("key")).withColumns(blended).select(*own.columns)
+
+
 _LIMITS = "map<string, struct<low: double, high: double>>"
 
 

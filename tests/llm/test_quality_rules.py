@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -61,6 +62,52 @@ def test_limits_follow_the_group(spark):
     assert sorted(tuples(rejected)) == [(900, ["symbols"]), (901, ["symbols"]), (902, ["capitals"])]
 
 
+def exact_limits(docs, rule, group):
+    """The limits of one group from sorted values."""
+
+    def quartiles(keys):
+        own = [row for row in docs if row[rule.per] and all(row[key] == group[key] for key in keys)]
+        values = sorted(math.log((row[rule.count] + 1) / row[rule.per]) for row in own)
+        found = np.array([values[math.ceil(share * len(values)) - 1] for share in (0.25, 0.75)])
+        return found + math.exp(-((len(own) / 40) ** 2)) * (quartiles(keys[:-1]) - found) if keys else found
+
+    first, third = quartiles(("lang", "source"))
+    room = 2 * max(third - first, np.ptp(quartiles(())))
+    return math.exp(first - room) * rule.has_lower_limit, math.exp(third + room)
+
+
+def test_limits_and_verdicts_follow_exact_quantiles(spark, sample_dir):
+    measured = quality_rules.apply_rules(queries.read_documents(spark, sample_dir))
+    docs, found = records(measured), records(quality_rules.limits(quality_rules.sketch_metrics(measured)))
+    # A limit is made of five quantiles, each of which may be off by the sketch's accuracy.
+    error = 5.1 * quantiles.ACCURACY
+    for name, rule in quality_rules.RULES.items():
+        assert len({dict(group["limits"])[name]["high"] for group in found}) > len(found) / 2
+        for group in found:
+            low, high = exact_limits(docs, rule, group)
+            assert dict(group["limits"])[name]["high"] == pytest.approx(high, rel=error)
+            for row in (row for row in docs if (row["lang"], row["source"]) == (group["lang"], group["source"])):
+                allowed = [(low * row[rule.per] / off, high * row[rule.per] * off) for off in (1 - error, 1 + error)]
+                inside = {few - 3 * few**0.5 <= row[rule.count] <= many + 3 * many**0.5 for few, many in allowed}
+                assert (name not in row["broken_rules"]) in inside
+                assert row["kept"] == (not row["base_failed"] and not row["broken_rules"])
+
+
+def test_limits_move_smoothly_from_the_language_to_a_growing_group(spark):
+    sizes = {"usual": 100_000} | {str(size): size for size in range(1, 131)}
+    rows = [("en", source, "symbols", 500 if source == "usual" else 600, size) for source, size in sizes.items()]
+    found = quality_rules.limits(spark.createDataFrame(rows, ["lang", "source", "metric", "bucket", "count"]))
+    high = dict(tuples(found.select("source", F.col("limits")["symbols"]["high"])))
+    steps = np.diff(np.log([high[source] for source in sizes]))
+    assert 0 < steps.min() and steps.max() < 0.025 and steps.sum() == pytest.approx(1, abs=0.001)
+
+
+def test_a_flood_of_copies_does_not_drive_out_the_rest_of_its_source(spark):
+    rows = [doc(seed, prose(seed, 20 + seed), source=f"s{seed % 8}") for seed in range(400)]
+    rows += [doc(1000 + copy, prose(0), source="s0") for copy in range(200)]
+    assert quality_rules.apply_rules(documents(spark, rows)).where("not kept").isEmpty()
+
+
 def test_odd_documents_get_their_verdicts(odd_docs, no_docs):
     judged = quality_rules.apply_rules(with_clashes(odd_docs))
     counted = judged.select("doc_id", *quality_rules.COUNTS[:5], "base_failed")
