@@ -9,18 +9,20 @@ from __future__ import annotations
 import functools
 import heapq
 import json
+import re
+import string
 from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
+from tokenizers.pre_tokenizers import ByteLevel
 
 from pagetide.llm.batches import broadcast_file, map_texts
 from pagetide.llm.words import Memo, byte_class, in_class, split_before, text_bytes
 
-# How byte-level tokenizers cut a text before merging.
-_PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# How byte-level tokenizers cut a text before merging, for a text that is spelt in ``_StandIns``.
+_PRE_TOKEN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[a-z]+| ?0+| ?['!]+|\s+(?!\S)|\s+")
 
 # The bytes with which a white-space character of any script can start.
 SPACE_STARTS = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
@@ -62,6 +64,21 @@ def count_merges(word: bytes, ranks: Mapping[tuple[bytes, bytes], int]) -> int:
     return merges
 
 
+class _StandIns(dict):
+    """For each code point, a plain character of the same class: letter, number, white space or other.
+
+    Each version of Unicode adds letters, so the class is found by asking the tokenizers' own splitter.
+    """
+
+    def __init__(self):
+        super().__init__((ord(character), character) for character in string.ascii_lowercase + "' ")
+        self._split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+
+    def __missing__(self, code_point: int) -> str:
+        joins = (known for known in "x0!" if len(self._split(known + chr(code_point))) == 1)
+        return self.setdefault(code_point, next(joins, "\t"))
+
+
 class TokenCounter:
     """Counts with the merges of one tokenizer definition, and remembers the words that it has seen."""
 
@@ -73,7 +90,8 @@ class TokenCounter:
             for rank, (left, right) in enumerate(pairs)
         }
         specials = sorted((token["content"] for token in definition["added_tokens"]), key=len, reverse=True)
-        self._special = regex.compile("|".join(map(regex.escape, specials)) or "(?!)")
+        self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
+        self._stand_ins = _StandIns()
         self._word_start = byte_class(SPACE_STARTS + bytes(text.encode()[0] for text in specials), negated=True)
         self._stretches = Memo(self._count_stretch)
         self._pre_tokens = Memo(self._count_pre_token)
@@ -90,7 +108,11 @@ class TokenCounter:
 
     def _count_stretch(self, stretch: bytes) -> int:
         parts = self._special.split(stretch.decode())
-        return len(parts) - 1 + sum(self._pre_tokens[word] for part in parts for word in _PRE_TOKEN.findall(part))
+        tokens = len(parts) - 1
+        for part in parts:
+            for match in _PRE_TOKEN.finditer(part.translate(self._stand_ins)):
+                tokens += self._pre_tokens[part[match.start() : match.end()]]
+        return tokens
 
     def _count_pre_token(self, pre_token: str) -> int:
         word = pre_token.encode()

@@ -51,6 +51,13 @@ def test_counts_equal_the_library(counters, texts):
     assert own.count(strings(texts))[1].tolist() == list(map(expected, texts))
 
 
+def test_code_points_of_every_plane_count_as_in_the_library(counters):
+    own, expected = counters
+    swept = [*range(0x3100), *range(0x3100, 0xD800, 17), *range(0xE000, 0x34000, 13), *range(0x34000, 0x110000, 997)]
+    texts = [f"{chr(point)}'s 1{chr(point)}\n\n{chr(point)}" for point in [*swept, 0x33479]]
+    assert own.count(strings(texts))[1].tolist() == list(map(expected, texts))
+
+
 def test_the_lowest_rank_merges_first_and_the_leftmost_of_equals():
     assert token_counts.count_merges(b"abc", {(b"b", b"c"): 0, (b"a", b"b"): 1, (b"ab", b"c"): 2}) == 1
     assert token_counts.count_merges(b"aaab", {(b"a", b"a"): 0, (b"a", b"b"): 1}) == 2
