@@ -15,8 +15,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
+from pagetide.llm.words import bounds_of, owners_of, ranges
+
 # Characters of one class lead to the same state.
-_CLASSES = (string.digits, "abcdef", "ghijklmnopqrstuvwxyz", string.ascii_uppercase, "+/", "_-")
+_CLASSES = (string.digits, "abcdef", "ghijklmnopqrstuvwxyz", string.ascii_uppercase, "+/", "_-", ".", "=")
 ALPHABET = "".join(_CLASSES).encode()
 
 _END = 0
@@ -25,6 +27,9 @@ _CLASS_OF = {ord(character): members for members in _CLASSES for character in me
 # How many observations a state borrows from the automaton as a whole, for what it has not seen.
 _SMOOTHING = 2.0
 
+# Strings are walked in chunks of this many bytes. After the last few of one, the state seldom depends on its start.
+_CHUNK, _CHUNK_TAIL = 256, 32
+
 
 @dataclass(frozen=True)
 class Automaton:
@@ -34,16 +39,47 @@ class Automaton:
     following: np.ndarray
 
     def log_likelihood(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The base-2 log-likelihood of each ``data[start:end]``. All strings advance together."""
-        order = np.argsort(starts - ends, kind="stable")
-        starts, lengths = starts[order], (ends - starts)[order]
-        states, totals = np.zeros(len(order), np.intp), np.zeros(len(order))
+        """The base-2 log-likelihood of each ``data[start:end]``.
+
+        All chunks of all strings advance together. The state in which a chunk starts follows from
+        composing the moves of those before it, so a long string takes no more steps than a short one.
+        """
+        counts = np.maximum(-((starts - ends) // _CHUNK), 1)
+        bounds = bounds_of(counts)
+        owners = owners_of(bounds)
+        chunks = starts[owners] + _CHUNK * ranges(np.zeros_like(counts), counts)
+        lengths, states = np.minimum(ends[owners] - chunks, _CHUNK), np.zeros(len(chunks), np.intp)
+        continued = np.flatnonzero(chunks + _CHUNK < ends[owners])
+        for chunk, moves in zip(continued, self._moves(data, chunks[continued]) if len(continued) else ()):
+            states[chunk + 1] = moves[states[chunk]]
+        totals, states = self._walk(data, chunks, lengths, states)
+        return np.bincount(owners, totals, len(starts)) + self.bits[states[bounds[1:] - 1], _END]
+
+    def _walk(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, states: np.ndarray) -> list[np.ndarray]:
+        """The bits of each chunk from the given state on, and the state in which it ends."""
+        order = np.argsort(-lengths.astype(np.int16), kind="stable")
+        starts, lengths, states, totals = starts[order], lengths[order], states[order], np.zeros(len(order))
         bits, following = self.bits.ravel(), self.following.ravel()
         for step, active in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))):
             cells = states[:active] * 256 + data[starts[:active] + step]
             totals[:active] += bits[cells]
             states[:active] = following[cells]
-        return (totals + self.bits[states, _END])[np.argsort(order)]
+        totals[order], states[order] = totals.copy(), states.copy()
+        return [totals, states]
+
+    def _moves(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """For each whole chunk and each state, the state to which the chunk leads from there."""
+
+        def after(first: np.ndarray, steps: int) -> np.ndarray:
+            states = np.tile(np.arange(len(self.bits)), (len(first), 1))
+            for step in range(steps):
+                states = self.following[states, data[first + step, None]]
+            return states
+
+        moves = after(starts + _CHUNK - _CHUNK_TAIL, _CHUNK_TAIL)
+        undecided = (moves != moves[:, :1]).any(axis=1)
+        moves[undecided] = after(starts[undecided], _CHUNK)
+        return moves
 
 
 @dataclass(eq=False)

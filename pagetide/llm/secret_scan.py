@@ -1,8 +1,9 @@
 """Finds credentials by three fixed patterns, and by formats that are learnt from examples.
 
 The patterns know a secret by its prefix, its length or the word before it. What they find can serve
-as labelled credentials, from which one automaton per kind is inferred. Every long token of every
-text is then scored, which also finds the same formats where no pattern applies.
+as labelled credentials, from which one automaton per kind is inferred. Every token of every text
+that is as long as some labelled credential is then scored, which also finds the same formats where no
+pattern applies. A token with dots or equals signs is scored whole, and if that finds nothing, part by part.
 """
 
 from __future__ import annotations
@@ -17,12 +18,23 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm import automata
 from pagetide.llm.batches import bundle, map_texts, unbundle
-from pagetide.llm.words import as_strings, bounds_of, byte_class, hash_strings, in_class, ranges, runs, text_bytes
+from pagetide.llm.words import (
+    as_bytes,
+    as_strings,
+    bounds_of,
+    byte_class,
+    hash_strings,
+    in_class,
+    ranges,
+    runs,
+    text_bytes,
+)
+from pagetide.operators.ranking import top_rows_per_group
 
 # For each kind, the pattern whose last group is the secret, and the least length of that group.
 PATTERNS = {
@@ -37,34 +49,44 @@ MASK = "[SECRET]"
 # The label of examples that are not credentials.
 ORDINARY = "ordinary"
 
-# A candidate is a run of at least this many letters, digits and characters of "+/_-".
-MIN_CANDIDATE_LENGTH = 12
+# A token is a run of letters, digits and "+/_-.=". Dots at its ends, and several in a row, are punctuation.
+_TOKEN_BYTES = byte_class(automata.ALPHABET)
+_PART_BYTES = byte_class(automata.ALPHABET.translate(None, b".="))
+
+# The examples of a kind are chosen in this many tasks, and then once more among their winners.
+_SALTS = 8
 
-_CANDIDATE_BYTES = byte_class(automata.ALPHABET)
-_CANDIDATE = re.compile(b"[%s]+" % re.escape(automata.ALPHABET))
 _SPANS = "spans array<struct<kind: string, start: long, end: long, format: string, bits: double>>"
 
-# Numbers, dates, shouted words and paths are ordinary in any corpus, even if the examples lack them.
-_EVERYDAY_ALPHABETS = (string.digits, string.digits + "-/", string.ascii_uppercase, string.ascii_lowercase + "-_/")
+# Numbers, dates, addresses, shouted words and paths are ordinary in any corpus, even if the examples lack them.
+_EVERYDAY_ALPHABETS = (string.digits, string.digits + "-/.", string.ascii_uppercase, string.ascii_lowercase + "-_/.=")
 
 
 @dataclass(frozen=True)
 class Formats:
-    """An automaton for each kind of credential, and some for ordinary tokens."""
+    """An automaton for each kind of credential, some for ordinary tokens, and the length of the shortest credential."""
 
     credentials: dict[str, automata.Automaton]
     ordinary: list[automata.Automaton]
-
-    def best(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each candidate, its likeliest format and by how many bits that beats every ordinary one."""
-        scores = np.array([format_.log_likelihood(data, starts, ends) for format_ in self.credentials.values()])
-        ordinary = np.array([format_.log_likelihood(data, starts, ends) for format_ in self.ordinary])
-        names = np.array(list(self.credentials), object)
-        return names[scores.argmax(axis=0)], scores.max(axis=0) - ordinary.max(axis=0)
+    shortest: int = 1
+
+    def spans(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, min_bits: float) -> list[tuple]:
+        """The tokens whose likeliest format beats every ordinary one by ``min_bits``, with that format and the bits."""
+        starts, ends = (edges[ends - starts >= self.shortest] for edges in (starts, ends))
+        tokens = pc.dictionary_encode(_cut_out(data, starts, ends))
+        distinct, offsets = text_bytes(tokens.dictionary)
+        scores, ordinary = (
+            np.array([format_.log_likelihood(distinct, offsets[:-1], offsets[1:]) for format_ in formats])
+            for formats in (self.credentials.values(), self.ordinary)
+        )
+        names, codes = list(self.credentials), tokens.indices.to_numpy()
+        bits = (scores.max(axis=0) - ordinary.max(axis=0))[codes]
+        found = np.flatnonzero(bits >= min_bits)
+        return [(starts[at], ends[at], LEARNED, names[scores[:, codes[at]].argmax()], bits[at]) for at in found]
 
 
 def label_examples(docs: DataFrame, max_examples: int = 1000) -> DataFrame:
-    """Examples (``kind``, ``value``) from a corpus: what the patterns find, and other candidates as ``ORDINARY``.
+    """Examples (``kind``, ``value``) from a corpus: what the patterns find, and other tokens as ``ORDINARY``.
 
     Each batch gives its ``max_examples`` ordinary tokens with the smallest hashes, which loses none
     of those that ``learn_formats`` would choose from the whole corpus.
@@ -73,8 +95,7 @@ def label_examples(docs: DataFrame, max_examples: int = 1000) -> DataFrame:
     def examples(texts: pa.Array) -> list:
         data, offsets = text_bytes(texts)
         found = list(_match_patterns(texts, data, offsets))
-        starts, ends = _candidates(data, offsets, found)
-        tokens = pc.unique(as_strings(data[ranges(starts, ends - starts)], bounds_of(ends - starts)))
+        tokens = pc.unique(_cut_out(data, *_tokens(data, offsets, _TOKEN_BYTES, found)))
         tokens = tokens.take(np.argsort(hash_strings(tokens))[:max_examples]).to_pylist()
         values = [data[start:end].tobytes().decode() for start, end, _ in found]
         return [[kind for *_, kind in found] + [ORDINARY] * len(tokens), values + tokens]
@@ -91,13 +112,18 @@ def learn_formats(examples: DataFrame, max_examples: int = 1000, max_length: int
     usable = examples.where(F.col("kind").isNotNull() & (F.length("value") <= max_length))
     distinct = usable.select("kind", F.col("value").alias("text")).distinct()
     hashed = map_texts(distinct, lambda values: [hash_strings(values) >> np.uint64(1)], "hash long", ["kind", "text"])
-    place = F.row_number().over(Window.partitionBy("kind").orderBy("hash", "text"))
-    by_kind = defaultdict(list)
-    for row in sorted(hashed.withColumn("place", place).where(F.col("place") <= max_examples).collect()):
-        tokens = _CANDIDATE.findall(row.text.encode())
-        by_kind[row.kind] += [token for token in tokens if len(token) >= MIN_CANDIDATE_LENGTH]
+    salted = hashed.withColumn("salt", F.col("hash") % _SALTS)
+    winners = top_rows_per_group(salted, ["kind", "salt"], ["hash", "text"], max_examples)
+    values = defaultdict(list)
+    for kind, _, text in sorted(winners.select("kind", "hash", "text").collect()):
+        values[kind].append(text)
+    by_kind = {}
+    for kind, texts in values.items():
+        data, offsets = text_bytes(pa.array(texts[:max_examples]))
+        by_kind[kind] = as_bytes(_cut_out(data, *_tokens(data, offsets, _TOKEN_BYTES, [])))
     ordinary = [automata.infer(tokens) for tokens in (by_kind.pop(ORDINARY, []), *_everyday_tokens()) if tokens]
-    return Formats({kind: automata.infer(values) for kind, values in by_kind.items() if values}, ordinary)
+    shortest = min((len(token) for tokens in by_kind.values() for token in tokens), default=1)
+    return Formats({kind: automata.infer(tokens) for kind, tokens in by_kind.items() if tokens}, ordinary, shortest)
 
 
 def find_secrets(
@@ -131,7 +157,7 @@ def redact(docs: DataFrame, formats: Formats, min_bits: float = 24.0, mask: str
 
 def _everyday_tokens() -> list[list[bytes]]:
     draw = random.Random(0)
-    lengths = [*range(MIN_CANDIDATE_LENGTH, 40)] * 4
+    lengths = [*range(1, 40)] * 4
     return [["".join(draw.choices(letters, k=size)).encode() for size in lengths] for letters in _EVERYDAY_ALPHABETS]
 
 
@@ -145,23 +171,34 @@ def _match_patterns(texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> I
                     yield *match.span(1), kind
 
 
-def _candidates(data: np.ndarray, offsets: np.ndarray, found: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
-    """The byte ranges of the candidates that overlap nothing found so far."""
-    starts, ends = runs(in_class(data, _CANDIDATE_BYTES), offsets)
-    wanted = ends - starts >= MIN_CANDIDATE_LENGTH
-    for start, end, _ in found:
+def _tokens(data: np.ndarray, offsets: np.ndarray, table: bytes, found: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """The byte ranges of the runs of a class that overlap nothing found so far."""
+    member, is_dot = in_class(data, table), data == ord(".")
+    is_solid, is_enclosed = member & ~is_dot, np.zeros(len(data) + 1, bool)
+    is_enclosed[1:-2] = is_solid[:-2] & is_solid[2:]
+    is_enclosed[offsets] = is_enclosed[offsets - 1] = False
+    starts, ends = runs(is_solid | (member & is_enclosed[:-1]), offsets)
+    wanted = np.ones(len(starts), bool)
+    for start, end, *_ in found:
         wanted[np.searchsorted(ends, start, "right") : np.searchsorted(starts, end)] = False
     return starts[wanted], ends[wanted]
 
 
+def _cut_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The ranges, which are in order and do not overlap, as strings."""
+    edges = np.append(np.column_stack([starts, ends]).ravel(), len(data))
+    return as_strings(data, edges).take(2 * np.arange(len(starts)))
+
+
 def _scan(texts: pa.Array, formats: Formats, min_bits: float) -> list[list[tuple]]:
     data, offsets = text_bytes(texts)
-    matches = list(_match_patterns(texts, data, offsets))
-    found = [(start, end, kind, None, None) for start, end, kind in matches]
+    found = [(start, end, kind, None, None) for start, end, kind in _match_patterns(texts, data, offsets)]
     if formats.credentials:
-        starts, ends = _candidates(data, offsets, matches)
-        names, bits = formats.best(data, starts, ends)
-        found += [(starts[at], ends[at], LEARNED, names[at], bits[at]) for at in np.flatnonzero(bits >= min_bits)]
+        found += formats.spans(data, *_tokens(data, offsets, _TOKEN_BYTES, found), min_bits)
+        starts, ends = _tokens(data, offsets, _PART_BYTES, found)
+        is_in_token = np.append(in_class(data, _TOKEN_BYTES), False)
+        is_part = is_in_token[starts - 1] | is_in_token[ends]
+        found += formats.spans(data, starts[is_part], ends[is_part], min_bits)
     continuations = np.flatnonzero(data & 0xC0 == 0x80)
     spans: list[list[tuple]] = [[] for _ in range(len(texts))]
     for start, end, kind, name, score in sorted(found, key=lambda span: (span[0], KINDS.index(span[2]))):

@@ -7,6 +7,7 @@ import hashlib
 import random
 import re
 import string
+import time
 from collections import Counter
 
 import numpy as np
@@ -76,6 +77,53 @@ def test_a_learnt_format_is_found_without_its_keyword(spark, formats):
     assert [[tuple(span.values())[:4] for span in found] for found in spans] == [[("learned", 2, 34, "assign")]] * 30
 
 
+def learnt_from(spark, values):
+    examples = [("own", value) for value in values] + [(secret_scan.ORDINARY, word) for word in prose(0, 900).split()]
+    return secret_scan.learn_formats(spark.createDataFrame(examples, "kind string, value string"))
+
+
+def found_in(text, formats):
+    (spans,) = secret_scan._scan(pa.array([text], pa.large_string()), formats, 24)
+    return [text[start:end] for _, start, end, *_ in spans]
+
+
+def test_a_format_of_eight_characters_is_learnt(spark):
+    formats = learnt_from(spark, (f"Qz_{random.Random(seed).randrange(10_000):04}X" for seed in range(300)))
+    assert found_in(f"{prose(1)} Qz_0815X, 20240101 or PIN-CODE", formats) == ["Qz_0815X"]
+
+
+def test_dotted_tokens_stay_whole_and_a_part_of_one_is_found_too(spark, formats):
+    def signed(seed):
+        return f"ey{made_up_key(seed)[8:]}.{made_up_key(-seed)[8:]}=="
+
+    dotted = learnt_from(spark, map(signed, range(200)))
+    assert found_in(f"It is...{signed(999)}. See www.example.org.", dotted) == [signed(999)]
+    padded = f"{'kalomirentu.' * 40}key={made_up_key(999)}.{'kalomirentu.' * 40}"
+    assert found_in(padded, formats) == [made_up_key(999)]
+
+
+def test_likelihoods_equal_a_plain_walk(formats):
+    def plain_walk(automaton, token):
+        state, total = 0, 0.0
+        for byte in token.encode():
+            state, total = automaton.following[state, byte], total + automaton.bits[state, byte]
+        return total + automaton.bits[state, 0]
+
+    # This automaton never forgets its state, so no chunk can be judged by its tail.
+    counting = automata.Automaton(-np.random.default_rng(0).random((5, 256)), np.add.outer(range(5), range(256)) % 5)
+    lengths = (0, 1, 24, 255, 256, 257, 512, 513, 3000)
+    tokens = ["".join(random.Random(length).choices(automata.ALPHABET.decode(), k=length)) for length in lengths]
+    for automaton in (counting, *formats.credentials.values(), *formats.ordinary):
+        assert log_likelihoods(automaton, *tokens) == pytest.approx([plain_walk(automaton, token) for token in tokens])
+
+
+def test_a_token_of_five_megabytes_is_scored_whole_in_seconds(formats):
+    token = made_up_key(0) + "".join(random.Random(0).choices(string.ascii_letters + string.digits, k=5 << 20))
+    started = time.process_time()
+    assert found_in(f"An image: {token} ends", formats) == [token]
+    assert time.process_time() - started < 30
+
+
 def test_redaction_masks_overlapping_secrets_once(spark, formats):
     rows = [doc(1, f"é token='{'a1' * 20}' {made_up_key(-5)}"), doc(2, f"{'0f' * 12} and secret=abc")]
     redacted = secret_scan.redact(documents(spark, rows), formats).orderBy("doc_id").select("text")
