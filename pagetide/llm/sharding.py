@@ -17,18 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from pagetide.llm.batches import named, without
+from pagetide.operators.joins import look_up
 from pagetide.operators.ordered import with_position
 from pagetide.session import configure, save_step
 
 RESULT = ("size", "shard", "slot")
 
-# A sort key is a coordinate, then a hash of the text, then a hash that tells the rows of a heavy group apart.
+# A sort key is a coordinate, then a hash of the text, then a hash that tells equal texts apart.
 _COORDINATE_BITS, _TEXT_BITS, _MEMBER_BITS = 16, 22, 24
 _TIE_BITS = _TEXT_BITS + _MEMBER_BITS
 
-# Equal texts are never parted unless together they exceed this share of a shard.
-_LIGHT_GROUP = 0.02
-
 _HISTOGRAM_CELLS = 4096
 
 
@@ -49,13 +47,14 @@ def assign_shards(
     target_bytes: int | None = None,
     dimensions: Sequence[str] = ("lang", "source", "size"),
     keep: Sequence[str] = ("doc_id",),
+    tolerance: float = 0.05,
 ) -> DataFrame:
     """Give each document its ``size`` (UTF-8 bytes plus one), a ``shard`` and a ``slot`` there, both from 0.
 
     Give the number of ``shards``, or the ``target_bytes`` of one. Numeric ``dimensions`` count on a
-    logarithmic scale and others by hash, with null as a value of its own. Ties are cut by a hash of
-    the text, so one source may hold any share of the bytes. Equal texts share a shard, except where a
-    cut runs through a heavy group of them. With too few documents, some shards stay empty.
+    logarithmic scale and others by rank, with null first. Ties are cut by a hash of the text, so one
+    source may hold any share of the bytes. A cut goes between groups of equal texts, unless that would
+    move it by more than ``tolerance`` of a shard. With too few documents, some shards stay empty.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1:
         raise ValueError("Give either a positive number of shards or positive target bytes.")
@@ -63,10 +62,13 @@ def assign_shards(
     kept = without(keep, RESULT)
     rows = save_step(_describe(docs, dimensions, kept))
     axes = [f"axis_{number}" for number in range(len(dimensions))]
+    for axis in axes:
+        if not isinstance(rows.schema[axis].dataType, NumericType):
+            rows = _by_rank(rows, axis)
     total, *extent = rows.agg(F.sum("size"), *(F.struct(F.min(axis), F.max(axis)) for axis in axes)).first()
     shards = shards or max(math.ceil((total or 0) / target_bytes), 1)
-    points = save_step(_with_keys(rows, dict(zip(axes, extent)), _LIGHT_GROUP * (total or 0) / shards))
-    tree = _grow_tree(points.select("size", "keys"), len(axes), shards)
+    points = save_step(_with_keys(rows, dict(zip(axes, extent))))
+    tree = _grow_tree(points.select("size", "keys"), len(axes), shards, tolerance * (total or 0) / shards)
     shard = _lookup(node.first_shard for node in tree)[_leaf(tree)].cast("int")
     placed = points.select("doc", "size", "member", "text_hash", shard.alias("shard"))
     numbered = with_position(placed, ["shard"], ["member", "text_hash"])
@@ -83,7 +85,7 @@ def _describe(docs: DataFrame, dimensions: Sequence[str], kept: Sequence[str]) -
 
     def position(name: str) -> Column:
         if name != "size" and not isinstance(docs.schema[name].dataType, NumericType):
-            return F.xxhash64(named(name)).cast("double")
+            return F.struct(named(name).alias("value"))
         value = size if name == "size" else F.nanvl(F.zeroifnull(named(name).cast("double")), F.lit(0.0))
         return F.signum(value) * F.log1p(F.least(F.abs(value), F.lit(1e300)))
 
@@ -96,10 +98,16 @@ def _describe(docs: DataFrame, dimensions: Sequence[str], kept: Sequence[str]) -
     )
 
 
-def _with_keys(rows: DataFrame, extent: dict[str, tuple], light_bytes: float) -> DataFrame:
+def _by_rank(rows: DataFrame, axis: str) -> DataFrame:
+    """Replace the values of an axis by their ranks among its distinct values."""
+    ranks = save_step(with_position(save_step(rows.select(axis).distinct()), [], [axis]))
+    return look_up(rows, ranks, axis, F.col("member")).withColumn(axis, F.col("position")).drop("position")
+
+
+def _with_keys(rows: DataFrame, extent: dict[str, tuple]) -> DataFrame:
     """Add ``keys``, the row's sort key in each dimension. Equal texts all stand at their least coordinates."""
-    groups = rows.groupBy("text_hash").agg(F.sum("size").alias("weight"), *(F.min(axis).alias(axis) for axis in extent))
-    member = F.when(F.col("weight") > light_bytes, F.pmod("member", F.lit(1 << _MEMBER_BITS))).otherwise(0)
+    groups = rows.groupBy("text_hash").agg(*(F.min(axis).alias(axis) for axis in extent))
+    member = F.pmod("member", F.lit(1 << _MEMBER_BITS))
     tie = F.shiftleft(F.pmod("text_hash", F.lit(1 << _TEXT_BITS)), _MEMBER_BITS) + member
 
     def key(axis: str, low: float | None, high: float | None) -> Column:
@@ -110,7 +118,7 @@ def _with_keys(rows: DataFrame, extent: dict[str, tuple], light_bytes: float) ->
     return rows.drop(*extent).join(groups, "text_hash").select("doc", "size", "member", "text_hash", keys.alias("keys"))
 
 
-def _grow_tree(points: DataFrame, dimensions: int, shards: int) -> list[_Node]:
+def _grow_tree(points: DataFrame, dimensions: int, shards: int, leeway: float) -> list[_Node]:
     """Split all nodes of a level at once, until each leaf is one shard."""
     tree, level = [_Node(0, shards)], {0}
     while level := {number for number in level if tree[number].shards > 1}:
@@ -122,8 +130,10 @@ def _grow_tree(points: DataFrame, dimensions: int, shards: int) -> list[_Node]:
                 node, widths = tree[number], [(high >> _TIE_BITS) - (low >> _TIE_BITS) for low, high in ends]
                 node.dimension = widths.index(max(widths))
                 searches[number] = (*ends[node.dimension], weight * (node.shards // 2) // node.shards)
-        level = set()
-        for number, cut in sorted(_weighted_medians(located, tree, searches).items()):
+        key = F.col("keys")[_lookup(node.dimension for node in tree)[F.col("node")]]
+        located, level = located.withColumn("key", key), set()
+        cuts = _between_groups(located, len(tree), _weighted_medians(located, len(tree), searches), leeway)
+        for number, cut in sorted(cuts.items()):
             node, half = tree[number], tree[number].shards // 2
             node.cut, node.lower = cut, len(tree)
             level |= {len(tree), len(tree) + 1}
@@ -131,13 +141,12 @@ def _grow_tree(points: DataFrame, dimensions: int, shards: int) -> list[_Node]:
     return tree
 
 
-def _weighted_medians(located: DataFrame, tree: list[_Node], searches: dict[int, tuple]) -> dict[int, int]:
+def _weighted_medians(located: DataFrame, nodes: int, searches: dict[int, tuple]) -> dict[int, int]:
     """For each node's (lowest key, highest key, wanted bytes), the cut that leaves nearest to those bytes below it."""
-    node, cuts = F.col("node"), {}
-    key = F.col("keys")[_lookup(each.dimension for each in tree)[node]]
+    node, key, cuts = F.col("node"), F.col("key"), {}
     while searches:
         low, high, wanted = (
-            _lookup(searches.get(number, (0, 0, -1))[field] for number in range(len(tree)))[node] for field in range(3)
+            _lookup(searches.get(number, (0, 0, -1))[field] for number in range(nodes))[node] for field in range(3)
         )
         step = F.call_function("div", high - low, F.lit(_HISTOGRAM_CELLS)) + 1
         inside = F.call_function("div", key - low, step)
@@ -157,6 +166,18 @@ def _weighted_medians(located: DataFrame, tree: list[_Node], searches: dict[int,
     return cuts
 
 
+def _between_groups(located: DataFrame, nodes: int, cuts: dict[int, int], leeway: float) -> dict[int, int]:
+    """Move each cut that parts equal texts to the nearer end of their group, if that is within ``leeway`` bytes."""
+    key, cut = F.col("key"), _lookup(cuts.get(number, -1) for number in range(nodes))[F.col("node")]
+    parted = located.where(F.shiftright(key, _MEMBER_BITS) == F.shiftright(cut, _MEMBER_BITS))
+    sides = (F.sum(F.when(side, F.col("size")).otherwise(0)) for side in (key <= cut, key > cut))
+    return cuts | {
+        number: first - 1 if below < above else last
+        for number, first, last, below, above in parted.groupBy("node").agg(F.min(key), F.max(key), *sides).collect()
+        if min(below, above) <= leeway
+    }
+
+
 def _leaf(tree: list[_Node]) -> Column:
     """The number of the leaf to which a row's ``keys`` lead."""
     dimension, cut, lower = (_lookup(getattr(node, name) for node in tree) for name in ("dimension", "cut", "lower"))

@@ -1,9 +1,11 @@
 """Shards are balanced, compact, complete and repeatable."""
 
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from pagetide.llm import queries, sharding
@@ -36,6 +38,31 @@ def test_a_hot_source_and_a_hot_group_of_copies_are_cut(spark, many_partitions):
     assert all(shard[seed] == shard[3000 + seed] for seed in range(1, 20))
 
 
+def test_equal_texts_stay_together_where_the_balance_allows(spark):
+    rows = [doc(number, prose(number % 330, 100 + number % 330 % 40), source=f"s{number % 7}") for number in range(990)]
+    placed = records(sharding.assign_shards(documents(spark, rows), 16))
+    assert len({(row["doc_id"] % 330, row["shard"]) for row in placed}) == 330
+    assert list(loads(placed).values()) == pytest.approx([sum(map(size_of, rows)) / 16] * 16, rel=0.06)
+
+
+def test_shards_are_the_leaves_of_a_plain_tree(spark):
+    draw = random.Random(0)
+    ranks = list(zip(draw.sample(range(300), 300), draw.sample(range(300), 300)))
+    rows = [doc(seed, prose(seed, draw.randint(3, 200)), f"l{a:03}", f"s{b:03}") for seed, (a, b) in enumerate(ranks)]
+
+    def leaves(numbers, count):
+        if count == 1:
+            return [set(numbers)]
+        widest = np.ptp([ranks[number] for number in numbers], axis=0).argmax()
+        numbers = sorted(numbers, key=lambda number: ranks[number][widest])
+        reached = np.cumsum([size_of(rows[number]) for number in numbers])
+        cut = 1 + np.abs(reached - reached[-1] * (count // 2) // count).argmin()
+        return leaves(numbers[:cut], count // 2) + leaves(numbers[cut:], count - count // 2)
+
+    placed = records(sharding.assign_shards(documents(spark, rows), 7, dimensions=["lang", "source"]))
+    assert [{row["doc_id"] for row in placed if row["shard"] == shard} for shard in range(7)] == leaves(range(300), 7)
+
+
 def test_shards_are_boxes_of_the_metadata(spark):
     corners = [(lang, source) for lang in ("en", "de") for source in ("a", "b")]
     rows = [doc(number, f"text {number:04}", *corners[number % 4]) for number in range(200)]
