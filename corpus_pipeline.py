@@ -3,6 +3,7 @@
 A stage takes the session, the documents that the stage before it kept, and the data folder. All but
 the last return the columns that they were given. Models are fitted on the labelled documents of
 the data folder, because the earlier stages have removed most of the bad examples from ``docs``.
+Every stage takes extra columns of any name, and gives no rows for none.
 """
 
 from __future__ import annotations
@@ -16,12 +17,18 @@ from pagetide.session import save_step
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repetitive, or outliers for their language and source."""
+    """Drop the documents that are too short, repetitive, or outliers for their language and source.
+
+    Null and empty texts go. A null language or source is a group of its own, and repeated rows are judged alike.
+    """
     return quality_rules.keep_passing(docs)
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose labelled neighbours are mostly of low quality."""
+    """Drop the documents whose labelled neighbours are mostly of low quality.
+
+    Only the text counts. A null one scores as an empty one, and repeated rows stay or go together.
+    """
     labels = queries.read_training_labels(spark, sf_dir, "quality")
     model = quality_classifier.fit_quality(queries.read_documents(spark, sf_dir), labels)
     scored = quality_classifier.score_quality(bundle(docs), model, keep=["text", "others"])
@@ -29,19 +36,28 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are at least 80% alike."""
+    """Keep one document of each group whose five-word shingles are at least 80% alike.
+
+    The least ``doc_id`` stays, a null one last. Texts without words link with nothing, but a repeated row stays once.
+    """
     return similarity_join.drop_near_copies(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each credential by a mask, and bring ``n_chars`` up to date where that happened."""
+    """Replace each credential by a mask, and bring ``n_chars`` up to date where that happened.
+
+    No row goes. Null and empty texts stay as they are, and a token of any length is scored whole.
+    """
     redacted = secret_scan.redact(docs, secret_scan.learn_formats(secret_scan.label_examples(docs)))
     is_masked = F.col("text").contains(secret_scan.MASK)
     return redacted.withColumn("n_chars", F.when(is_masked, F.length("text")).otherwise(F.col("n_chars")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise, and give each piece with its ``ids`` a place in a sequence of at most 4,096 tokens."""
+    """Tokenise, and give each piece with its ``ids`` a place in a sequence of at most 4,096 tokens.
+
+    A null or empty text is one piece with just the end token, and each repeated row is packed again.
+    """
     return packing.pack(queries.training_pieces(docs))
 
 

@@ -16,7 +16,7 @@ from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 import pagetide
 from pagetide.session import configure, storage_folder
@@ -46,7 +46,7 @@ def map_texts(
 def map_columns(
     rows: DataFrame, inputs: Sequence[str], work: Callable[..., Sequence], schema: str, keep: Sequence[str]
 ) -> DataFrame:
-    """Like ``map_texts``, but ``work`` gets the ``inputs`` as they are. The first, a text or list, sizes the batches."""
+    """Like ``map_texts``, but ``work`` gets the ``inputs`` as they are. The first is text or bytes."""
     prepare_workers(rows.sparkSession)
     added = StructType.fromDDL(schema)
     kept = without(keep, added.names)
@@ -56,11 +56,10 @@ def map_columns(
     places = [[name.lower() for name in sent].index(name.lower()) for name in kept]
     result = StructType([*(rows.schema[place] for place in places), *added])
     types = to_arrow_schema(added).types
-    length = "list_value_length" if isinstance(rows.schema[0].dataType, ArrayType) else "binary_length"
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in bounded_parts(batch, pc.call_function(length, batch.columns[:1])):
+            for part in bounded_parts(batch, pc.binary_length(batch.column(0))):
                 made = work(*part.columns[: len(inputs)])
                 made = [as_arrow(values, kind) for values, kind in zip(made, types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*(part.column(place) for place in places), *made], result.names)

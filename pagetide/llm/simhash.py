@@ -74,11 +74,10 @@ def fingerprint(docs: DataFrame, words: int = 5, keep: Sequence[str] = ("doc_id"
 def spanning_links(fingerprints: DataFrame, ring: Ring) -> DataFrame:
     """Pairs (``src``, ``dst``) that connect the distinct values of ``fingerprint`` just as all their links would."""
     prepare_workers(fingerprints.sparkSession)
-    value = F.col("fingerprint")
-    keys = [
-        F.struct(F.lit(start).alias("start"), F.xxhash64(F.lit(number), value.bitwiseAND(_signed(mask))).alias("bucket"))
-        for number, (start, mask) in enumerate(ring.keys(ring.key_length(fingerprints.count(), BUCKET_SIZE)))
-    ]
+    value, keys = F.col("fingerprint"), []
+    for start, mask in ring.keys(ring.key_length(fingerprints.count(), BUCKET_SIZE)):
+        bucket = F.xxhash64(F.lit(len(keys)), value.bitwiseAND(_signed(mask)))
+        keys.append(F.struct(F.lit(start).alias("start"), bucket.alias("bucket")))
     tiled = _in_tiles(fingerprints.select(value, F.inline(F.array(*keys))))
     # With a given number of partitions, Spark does not merge them for their few bytes, which hide much work.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))

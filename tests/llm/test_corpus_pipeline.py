@@ -1,12 +1,14 @@
 """The stages on a corpus with planted cases. The junk and the credential are made up for the test."""
 
+from collections import Counter
+
 import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from pagetide.llm import queries
 from pagetide.session import save_step
-from tests.llm.corpus import CLASHING, ODD_ROWS, doc, prose, with_clashes, write_corpus
+from tests.llm.corpus import CLASHING, ODD_ROWS, doc, documents, prose, with_clashes, write_corpus
 from tests.support import records
 
 
@@ -52,6 +54,20 @@ def test_each_stage_takes_effect_and_carries_any_columns(spark, tmp_path, tokeni
     assert np.frombuffer(redacted["ids"], "<u4").tolist() == [*expected, 1]
 
 
+def test_the_later_stages_take_null_empty_and_repeated_rows(spark, tmp_path, tokenizer_dir):
+    data_dir = write_corpus(tmp_path, CLEAN + JUNK, LABELS)
+    rows = [doc(1, None), doc(1, None), doc(2, ""), doc(None, prose(100), None, None), doc(3, prose(100))]
+    results = {
+        name: records(stage(spark, with_clashes(documents(spark, rows)), data_dir))
+        for name, stage in corpus_pipeline.STAGES[1:]
+    }
+    ids = {name: Counter(row["doc_id"] for row in found) for name, found in results.items()}
+    assert ids.pop("near_copies") == {1: 1, 2: 1, 3: 1}
+    assert all(counts == {1: 2, 2: 1, None: 1, 3: 1} for counts in ids.values())
+    assert Counter(row["text"] for row in results["secrets"]) == Counter(row["text"] for row in rows)
+    assert {row["length"] for row in results["packing"] if row["doc_id"] in (1, 2)} == {1}
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path, tokenizer_dir):
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, []))
     assert packed.collect() == [] and {"doc_id", "ids", "sequence_id", "offset"} <= set(packed.columns)

@@ -34,13 +34,14 @@ def classes(values, links):
 
 
 def close_pairs(values, distance):
-    return [(one, other) for one, other in combinations(values, 2) if ((one ^ other) & ALL_BITS).bit_count() <= distance]
+    return [(a, b) for a, b in combinations(values, 2) if ((a ^ b) & ALL_BITS).bit_count() <= distance]
 
 
 def plainly(rows):
     values = [plain_fingerprint(row["text"]) for row in rows]
     linked, least = classes(values, close_pairs(set(values), 4)), {}
-    for doc_id, value in sorted((row["doc_id"], value) for row, value in zip(rows, values) if row["doc_id"] is not None):
+    with_ids = [(row["doc_id"], value) for row, value in zip(rows, values) if row["doc_id"] is not None]
+    for doc_id, value in sorted(with_ids):
         least.setdefault(linked[value], doc_id)
     return sorted(((row["doc_id"], value, least.get(linked[value])) for row, value in zip(rows, values)), key=repr)
 
