@@ -18,7 +18,7 @@ _NAME_BUCKETS = 2**20
 
 
 def read_capture_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files under ``path``, as ``join_frames`` takes them. Newer files get a greater ``capture_id``."""
+    """The lines of the files under ``path``, as ``join_frames`` takes them. Newer files get greater ids."""
     return _as_lines(configure(spark).read.text(path, lineSep="\n"))
 
 

@@ -16,7 +16,7 @@ _log = logging.getLogger(__name__)
 
 
 def observed(rows: DataFrame, observation: Observation | str, **conditions: Column) -> DataFrame:
-    """The same rows, of which Spark counts those that meet each condition. A stream gives its name as ``observation``."""
+    """The same rows, of which Spark counts those that meet each condition. A stream passes its name."""
     return rows.observe(observation, *(F.count_if(condition).alias(name) for name, condition in conditions.items()))
 
 

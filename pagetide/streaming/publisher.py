@@ -39,4 +39,5 @@ class Publisher(TableJob):
         outcomes = {outcome: F.col("outcome") == outcome for outcome in OUTCOMES}
         with self.counting(judge_messages(frames), batch_id, **outcomes) as messages:
             self.topic.publish(message_records(messages.where(~outcomes[SKIPPED])), batch_id)
-            self.log.append(messages.withColumn("skipped_payload", F.when(outcomes[SKIPPED], F.col("payload"))), batch_id)
+            skipped_payload = F.when(outcomes[SKIPPED], F.col("payload"))
+            self.log.append(messages.withColumn("skipped_payload", skipped_payload), batch_id)

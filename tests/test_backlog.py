@@ -24,7 +24,8 @@ COUNT_BOUNDS = """
                max(event_time) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS frontier
         FROM events
     )
-    SELECT time_start, domain, count(*), count(*) FILTER (frontier IS NULL OR frontier < time_start + INTERVAL 70 MINUTE)
+    SELECT time_start, domain, count(*),
+           count(*) FILTER (frontier IS NULL OR frontier < time_start + INTERVAL 70 MINUTE)
     FROM placed
     WHERE time_start + INTERVAL 70 MINUTE <= (SELECT max(event_time) FROM events)
     GROUP BY ALL
@@ -38,7 +39,8 @@ class Recorder(TableJob):
 
     def __init__(self, spark, folder, failing_batch=None):
         super().__init__(spark, str(folder / "storage"))
-        self.stream, self.failing_batch, self.batches = stream_backlog(spark, str(folder), "page_events"), failing_batch, []
+        self.stream = stream_backlog(spark, str(folder), "page_events")
+        self.failing_batch, self.batches = failing_batch, []
 
     def process(self, batch, batch_id):
         if batch_id == self.failing_batch:
@@ -63,7 +65,8 @@ def dealt_sample(sample_dir, tmp_path_factory):
 
 
 def test_late_events_of_files_whose_ranges_overlap(spark, tmp_path, sample_dir, dealt_sample):
-    assert_matches_sql(stream_late_events(spark, dealt_sample, str(tmp_path), ONE_FILE), "stream_late_events", sample_dir)
+    late = stream_late_events(spark, dealt_sample, str(tmp_path), ONE_FILE)
+    assert_matches_sql(late, "stream_late_events", sample_dir)
     assert len(list(tmp_path.glob("late_events/batch=*"))) == 3
 
 

@@ -12,7 +12,8 @@ from pagetide.transforms.feed import FEED_SEQ_TYPE, join_frames, split_frames
 from tests.support import frame, tuples
 
 # Made-up feed lines, some of them deliberately broken.
-LINES = ["", "", "", "event: ping", "event: message", ": ok", 'data: {"a":', "data: 1}", "data:é\r😀", "data: " + "7" * 400]
+LINES = ["", "", "", "event: ping", "event: message", ": ok", 'data: {"a":', "data: 1}", "data:é\r😀"]
+LONG_LINE = "data: " + "7" * 400
 
 
 def whole(spark, text):
@@ -26,7 +27,7 @@ def test_any_split_gives_the_same_frames(spark, tmp_path, setting, lines, split_
     setting("spark.sql.files.maxPartitionNum", 12)
     draw, texts = random.Random(lines), []
     for ends in (["\n"], ["\r\n"], ["\n", "\r\n"]):
-        chosen = draw.choices(LINES if split_bytes > 3 else LINES[:-1], k=lines)
+        chosen = draw.choices([*LINES, LONG_LINE] if split_bytes > 3 else LINES, k=lines)
         texts.append("".join(line + draw.choice(ends) for line in chosen) + draw.choice(["", "data: cut off"]))
         (tmp_path / f"{len(texts)}.txt").write_bytes(texts[-1].encode())
     (tmp_path / "empty.txt").touch()

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from pagetide.api import Reports
 from pagetide.plans.reports import report_bot_pages, report_domain_statistics
@@ -59,7 +58,7 @@ def test_a_failed_bucketed_write_leaves_the_last_version(spark, tmp_path):
     table = BucketedTable(spark, tmp_path, ["id"], 2)
     table.write(spark.range(3))
     with pytest.raises(PySparkException, match="disk on fire"):
-        table.write(spark.range(8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("disk on fire")).alias("id")))
+        table.write(spark.range(8).selectExpr("if(id < 7, id, raise_error('disk on fire')) AS id"))
     assert sorted(tuples(table.read())) == [(0,), (1,), (2,)] and table.versions() == [0]
 
 

@@ -44,7 +44,8 @@ def test_each_call_sees_what_had_arrived_whichever_stream_runs_ahead(spark, tmp_
         7: ["ok", 2],
         8: ["error"],
     }
-    assert serve([event(1, "06:00"), event(2, "07:00"), event(3, "05:00", user_name=None)], calls + calls[:2]) == expected
+    events = [event(1, "06:00"), event(2, "07:00"), event(3, "05:00", user_name=None)]
+    assert serve(events, calls + calls[:2]) == expected
 
     forget_last_commit(storage)
     behind = [call(10, "06:30", "pages_by_user", user_id=1), call(11, "06:30", "article_count", domain="a.org")]

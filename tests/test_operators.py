@@ -249,7 +249,8 @@ def test_communities_of_random_graphs_are_locally_best(spark, seed):
 def test_a_lookup_keeps_every_row_and_spreads_a_common_key(spark, many_partitions, setting, limit):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = spark.range(0, 4000, numPartitions=8).selectExpr("id", "nullif(if(id % 10 < 8, 1, id % 7), 0) AS key")
-    found = look_up(rows, spark.createDataFrame([(1, "a"), (2, "b")], "key long, name string"), "key", F.col("id"), limit)
+    names = spark.createDataFrame([(1, "a"), (2, "b")], "key long, name string")
+    found = look_up(rows, names, "key", F.col("id"), limit)
     placed = tuples(found.select("id", "key", "name", F.spark_partition_id()))
     assert sorted(row[0] for row in placed) == list(range(4000))
     assert all(name == {1: "a", 2: "b"}.get(key) for _, key, name, _ in placed)

@@ -51,7 +51,7 @@ def test_every_message_is_logged_once_with_its_outcome(spark, tmp_path, caplog,
         (2, 3, "skipped", None, None, '{"a": 1} x'),
         (2, 4, "skipped", None, None, '{"meta":'),
     ]
-    reasons = BatchTable(spark, storage / "producer_log").read().where("reason IS NOT NULL").select("frame_no", "reason")
+    reasons = BatchTable(spark, storage / "producer_log").read().select("frame_no", "reason").dropna()
     assert dict(tuples(reasons)) == {2: "empty", 3: "trailing_text", 4: "not_json"}
     assert FolderTopic.existing(spark, str(storage / "raw_topic")).read(spark).count() == 5
     assert reported(spark, storage) == [
