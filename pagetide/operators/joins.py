@@ -1,4 +1,4 @@
-"""Joins that spare a large table the shuffle when the other side is found to be small."""
+"""Joins that spare a large table the shuffle when the other side is small, or that spread a common key."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.columns import floor_divide
 from pagetide.functions.times import HOUR, micros
+from pagetide.session import save_step
 
 # The most rows of a few short columns that are sent to every executor.
 BROADCAST_ROWS = 1_000_000
@@ -48,6 +49,26 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Column, limi
     return salted_lookup(rows, table, key, spread_by)
 
 
+def join_in_cells(left: DataFrame, right: DataFrame, key: str, cell_rows: int) -> DataFrame:
+    """An inner join on ``key`` in which a key with many rows on either side is spread over a grid of tasks.
+
+    Each side of such a key is dealt into blocks of about ``cell_rows``, and each pair of blocks is a cell.
+    """
+    both = left.select(key, F.lit(0).alias("side")).union(right.select(key, F.lit(1)))
+    blocks = F.array(*(F.ceil(F.count_if(F.col("side") == side) / cell_rows) for side in (0, 1))).alias("_blocks")
+    crowded = save_step(both.groupBy(key).agg(blocks).where(F.col("_blocks")[0] * F.col("_blocks")[1] > 1))
+    if crowded.isEmpty():
+        return left.join(right, key)
+    crowded = broadcast_if_small(crowded)
+
+    def in_cells(rows: DataFrame, side: int) -> DataFrame:
+        own, others = (F.coalesce(F.col("_blocks")[place], F.lit(1)) for place in (side, 1 - side))
+        dealt = rows.join(crowded, key, "left").withColumn(f"_block{side}", F.pmod(F.xxhash64(*rows.columns), own))
+        return dealt.withColumn(f"_block{1 - side}", F.explode(F.sequence(F.lit(0), others - 1))).drop("_blocks")
+
+    return in_cells(left, 0).join(in_cells(right, 1), [key, "_block0", "_block1"]).drop("_block0", "_block1")
+
+
 def narrow_to(known: DataFrame, rows: DataFrame, keys: Sequence[str], limit: int = BROADCAST_ROWS) -> DataFrame:
     """Cut a large table down to about the keys of ``rows``, ahead of an exact join with them.
 

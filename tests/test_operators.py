@@ -14,7 +14,7 @@ from pagetide.operators.bloom import build_filter, probe_filter
 from pagetide.operators.communities import find_communities
 from pagetide.operators.components import connected_components
 from pagetide.operators.cooccurrence import count_shared, distinct_group_sets, groups_of_members
-from pagetide.operators.joins import broadcast_if_small, join_within, look_up, narrow_to
+from pagetide.operators.joins import broadcast_if_small, join_in_cells, join_within, look_up, narrow_to
 from pagetide.operators.keyed import SIGN, changes, earliest_by_key, latest_by_key, net_changes
 from pagetide.operators.ordered import (
     SLICE,
@@ -255,3 +255,11 @@ def test_a_lookup_keeps_every_row_and_spreads_a_common_key(spark, many_partition
     assert sorted(row[0] for row in placed) == list(range(4000))
     assert all(name == {1: "a", 2: "b"}.get(key) for _, key, name, _ in placed)
     assert max(Counter(row[3] for row in placed).values()) < 1600
+
+
+def test_a_join_in_cells_gives_every_pair_once_from_many_tasks(spark, many_partitions, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    left, right = (spark.range(300).selectExpr("if(id < 200, 0, id % 40) AS key", f"id AS {name}") for name in "ab")
+    found = tuples(join_in_cells(left, right.where("key <> 1"), "key", 25).select("*", F.spark_partition_id()))
+    assert sorted(row[:3] for row in found) == sorted(tuples(left.join(right.where("key <> 1"), "key")))
+    assert max(Counter(row[3] for row in found).values()) < 0.3 * len(found)
