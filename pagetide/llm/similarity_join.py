@@ -8,8 +8,11 @@ first few, and with each further shingle of prefix they have one more. The steps
    the postings that a longer prefix reads against the verifications that it saves.
 3. The sets in crowded posting lists are first verified against one leader each. Sets under the same
    leader are known to be connected, so a large group of near copies is never expanded into pairs.
-4. The shortest prefixes are joined. A pair is verified only if its lengthened prefixes match as
-   often as was asked, and the links give the components.
+4. The shortest prefixes are joined, with a long posting list spread over a grid of tasks. Pairs whose
+   parity bits prove them too different (Sandes, Teodoro and Melo, 2020) end there, before any shuffle.
+   The others stay candidates only if their lengthened prefixes match as often as was asked.
+5. Each set's most promising candidates are verified first, and pairs that the links so far already
+   connect are not verified at all. The links give the components.
 
 Shingles and sets are compared by 64-bit hashes. Beyond that, nothing is approximate or capped.
 """
@@ -38,7 +41,8 @@ from pagetide.llm.words import (
     text_bytes,
 )
 from pagetide.operators.components import connected_components
-from pagetide.operators.joins import broadcast_if_small
+from pagetide.operators.joins import broadcast_if_small, join_in_cells
+from pagetide.operators.ranking import top_rows_per_group
 from pagetide.session import save_step
 
 MAX_MATCHES = 8
@@ -52,6 +56,15 @@ _VERIFY_COST = 0.25
 # A posting list of this many sets is crowded.
 _CROWD = 6
 
+# A task pairs about this many postings of one list with as many others.
+_CELL_POSTINGS = 256
+
+# A set's shingles fall into 64 classes for each of this many words, whose bits tell which classes have an odd number.
+_PARITY_WORDS = 4
+
+# A round verifies this many times as many candidates per set as the one before.
+_ROUND_GROWTH = 4
+
 _ENDS = ("src", "dst")
 
 
@@ -139,9 +152,9 @@ def _group(docs: DataFrame, similarity: Similarity, kept: Sequence[str]) -> Data
     led = save_step(_verify(_leader_pairs(prefixes, similarity), sets, similarity))
     led_by = led.select(F.col("src").alias("set_id"), F.col("dst").alias("leader"))
     followers = prefixes.join(led_by, "set_id", "left").withColumn("leader", F.coalesce("leader", "set_id"))
-    first_matches = _first_matches(followers, similarity)
-    links = led.union(_verify(_with_enough_matches(first_matches, prefixes, similarity), sets, similarity))
-    labels = connected_components(links).withColumnRenamed("node", "set_id")
+    followers = save_step(followers.join(sets.select("set_id", "parity"), "set_id"))
+    candidates = save_step(_with_enough_matches(_first_matches(followers, similarity), prefixes, similarity))
+    labels = _connect(led, candidates, sets, similarity).withColumnRenamed("node", "set_id")
     group = F.when(F.col("size") == 0, F.col("row_key")).otherwise(F.coalesce("label", "set_id")).alias("group")
     return save_step(members.join(labels, "set_id", "left").select("doc", "doc_id", "row_key", "size", group))
 
@@ -163,7 +176,7 @@ def _match_rows(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
 
 
 def _read_sets(docs: DataFrame, similarity: Similarity, keep: Sequence[str], whole: bool) -> DataFrame:
-    """Each text's ``set_id``, ``size`` and ``shingles``: all of them, or the prefix that step 1 uses."""
+    """Each text's ``set_id``, ``size``, ``parity`` and ``shingles``: all of them, or the prefix that step 1 uses."""
     above, below = similarity.threshold.as_integer_ratio()
 
     def read(texts: pa.Array) -> list:
@@ -171,9 +184,15 @@ def _read_sets(docs: DataFrame, similarity: Similarity, keep: Sequence[str], who
         sizes = np.array([len(shingles) for shingles in sets])
         lengths = sizes if whole else np.minimum(sizes * (below - above) // below + 1 + sizes // _SCREEN_STEP, sizes)
         parts = np.concatenate([shingles[:length] for shingles, length in zip(sets, lengths)])
-        return [np.array([shingles.sum() for shingles in sets]), sizes, as_lists(parts, bounds_of(lengths))]
+        ids = np.array([shingles.sum() for shingles in sets])
+        return [ids, sizes, as_lists(parts, bounds_of(lengths)), _parities(sets) if whole else [None] * len(sets)]
+
+    return map_texts(docs, read, "set_id long, size long, shingles array<long>, parity array<long>", keep)
 
-    return map_texts(docs, read, "set_id long, size long, shingles array<long>", keep)
+
+def _parities(sets: list[np.ndarray]) -> list[np.ndarray]:
+    classes = 64 * _PARITY_WORDS
+    return [np.packbits(np.bincount(shingles % classes, minlength=classes) % 2).view(np.int64) for shingles in sets]
 
 
 def _screen(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -221,7 +240,7 @@ def _choose_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _postings(prefixes: DataFrame, similarity: Similarity, end: str) -> DataFrame:
+def _postings(prefixes: DataFrame, similarity: Similarity, end: str, *carried: str) -> DataFrame:
     """The shortest prefixes, with the largest partner (``reach``) that a first match at each shingle allows.
 
     The ``dst`` of a pair is its smaller set, so it overlaps more for its size and needs fewer postings.
@@ -231,7 +250,7 @@ def _postings(prefixes: DataFrame, similarity: Similarity, end: str) -> DataFram
     length = F.greatest(F.col("shared") - least + 1, F.lit(0))
     exploded = prefixes.select("*", F.posexplode(F.slice("prefix", 1, length)).alias("place", "shingle"))
     reach = similarity.reach(F.col("shared") - F.col("place"), size)
-    described = {"size": size, "reach": reach, "leader": F.col("leader"), "typical": F.col("typical")}
+    described = {"size": size, "reach": reach} | {name: F.col(name) for name in carried}
     return exploded.select(
         "shingle", F.col("set_id").alias(end), *(value.alias(f"{end}_{name}") for name, value in described.items())
     )
@@ -243,7 +262,7 @@ def _within_reach() -> Column:
 
 def _leader_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """Pair each set with the most typical set within its reach that leads one of its crowded lists."""
-    probes, index = (_postings(prefixes.withColumn("leader", F.col("set_id")), similarity, end) for end in _ENDS)
+    probes, index = (_postings(prefixes, similarity, end, "typical") for end in _ENDS)
     best = F.max(F.struct("dst_typical", "dst", "dst_size", "dst_reach")).alias("best")
     leaders = index.groupBy("shingle").agg(best, F.count("*").alias("sets")).where(F.col("sets") >= _CROWD)
     offers = probes.join(leaders.select("shingle", "best.*"), "shingle").where(_within_reach())
@@ -257,23 +276,46 @@ def _first_matches(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     The sets of one leader and size are one entry of a posting list, which is opened only for an
     outsider that can reach the best of them.
     """
-    probes, index = (_postings(prefixes, similarity, end) for end in _ENDS)
+    probes, index = (_postings(prefixes, similarity, end, "leader", "parity") for end in _ENDS)
     entry = ["shingle", "dst_leader", "dst_size"]
-    entries = index.groupBy(*entry).agg(F.max("dst_reach").alias("dst_reach"))
+    only_parity = F.when(F.count("*") == 1, F.max("dst_parity")).alias("dst_parity")
+    entries = save_step(index.groupBy(*entry).agg(F.max("dst_reach").alias("dst_reach"), only_parity))
+    # Each differing bit takes a shingle that only one of the two sets has.
+    differing = sum(F.expr(f"bit_count(src_parity[{at}] ^ dst_parity[{at}])") for at in range(_PARITY_WORDS))
+    sizes = F.col("src_size") + F.col("dst_size")
+    can_link = _within_reach() & (F.zeroifnull(differing) <= sizes - 2 * similarity.pair_overlap(sizes))
     apart = (F.col("src_leader") != F.col("dst_leader")) & (F.col("dst_size") <= F.col("src_size"))
-    opened = probes.join(entries, "shingle").where(apart & _within_reach()).drop("dst_reach").join(index, entry)
+    met = join_in_cells(probes, entries, "shingle", _CELL_POSTINGS).where(apart & can_link)
     is_smaller = (F.col("dst_size") < F.col("src_size")) | (F.col("dst") < F.col("src"))
-    return opened.where(is_smaller & _within_reach()).select(*_ENDS).distinct()
+    return met.drop("dst_reach", "dst_parity").join(index, entry).where(is_smaller & can_link).select(*_ENDS).distinct()
 
 
 def _with_enough_matches(pairs: DataFrame, prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Lengthen both prefixes as the larger set chose, and keep the pairs that then have that many matches."""
+    """Lengthen both prefixes as the larger set chose, and keep the pairs that then have that many matches.
+
+    Their ``agreement`` is the share of that set's prefix which matches.
+    """
     for end in _ENDS:
         pairs = pairs.join(prefixes.select(F.col("set_id").alias(end), F.struct("*").alias(f"{end}_set")), end)
     matches, overlap = F.col("src_set.matches"), similarity.pair_overlap(F.col("src_set.size") + F.col("dst_set.size"))
     lengths = {end: F.greatest(F.col(f"{end}_set.shared") - overlap + matches, F.lit(0)) for end in _ENDS}
     lengthened = (F.slice(f"{end}_set.prefix", 1, length) for end, length in lengths.items())
-    return pairs.where(F.size(F.array_intersect(*lengthened)) >= matches).select(*_ENDS)
+    found = F.size(F.array_intersect(*lengthened))
+    return pairs.where(found >= matches).select(*_ENDS, (found / lengths["src"]).alias("agreement"))
+
+
+def _connect(links: DataFrame, candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The components of the ``links`` and of the candidates that hold. Many candidates are verified in rounds."""
+    askers, quota = candidates.select("src").distinct().count(), _ROUND_GROWTH
+    while candidates.count() > _ROUND_GROWTH * quota * askers:
+        tried = save_step(top_rows_per_group(candidates, ["src"], [F.desc("agreement"), F.xxhash64(*_ENDS)], quota))
+        links = save_step(connected_components(links.union(_verify(tried, sets, similarity))).toDF(*_ENDS))
+        left = candidates.join(tried, list(_ENDS), "left_anti")
+        for end in _ENDS:
+            left = left.join(links.toDF(end, f"{end}_label"), end, "left")
+        are_apart = F.coalesce("src_label", "src") != F.coalesce("dst_label", "dst")
+        candidates, quota = save_step(left.where(are_apart).select(*candidates.columns)), quota * _ROUND_GROWTH
+    return connected_components(links.union(_verify(candidates, sets, similarity)))
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

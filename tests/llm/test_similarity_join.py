@@ -87,14 +87,36 @@ def test_one_row_of_each_group_stays(spark):
     assert bag(kept.toArrow()) == bag(with_clashes(documents(spark, expected)).toArrow())
 
 
-def test_a_crowd_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
-    verified, verify = [], similarity_join._verify
+@pytest.fixture
+def verified(monkeypatch):
+    """The number of pairs in each verification."""
+    counts, verify = [], similarity_join._verify
 
     def counting(pairs, *others):
-        verified.append(pairs.count())
+        counts.append(pairs.count())
         return verify(pairs, *others)
 
     monkeypatch.setattr(similarity_join, "_verify", counting)
+    return counts
+
+
+def filled_template(seed, slots):
+    """A text of 200 words, of which ``slots`` are one of two."""
+    draw, words = random.Random(seed), [f"w{place}" for place in range(200)]
+    for place in range(5, 11 * slots, 11):
+        words[place] += draw.choice("ab")
+    return " ".join(words)
+
+
+def test_few_pairs_of_a_filled_template_are_verified(spark, monkeypatch, verified):
+    monkeypatch.setattr(similarity_join, "_CELL_POSTINGS", 64)
+    rows = [doc(seed, filled_template(seed, 15)) for seed in range(500)]
+    found = find_components(documents(spark, rows), queries.CLOSE_COPIES)
+    assert Counter(tuples(found)) == brute_force(rows, queries.CLOSE_COPIES)
+    assert sum(verified) < 30 * len(rows)
+
+
+def test_a_crowd_of_near_copies_is_not_expanded_into_pairs(spark, verified):
     words = prose(1, 200).split()
     rows = [doc(seed, " ".join([*words[: seed % 200], f"own{seed}", *words[seed % 200 + 1 :]])) for seed in range(1500)]
     assert tuples(find_components(documents(spark, rows)).select("component_id").distinct()) == [(0,)]
