@@ -1,9 +1,10 @@
-"""Exact BM25 top-k search over a corpus that stays where it is.
+"""Exact BM25 top-k search, in which neither the corpus nor the queries pass through the driver.
 
-One pass counts document frequencies and lengths over the whole corpus. The queries then go to the
-executors in blocks of bounded size, with those global statistics. Each task indexes its documents
-shard by shard (``wand``), carrying every query's threshold from one shard to the next. As all shards
-score alike, the best of their best are the best of the corpus.
+The corpus is read once, into saved segments of an inverted index, which also give the global
+statistics. Segments are dealt into groups and queries into blocks of bounded size, and one job
+pairs each group with each block. A task merges its segments into shards (``wand``), carrying every
+query's threshold from one shard to the next. As all shards score alike, the best of their best
+are the best of the corpus.
 """
 
 from __future__ import annotations
@@ -11,18 +12,21 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.llm.batches import bounded_parts, map_texts
+from pagetide.llm.batches import map_columns, map_texts, valid_text
 from pagetide.llm.wand import Hits, ShardIndex
-from pagetide.llm.words import as_lists, bounds_of, hash_strings, split_terms
+from pagetide.llm.words import as_lists, bounds_of, hash_strings, split_terms, text_bytes
 from pagetide.operators.ordered import running_sum, with_preceding
-from pagetide.session import save_step, storage_folder
+from pagetide.operators.ranking import top_rows_per_group
+from pagetide.session import save_step
 
 # A task takes about this many shards at most, which bounds the work that a lost executor costs.
 _SHARDS_PER_TASK = 16
@@ -30,7 +34,8 @@ _SHARDS_PER_TASK = 16
 # Stands for a null id, and ranks after all others.
 _NO_ID = np.iinfo(np.int64).max
 
-_HITS = "query long, doc_id long, score double"
+# The packed arrays of a segment: two per document, two per term, and two per posting in order of term.
+_SEGMENT = {"doc_ids": "<i8", "lengths": "<i4", "terms": "<i8", "list_sizes": "<u2", "docs": "<u2", "uses": "<i4"}
 
 
 @dataclass(frozen=True)
@@ -57,118 +62,159 @@ class _QueryBlock:
     mean_length: float
 
 
-def top_k(
-    queries: DataFrame,
-    docs: DataFrame,
-    k: int = 10,
-    bm25: Bm25 = Bm25(),
-    shard_postings: int = 3_000_000,
-    block_terms: int = 5_000_000,
-) -> DataFrame:
-    """For each query (``query_id``, ``text``), the ``k`` best documents as ``rank`` from 1, ``doc_id`` and ``score``.
-
-    Terms are runs of letters and digits in lower case, compared by 64-bit hashes. Scores have six
-    decimals, and ties go to the smaller ``doc_id``, nulls last. Only documents that share a term with
-    the query are listed, so a null or empty text neither finds nor is found. Queries with the same
-    terms are searched once, and each row gets the answer. The last two arguments bound the memory of
-    a task and the size of a broadcast, and do not change the result.
+class SearchIndex:
+    """The index of a corpus, saved in the shared folder. It can be searched any number of times.
+
+    Terms are runs of letters and digits in lower case, compared by 64-bit hashes.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1.")
-    spark, n_docs = docs.sparkSession, docs.count()
-    counted = map_texts(docs, _count_terms, "term long, docs long, uses long", keep=())
-    statistics = save_step(counted.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("uses").alias("uses")))
-    n_postings, n_words = statistics.agg(F.zeroifnull(F.sum("docs")), F.zeroifnull(F.sum("uses"))).first()
-    askers = save_step(_read_queries(queries))
-    asked = _in_blocks(askers, block_terms)
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_postings / shard_postings / _SHARDS_PER_TASK))
-    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
-    corpus = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), text.alias("text"))
-    folder, blocks = storage_folder(spark, None), asked.select("block").distinct().collect() if n_words else []
-    for (number,) in blocks:
-        block = _load_block(asked.where(F.col("block") == number), statistics, n_docs, n_words / n_docs)
-        _search_block(corpus.coalesce(tasks), block, k, bm25, shard_postings, f"{folder}/{number}")
-    hits = spark.read.schema(_HITS).parquet(*(f"{folder}/{number}" for (number,) in blocks))
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
-    # The ranking is saved, so that the join can split a query that very many rows ask.
-    best = save_step(hits.withColumn("rank", rank).where(F.col("rank") <= k))
-    answers = askers.select("query", "query_id").join(best, "query")
-    return answers.select("query_id", "rank", F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"), "score")
-
-
-def _postings(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """The batch's term hashes; each posting's place in them, text and frequency; and the lengths of the texts."""
-    words = split_terms(texts)
-    pairs, frequencies = np.unique_counts(words.owners << 32 | words.codes)
-    return hash_strings(words.distinct).view(np.int64), pairs & 0xFFFFFFFF, pairs >> 32, frequencies, words.counts
-
-
-def _count_terms(texts: pa.Array) -> list[np.ndarray]:
-    hashes, places, _, frequencies, _ = _postings(texts)
-    return [hashes, np.bincount(places), np.bincount(places, frequencies).astype(np.int64)]
+
+    def __init__(self, docs: DataFrame):
+        doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
+        corpus = docs.select(F.coalesce(valid_text(), F.lit("")), doc_id).toDF("text", "doc_id")
+        totals = ("n_docs", "n_words", "n_postings")
+        schema = ", ".join([*(f"{name} binary" for name in _SEGMENT), *(f"{name} long" for name in totals)])
+        segments = map_columns(corpus, corpus.columns, _make_segment, schema, keep=())
+        # Each task numbers its segments from its own id on, which deals them evenly into any number of groups.
+        number = F.spark_partition_id() + F.monotonically_increasing_id() % (1 << 33)
+        self.segments = save_step(segments.withColumn("number", number))
+        sums = (F.zeroifnull(F.sum(name)) for name in totals)
+        self.n_docs, self.n_words, self.n_postings = self.segments.agg(*sums).first()
+        lists = map_columns(self.segments, ["terms", "list_sizes"], _list_sizes, "term long, docs long", keep=())
+        self.statistics = save_step(lists.groupBy("term").agg(F.sum("docs").alias("docs")))
+
+    def search(
+        self,
+        queries: DataFrame,
+        k: int = 10,
+        bm25: Bm25 = Bm25(),
+        shard_postings: int = 3_000_000,
+        block_terms: int = 5_000_000,
+    ) -> DataFrame:
+        """For each query (``query_id``, ``text``), the ``k`` best documents: ``rank`` from 1, ``doc_id`` and ``score``.
+
+        Scores have six decimals, and ties go to the smaller ``doc_id``, nulls last. Only documents that
+        share a term with the query are listed, so a null or empty text neither finds nor is found.
+        Queries with the same terms are searched once, and each row gets the answer. The last two
+        arguments bound the memory of a task, and do not change the result.
+        """
+        if k < 1:
+            raise ValueError("k must be at least 1.")
+        askers = save_step(_read_queries(queries))
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        groups = max(cores, math.ceil(self.n_postings / shard_postings / _SHARDS_PER_TASK))
+        search = partial(_search_cell, k, bm25, shard_postings, self.n_words / max(self.n_docs, 1))
+        cells = self._cells(_in_blocks(askers, block_terms), groups)
+        hits = cells.mapInArrow(search, "query long, doc_id long, score double")
+        # The ranking is saved, so that the join can split a query that very many rows ask.
+        best = save_step(top_rows_per_group(hits, ["query"], [F.desc("score"), "doc_id"], k))
+        answers = askers.select("query", "query_id").join(best.withColumnRenamed("position", "rank"), "query")
+        return answers.select("query_id", "rank", F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"), "score")
+
+    def _cells(self, asked: DataFrame, groups: int) -> DataFrame:
+        """One partition per block and group: the block's queries and its terms' weights, then the group's segments."""
+        blocks = asked.agg(F.zeroifnull(F.max("block")) + 1).first()[0]
+        used = asked.select("block", F.explode("asks").alias("term")).distinct().join(self.statistics, "term", "left")
+        docs = F.zeroifnull("docs")
+        weight = F.struct("term", F.log1p((self.n_docs - docs + 0.5) / (docs + 0.5)).alias("idf"))
+        weights = used.groupBy("block", F.col("term") % 128).agg(F.collect_list(weight).alias("weights"))
+        parts = [rows.withColumn("group", _each(groups)) for rows in (asked, weights.select("block", "weights"))]
+        group = (F.col("number") % groups).alias("group")
+        parts.append(self.segments.select(*_SEGMENT, group, _each(blocks).alias("block")))
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        cell = (F.col("block") * groups + F.col("group")).cast("int")
+        return rows.repartitionById(blocks * groups, cell).sortWithinPartitions(F.col("terms").isNotNull())
+
+
+def top_k(queries: DataFrame, docs: DataFrame, k: int = 10, **options) -> DataFrame:
+    """Index ``docs`` and search them once; see ``SearchIndex.search``."""
+    return SearchIndex(docs).search(queries, k, **options)
+
+
+def _each(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
+def _make_segment(texts: pa.Array, doc_ids: pa.Array) -> list[list]:
+    words = split_terms(texts.cast(pa.large_string()))
+    postings, uses = np.unique_counts(words.codes.astype(np.int64) << 32 | words.owners)
+    hashes, docs = hash_strings(words.distinct), postings & 0xFFFFFFFF
+    arrays = doc_ids.to_numpy(), words.counts, hashes, np.bincount(postings >> 32), docs, uses
+    packed = (array.astype(kind).tobytes() for array, kind in zip(arrays, _SEGMENT.values()))
+    return [[value] for value in (*packed, len(texts), len(words.codes), len(postings))]
+
+
+def _list_sizes(terms: pa.Array, sizes: pa.Array) -> list[np.ndarray]:
+    return [text_bytes(terms)[0].view(_SEGMENT["terms"]), text_bytes(sizes)[0].view(_SEGMENT["list_sizes"])]
 
 
 def _read_queries(queries: DataFrame) -> DataFrame:
-    """The queries that have terms, with their sorted ``terms`` and a hash of those as the ``query`` key."""
+    """The queries that have terms, with the sorted terms that each ``asks`` for and a hash of those as ``query``."""
 
     def distinct_terms(texts: pa.Array) -> list[pa.Array]:
-        hashes, places, owners, *_ = _postings(texts)
-        return [as_lists(hashes[places], bounds_of(np.bincount(owners, minlength=len(texts))))]
+        words = split_terms(texts)
+        pairs = np.unique_counts(words.owners << 32 | words.codes).values
+        hashes = hash_strings(words.distinct).view(np.int64)[pairs & 0xFFFFFFFF]
+        return [as_lists(hashes, bounds_of(np.bincount(pairs >> 32, minlength=len(texts))))]
 
-    asked = map_texts(queries, distinct_terms, "terms array<long>", ["query_id"]).where(F.size("terms") > 0)
-    return asked.withColumn("terms", F.sort_array("terms")).withColumn("query", F.xxhash64("terms"))
+    asked = map_texts(queries, distinct_terms, "asks array<long>", ["query_id"]).where(F.size("asks") > 0)
+    return asked.withColumn("asks", F.sort_array("asks")).withColumn("query", F.xxhash64("asks"))
 
 
 def _in_blocks(askers: DataFrame, block_terms: int) -> DataFrame:
     """The distinct queries, in blocks that one query at most overfills."""
-    asked = save_step(askers.select("query", "terms").distinct())
-    placed = with_preceding(asked, [], ["query"], before=running_sum(F.size("terms").cast("long")))
-    return placed.withColumn("block", F.call_function("div", F.col("before"), F.lit(block_terms)))
-
-
-def _load_block(asked: DataFrame, statistics: DataFrame, n_docs: int, mean_length: float) -> _QueryBlock:
-    used = asked.select(F.explode("terms").alias("term")).distinct().join(statistics, "term", "left")
-    used = used.select("term", F.zeroifnull("docs").alias("docs")).toArrow().sort_by("term")
-    vocabulary, docs = used["term"].to_numpy(), used["docs"].to_numpy()
-    table = asked.select("query", "terms").toArrow()
-    terms = pc.index_in(pc.list_flatten(table["terms"]), pa.array(vocabulary)).to_numpy()
-    bounds = bounds_of(pc.list_value_length(table["terms"]).to_numpy())
-    idf = np.log1p((n_docs - docs + 0.5) / (docs + 0.5))
-    return _QueryBlock(table["query"].to_numpy(), terms, bounds, vocabulary, idf, mean_length)
-
+    asked = save_step(askers.select("query", "asks").distinct())
+    placed = with_preceding(asked, [], ["query"], before=running_sum(F.size("asks").cast("long")))
+    return placed.select("query", "asks", F.call_function("div", F.col("before"), F.lit(block_terms)).alias("block"))
 
-def _search_block(corpus: DataFrame, block: _QueryBlock, k: int, bm25: Bm25, shard_postings: int, path: str) -> None:
-    """Write each task's best ``k`` documents for each query of the block."""
-    shared = corpus.sparkSession.sparkContext.broadcast(block)
 
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked = shared.value
-        queries, best = np.split(asked.terms, asked.bounds[1:-1]), [Hits()] * len(asked.keys)
-        for shard in _shards(batches, asked, bm25, shard_postings):
-            best = shard.search_all(queries, k, best)
-            del shard
-        keys = np.repeat(asked.keys, [len(hits.scores) for hits in best])
-        yield pa.RecordBatch.from_arrays([keys, *map(np.concatenate, zip(*best))], ["query", "doc_id", "score"])
-
-    corpus.mapInArrow(search, _HITS).write.parquet(path)
-    shared.destroy()
+def _search_cell(
+    k: int, bm25: Bm25, shard_postings: int, mean_length: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The best ``k`` documents of a group for each query of a block."""
+    batches, head = iter(batches), []
+    for batch in batches:
+        head.append(batch)
+        if batch["terms"].null_count < len(batch):
+            break
+    if not any(batch["query"].null_count < len(batch) for batch in head):
+        return
+    block = _load_block(pa.Table.from_batches(head), mean_length)
+    queries, best = np.split(block.terms, block.bounds[1:-1]), [Hits()] * len(block.keys)
+    del head[:-1]
+    for shard in _shards(_segments(chain(head, batches)), block, bm25, shard_postings):
+        best = shard.search_all(queries, k, best)
+        del shard
+    keys = np.repeat(block.keys, [len(hits.scores) for hits in best])
+    yield pa.RecordBatch.from_arrays([keys, *map(np.concatenate, zip(*best))], ["query", "doc_id", "score"])
+
+
+def _load_block(rows: pa.Table, mean_length: float) -> _QueryBlock:
+    vocabulary, idf = pc.list_flatten(rows["weights"]).combine_chunks().sort(by="term").flatten()
+    asked = rows.select(["query", "asks"]).drop_null()
+    terms = pc.index_in(pc.list_flatten(asked["asks"]), vocabulary).to_numpy()
+    bounds = bounds_of(pc.list_value_length(asked["asks"]).to_numpy())
+    return _QueryBlock(asked["query"].to_numpy(), terms, bounds, vocabulary.to_numpy(), idf.to_numpy(), mean_length)
+
+
+def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    for batch in batches:
+        for row in range(batch["terms"].null_count, len(batch)):
+            yield [np.frombuffer(batch[name][row].as_py(), kind) for name, kind in _SEGMENT.items()]
 
 
-def _shards(batches: Iterable[pa.RecordBatch], block: _QueryBlock, bm25: Bm25, size: int) -> Iterator[ShardIndex]:
-    """Index a task's documents, about ``size`` postings at a time. Terms that no query has are left out."""
+def _shards(segments: Iterable[list[np.ndarray]], block: _QueryBlock, bm25: Bm25, size: int) -> Iterator[ShardIndex]:
+    """Merge segments into shards of about ``size`` scored postings. Terms that no query has are left out."""
     parts, n_docs, n_postings = [], 0, 0
-    for batch in batches:
-        for rows in bounded_parts(batch, pc.binary_length(batch["text"])):
-            hashes, places, owners, frequencies, lengths = _postings(rows["text"].cast(pa.large_string()))
-            known = np.searchsorted(block.vocabulary, hashes).clip(max=len(block.vocabulary) - 1)
-            wanted = (block.vocabulary[known] == hashes)[places]
-            terms, owners = known[places[wanted]].astype(np.int32), owners[wanted]
-            scores = bm25.scores(block.idf[terms], frequencies[wanted], lengths[owners] / block.mean_length)
-            parts.append((rows["doc_id"].to_numpy().copy(), lengths, terms, (owners + n_docs).astype(np.int32), scores))
-            n_docs, n_postings = n_docs + len(rows), n_postings + len(terms)
-            if n_postings + n_docs >= size:
-                yield _index(parts, len(block.vocabulary))
-                n_docs = n_postings = 0
+    for doc_ids, lengths, hashes, list_sizes, docs, uses in segments:
+        known = np.searchsorted(block.vocabulary, hashes).clip(max=len(block.vocabulary) - 1).astype(np.int32)
+        wanted = np.repeat(block.vocabulary[known] == hashes, list_sizes)
+        terms, docs = np.repeat(known, list_sizes)[wanted], docs[wanted].astype(np.int32)
+        scores = bm25.scores(block.idf[terms], uses[wanted], lengths[docs] / block.mean_length)
+        parts.append((doc_ids, lengths, terms, docs + n_docs, scores))
+        n_docs, n_postings = n_docs + len(doc_ids), n_postings + len(terms)
+        if n_postings + n_docs >= size:
+            yield _index(parts, len(block.vocabulary))
+            n_docs = n_postings = 0
     if parts:
         yield _index(parts, len(block.vocabulary))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pagetide.llm import queries, search
 from pagetide.llm.wand import ShardIndex
-from tests.llm.corpus import ODD_ROWS, doc, documents, prose, read_sample, with_clashes
+from tests.llm.corpus import ODD_ROWS, doc, documents, prose, read_sample, with_clashes, write_corpus
 from tests.support import tuples
 
 
@@ -57,18 +57,28 @@ def test_small_shards_blocks_and_ties_change_nothing(spark):
 def test_queries_with_the_same_terms_are_searched_once(spark, monkeypatch):
     rows = [doc(seed, prose(seed, 30)) for seed in range(40)]
     asked = [doc(number, "ka lo mi" if number % 2 else "Mi, lo KA ka") for number in range(200)] + rows[:1]
-    searched, search_block = [], search._search_block
+    searched, cells = [], search.SearchIndex._cells
 
-    def counting(corpus, block, *options):
-        searched.extend(block.keys)
-        search_block(corpus, block, *options)
+    def counting(index, distinct, groups):
+        searched.extend(distinct.collect())
+        return cells(index, distinct, groups)
 
-    monkeypatch.setattr(search, "_search_block", counting)
+    monkeypatch.setattr(search.SearchIndex, "_cells", counting)
     found = search.top_k(as_queries(documents(spark, asked)), documents(spark, rows), 3)
     assert_same_hits(found, brute_force(asked, rows, 3))
     assert len(searched) == 2
 
 
+def test_the_corpus_is_read_once_however_many_blocks_and_searches_follow(spark, tmp_path):
+    rows = [doc(seed, prose(seed, 30)) for seed in range(60)]
+    index = search.SearchIndex(queries.read_documents(spark, write_corpus(tmp_path, rows)))
+    # The file is damaged on purpose: reading it again would fail.
+    (tmp_path / "documents.parquet").write_text("no longer Parquet")
+    for asked in (rows[:9], rows[-2:]):
+        found = index.search(as_queries(documents(spark, asked)), 3, block_terms=80)
+        assert_same_hits(found, brute_force(asked, rows, 3))
+
+
 def test_odd_documents_are_searched(odd_docs, no_docs):
     docs = with_clashes(odd_docs)
     assert_same_hits(search.top_k(as_queries(docs), docs, 20), brute_force(ODD_ROWS, ODD_ROWS, 20))
