@@ -71,6 +71,13 @@ class Folder:
         """Add a small text file, which appears whole or not at all."""
         self.add_bytes(name, text.encode())
 
+    def settle(self, name: str, text: str) -> str:
+        """Add a small text file unless it is there, and return what it holds."""
+        if self.has(name):
+            return self.read_text(name)
+        self.add_text(name, text)
+        return text
+
     def add_bytes(self, name: str, content: bytes) -> None:
         """Add a small file, which appears whole or not at all."""
         draft = self.draft_name()

@@ -84,9 +84,7 @@ class LookupTable(BatchTable):
 
     def create(self, schema: StructType | str):
         """Create the table unless it exists. It keeps its number of buckets for good."""
-        if not self.folder.has(_BUCKETS_FILE):
-            buckets = int(self.spark.conf.get(LOOKUP_BUCKETS_SETTING, str(LOOKUP_BUCKETS)))
-            self.folder.add_text(_BUCKETS_FILE, str(buckets))
+        self.folder.settle(_BUCKETS_FILE, self.spark.conf.get(LOOKUP_BUCKETS_SETTING, str(LOOKUP_BUCKETS)))
         return super().create(schema)
 
     def look_up(self, value: int) -> DataFrame:

@@ -54,9 +54,7 @@ def subscribe(spark: SparkSession, topic: Topic, storage: str) -> str:
     therefore be read a second time, so it is refused.
     """
     known, identity, address = Folder(spark, f"{storage}/topics"), topic.identity(spark), topic.address(spark)
-    if not known.has(identity):
-        known.add_text(identity, address)
-    if (former := known.read_text(identity)) != address:
+    if (former := known.settle(identity, address)) != address:
         raise ValueError(f"{storage} already follows this topic at {former}; reading {address} would repeat it.")
     return identity
 
@@ -104,8 +102,7 @@ class FolderTopic:
         if not progress.exists() and folder.names():
             raise ValueError(f"{self.path} already has another writer; choose a new folder.")
         progress.create()
-        if not folder.has(_IDENTITY_FILE):
-            folder.add_text(_IDENTITY_FILE, self.identity(spark))
+        folder.settle(_IDENTITY_FILE, self.identity(spark))
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """A writer that appends records and keeps their ``seq``."""

@@ -67,8 +67,7 @@ class Backlog(TableJob):
         files = batch.groupBy(SOURCE_FILE).agg(F.min(self.order).alias("first"), F.max(self.order).alias("last"))
         extent = files.agg(F.count("*"), F.zeroifnull(F.sum(f"{SOURCE_FILE}.file_size")), F.min("first"), F.max("last"))
         file_count, size, first, last = extent.first()
-        if self.strict:
-            self._check_turn(first, last, batch_id)
+        self._check_turn(first, last, batch_id)
         share = file_count / self.files_per_range if self.files_per_range else size / batch_bytes(self.spark)
         rows, cores = batch.drop(SOURCE_FILE), self.spark.sparkContext.defaultParallelism
         if share <= 1:
@@ -78,10 +77,9 @@ class Backlog(TableJob):
 
     def _check_turn(self, first: int | None, last: int | None, batch_id: int) -> None:
         reached = json.loads(self.folder.read_text(f"reached-{batch_id - 1}")) if batch_id else None
-        if None not in (first, reached) and first < reached:
+        if self.strict and None not in (first, reached) and first < reached:
             raise ValueError(
                 f"Rows are out of order: {self.order} {first} came after {reached} had been passed on. "
                 "Start again on a new storage, which sorts all the files that are there by then."
             )
-        if not self.folder.has(f"reached-{batch_id}"):
-            self.folder.add_text(f"reached-{batch_id}", json.dumps(reached if last is None else last))
+        self.folder.settle(f"reached-{batch_id}", json.dumps(max({reached, last} - {None}, default=None)))

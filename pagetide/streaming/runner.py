@@ -105,6 +105,8 @@ class BatchLedger:
             if (other := self.interrupted()) not in (None, stream):
                 raise ValueError(f"{other} stopped in the middle of a batch. Run it again before {stream}.")
             number = max((number for _, number in self._last.values()), default=-1) + 1
+            if self._entries.settle(f"_{number}", stream) != stream:
+                raise ValueError(f"Another stream has written since {stream} started. They must take turns.")
             self._entries.add_text(f"{number}.{batch_id}.{stream}", "")
             self._last[stream] = batch_id, number
         return number
