@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import HOUR, hour_of
 from pagetide.operators.joins import narrow_to
-from pagetide.operators.ordered import as_of_join, running_last, with_preceding
+from pagetide.operators.keyed import sum_by_key
+from pagetide.operators.ordered import SLICE, as_of_join, running_last, with_preceding, with_slice
 from pagetide.schemas import EVENT_COLUMNS
 from pagetide.session import cut_lineage, storage_folder
 from pagetide.sources.inputs import read_events, read_table
@@ -83,16 +84,26 @@ def replay_hour_change_rollup(spark: SparkSession, data_dir: str, storage: str |
 
 
 def count_runs(events: DataFrame) -> DataFrame:
-    """Each run's counts per domain, with the hour (``time_end``) and ``seq`` (``ended_by``) of the event after it."""
+    """Each run's counts per domain, with the hour (``time_end``) and ``seq`` (``ended_by``) of the event after it.
+
+    The events are sorted once and counted within each slice. Only those pieces of runs are then linked up.
+    """
     rows = events.select("seq", hour_of("event_time").alias("time_start"), "domain", "user_is_bot")
-    forwards = with_preceding(rows, [], ["seq"], previous=running_last("time_start"))
+    in_slice = Window.partitionBy(SLICE).orderBy("seq")
+    opens = ~F.col("time_start").eqNullSafe(F.lag("time_start").over(in_slice))
+    sliced = with_slice(rows, [], ["seq"]).withColumn("opened_by", F.when(opens, F.col("seq")))
+    by_piece = sliced.withColumn("seq", F.max("opened_by").over(in_slice)).groupBy(SLICE, "seq", "time_start", "domain")
+    counts = cut_lineage(by_piece.agg(*page_and_bot_counts()))
+    pieces = counts.select("seq", "time_start").distinct()
+    forwards = with_preceding(pieces, [], ["seq"], previous=running_last("time_start"))
     opening = F.struct(F.col("time_start").alias("time_end"), F.col("seq").alias("ended_by"))
     marked = forwards.withColumns(
         {"opening": F.when(F.col("time_start") != F.col("previous"), opening), "reversed": F.bitwise_not("seq")}
     )
     backwards = with_preceding(marked, [], ["reversed"], next_run=running_last("opening"))
-    by_run = backwards.groupBy("time_start", "next_run.time_end", "next_run.ended_by", "domain")
-    return by_run.agg(*page_and_bot_counts())
+    run = ["time_start", "time_end", "ended_by", "domain"]
+    ended = counts.join(backwards.select("seq", "next_run.*"), "seq")
+    return sum_by_key(ended.select(*run, "page_count", "bot_count"), run)
 
 
 def _fill_from_earlier(gaps: DataFrame, rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
