@@ -77,21 +77,21 @@ class LookupServer(TableJob):
         with self.counting(batch, batch_id, events=is_event, calls=is_call) as batch:
             rows = batch.where(is_event).select("event.*", F.lit(batch_id).cast("bigint").alias("batch_id"))
             events = self.journal.append(rows.where(is_complete()), batch_id)
-            added = new_pages(events, self.keyed.writes("page_by_id", before=batch_id))
+            added = cut_lineage(new_pages(events, self.keyed.writes("page_by_id", before=batch_id)))
             opening = F.timestamp_micros(F.lit(batch.agg(F.min("moment")).first()[0]))
             gather(
                 self.spark,
                 partial(self.quarantine.append, rows.where(~is_complete()), batch_id),
                 partial(self.keyed.write, events, batch_id),
                 partial(self.page_counts.append, _count_pages(added), batch_id),
-                partial(self._answer, batch.where(is_call).select("call.*"), opening, batch_id),
+                partial(self._answer, batch.where(is_call).select("call.*"), added, opening, batch_id),
             )
 
     def read(self) -> DataFrame:
         """The answer to each call so far."""
         return self.answers.read().select("request_id", "route", *ANSWER)
 
-    def _answer(self, calls: DataFrame, opening: Column, batch_id: int) -> None:
+    def _answer(self, calls: DataFrame, added: DataFrame, opening: Column, batch_id: int) -> None:
         """Whatever earlier batches hold from this one's ``opening`` time on is reopened. Normally that is nothing."""
         given = self.answers.read(before=batch_id).where(F.col("requested_at") >= opening).drop("batch_id")
         journal = self.journal.read(before=batch_id + 1)
@@ -100,7 +100,8 @@ class LookupServer(TableJob):
         tables = (self.keyed.writes(name, before=base) for name in ("users", "page_by_id", "domains"))
         stored = StoredState(*tables, self.page_counts.read(before=base))
         calls = cut_lineage(calls.unionByName(given.select(*CALL)).distinct())
-        changed = answer_calls(calls, stored, journal.where(F.col("batch_id") >= base))
+        events = journal.where(F.col("batch_id") >= base)
+        changed = answer_calls(calls, stored, events, added if base == batch_id else None)
         if not given.isEmpty():
             changed = changed.subtract(given)
         self.answers.append(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)

@@ -49,14 +49,16 @@ def new_pages(events: DataFrame, stored_pages: DataFrame) -> DataFrame:
     return firsts.join(narrow_to(stored_pages.select(*keys), events, keys), keys, "left_anti")
 
 
-def answer_calls(calls: DataFrame, stored: StoredState, events: DataFrame) -> DataFrame:
+def answer_calls(calls: DataFrame, stored: StoredState, events: DataFrame, added: DataFrame | None = None) -> DataFrame:
     """Give each distinct call its ``ANSWER``, from ``stored`` and those ``events`` that had arrived by its time.
 
     ``stored`` must hold nothing that arrived after any of the calls. Calls and writes are interleaved
-    by time and scanned once, so a much asked-for, very busy user forms no pairs.
+    by time and scanned once, so a much asked-for, very busy user forms no pairs. ``added`` can give the
+    events' ``new_pages`` if they are at hand.
     """
+    added = new_pages(events, stored.pages) if added is None else added
     totals = {"user": running_max("user"), "page": running_min("page"), "pages": running_sum("pages")}
-    writes = _user_writes(calls, stored, events), _page_writes(calls, stored, events), _additions(stored, events)
+    writes = _user_writes(calls, stored, events), _page_writes(calls, stored, events), _additions(stored, added)
     facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), writes)
     # Stored rows have no time, which sorts them first.
     facts = facts.groupBy(*QUESTION, F.col("broker_time").alias("time"), F.lit(0).cast("bigint").alias("id")).agg(
@@ -101,8 +103,8 @@ def _page_writes(calls: DataFrame, stored: StoredState, events: DataFrame) -> Da
     return with_lookup_scopes(writes).select(*QUESTION, "broker_time", page)
 
 
-def _additions(stored: StoredState, events: DataFrame) -> DataFrame:
-    added = new_pages(events, stored.pages).select("domain", "broker_time", F.lit(1).alias("pages"))
+def _additions(stored: StoredState, added: DataFrame) -> DataFrame:
+    added = added.select("domain", "broker_time", F.lit(1).alias("pages"))
     counts = stored.page_counts.unionByName(added, allowMissingColumns=True)
     return counts.withColumnRenamed("domain", "scope").withColumn("route", F.lit(ARTICLE_COUNT))
 
