@@ -89,15 +89,15 @@ def fit_on_sample(sample: Sample) -> ToxicityModel:
         by_label = (list(compress(spelt, rows & (sample.labels == label))) for label in (0, 1))
         return Dictionaries(*dictionaries.train(*by_label))
 
-    folds, tested = np.arange(len(spelt)) * _FOLDS // len(spelt), []
+    folds, tested = np.arange(len(spelt)) % _FOLDS, []
     for fold in np.unique(folds):
         others, own = trained_on(folds != fold), sample.texts.filter(folds == fold)
         tested += map(others.savings, bounded_parts(own, pc.binary_length(own)))
     savings, counts = map(np.concatenate, zip(*tested))
-    fits = []
+    order, fits = np.argsort(folds, kind="stable"), []
     for threshold in _THRESHOLDS:
         evidence = _evidence(sum_between(savings > threshold, bounds_of(counts)), counts)
-        fits.append((*_fit_logistic(evidence, sample.labels, sample.weights), threshold))
+        fits.append((*_fit_logistic(evidence, sample.labels[order], sample.weights[order]), threshold))
     _, coefficients, threshold = min(fits, key=lambda fit: fit[0])
     return ToxicityModel(trained_on(folds >= 0), threshold, coefficients)
 

@@ -113,6 +113,8 @@ def test_listed_groups_clashing_columns_and_an_empty_table(spark, no_docs, files
     groups = [list(map(tuple, row[0])) for row in scored.select(alignment.listed(scored["groups"])).collect()]
     assert sorted(groups) == sorted(plain_groups(row["text"]) for row in ODD_ROWS[:9])
     assert [(row["doc"], row["count"]) for row in scored.collect()] == [("own doc", "own count")] * 9
+    no_tokens = alignment.score_links(alignment.align(documents(spark, ODD_ROWS[:2]), *files))
+    assert sorted(tuples(no_tokens)) == [(1, 0, 0, 0), (2, 0, 0, 0)]
     assert alignment.score_links(alignment.align(no_docs, *files)).collect() == []
 
 
