@@ -33,7 +33,15 @@ def losing_workers(spark):
 
 
 @pytest.mark.parametrize(
-    "job", ["report_pages_by_user", "user_daily_titles", "linked_accounts", "consume_into_keyed_tables"]
+    "job",
+    [
+        "report_pages_by_user",
+        "user_daily_titles",
+        "linked_accounts",
+        "consume_into_keyed_tables",
+        "upsert_page_catalog",
+        "serve_while_consuming",
+    ],
 )
 def test_lost_shuffle_files_change_no_result(spark, sample_dir, many_partitions, job):
     with losing_workers(spark):

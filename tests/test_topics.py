@@ -1,16 +1,23 @@
-"""A store that meets the same topic by several commands and paths, or several topics in turn."""
+"""A store that meets the same topic by several commands and paths, or several topics in turn.
+
+All messages, the deliberately broken ones included, are made up for the tests.
+"""
 
 import json
 import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from pagetide.api import Reports
 from pagetide.cli import main
+from pagetide.sources.captures import stream_capture_lines
 from pagetide.sources.topics import FolderTopic, KafkaTopic, subscribe
 from pagetide.streaming.counts import StreamCounts
-from pagetide.streaming.pipeline import consume_topic
+from pagetide.streaming.pipeline import consume_topic, run_application
+from pagetide.streaming.runner import Pace
 from pagetide.streaming.store import EventStore
 from pagetide.transforms.arrival import in_turn
 from pagetide.transforms.views import PAGES
@@ -52,6 +59,39 @@ def test_every_command_resumes_the_same_progress(spark, tmp_path):
     assert totals(spark, storage) == (3, 3) and titles(spark, storage) == {1: "Later", 2: "P"}
 
 
+def test_three_continuous_stages_follow_topics_that_start_empty(spark, tmp_path):
+    captures, storage = tmp_path / "captures", str(tmp_path / "store")
+    captures.mkdir()
+
+    def wait_until(condition):
+        deadline = time.monotonic() + 180
+        while not condition() and not running.done() and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(run_application, stream_capture_lines(spark, str(captures)), storage, Pace("1 second"))
+        try:
+            wait_until(lambda: len(spark.streams.active) == 3)
+            for number in range(2):
+                (captures / "_draft").write_text(message(number) + "data: 42\n\ndata: {\n\n")
+                (captures / "_draft").rename(captures / f"{number}.txt")
+                wait_until(lambda: len(list(tmp_path.glob("store/stream_counts/*.json"))) == 3 * (number + 1))
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        running.result()
+    assert totals(spark, storage) == (2, 2)
+    assert {metric: count for _, metric, count in tuples(StreamCounts(spark, storage).totals())} == {
+        "sent": 0,
+        "sent_unlabelled": 4,
+        "skipped": 2,
+        "complete": 2,
+        "incomplete": 2,
+        "stored": 2,
+        "quarantined": 2,
+    }
+
+
 def test_another_spelling_of_the_path_adds_nothing(spark, tmp_path):
     deliver(tmp_path, "flat_topic", [flat(event(1)), flat(event(2))])
     path, storage = tmp_path / "flat_topic.parquet", str(tmp_path / "store")
