@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pagetide.operators.joins import narrow_to
 from pagetide.operators.keyed import earliest_by_key, sum_by_key
 from pagetide.schemas import EVENT_COLUMNS
-from pagetide.session import cut_lineage
 from pagetide.sources.files import Folder
 from pagetide.sources.inputs import read_table, stream_events, stream_parquet, stream_table
 from pagetide.sources.tables import RunningTotals
