@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.batches import map_columns, map_texts, valid_text
-from pagetide.llm.wand import Hits, ShardIndex
+from pagetide.llm.wand import Hits, ScoredLists, ShardIndex
 from pagetide.llm.words import as_lists, bounds_of, hash_strings, split_terms, text_bytes
 from pagetide.operators.ordered import running_sum, with_preceding
 from pagetide.operators.ranking import top_rows_per_group
@@ -181,6 +181,7 @@ def _search_cell(
     block = _load_block(pa.Table.from_batches(head), mean_length)
     queries, best = np.split(block.terms, block.bounds[1:-1]), [Hits()] * len(block.keys)
     del head[:-1]
+    pa.default_memory_pool().release_unused()
     for shard in _shards(_segments(chain(head, batches)), block, bm25, shard_postings):
         best = shard.search_all(queries, k, best)
         del shard
@@ -191,9 +192,10 @@ def _search_cell(
 def _load_block(rows: pa.Table, mean_length: float) -> _QueryBlock:
     vocabulary, idf = pc.list_flatten(rows["weights"]).combine_chunks().sort(by="term").flatten()
     asked = rows.select(["query", "asks"]).drop_null()
-    terms = pc.index_in(pc.list_flatten(asked["asks"]), vocabulary).to_numpy()
+    vocabulary, asks = vocabulary.to_numpy(), pc.list_flatten(asked["asks"]).chunks
+    terms = np.concatenate([np.searchsorted(vocabulary, chunk).astype(np.int32) for chunk in asks])
     bounds = bounds_of(pc.list_value_length(asked["asks"]).to_numpy())
-    return _QueryBlock(asked["query"].to_numpy(), terms, bounds, vocabulary.to_numpy(), idf.to_numpy(), mean_length)
+    return _QueryBlock(asked["query"].to_numpy(), terms, bounds, vocabulary, idf.to_numpy(), mean_length)
 
 
 def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
@@ -204,24 +206,16 @@ def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
 
 def _shards(segments: Iterable[list[np.ndarray]], block: _QueryBlock, bm25: Bm25, size: int) -> Iterator[ShardIndex]:
     """Merge segments into shards of about ``size`` scored postings. Terms that no query has are left out."""
-    parts, n_docs, n_postings = [], 0, 0
+    parts, filled = [], 0
     for doc_ids, lengths, hashes, list_sizes, docs, uses in segments:
         known = np.searchsorted(block.vocabulary, hashes).clip(max=len(block.vocabulary) - 1).astype(np.int32)
-        wanted = np.repeat(block.vocabulary[known] == hashes, list_sizes)
-        terms, docs = np.repeat(known, list_sizes)[wanted], docs[wanted].astype(np.int32)
-        scores = bm25.scores(block.idf[terms], uses[wanted], lengths[docs] / block.mean_length)
-        parts.append((doc_ids, lengths, terms, docs + n_docs, scores))
-        n_docs, n_postings = n_docs + len(doc_ids), n_postings + len(terms)
-        if n_postings + n_docs >= size:
-            yield _index(parts, len(block.vocabulary))
-            n_docs = n_postings = 0
+        is_asked = block.vocabulary[known] == hashes
+        wanted, terms, sizes = np.repeat(is_asked, list_sizes), known[is_asked], list_sizes[is_asked]
+        relative_lengths = lengths[docs[wanted]] / block.mean_length
+        scores = bm25.scores(np.repeat(block.idf[terms], sizes), uses[wanted], relative_lengths)
+        parts.append(ScoredLists(doc_ids, lengths, terms, sizes, docs[wanted], scores))
+        if (filled := filled + len(doc_ids) + len(scores)) >= size:
+            yield ShardIndex(parts, len(block.vocabulary))
+            filled = 0
     if parts:
-        yield _index(parts, len(block.vocabulary))
-
-
-def _index(parts: list[tuple], n_terms: int) -> ShardIndex:
-    """Index the parts, ordering their documents by length, and empty the list."""
-    doc_ids, lengths, terms, docs, scores = map(np.concatenate, zip(*parts))
-    parts.clear()
-    order = np.argsort(lengths, kind="stable")
-    return ShardIndex(doc_ids[order], terms, np.argsort(order).astype(np.int32)[docs], scores, n_terms)
+        yield ShardIndex(parts, len(block.vocabulary))

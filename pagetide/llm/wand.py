@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from pagetide.llm.words import as_strings, bounds_of
+from pagetide.llm.words import as_strings, bounds_of, ranges
 
 BLOCK_DOCS = 4
 
@@ -51,6 +51,17 @@ class Hits(NamedTuple):
         return Hits(doc_ids[best], scores[best])
 
 
+class ScoredLists(NamedTuple):
+    """Some documents and their posting lists: ``terms[i]`` has the next ``sizes[i]`` of ``docs`` and ``scores``."""
+
+    doc_ids: np.ndarray
+    lengths: np.ndarray
+    terms: np.ndarray
+    sizes: np.ndarray
+    docs: np.ndarray
+    scores: np.ndarray
+
+
 class _PackedLists:
     """Consecutive lists of the given lengths, each kept as a byte string, so that any few are joined by one copy."""
 
@@ -67,25 +78,35 @@ class _PackedLists:
 
 
 class ShardIndex:
-    """Posting lists for the terms 0 to ``n_terms``; posting ``i`` gives ``scores[i]`` to document ``docs[i]``.
+    """The merged posting lists of ``parts``, for the terms 0 to ``n_terms``. The list is emptied on the way.
 
-    Block maxima are tightest if neighbouring documents are of similar length.
+    Documents are put in order of length, which makes the block maxima tight.
     """
 
-    def __init__(self, doc_ids: np.ndarray, terms: np.ndarray, docs: np.ndarray, scores: np.ndarray, n_terms: int):
-        self._doc_ids, self._size = doc_ids, -(-len(doc_ids) // BLOCK_DOCS) * BLOCK_DOCS
-        lengths = np.bincount(terms, minlength=n_terms)
-        is_long = lengths * _LONG_LIST >= self._size
+    def __init__(self, parts: list[ScoredLists], n_terms: int):
+        order = np.argsort(np.concatenate([part.lengths for part in parts]), kind="stable")
+        self._doc_ids = np.concatenate([part.doc_ids for part in parts])[order]
+        self._size = -(-len(order) // BLOCK_DOCS) * BLOCK_DOCS
+        sizes = np.zeros(n_terms, np.int64)
+        for part in parts:
+            sizes[part.terms] += part.sizes
+        is_long = sizes * _LONG_LIST >= self._size
+        sizes[is_long] = 0
         self._long_row = np.where(is_long, np.cumsum(is_long) - 1, -1)
-        in_long = is_long[terms]
         self._long = np.zeros((is_long.sum(), self._size))
-        self._long[self._long_row[terms[in_long]], docs[in_long]] = scores[in_long]
+        numbers, ends = np.argsort(order).astype(np.min_scalar_type(self._size)), bounds_of(sizes)
+        short_docs, short_scores = np.empty(ends[-1], numbers.dtype), np.empty(ends[-1])
+        while parts:
+            doc_ids, _, terms, counts, docs, scores = parts.pop(0)
+            docs, numbers = numbers[docs], numbers[len(doc_ids) :]
+            rows = np.repeat(self._long_row[terms], counts)
+            self._long[rows[rows >= 0], docs[rows >= 0]] = scores[rows >= 0]
+            counts = np.where(is_long[terms], 0, counts.astype(np.int64))
+            places = ranges(ends[terms], counts)
+            short_docs[places], short_scores[places] = docs[rows < 0], scores[rows < 0]
+            ends[terms] += counts
         self._block_max = self._long.reshape(-1, self._size // BLOCK_DOCS, BLOCK_DOCS).max(axis=2)
-        order = np.flatnonzero(~in_long)
-        order = order[np.argsort(terms[order])]
-        lengths[is_long] = 0
-        self._short_docs = _PackedLists(docs[order].astype(np.min_scalar_type(self._size)), lengths)
-        self._short_scores = _PackedLists(scores[order], lengths)
+        self._short_docs, self._short_scores = _PackedLists(short_docs, sizes), _PackedLists(short_scores, sizes)
         self.evaluated = 0
 
     def search(self, terms: np.ndarray, k: int, best: Hits = Hits()) -> Hits:

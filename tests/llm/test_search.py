@@ -9,7 +9,7 @@ import regex
 from pyspark.sql import functions as F
 
 from pagetide.llm import queries, search
-from pagetide.llm.wand import ShardIndex
+from pagetide.llm.wand import ScoredLists, ShardIndex
 from tests.llm.corpus import ODD_ROWS, doc, documents, prose, read_sample, with_clashes, write_corpus
 from tests.support import tuples
 
@@ -90,8 +90,9 @@ def test_most_documents_are_skipped():
     draw = np.random.default_rng(0)
     has_term = draw.random((4000, 300)) < 1 / np.arange(1, 301) ** 0.9
     matrix = has_term * draw.random((4000, 300)) * np.log(np.arange(2, 302))
-    docs, terms = np.nonzero(matrix)
-    index, query = ShardIndex(np.arange(4000), terms, docs, matrix[docs, terms], 300), np.arange(0, 300, 7)
+    terms, docs = np.nonzero(matrix.T)
+    lists = ScoredLists(np.arange(4000), np.ones(4000), *np.unique_counts(terms), docs, matrix[docs, terms])
+    index, query = ShardIndex([lists], 300), np.arange(0, 300, 7)
     assert index.search(query, 5).doc_ids.tolist() == np.argsort(-matrix[:, query].sum(axis=1))[:5].tolist()
     assert index.evaluated < 400
 
