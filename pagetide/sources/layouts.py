@@ -63,8 +63,8 @@ class BucketedTable(SnapshotTable):
 
     @contextmanager
     def _catalog_entry(self) -> Iterator[str]:
-        """A fresh table name. The table is external, so dropping the name leaves its files."""
-        entry = f"pagetide_{uuid.uuid4().hex}"
+        """A fresh name in Spark's own catalog. The table is external there, so dropping the name leaves its files."""
+        entry = f"spark_catalog.default.pagetide_{uuid.uuid4().hex}"
         try:
             yield entry
         finally:

@@ -1,6 +1,6 @@
 """The ingest pipeline: feed -> raw topic -> flat topic -> event store -> reports.
 
-The ``start_`` functions run one stage between any streams and topics, and ``flatten_topic`` and
+``Publisher`` and the ``start_`` functions run one stage between any topics, and ``flatten_topic`` and
 ``consume_topic`` run one alone. The jobs below them run stages over a data folder, with folders under
 ``storage`` standing in for the topics. A stage's checkpoint is named after the identity of its
 topics, so whichever command runs it again on the same storage takes only new input.
@@ -66,7 +66,7 @@ def start_consuming(
     store, records = EventStore(spark, storage), flat.stream(spark)
     consumer = Consumer(spark, storage, decode_flat, store.parts, subscribe(spark, flat, storage))
     if adopt_from is not None:
-        consumer.create(records)
+        consumer.create(decode_flat(records))
         for name, table in ADOPTED_TABLES.items():
             store.keyed.adopt(name, read_table(spark, adopt_from, table))
         store.hourly.adopt(repair_hours(read_table(spark, adopt_from, "stored_hours")))

@@ -254,18 +254,18 @@ class Consumer(TableJob):
         self.parts = parts
         self.quarantine = BatchTable(spark, f"{self.storage}/quarantine")
 
-    def create(self, records: DataFrame) -> None:
-        """Create the tables unless they exist. ``records`` only supplies the schema."""
-        decoded = in_turn(self.decode(records), self.turn)
+    def create(self, decoded: DataFrame) -> None:
+        """Create the tables unless they exist. The ``decoded`` records only supply the schema."""
+        decoded = in_turn(decoded, self.turn)
         self.quarantine.create(rejected_records(decoded).schema)
         for part in self.parts:
             part.create(valid_events(decoded))
 
     def start(self, stream: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
         """Create missing tables, then follow a stream of records."""
-        self.create(stream)
         # Only the quarantine needs a payload, so those of valid events are dropped before caching.
         decoded = self.decode(stream).withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+        self.create(decoded)
         return super().start(decoded, pace)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

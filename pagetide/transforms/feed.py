@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.columns import computed_once
-from pagetide.functions.strict_json import is_well_formed, json_type, with_any_fields
+from pagetide.functions.strict_json import is_well_formed, with_any_fields
 from pagetide.operators.joins import broadcast_if_small
 from pagetide.operators.ordered import ordered_list
 from pagetide.session import cut_lineage
@@ -102,7 +102,7 @@ def judge_messages(frames: DataFrame) -> DataFrame:
         "frame_no",
         "payload",
         F.when(is_labelled, SENT).when(is_json, SENT_UNLABELLED).otherwise(SKIPPED).alias("outcome"),
-        *(F.when(json_type(F.col(name)) == "string", F.col(name).cast("string")).alias(name) for name in labels),
+        *(F.when(F.schema_of_variant(name) == "STRING", F.col(name).cast("string")).alias(name) for name in labels),
         F.when(~is_json, reason).alias("reason"),
     )
 
