@@ -18,23 +18,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.llm import automata
 from pagetide.llm.batches import bundle, map_texts, unbundle
-from pagetide.llm.words import (
-    as_bytes,
-    as_strings,
-    bounds_of,
-    byte_class,
-    hash_strings,
-    in_class,
-    ranges,
-    runs,
-    text_bytes,
-)
-from pagetide.operators.ranking import top_rows_per_group
+from pagetide.llm.words import as_bytes, as_strings, byte_class, hash_strings, in_class, runs, text_bytes
+from pagetide.session import save_step
 
 # For each kind, the pattern whose last group is the secret, and the least length of that group.
 PATTERNS = {
@@ -53,9 +43,6 @@ ORDINARY = "ordinary"
 _TOKEN_BYTES = byte_class(automata.ALPHABET)
 _PART_BYTES = byte_class(automata.ALPHABET.translate(None, b".="))
 
-# The examples of a kind are chosen in this many tasks, and then once more among their winners.
-_SALTS = 8
-
 _SPANS = "spans array<struct<kind: string, start: long, end: long, format: string, bits: double>>"
 
 # Numbers, dates, addresses, shouted words and paths are ordinary in any corpus, even if the examples lack them.
@@ -112,10 +99,8 @@ def learn_formats(examples: DataFrame, max_examples: int = 1000, max_length: int
     usable = examples.where(F.col("kind").isNotNull() & (F.length("value") <= max_length))
     distinct = usable.select("kind", F.col("value").alias("text")).distinct()
     hashed = map_texts(distinct, lambda values: [hash_strings(values) >> np.uint64(1)], "hash long", ["kind", "text"])
-    salted = hashed.withColumn("salt", F.col("hash") % _SALTS)
-    winners = top_rows_per_group(salted, ["kind", "salt"], ["hash", "text"], max_examples)
     values = defaultdict(list)
-    for kind, _, text in sorted(winners.select("kind", "hash", "text").collect()):
+    for kind, _, text in sorted(_with_small_hashes(save_step(hashed), max_examples).collect()):
         values[kind].append(text)
     by_kind = {}
     for kind, texts in values.items():
@@ -155,6 +140,17 @@ def redact(docs: DataFrame, formats: Formats, min_bits: float = 24.0, mask: str
     return unbundle(found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(text)), docs.columns)
 
 
+def _with_small_hashes(hashed: DataFrame, count: int) -> DataFrame:
+    """For each kind, the rows below the least power of two that at least ``count`` of its hashes are below.
+
+    That is about twice ``count`` rows at most. Only counts are shuffled, so no task gets all rows of a kind.
+    """
+    sized = hashed.withColumn("bits", F.length(F.bin("hash")))
+    smaller = F.sum("count").over(Window.partitionBy("kind").orderBy("bits")) - F.col("count")
+    wanted = sized.groupBy("kind", "bits").count().withColumn("smaller", smaller).where(F.col("smaller") < count)
+    return sized.join(F.broadcast(wanted), ["kind", "bits"]).select("kind", "hash", "text")
+
+
 def _everyday_tokens() -> list[list[bytes]]:
     draw = random.Random(0)
     lengths = [*range(1, 40)] * 4
