@@ -106,16 +106,18 @@ def _by_rank(rows: DataFrame, axis: str) -> DataFrame:
 
 def _with_keys(rows: DataFrame, extent: dict[str, tuple]) -> DataFrame:
     """Add ``keys``, the row's sort key in each dimension. Equal texts all stand at their least coordinates."""
-    groups = rows.groupBy("text_hash").agg(*(F.min(axis).alias(axis) for axis in extent))
+    least = F.struct(*(F.min(axis).alias(axis) for axis in extent)).alias("least")
+    groups = save_step(rows.groupBy("text_hash").agg(least, F.count("*").alias("copies")).where("copies > 1"))
     member = F.pmod("member", F.lit(1 << _MEMBER_BITS))
     tie = F.shiftleft(F.pmod("text_hash", F.lit(1 << _TEXT_BITS)), _MEMBER_BITS) + member
 
     def key(axis: str, low: float | None, high: float | None) -> Column:
         scale = ((1 << _COORDINATE_BITS) - 1) / (high - low) if high != low else 0.0
-        return F.shiftleft(F.floor((F.col(axis) - (low or 0.0)) * scale), _TIE_BITS) + tie
+        return F.shiftleft(F.floor((F.coalesce(f"least.{axis}", axis) - (low or 0.0)) * scale), _TIE_BITS) + tie
 
     keys = F.array(*(key(axis, *ends) for axis, ends in extent.items()))
-    return rows.drop(*extent).join(groups, "text_hash").select("doc", "size", "member", "text_hash", keys.alias("keys"))
+    placed = look_up(rows, groups, "text_hash", F.col("member"))
+    return placed.select("doc", "size", "member", "text_hash", keys.alias("keys"))
 
 
 def _grow_tree(points: DataFrame, dimensions: int, shards: int, leeway: float) -> list[_Node]:
