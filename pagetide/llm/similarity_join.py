@@ -41,7 +41,7 @@ from pagetide.llm.words import (
     text_bytes,
 )
 from pagetide.operators.components import connected_components
-from pagetide.operators.joins import broadcast_if_small, join_in_cells
+from pagetide.operators.joins import broadcast_if_small, join_in_cells, look_up
 from pagetide.operators.ranking import top_rows_per_group
 from pagetide.session import save_step
 
@@ -265,7 +265,8 @@ def _leader_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     probes, index = (_postings(prefixes, similarity, end, "typical") for end in _ENDS)
     best = F.max(F.struct("dst_typical", "dst", "dst_size", "dst_reach")).alias("best")
     leaders = index.groupBy("shingle").agg(best, F.count("*").alias("sets")).where(F.col("sets") >= _CROWD)
-    offers = probes.join(leaders.select("shingle", "best.*"), "shingle").where(_within_reach())
+    leaders = save_step(leaders.select("shingle", "best.*"))
+    offers = look_up(probes, leaders, "shingle", F.col("src")).where(_within_reach())
     chosen = offers.groupBy("src").agg(F.max(F.struct("dst_typical", "dst"))["dst"].alias("dst"))
     return chosen.where(F.col("src") != F.col("dst"))
 
