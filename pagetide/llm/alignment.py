@@ -43,6 +43,8 @@ _PACKED = np.dtype("<i4")
 _ID_BITS = 24
 _ID_MASK = (1 << _ID_BITS) - 1
 
+# The groups take eight times the bytes of their text, so a task works on less text at a time than usual.
+_BATCH_BYTES = 1 << 20
 _WORDS_PER_CALL = 1024
 
 
@@ -55,7 +57,11 @@ def align(docs: DataFrame, bpe_file: str, piece_file: str, keep: Sequence[str] =
     """
     files = [broadcast_file(docs.sparkSession, path) for path in (bpe_file, piece_file)]
     schema = "groups string, packed binary, " + ", ".join(f"{name} long" for name in SIZES)
-    return map_texts(docs, lambda texts: _aligner(*(file.value for file in files)).align(texts), schema, keep)
+
+    def work(texts: pa.Array) -> list:
+        return _aligner(*(file.value for file in files)).align(texts)
+
+    return map_texts(docs, work, schema, keep, _BATCH_BYTES)
 
 
 def listed(groups: Column) -> Column:

@@ -32,19 +32,33 @@ _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def map_texts(
-    docs: DataFrame, work: Callable[[pa.Array], Sequence], schema: str, keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    work: Callable[[pa.Array], Sequence],
+    schema: str,
+    keep: Sequence[str] = ("doc_id",),
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """The ``keep`` columns of ``docs``, followed by the columns of ``schema`` that ``work`` makes of the texts.
 
     ``work`` gets a string array without nulls and returns one array per column, with one value per
-    text. If nothing is kept, it may return any number of rows.
+    text. If nothing is kept, it may return any number of rows. Work whose results are much larger than
+    the texts can ask for fewer ``batch_bytes`` at a time.
     """
     rows = docs.select(*map(named, without(keep, ["text"])), valid_text().alias("text"))
-    return map_columns(rows, ["text"], lambda texts: work(texts.fill_null("").cast(pa.large_string())), schema, keep)
+
+    def on_strings(texts: pa.Array) -> Sequence:
+        return work(texts.fill_null("").cast(pa.large_string()))
+
+    return map_columns(rows, ["text"], on_strings, schema, keep, batch_bytes)
 
 
 def map_columns(
-    rows: DataFrame, inputs: Sequence[str], work: Callable[..., Sequence], schema: str, keep: Sequence[str]
+    rows: DataFrame,
+    inputs: Sequence[str],
+    work: Callable[..., Sequence],
+    schema: str,
+    keep: Sequence[str],
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Like ``map_texts``, but ``work`` gets the ``inputs`` as they are. The first is text or bytes."""
     prepare_workers(rows.sparkSession)
@@ -59,7 +73,7 @@ def map_columns(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in bounded_parts(batch, pc.binary_length(batch.column(0))):
+            for part in bounded_parts(batch, pc.binary_length(batch.column(0)), batch_bytes):
                 made = work(*part.columns[: len(inputs)])
                 made = [as_arrow(values, kind) for values, kind in zip(made, types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*(part.column(place) for place in places), *made], result.names)
@@ -74,12 +88,12 @@ def valid_text() -> Column:
     return F.make_valid_utf8(F.col("text").cast("string"))
 
 
-def bounded_parts(rows: pa.RecordBatch | pa.Array, sizes: pa.Array) -> Iterator:
-    """Consecutive slices of at most ``BATCH_ROWS`` rows and, unless one row is larger, ``BATCH_BYTES``."""
+def bounded_parts(rows: pa.RecordBatch | pa.Array, sizes: pa.Array, batch_bytes: int | None = None) -> Iterator:
+    """Consecutive slices of at most ``BATCH_ROWS`` rows and, unless one row is larger, ``batch_bytes``."""
     before = np.concatenate([[0], np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64)])
     start = 0
     while start < len(rows):
-        fitting = int(np.searchsorted(before, before[start] + BATCH_BYTES, "right")) - 1 - start
+        fitting = int(np.searchsorted(before, before[start] + (batch_bytes or BATCH_BYTES), "right")) - 1 - start
         count = min(max(fitting, 1), BATCH_ROWS)
         yield rows.slice(start, count)
         start += count
