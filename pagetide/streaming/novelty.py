@@ -16,7 +16,7 @@ from pagetide.operators.joins import narrow_to
 from pagetide.operators.keyed import earliest_by_key, sum_by_key
 from pagetide.schemas import EVENT_COLUMNS
 from pagetide.sources.files import Folder
-from pagetide.sources.inputs import read_table, stream_events, stream_parquet, stream_table
+from pagetide.sources.inputs import read_table, stream_events, stream_parquet
 from pagetide.sources.tables import RunningTotals
 from pagetide.streaming.runner import DRAIN, Pace, TableJob, wait_for
 from pagetide.streaming.store import EventLog
@@ -25,6 +25,9 @@ from pagetide.transforms.views import PAGES
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A batch of the catalogue has this many pages per core at most.
+PAGES_PER_FILE = 2_000_000
+
 
 def stream_drop_redeliveries(
     spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN
@@ -92,36 +95,47 @@ class NewDomains(TableJob):
 
 
 def stream_article_counts(
-    spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN
+    spark: SparkSession,
+    data_dir: str,
+    storage: str | None = None,
+    pace: Pace = DRAIN,
+    pages_per_file: int = PAGES_PER_FILE,
 ) -> DataFrame:
     """Keep every domain's count of distinct pages current on the stream, starting from the stored catalogue."""
-    job = ArticleCounts(spark, storage, stream_table(spark, data_dir, "stored_pages", pace.files_per_batch))
+    job = ArticleCounts(spark, storage, read_table(spark, data_dir, "stored_pages"), pages_per_file)
     return job.run(stream_events(spark, data_dir, pace.files_per_batch), pace).read()
 
 
 class ArticleCounts(TableJob):
     """Counts each domain's distinct pages. The known ones are Spark's deduplication state, so a batch reads no history.
 
-    The stream of the ``catalogue`` gives the initial state. It is loaded before any event, in
-    bounded batches of its own, so a failure costs one of those and not the whole catalogue.
+    The ``catalogue`` as it is on the first start gives the initial state. Its keys are copied into files
+    of at most ``pages_per_file``, and loaded from there before any event, a few files per batch. However
+    large its own files are, a failure thus costs one bounded batch and not the whole catalogue.
     """
 
     name = "article_counts"
 
-    def __init__(self, spark: SparkSession, storage: str | None, catalogue: DataFrame):
+    def __init__(
+        self, spark: SparkSession, storage: str | None, catalogue: DataFrame, pages_per_file: int = PAGES_PER_FILE
+    ):
         super().__init__(spark, storage)
-        self.catalogue = catalogue.select(*PAGES.keys)
+        self.catalogue, self.pages_per_file = catalogue.select(*PAGES.keys), pages_per_file
+        self.loading = Folder(spark, f"{self.storage}/article_counts_loading")
         self.counts = RunningTotals(spark, f"{self.storage}/article_counts", merge=partial(sum_by_key, keys=["domain"]))
         self.counts.create("domain string, stored_count bigint, new_pages bigint")
 
     def start(self, stream: DataFrame, pace: Pace = DRAIN):
         """Load what is left of the catalogue, then follow the events."""
-        loading = Folder(self.spark, f"{self.storage}/article_counts_loading")
-        if not loading.has("_done"):
+        if not self.loading.has("pages"):
+            write = self.catalogue.write.option("maxRecordsPerFile", self.pages_per_file).parquet
+            self.loading.add_folder("pages", write)
+        if not self.loading.has("_done"):
             # A checkpoint needs the same sources in every run, so a folder without data stands in for the events.
-            loading.create()
-            wait_for(self._start(stream_parquet(self.spark, loading.path, self.catalogue.schema), DRAIN))
-            loading.add_text("_done", "")
+            (no_events := Folder(self.spark, self.loading.child("no_events"))).create()
+            stand_in = stream_parquet(self.spark, no_events.path, self.catalogue.schema)
+            wait_for(self._start(stand_in, Pace(files_per_batch=pace.files_per_batch)))
+            self.loading.add_text("_done", "")
         return self._start(stream.select(*PAGES.keys), pace)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -138,7 +152,9 @@ class ArticleCounts(TableJob):
 
     def _start(self, pages: DataFrame, pace: Pace):
         """A stream keeps the settings that it was started with, so its state stays on disk."""
-        both = self.catalogue.withColumn("is_stored", F.lit(True)).union(pages.withColumn("is_stored", F.lit(False)))
+        files = pace.files_per_batch or self.spark.sparkContext.defaultParallelism
+        stored = stream_parquet(self.spark, self.loading.child("pages"), self.catalogue.schema, files)
+        both = stored.withColumn("is_stored", F.lit(True)).union(pages.withColumn("is_stored", F.lit(False)))
         previous = self.spark.conf.get(_STATE_STORE)
         self.spark.conf.set(_STATE_STORE, _ON_DISK)
         try:

@@ -98,3 +98,15 @@ def test_the_catalogue_is_loaded_in_bounded_batches_before_any_event(spark, tmp_
     counts = stream_article_counts(spark, str(tmp_path), storage, ONE_FILE)
     assert sorted(tuples(counts)) == [("a.org", 6, 1, 7), ("b.org", 0, 1, 1)]
     assert [tuple(batch.values()) for batch in reported(spark, storage)] == [(2, 0)] * 3 + [(0, 1)] * 2
+
+
+def test_one_large_catalogue_file_is_loaded_in_bounded_batches_and_only_once(spark, tmp_path):
+    deliver(tmp_path, "stored_pages", [event(0, page_id=page_id) for page_id in range(10)])
+    deliver(tmp_path, "page_events", [event(1, page_id=9), event(2, page_id=10)])
+    storage = str(tmp_path / "storage")
+    assert tuples(stream_article_counts(spark, str(tmp_path), storage, ONE_FILE, 4)) == [("a.org", 10, 1, 11)]
+    assert sorted(tuple(batch.values()) for batch in reported(spark, storage)) == [(0, 1), (2, 0), (4, 0), (4, 0)]
+    # The file is damaged on purpose: reading it again would fail.
+    (tmp_path / "stored_pages.parquet/part-0.parquet").write_text("no longer Parquet")
+    deliver(tmp_path, "page_events", [event(3, page_id=0), event(4, page_id=11)])
+    assert tuples(stream_article_counts(spark, str(tmp_path), storage)) == [("a.org", 10, 2, 12)]
