@@ -1,4 +1,4 @@
-"""The command line: ``list``, ``run``, ``ingest``, ``flatten``, ``consume``, ``counts``, ``audit`` and ``report``."""
+"""The command line, which runs the jobs and the pipeline's stages, and looks after and queries an event store."""
 
 from __future__ import annotations
 
@@ -86,6 +86,11 @@ def _parser() -> argparse.ArgumentParser:
     audit.add_argument("--storage", required=True, help="folder of the event store")
     audit.set_defaults(command=_audit)
 
+    compact = commands.add_parser("compact", help="merge the keyed tables' batches, so that reads need not")
+    compact.add_argument("--storage", required=True, help="folder of the event store")
+    compact.add_argument("--buckets", type=int, help="default: as before, or at first the shuffle partitions")
+    compact.set_defaults(command=_compact)
+
     reports = commands.add_parser("report", help="print a report's JSON from an event store")
     names = reports.add_subparsers(required=True, metavar="REPORT")
     for name, method in vars(Reports).items():
@@ -181,6 +186,12 @@ def _audit(arguments: argparse.Namespace) -> None:
     EventStore(build_session(master=arguments.master), arguments.storage).audit().show()
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    store = EventStore(build_session(master=arguments.master), arguments.storage)
+    for name, batches in store.keyed.compact(arguments.buckets).items():
+        print(f"{name:12} {batches} batches merged")
+
+
 def _report(arguments: argparse.Namespace) -> None:
     answer = _call(Reports(build_session(master=arguments.master), arguments.storage), arguments)
     for row in (answer.orderBy("part") if "part" in answer.columns else answer).toLocalIterator():

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,10 +89,19 @@ class LookupTable(BatchTable):
 
     def look_up(self, value: int) -> DataFrame:
         """The rows with this key. No other bucket is even listed."""
-        bucket = zlib.crc32(str(value).encode()) % self._buckets()
-        names = self.folder.matching(f"batch=*/bucket={bucket}")
+        names = self._folders_of(value)
         return self._merged(self._scan(names).where(F.col(self.key) == value), len(names))
 
+    def written_for(self, value: int, since: int) -> DataFrame:
+        """All that the batches from ``since`` on wrote for this key, not merged."""
+        return self._scan(self._folders_of(value, since)).where(F.col(self.key) == value)
+
+    def _folders_of(self, value: int, since: int = BatchTable.SEED) -> list[str]:
+        bucket = zlib.crc32(str(value).encode()) % self._buckets()
+        if since == self.SEED:
+            return self.folder.matching(f"batch=*/bucket={bucket}")
+        return list(filter(self.folder.has, (f"batch={number}/bucket={bucket}" for number in self.batches(since))))
+
     def _buckets(self) -> int:
         if not self.folder.has(_BUCKETS_FILE):
             raise FileNotFoundError(f"There is no table with lookup buckets at {self.folder.path}.")
@@ -103,6 +112,60 @@ class LookupTable(BatchTable):
         super()._write(rows.withColumn("bucket", bucket), path)
 
 
+class CompactedTable(BucketedTable):
+    """The merged rows of a ``source``, in buckets by some of their ``keys``. Version N holds the batches before N.
+
+    A read moves only the newer batches' rows to the buckets and merges them there, so it neither opens
+    the older batches nor shuffles what they held. The source is left as it is, and may be written meanwhile.
+    """
+
+    def __init__(
+        self,
+        source: BatchTable,
+        path: str,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+        buckets: int | None = None,
+    ):
+        super().__init__(source.spark, path, keys, buckets)
+        self.source, self._merge = source, merge
+
+    def refresh(self) -> int:
+        """Take in the batches that were published since the last version, and return their number."""
+        newer = self.source.batches(self._newest()[1])
+        if newer:
+            # A listing can miss a batch that appears during it. The second one has all that precede the last.
+            self.write(self.current(before=newer[-1] + 1), version=newer[-1] + 1)
+        return len(newer)
+
+    def current(self, before: int | None = None) -> DataFrame:
+        """The source's rows, now or ``before`` a batch that is not yet taken in."""
+        stored, since = self._newest()
+        newer = self.source.batches(since, before)
+        if not newer:
+            return stored
+        rows = self.source.written(newer)
+        if since == BatchTable.SEED or self._buckets_of(f"version={since}") != self.buckets:
+            return self._merged(stored.union(rows).repartition(self.buckets, *self.keys))
+        # A union of sides that are partitioned alike stays so, and the merge needs no exchange of its own.
+        return self._merged(stored.union(rows.repartition(self.buckets, *self.keys)))
+
+    def look_up(self, value: int) -> DataFrame:
+        """The rows with this key of a ``LookupTable``, from one bucket here and one in each newer batch."""
+        stored, since = self._newest()
+        return self._merged(stored.where(F.col(self.source.key) == value).union(self.source.written_for(value, since)))
+
+    def _newest(self) -> tuple[DataFrame, int]:
+        """The newest version's rows, and the first batch that they lack."""
+        versions = self.versions()
+        if not versions:
+            return self.source.empty(), BatchTable.SEED
+        return self._scan([f"version={versions[-1]}"]), versions[-1]
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self._merge(rows).select(*rows.columns)
+
+
 class DatedTable(BatchTable):
     """Partitions by ``event_date``. A batch replaces the dates that it has rows for, and leaves the others alone."""
 

@@ -169,8 +169,17 @@ class BatchTable(_StoredTable):
 
         A job that looks up its own history passes its batch id, and so sees the same on a replay.
         """
-        names = [f"batch={number}" for number in _numbered(self.folder, "batch") if before is None or number < before]
-        return self._merged(self._scan(names), len(names))
+        batches = self.batches(before=before)
+        return self._merged(self.written(batches), len(batches))
+
+    def batches(self, since: int = SEED, before: int | None = None) -> list[int]:
+        """The ids of the published batches in a range, rising."""
+        published = _numbered(self.folder, "batch")
+        return [number for number in published if number >= since and (before is None or number < before)]
+
+    def written(self, batches: Sequence[int]) -> DataFrame:
+        """All that these batches wrote, not merged."""
+        return self._scan([f"batch={number}" for number in batches])
 
     def has_batches(self, before: int) -> bool:
         """Whether anything was written before a batch. Starts no Spark job."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pagetide.functions.times import instant
 from pagetide.operators.keyed import sum_by_key
 from pagetide.schemas import EVENT_COLUMNS
-from pagetide.session import storage_folder
+from pagetide.session import gather, storage_folder
 from pagetide.sources.inputs import read_table, stream_events, stream_table
 from pagetide.sources.tables import SnapshotTable
 from pagetide.sources.topics import FolderTopic, Topic, subscribe
@@ -188,6 +189,29 @@ def adopt_stored_tables(
     return KeyedTables(spark, storage).read_all()
 
 
+def compact_keyed_tables(
+    spark: SparkSession,
+    data_dir: str,
+    storage: str | None = None,
+    buckets: int | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Adopt the stored tables into buckets, merge the flat topic's batches into those, and list the keyed rows.
+
+    The adopted rows are shuffled once. Every later merge, also on another call, moves only the new batches.
+    """
+    storage = storage_folder(spark, storage)
+    tables, topic = KeyedTables(spark, storage), _recorded(data_dir, "flat_topic", Pace(None, files_per_batch))
+    consumer = Consumer(spark, storage, decode_flat, [tables], subscribe(spark, topic, storage))
+    consumer.create(decode_flat(records := topic.stream(spark)))
+    stored = {name: read_table(spark, data_dir, table) for name, table in ADOPTED_TABLES.items()}
+    gather(spark, *(partial(tables.adopt, name, rows) for name, rows in stored.items()))
+    tables.compact(buckets)
+    consumer.run(records)
+    tables.compact(buckets)
+    return tables.read_all()
+
+
 def feed_to_stream_counts(
     spark: SparkSession, data_dir: str, storage: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:

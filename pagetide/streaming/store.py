@@ -4,6 +4,7 @@ Under one storage folder, the store has up to three parts and a quarantine:
 
 - ``event_log``: every valid event, partitioned by date;
 - ``domain``, ``hour``, ``users``, ``page_by_id`` and ``domains``: the keyed tables;
+- ``compacted``: their older batches merged into buckets, once the store has been compacted;
 - ``hourly_counts`` and ``hourly_domain_stats``: the rollup, as rows and as maps;
 - ``incomplete_hours``: the adopted hours whose counts are only lower bounds.
 
@@ -25,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pagetide.functions.times import HOUR
 from pagetide.operators.keyed import latest_by_key, sum_by_key
 from pagetide.session import gather, storage_folder
-from pagetide.sources.layouts import LookupTable
+from pagetide.sources.files import Folder
+from pagetide.sources.layouts import CompactedTable, LookupTable
 from pagetide.sources.tables import BatchTable, RunningTotals, SnapshotTable
 from pagetide.streaming.history import TouchedHours
 from pagetide.streaming.runner import DRAIN, Pace, TableJob
@@ -87,6 +89,7 @@ class KeyedTables:
 
     def __init__(self, spark: SparkSession, storage: str, names: Iterable[str] = tuple(KEYED_TABLES)):
         self.spark = spark
+        self._compacted_folder = Folder(spark, f"{storage}/compacted")
         self.tables = {
             name: _batch_table(spark, f"{storage}/{name}", _LOOKUP_IDS.get(name), merge=view.merge, sort_by=view.keys)
             for name, view in KEYED_TABLES.items()
@@ -116,17 +119,29 @@ class KeyedTables:
         table = self.tables[name]
         table.seed(table.empty().unionByName(rows, allowMissingColumns=True))
 
+    def compact(self, buckets: int | None = None) -> dict[str, int]:
+        """Merge each table's new batches into its bucketed copy, and return how many those were.
+
+        Reads then start from that copy. It is safe beside a running consumer, and changes no row.
+        Another number of ``buckets`` takes effect only if there is a new batch.
+        """
+        refreshes = (self._compacted(name, buckets).refresh for name in self.tables)
+        return dict(zip(self.tables, gather(self.spark, *refreshes)))
+
     def read(self, name: str) -> DataFrame:
         """The current rows of one table."""
-        return self.tables[name].read().select(*KEYED_TABLES[name].columns)
+        rows = self._compacted(name).current() if self._compacted_folder.has(name) else self.tables[name].read()
+        return rows.select(*KEYED_TABLES[name].columns)
 
     def look_up(self, name: str, value: int) -> DataFrame:
         """The current rows of one user in ``users``, or of one page id in ``page_by_id``."""
-        return self.tables[name].look_up(value).select(*KEYED_TABLES[name].columns)
+        table = self._compacted(name) if self._compacted_folder.has(name) else self.tables[name]
+        return table.look_up(value).select(*KEYED_TABLES[name].columns)
 
     def writes(self, name: str, before: int) -> DataFrame:
         """All that the batches ``before`` one wrote to a table, with ``seq`` and not yet merged by key."""
-        return BatchTable(self.spark, self.tables[name].folder.path).read(before)
+        table = self.tables[name]
+        return table.written(table.batches(before=before))
 
     def read_all(self) -> DataFrame:
         """The rows of all five under their ``table_name``, with null for columns that a table lacks."""
@@ -136,6 +151,11 @@ class KeyedTables:
             "table_name", "domain", "event_time", "user_id", "user_name", "user_is_bot", "page_id", "page_title"
         )
 
+    def _compacted(self, name: str, buckets: int | None = None) -> CompactedTable:
+        view = KEYED_TABLES[name]
+        keys = [_LOOKUP_IDS[name]] if name in _LOOKUP_IDS else view.keys
+        return CompactedTable(self.tables[name], self._compacted_folder.child(name), keys, view.merge, buckets)
+
 
 class HourlyCounts:
     """Counts per hour and domain, the open hour included. A batch stores its own increments."""

@@ -39,6 +39,7 @@ def losing_workers(spark):
         "user_daily_titles",
         "linked_accounts",
         "consume_into_keyed_tables",
+        "compact_keyed_tables",
         "upsert_page_catalog",
         "serve_while_consuming",
     ],
