@@ -10,6 +10,7 @@ import functools
 import os
 from collections import Counter
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,9 @@ CAPACITY = 4096
 _ID = np.dtype("<u4")
 _WORDS_PER_CALL = 256
 
+# A worker never forgets this many words. Those that it met first are mostly the common ones.
+_COMMON_WORDS = 400_000
+
 # Pieces are numbered in about this many buckets at most, which bounds the broadcast table of their counts.
 _MAX_BUCKETS = 1 << 18
 _MIN_BUCKET_PIECES = 64
@@ -132,10 +136,11 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._normalizer = self._tokenizer.normalizer
         probe = b" It's \t of\n\nthe 12 3,\v-\fend.\r"
         self._drops_space = self._packed(probe) == b"".join(map(self._packed, probe.split()))
-        self._known = Memo(self._packed)
-        self._specials = self._tokenizer.get_added_tokens_decoder()
+        self._known = Memo(self._packed, retained=_COMMON_WORDS)
+        self._token_bytes = self._measure_tokens()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of the texts."""
@@ -146,20 +151,38 @@ class _Encoder:
         return np.frombuffer(b"".join(packed), _ID), bounds_of([len(ids) // _ID.itemsize for ids in packed])
 
     def _packed_together(self, words: list[bytes]) -> list[bytes]:
-        """Tokenise many words per call, which halves the cost, with a special token after each to tell them apart."""
-        if not self._specials:
+        """Tokenise many words as one text, which costs far less. The bytes that the tokens spell tell them apart."""
+        if self._token_bytes is None:
             return list(map(self._packed, words))
-        mark_id, mark = max(self._specials.items())
-        packed, mark = [], mark.content.encode()
+        packed = []
         for start in range(0, len(words), _WORDS_PER_CALL):
             group = words[start : start + _WORDS_PER_CALL]
-            ids = self._packed(mark.join(group) + mark)
-            ends = (_ID.itemsize * np.flatnonzero(np.frombuffer(ids, _ID) == mark_id)).tolist()
-            parts = [ids[after + _ID.itemsize : end] for after, end in zip([-_ID.itemsize, *ends], ends)]
-            # A word can spell the special token itself.
-            packed += parts if len(parts) == len(group) else map(self._packed, group)
+            ids = self._packed(b" ".join(group))
+            lengths = self._token_bytes[np.frombuffer(ids, _ID)]
+            token_ends = bounds_of(lengths)
+            word_ends = bounds_of([len(word) if word.isascii() else self._normal_bytes(word) for word in group])
+            cuts = np.searchsorted(token_ends, word_ends)
+            if lengths.all() and token_ends[-1] == word_ends[-1] and (token_ends[cuts] == word_ends).all():
+                packed += [ids[first:end] for first, end in pairwise((_ID.itemsize * cuts).tolist())]
+            else:
+                packed += map(self._packed, group)
         return packed
 
+    def _measure_tokens(self) -> np.ndarray | None:
+        """The bytes that each id spells, with 0 for added tokens. None unless the tokenizer is a byte-level one."""
+        word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
+        vocabulary = self._tokenizer.get_vocab()
+        lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        lengths[list(vocabulary.values())] = [len(token.removesuffix(word_end)) for token in vocabulary]
+        lengths[list(self._tokenizer.get_added_tokens_decoder())] = 0
+        probes = [*bytes(range(128)).split(), "日本😀".encode()]
+        spelt = (lengths[np.frombuffer(self._packed(probe), _ID)].sum() == len(probe) for probe in probes)
+        return lengths if all(spelt) else None
+
+    def _normal_bytes(self, word: bytes) -> int:
+        normal = self._normalizer.normalize_str(word.decode()).encode() if self._normalizer is not None else word
+        return len(normal) - normal.count(b" ")
+
     def _packed(self, text: bytes) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
         return np.array(encoding.ids, _ID).tobytes()

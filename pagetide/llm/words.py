@@ -5,7 +5,7 @@ from __future__ import annotations
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -53,11 +53,11 @@ class Words:
 
 
 class Memo(dict):
-    """Remembers ``compute`` for short keys, and starts afresh when it is full."""
+    """Remembers ``compute`` for short keys, and forgets all but the first ``retained`` when it is full."""
 
-    def __init__(self, compute: Callable, capacity: int = 600_000, longest: int = 48):
+    def __init__(self, compute: Callable, capacity: int = 600_000, longest: int = 48, retained: int = 0):
         super().__init__()
-        self._compute, self._capacity, self._longest = compute, capacity, longest
+        self._compute, self._capacity, self._longest, self._retained = compute, capacity, longest, retained
 
     def __missing__(self, key):
         return self._remember(key, self._compute(key))
@@ -76,7 +76,9 @@ class Memo(dict):
     def _remember(self, key, value):
         if len(key) <= self._longest:
             if len(self) >= self._capacity:
+                first = list(islice(self.items(), self._retained))
                 self.clear()
+                self.update(first)
             self[key] = value
         return value
 

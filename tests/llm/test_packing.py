@@ -4,19 +4,25 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from pagetide.llm import packing, packing_plan, queries
-from tests.llm.corpus import ODD_ROWS, read_sample, with_clashes
+from pagetide.llm.words import Memo
+from tests.llm.corpus import ODD_ROWS, TRICKY_TEXT, read_sample, with_clashes
 from tests.support import bag, records
 
 HISTOGRAMS = st.dictionaries(st.integers(1, 30), st.integers(1, 6) | st.just(10**9), max_size=8)
 
+# Made-up words whose bytes change in number as they are normalised, or that look like marks of the tokenizer.
+RESIZED = ["İ", "e\u0301", "\u212a", "ẞ", "Ⱥ", "\u0958", "\u2003", "<|ENDOFTEXT|>", "<|endoftext|>\u0338", "</w>"]
+
 
 def sequences(patterns):
     return sum(pattern.times for pattern in patterns)
@@ -92,6 +98,39 @@ def test_odd_documents_are_packed_whole(odd_docs, tokenizer_dir, many_partitions
     assert all(joined[row["sequence_id"]][4 * row["offset"] :].startswith(row["ids"]) for row in rows)
 
 
+def assert_encodes_like_the_library(encoder, texts):
+    ids, bounds = encoder.encode(pa.array(texts, pa.large_string()))
+    expected = [encoder._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(texts=st.lists(st.lists(TRICKY_TEXT | st.sampled_from([*RESIZED, " "]), max_size=5).map("".join), min_size=1))
+def test_words_that_are_tokenised_together_are_told_apart(tokenizer_dir, texts):
+    assert_encodes_like_the_library(packing._encoder(Path(tokenizer_dir, "word_bpe_49k.json").read_bytes()), texts)
+
+
+def test_every_code_point_is_tokenised_as_by_the_library(tokenizer_dir):
+    encoder = packing._encoder(Path(tokenizer_dir, "word_bpe_49k.json").read_bytes())
+    assert encoder._token_bytes is not None
+    points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x2F800, 0x2FA1E)]
+    assert_encodes_like_the_library(encoder, [f"A{chr(point)}" for point in points])
+
+
+def test_a_tokenizer_that_is_not_byte_level_takes_one_word_at_a_time():
+    tokenizer = Tokenizer(models.WordPiece({"[UNK]": 0, "ka": 1, "##lo": 2}, unk_token="[UNK]"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    encoder = packing._Encoder(tokenizer.to_str().encode())
+    assert encoder._token_bytes is None
+    assert_encodes_like_the_library(encoder, ["kalo ren ka", "", "kalolo é"])
+
+
+def test_a_full_memo_keeps_the_words_that_came_first():
+    memo = Memo(len, capacity=4, retained=2)
+    assert [memo[word] for word in ("a", "bb", "c", "dd", "eee")] == [1, 2, 1, 2, 3]
+    assert list(memo) == ["a", "bb", "eee"]
+
+
 def test_no_documents_give_no_sequences(no_docs, tokenizer_dir):
     assert packing.pack(queries.training_pieces(no_docs, tokenizer_dir)).collect() == []
 
