@@ -15,6 +15,9 @@ from pagetide.llm import packing, quality_classifier, quality_rules, queries, se
 from pagetide.llm.batches import bundle, unbundle
 from pagetide.session import save_step
 
+# The executors still hold memory of the earlier stages when packing starts, so it remembers fewer words.
+_MEMO_WORDS = 60_000
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, repetitive, or outliers for their language and source.
@@ -58,7 +61,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is one piece with just the end token, and each repeated row is packed again.
     """
-    return packing.pack(queries.training_pieces(docs))
+    return packing.pack(queries.training_pieces(docs, memo_words=_MEMO_WORDS))
 
 
 STAGES = [

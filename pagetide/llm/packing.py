@@ -29,8 +29,8 @@ CAPACITY = 4096
 _ID = np.dtype("<u4")
 _WORDS_PER_CALL = 256
 
-# A worker never forgets this many words. Those that it met first are mostly the common ones.
-_COMMON_WORDS = 400_000
+# A worker remembers the ids of this many words. Fewer cost less memory and more time, and change no result.
+MEMO_WORDS = 600_000
 
 # Pieces are numbered in about this many buckets at most, which bounds the broadcast table of their counts.
 _MAX_BUCKETS = 1 << 18
@@ -38,7 +38,12 @@ _MIN_BUCKET_PIECES = 64
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = CAPACITY, keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    capacity: int = CAPACITY,
+    keep: Sequence[str] = ("doc_id",),
+    memo_words: int = MEMO_WORDS,
 ) -> DataFrame:
     """Tokenise each document, append ``end_id``, and cut it after every ``capacity`` tokens.
 
@@ -48,7 +53,7 @@ def cut_pieces(
     definition = broadcast_file(docs.sparkSession, tokenizer_file)
 
     def cut(texts: pa.Array) -> list[pa.Array]:
-        ids, bounds = _encoder(definition.value).encode(texts)
+        ids, bounds = _encoder(definition.value, memo_words).encode(texts)
         ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
         counts = -(-np.diff(bounds) // capacity)
         starts = np.repeat(bounds[:-1], counts) + capacity * ranges(np.zeros_like(counts), counts)
@@ -130,7 +135,7 @@ def _places(patterns: list[Pattern]) -> pa.Table:
 class _Encoder:
     """A ``tokenizers`` tokenizer. If it drops white space, each distinct word is tokenised only once."""
 
-    def __init__(self, definition: bytes):
+    def __init__(self, definition: bytes, memo_words: int = MEMO_WORDS):
         # Spark runs one task on each core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
@@ -139,7 +144,8 @@ class _Encoder:
         self._normalizer = self._tokenizer.normalizer
         probe = b" It's \t of\n\nthe 12 3,\v-\fend.\r"
         self._drops_space = self._packed(probe) == b"".join(map(self._packed, probe.split()))
-        self._known = Memo(self._packed, retained=_COMMON_WORDS)
+        # The words that come first are mostly the common ones, so they stay when the memo is full.
+        self._known = Memo(self._packed, memo_words, retained=memo_words * 2 // 3)
         self._token_bytes = self._measure_tokens()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -189,5 +195,5 @@ class _Encoder:
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(definition: bytes) -> _Encoder:
-    return _Encoder(definition)
+def _encoder(definition: bytes, memo_words: int = MEMO_WORDS) -> _Encoder:
+    return _Encoder(definition, memo_words)

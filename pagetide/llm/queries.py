@@ -69,9 +69,12 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_prediction(quality_classifier.score_quality(docs, model), MIN_QUALITY)
 
 
-def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def training_pieces(
+    docs: DataFrame, tokenizer_dir: str | None = None, memo_words: int = packing.MEMO_WORDS
+) -> DataFrame:
     """The documents as pieces of at most 4,096 word-BPE tokens, with their ``ids`` and a checksum of them."""
-    pieces = packing.cut_pieces(docs, tokenizer_path("word_bpe_49k.json", tokenizer_dir), END_OF_DOCUMENT)
+    vocabulary = tokenizer_path("word_bpe_49k.json", tokenizer_dir)
+    pieces = packing.cut_pieces(docs, vocabulary, END_OF_DOCUMENT, memo_words=memo_words)
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids")
 
 
