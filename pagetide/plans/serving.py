@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import HOUR, hour_of, parse_bound
-from pagetide.operators.joins import broadcast_if_small
+from pagetide.operators.joins import broadcast_if_small, look_up_texts
 from pagetide.operators.ordered import as_of_join, running_min, with_position
 from pagetide.plans.reports import asked_for, catalog_for, page_lookups
 from pagetide.plans.tables import merge_hours
-from pagetide.session import cut_lineage, gather, storage_folder
+from pagetide.session import cut_lineage, gather, save_step, storage_folder
 from pagetide.sources.inputs import read_events, read_requests, read_table
 from pagetide.sources.tables import SnapshotTable
 from pagetide.transforms import documents, reports
@@ -111,10 +111,13 @@ def serve_all_requests(
     )
     table = SnapshotTable(spark, f"{storage_folder(spark, storage)}/answers", sort_by=["question", "part"])
     stored = table.write(answers)
-    counts = stored.groupBy("question").agg(F.count("*").alias("parts"))
-    parts = stored.join(counts, "question")
+    # Only the long answers are counted. They are few, so their further parts need no shuffle.
+    further = stored.where(F.col("part") > 1)
+    counts = broadcast_if_small(save_step(further.groupBy("question").agg((F.count("*") + 1).alias("parts"))))
+    firsts = stored.where(F.col("part") == 1).select("question", "document")
+    counted = calls.select("request_id", "route", "question", "error").join(counts, "question", "left")
     failed = F.col("error").isNotNull()
-    openings = calls.join(parts.where(F.col("part") == 1), "question", "left").select(
+    openings = look_up_texts(counted, firsts, "question", "document", F.col("request_id")).select(
         "request_id",
         "route",
         "question",
@@ -124,7 +127,7 @@ def serve_all_requests(
         F.when(failed, documents.error_document(F.col("error"))).otherwise(F.col("document")).alias("document"),
     )
     labels = {"route": F.get_json_object("question", "$.route"), "status": F.lit("continued")}
-    return openings.unionByName(parts.where(F.col("part") > 1).withColumns(labels), allowMissingColumns=True)
+    return openings.unionByName(further.join(counts, "question").withColumns(labels), allowMissingColumns=True)
 
 
 def request_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,13 +259,13 @@ def _top_users_answers(report_hours: DataFrame, events: DataFrame, part_size: in
     """Part 1 lists all ranked users; later parts go on with the titles of those who have more."""
     keys = ["report_hour", "user_id"]
     leaders = cut_lineage(reports.top_users_by_hour(events).join(report_hours, "report_hour", "left_semi"))
+    unranked = report_hours.join(leaders, "report_hour", "left_anti")
+    leaders = broadcast_if_small(leaders)
     hour = hour_of("event_time")
     counted_in = F.explode(reports.ranking_hours(hour, F.col("event_time") == hour)).alias("report_hour")
-    titles = events.select(counted_in, "user_id", "seq", "page_title").join(
-        broadcast_if_small(leaders.select(*keys)), keys, "left_semi"
-    )
+    titles = events.select(counted_in, "user_id", "seq", "page_title").join(leaders.select(*keys), keys, "left_semi")
     start, end = reports.report_window(F.col("report_hour"), lag_hours=reports.TOP_USERS_LAG_HOURS)
     titled = reports.title_parts_by(titles, keys, part_size).join(leaders, keys)
     report = titled.withColumns({"time_start": start, "time_end": end})
     listed = documents.top_users_documents(report, "report_hour", "part")
-    return report_hours.join(listed, "report_hour", "left").fillna({"part": 1, "document": "[]"})
+    return listed.unionByName(unranked.withColumns({"part": F.lit(1), "document": F.lit("[]")}))

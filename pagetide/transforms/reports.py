@@ -161,9 +161,14 @@ def ranking_hours(time_start: Column, on_the_hour: Column) -> Column:
 
 
 def top_users_by_hour(events: DataFrame, k: int = TOP_USERS) -> DataFrame:
-    """The user ranking for every report hour. Hourly counts, not events, are spread over the hours."""
+    """The user ranking for every report hour. Hourly counts, not events, are spread over the hours.
+
+    A user's counts, two per hour at most, are brought together first, so that their copies are never shuffled.
+    """
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hourly = user_hours(events).repartition(partitions, "user_id")
     report_hours = ranking_hours(F.col("time_start"), F.col("on_the_hour"))
-    totals = merge_user_hours(user_hours(events).withColumn("report_hour", F.explode(report_hours)), "report_hour")
+    totals = merge_user_hours(hourly.withColumn("report_hour", F.explode(report_hours)), "report_hour")
     ranked = top_rows_per_group(totals, ["report_hour"], busiest_first(), k)
     return ranked.select("report_hour", "position", "user_id", "user_name", "page_count")
 

@@ -9,7 +9,7 @@ from itertools import combinations, combinations_with_replacement
 import pytest
 from pyspark.sql import functions as F
 
-from pagetide.operators import ordered
+from pagetide.operators import joins, ordered
 from pagetide.operators.bloom import build_filter, probe_filter
 from pagetide.operators.communities import find_communities
 from pagetide.operators.components import connected_components
@@ -263,3 +263,15 @@ def test_a_join_in_cells_gives_every_pair_once_from_many_tasks(spark, many_parti
     found = tuples(join_in_cells(left, right.where("key <> 1"), "key", 25).select("*", F.spark_partition_id()))
     assert sorted(row[:3] for row in found) == sorted(tuples(left.join(right.where("key <> 1"), "key")))
     assert max(Counter(row[3] for row in found).values()) < 0.3 * len(found)
+
+
+def test_looking_up_long_texts_equals_a_left_join(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_REPEATED_BYTES", 1000)
+    monkeypatch.setattr(joins, "_ROWS_PER_COPY", 40)
+    texts = {"hot": "x" * 50, "long": "y" * 1000, "short": "z", "blank": None, "unasked": "w" * 2000}
+    asked = list(enumerate(["hot"] * 300 + ["long", "short", "blank", "unknown", None] * 3)) + [(0, "hot")]
+    rows = spark.createDataFrame(asked, "id long, key string")
+    table = spark.createDataFrame([*texts.items(), (None, "v" * 2000)], "key string, text string")
+    found = joins.look_up_texts(rows, table, "key", "text", F.col("id")).select("id", "key", "text")
+    assert Counter(tuples(found)) == Counter((number, key, texts.get(key)) for number, key in asked)
+    assert len(set(tuples(found.select("key", F.spark_partition_id()).where(F.col("key") == "hot")))) > 1

@@ -1,6 +1,7 @@
 """The reports and their documents, on thirteen events that were worked out by hand."""
 
 import json
+import random
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -243,6 +244,26 @@ def test_every_whole_answer_can_be_rebuilt_from_the_result(spark, awkward_dir, m
     assert list(titles.items()) == tuples(expected)
 
 
+def test_a_long_answer_that_many_calls_get_is_written_about_once(spark, tmp_path):
+    draw = random.Random(0)
+    events = [event(seq, user_id=seq % 20, page_title=draw.randbytes(500).hex()) for seq in range(2000)]
+    call = {"requested_at": at("12:30"), "route": "pages_by_user"}
+    calls = [call | {"request_id": number, "user_id": number % 21} for number in range(420)]
+    folder = write_tables(tmp_path / "tables", page_events=events, report_requests=calls)
+    serve_all_requests(spark, folder).write.parquet(str(tmp_path / "result"))
+    rows = pq.read_table(tmp_path / "result").sort_by("request_id").to_pylist()
+    titles = [[page["page_title"] for page in json.loads(row["document"])["pages"]] for row in rows]
+    assert titles == [[row["page_title"] for row in events if row["user_id"] == user] for user in range(21)] * 20
+    written = sum(part.stat().st_size for part in (tmp_path / "result").glob("*.parquet"))
+    assert written < 4 * sum(map(len, {row["document"] for row in rows}))
+
+
+def test_hourly_counts_are_ranked_without_shuffling_their_copies(spark):
+    plan = plan_of(reports.top_users_by_hour(frame(spark, [event(1)])))
+    after_copying = plan[plan.rindex("WindowGroupLimit") : plan.index("Generate explode")]
+    assert "Aggregate" in after_copying and "Exchange" not in after_copying
+
+
 def test_a_tie_at_the_cut_goes_to_the_smaller_id(spark):
     events = frame(spark, [event(seq, user_id=user_id) for seq, user_id in enumerate([9, 9, 5, 3, 4])])
     assert sorted(tuples(reports.top_users(events, AS_OF, k=2).select("position", "user_id"))) == [(1, 9), (2, 3)]
