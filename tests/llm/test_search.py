@@ -9,7 +9,7 @@ import regex
 from pyspark.sql import functions as F
 
 from pagetide.llm import queries, search
-from pagetide.llm.wand import ScoredLists, ShardIndex
+from pagetide.llm.wand import Hits, ScoredLists, ShardIndex
 from tests.llm.corpus import ODD_ROWS, doc, documents, prose, read_sample, with_clashes, write_corpus
 from tests.support import tuples
 
@@ -97,6 +97,30 @@ def test_most_documents_are_skipped():
     assert index.evaluated < 400
 
 
+def test_long_documents_among_other_languages_and_lengths_are_seldom_scored_in_full():
+    draw = np.random.default_rng(0)
+    lengths, language = draw.choice([50, 300, 2000], 3001), draw.integers(0, 3, 3001)
+    is_own = np.arange(600) % 3 == language[:, None]
+    has_term = is_own & (draw.random((3001, 600)) < lengths[:, None] / 8 / np.arange(1, 601))
+    matrix = has_term * (1 + draw.random((3001, 600)))
+    terms, docs = np.nonzero(matrix.T)
+    lists = ScoredLists(np.arange(3001), lengths, *np.unique_counts(terms), docs, matrix[docs, terms])
+    index, asked = ShardIndex([lists], 600), [np.flatnonzero(row) for row in has_term[lengths == 2000][:50]]
+    for query, hits in zip(asked, index.search_all(asked, 5, [Hits()] * 50), strict=True):
+        scores = matrix[:, query].sum(axis=1)
+        assert hits.doc_ids.tolist() == np.argsort(-scores)[:5].tolist()
+        assert hits.scores == pytest.approx(scores[hits.doc_ids], abs=1e-6)
+    assert index.evaluated < 50 * 25
+
+
+def test_single_precision_bounds_lose_no_tie():
+    # In single precision, these scores would be rounded down by more than the tolerance for ties.
+    scores, docs = np.full(100, 1000.00002), np.arange(100)
+    index = ShardIndex([ScoredLists(docs, np.ones(100), np.array([0]), np.array([100]), docs, scores)], 1)
+    earlier = Hits(np.array([500, 501]), scores[:2])
+    assert index.search(np.array([0]), 2, earlier).doc_ids.tolist() == [0, 1]
+
+
 def test_the_sample_equals_brute_force(spark, sample_dir):
     rows = read_sample(sample_dir)
     expected = brute_force([row for row in rows if row["doc_id"] % 20 == 0], rows, 10)
