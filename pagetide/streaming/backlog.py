@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.columns import floor_divide
@@ -57,18 +58,40 @@ class Backlog(TableJob):
         if self.folder.has(staged):
             self.drain(released)
         else:
-            self.folder.add_folder(staged, self._cut(batch, batch_id).write.partitionBy(_RANGE).parquet)
+            self.folder.add_folder(staged, partial(self._stage, batch, batch_id))
         for number in sorted(int(name.rpartition("=")[2]) for name in self.folder.matching(f"{staged}/{_RANGE}=*")):
             self.folder.publish(f"{staged}/{_RANGE}={number}", f"released/{batch_id}-{number}")
             self.drain(released)
 
-    def _cut(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The rows with the number of their range. Rows that are equal in ``order`` share one."""
+    def _stage(self, batch: DataFrame, batch_id: int, path: str) -> None:
+        """Write the rows by range. They are read beforehand only if they might be refused or need several ranges."""
+        if self.strict or not self._fits_one_range(batch):
+            share, first, last = self._measure(batch)
+            self._check_turn(first, last, batch_id)
+            self._cut(batch, share).write.partitionBy(_RANGE).parquet(path)
+        else:
+            extent = Observation()
+            rows = batch.observe(extent, F.min(self.order).alias("first"), F.max(self.order).alias("last"))
+            self._cut(rows, 1).write.partitionBy(_RANGE).parquet(path)
+            self._check_turn(extent.get["first"], extent.get["last"], batch_id)
+
+    def _fits_one_range(self, batch: DataFrame) -> bool:
+        """Whether the files would fit even if each partition of their scan were full. Starts no Spark job."""
+        if self.files_per_range or self.spark.conf.get("spark.sql.files.maxPartitionNum", None):
+            return False
+        partition_bytes = batch.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        return batch.rdd.getNumPartitions() * partition_bytes <= batch_bytes(self.spark)
+
+    def _measure(self, batch: DataFrame) -> tuple[float, int | None, int | None]:
+        """How many ranges the files would fill, and the first and last ``order`` in them."""
         files = batch.groupBy(SOURCE_FILE).agg(F.min(self.order).alias("first"), F.max(self.order).alias("last"))
         extent = files.agg(F.count("*"), F.zeroifnull(F.sum(f"{SOURCE_FILE}.file_size")), F.min("first"), F.max("last"))
         file_count, size, first, last = extent.first()
-        self._check_turn(first, last, batch_id)
         share = file_count / self.files_per_range if self.files_per_range else size / batch_bytes(self.spark)
+        return share, first, last
+
+    def _cut(self, batch: DataFrame, share: float) -> DataFrame:
+        """The rows with the number of their range. Rows that are equal in ``order`` share one."""
         rows, cores = batch.drop(SOURCE_FILE), self.spark.sparkContext.defaultParallelism
         if share <= 1:
             return rows.withColumn(_RANGE, F.lit(0))

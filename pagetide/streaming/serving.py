@@ -72,35 +72,39 @@ class LookupServer(TableJob):
         Backlog(self.spark, self.storage, self.name, self.run, order="moment", strict=False).run(both, pace)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Journal the batch's events, then upsert them and answer its calls side by side."""
-        is_event, is_call = F.col("event").isNotNull(), F.col("call").isNotNull()
-        with self.counting(batch, batch_id, events=is_event, calls=is_call) as batch:
-            rows = batch.where(is_event).select("event.*", F.lit(batch_id).cast("bigint").alias("batch_id"))
-            events = self.journal.append(rows.where(is_complete()), batch_id)
-            added = cut_lineage(new_pages(events, self.keyed.writes("page_by_id", before=batch_id)))
-            opening = F.timestamp_micros(F.lit(batch.agg(F.min("moment")).first()[0]))
+        """Journal and upsert the batch's events and answer its calls, side by side and from one read of it."""
+        # A cache is read by whole columns, so each field and each filter gets one of its own.
+        fields = batch.select("moment", "call", "event.*", F.col("event").isNotNull().alias("is_event"))
+        fields = fields.withColumn("is_valid", is_complete())
+        is_event, is_valid, is_call = F.col("is_event"), F.col("is_valid"), F.col("call").isNotNull()
+        with self.counting(fields, batch_id, events=is_event, calls=is_call) as batch:
+            first_moment, event_count = batch.agg(F.min("moment"), F.count_if(is_valid)).first()
+            opening = F.timestamp_micros(F.lit(first_moment))
+            rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            events = rows.where(is_valid).select(*self.journal.schema.names)
+            added = cut_lineage(new_pages(events, self.keyed.writes("page_by_id", before=batch_id), event_count))
             gather(
                 self.spark,
-                partial(self.quarantine.append, rows.where(~is_complete()), batch_id),
+                partial(self.journal.append, events, batch_id),
+                partial(self.quarantine.append, rows.where(is_event & ~is_valid), batch_id),
                 partial(self.keyed.write, events, batch_id),
                 partial(self.page_counts.append, _count_pages(added), batch_id),
-                partial(self._answer, batch.where(is_call).select("call.*"), added, opening, batch_id),
+                partial(self._answer, batch.where(is_call).select("call.*"), events, added, opening, batch_id),
             )
 
     def read(self) -> DataFrame:
         """The answer to each call so far."""
         return self.answers.read().select("request_id", "route", *ANSWER)
 
-    def _answer(self, calls: DataFrame, added: DataFrame, opening: Column, batch_id: int) -> None:
+    def _answer(self, calls: DataFrame, events: DataFrame, added: DataFrame, opening: Column, batch_id: int) -> None:
         """Whatever earlier batches hold from this one's ``opening`` time on is reopened. Normally that is nothing."""
         given = self.answers.read(before=batch_id).where(F.col("requested_at") >= opening).drop("batch_id")
-        journal = self.journal.read(before=batch_id + 1)
-        ahead = journal.where((F.col("batch_id") < batch_id) & (F.col("broker_time") > opening))
-        base = ahead.agg(F.coalesce(F.min("batch_id"), F.lit(batch_id))).first()[0]
+        ahead = self.journal.read(before=batch_id).where(F.col("broker_time") > opening)
+        base = ahead.agg(F.coalesce(F.min("batch_id"), F.lit(batch_id))).first()[0] if batch_id else 0
         tables = (self.keyed.writes(name, before=base) for name in ("users", "page_by_id", "domains"))
         stored = StoredState(*tables, self.page_counts.read(before=base))
         calls = cut_lineage(calls.unionByName(given.select(*CALL)).distinct())
-        events = journal.where(F.col("batch_id") >= base)
+        events = events.unionByName(self.journal.written(self.journal.batches(since=base, before=batch_id)))
         changed = answer_calls(calls, stored, events, added if base == batch_id else None)
         if not given.isEmpty():
             changed = changed.subtract(given)

@@ -42,11 +42,11 @@ def lookup_call() -> Column:
     return F.struct("request_id", "requested_at", route, asked_id.alias("asked_id"), scope.alias("scope"))
 
 
-def new_pages(events: DataFrame, stored_pages: DataFrame) -> DataFrame:
+def new_pages(events: DataFrame, stored_pages: DataFrame, event_count: int | None = None) -> DataFrame:
     """The pages of the events that are not stored yet, each with the ``broker_time`` of its first arrival."""
     keys = list(PAGES.keys)
     firsts = events.groupBy(*keys).agg(F.min("broker_time").alias("broker_time"))
-    return firsts.join(narrow_to(stored_pages.select(*keys), events, keys), keys, "left_anti")
+    return firsts.join(narrow_to(stored_pages.select(*keys), events, keys, row_count=event_count), keys, "left_anti")
 
 
 def answer_calls(calls: DataFrame, stored: StoredState, events: DataFrame, added: DataFrame | None = None) -> DataFrame:
@@ -58,7 +58,12 @@ def answer_calls(calls: DataFrame, stored: StoredState, events: DataFrame, added
     """
     added = new_pages(events, stored.pages) if added is None else added
     totals = {"user": running_max("user"), "page": running_min("page"), "pages": running_sum("pages")}
-    writes = _user_writes(calls, stored, events), _page_writes(calls, stored, events), _additions(stored, added)
+    call_counts = dict(calls.groupBy("route").count().collect())
+    writes = (
+        _user_writes(calls, call_counts.get(PAGES_BY_USER, 0), stored, events),
+        _page_writes(calls, call_counts.get(PAGE_BY_ID, 0), stored, events),
+        _additions(stored, added),
+    )
     facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), writes)
     # Stored rows have no time, which sorts them first.
     facts = facts.groupBy(*QUESTION, F.col("broker_time").alias("time"), F.lit(0).cast("bigint").alias("id")).agg(
@@ -83,23 +88,26 @@ def answer_calls(calls: DataFrame, stored: StoredState, events: DataFrame, added
     )
 
 
-def _asked_writes(calls: DataFrame, route: str, key: str, stored: DataFrame, events: DataFrame) -> DataFrame:
-    """The stored and the new writes of about the ids that are asked for on a route."""
+def _asked_writes(
+    calls: DataFrame, count: int, route: str, key: str, stored: DataFrame, events: DataFrame
+) -> DataFrame:
+    """The stored and the new writes of about the ids that the ``count`` calls on a route ask for."""
     writes = stored.unionByName(events, allowMissingColumns=True).withColumn("asked_id", F.col(key))
-    return narrow_to(writes, calls.where(F.col("route") == route), ["asked_id"]).withColumn("route", F.lit(route))
+    asked = calls.where(F.col("route") == route)
+    return narrow_to(writes, asked, ["asked_id"], row_count=count).withColumn("route", F.lit(route))
 
 
-def _user_writes(calls: DataFrame, stored: StoredState, events: DataFrame) -> DataFrame:
+def _user_writes(calls: DataFrame, count: int, stored: StoredState, events: DataFrame) -> DataFrame:
     user = F.struct("seq", "page_id", "page_title", "event_time").alias("user")
-    writes = _asked_writes(calls, PAGES_BY_USER, "user_id", stored.users, events)
+    writes = _asked_writes(calls, count, PAGES_BY_USER, "user_id", stored.users, events)
     return writes.select("route", "asked_id", "broker_time", user)
 
 
-def _page_writes(calls: DataFrame, stored: StoredState, events: DataFrame) -> DataFrame:
+def _page_writes(calls: DataFrame, count: int, stored: StoredState, events: DataFrame) -> DataFrame:
     # The smallest of these structs is the last write in the smallest domain.
     age = F.struct(F.col("seq").isNull().alias("is_adopted"), F.bitwise_not("seq").alias("reversed_seq"))
     page = F.struct("domain", age.alias("age"), "page_id", "page_title").alias("page")
-    writes = _asked_writes(calls, PAGE_BY_ID, "page_id", stored.pages, events)
+    writes = _asked_writes(calls, count, PAGE_BY_ID, "page_id", stored.pages, events)
     return with_lookup_scopes(writes).select(*QUESTION, "broker_time", page)
 
 

@@ -13,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from pagetide import sql_checks
 from pagetide.schemas import EVENT_COLUMNS, INPUT_TABLES
@@ -130,6 +131,17 @@ def plan_of(rows, mode="simple"):
     return printed.getvalue()
 
 
+def with_read_counter(rows):
+    """The same rows, and a counter that rises whenever Spark computes one of them."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def note():
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(note, "boolean", useArrow=False).asNondeterministic()()), reads
+
+
 def best_modularity_gain(weights, communities):
     """The most that moving one node, or merging two communities, would add to modularity."""
     total = sum(weights.values())

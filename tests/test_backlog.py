@@ -120,6 +120,20 @@ def test_a_file_after_its_turn_stops_only_a_strict_job(spark, tmp_path):
     assert job.batches == [[5], [3, 9]]
 
 
+def test_a_lenient_job_still_notes_how_far_it_came_and_cuts_a_large_backlog(spark, tmp_path, monkeypatch):
+    deliver(tmp_path, "page_events", [])
+    job = Recorder(spark, tmp_path)
+    for rows in ([event(5)], [event(seq) for seq in range(400)]):
+        job.backlog(strict=False).run(job.stream)
+        deliver(tmp_path, "page_events", rows)
+    with pytest.raises(StreamingQueryException, match="seq 0 came after 5"):
+        job.backlog().run(job.stream)
+    size = (tmp_path / "page_events.parquet/part-2.parquet").stat().st_size
+    monkeypatch.setattr(inputs, "BATCH_BYTES_PER_CORE", size // (2 * spark.sparkContext.defaultParallelism) + 1)
+    job.backlog(strict=False).run(job.stream)
+    assert sum(job.batches, []) == [5, *range(400)] and len(job.batches) == 3
+
+
 def test_a_continuous_job_works_off_its_backlog_and_follows_new_files(spark, tmp_path):
     deal(tmp_path, [event(seq) for seq in range(100)], 2)
     job = Recorder(spark, tmp_path)

@@ -1,9 +1,22 @@
 """Lookups that are answered while events arrive, and user rows that a late event set back."""
 
 from pagetide.plans.delivery import find_stale_users
+from pagetide.sources.inputs import stream_backlog
 from pagetide.sources.tables import BatchTable
+from pagetide.streaming import serving
 from pagetide.streaming.serving import LookupServer, serve_while_consuming
-from tests.support import at, deliver, event, forget_last_commit, frame, records, tuples
+from tests.support import (
+    assert_matches_sql,
+    at,
+    deliver,
+    event,
+    forget_last_commit,
+    frame,
+    records,
+    tuples,
+    with_read_counter,
+    write_tables,
+)
 
 
 def call(request_id, time, route, **arguments):
@@ -60,6 +73,44 @@ def test_each_call_sees_what_had_arrived_whichever_stream_runs_ahead(spark, tmp_
     assert server.keyed.read("page_by_id").count() == 4 and server.keyed.read("domains").count() == 2
 
 
+def test_events_are_read_once_and_the_journal_only_for_a_late_call(spark, tmp_path, monkeypatch):
+    opened, answer_calls = [], serving.answer_calls
+
+    def note_files(calls, stored, events, added):
+        opened.append({path.split("/")[-2] for path in events.inputFiles()})
+        return answer_calls(calls, stored, events, added)
+
+    monkeypatch.setattr(serving, "answer_calls", note_files)
+    server, read_counts = LookupServer(spark, str(tmp_path / "storage")), []
+    for seq, arrived, asked in ((1, "06:00", "06:30"), (2, "07:00", "07:30"), (3, "08:00", "06:45")):
+        deliver(tmp_path, "page_events", [event(seq, arrived)])
+        deliver(tmp_path, "report_requests", [call(seq, asked, "article_count", domain="a.org")])
+        events, reads = with_read_counter(stream_backlog(spark, str(tmp_path), "page_events"))
+        server.serve(events, stream_backlog(spark, str(tmp_path), "report_requests"))
+        read_counts.append(reads.value)
+    assert (read_counts, opened) == ([1, 1, 1], [set(), set(), {"batch=1"}])
+    assert dict(tuples(server.read().select("request_id", "article_count"))) == {1: 1, 2: 2, 3: 1}
+    assert dict(tuples(server.journal.read().select("seq", "batch_id"))) == {1: 0, 2: 1, 3: 2}
+
+
+def test_blank_and_repeated_events_are_kept_apart_from_calls(spark, tmp_path):
+    events = [event(1), event(1), event(2, domain="", page_title=""), event(3, domain=None), {}]
+    calls = [
+        call(1, "07:00", "domains"),
+        call(1, "07:00", "domains"),
+        call(2, "07:00", "article_count", domain="a.org"),
+        call(3, "07:00", "page_by_id", page_id=2, domain=""),
+        call(4, "07:00", "pages_by_user"),
+    ]
+    data_dir = write_tables(tmp_path / "data", page_events=events, report_requests=calls)
+    storage = str(tmp_path / "storage")
+    assert_matches_sql(serve_while_consuming(spark, data_dir, storage), "serve_while_consuming", data_dir)
+    server = LookupServer(spark, storage)
+    assert tuples(server.journal.read().select("seq").orderBy("seq")) == [(1,), (1,), (2,)]
+    assert tuples(server.quarantine.read().select("seq").orderBy("seq")) == [(None,), (3,)]
+    assert dict(tuples(server.stream_counts.read().select("metric", "count"))) == {"events": 5, "calls": 5}
+
+
 def test_a_user_is_stale_only_behind_a_strictly_newer_write(spark):
     stored = [event(0, "09:00", user_id=1, page_title=None), event(0, "07:00", user_id=2), event(0, user_id=5)]
     stored.append(event(0, user_id=3, event_time=None))

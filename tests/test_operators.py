@@ -31,7 +31,7 @@ from pagetide.operators.ordered import (
 from pagetide.operators.pagerank import pagerank
 from pagetide.operators.ranking import top_rows, top_rows_per_group
 from pagetide.session import save_step
-from tests.support import at, best_modularity_gain, plan_of, tuples
+from tests.support import at, best_modularity_gain, plan_of, tuples, with_read_counter
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -167,6 +167,14 @@ def test_size_checked_joins_agree_on_both_sides_of_the_limit(spark, setting, lim
     assert ("BroadcastHashJoin" in plan_of(many.join(broadcast_if_small(few, limit), "id"))) == bool(limit)
 
 
+@pytest.mark.parametrize("limit", [19, 20])
+def test_narrowing_by_a_known_count_reads_neither_side_beforehand(spark, limit):
+    (few, few_reads), (many, many_reads) = map(with_read_counter, (spark.range(90, 110), spark.range(100)))
+    narrowed = narrow_to(many, few, ["id"], limit, row_count=20)
+    assert few_reads.value == many_reads.value == 0
+    assert sorted(row.id for row in narrowed.collect()) == list(range(90 if limit == 20 else 0, 100))
+
+
 def test_bloom_filter_keeps_known_ids_and_screens_the_rest(spark):
     ids = spark.range(40_000).select((F.col("id") * 1024 - 2**35).alias("id"))
     blocks = build_filter(ids.where("id % 2048 = 0"), "id")
