@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from pagetide.functions.times import HOUR, floor_time
 from pagetide.operators.joins import narrow_to
 from pagetide.operators.ordered import as_of_join, running_max, running_min, running_sum
 from pagetide.transforms.reports import with_lookup_scopes
@@ -20,6 +21,9 @@ QUESTION = ("route", "asked_id", "scope")
 CALL = ("request_id", "requested_at", *QUESTION)
 ANSWER = ("status", "domains", "article_count", "domain", "page_id", "page_title", "event_time")
 
+# Time is cut into stretches of about this many calls, so that few of them ask one question twice. It changes no answer.
+_CALLS_PER_STRETCH = 8
+
 
 @dataclass(frozen=True)
 class StoredState:
@@ -58,15 +62,15 @@ def answer_calls(calls: DataFrame, stored: StoredState, events: DataFrame, added
     """
     added = new_pages(events, stored.pages) if added is None else added
     totals = {"user": running_max("user"), "page": running_min("page"), "pages": running_sum("pages")}
-    call_counts = dict(calls.groupBy("route").count().collect())
-    writes = (
-        _user_writes(calls, call_counts.get(PAGES_BY_USER, 0), stored, events),
-        _page_writes(calls, call_counts.get(PAGE_BY_ID, 0), stored, events),
-        _additions(stored, added),
-    )
-    facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), writes)
+    summary = _summary(calls)
+    users = _user_writes(calls, summary[PAGES_BY_USER], stored, events)
+    pages = _page_writes(calls, summary[PAGE_BY_ID], stored, events).withColumnRenamed("broker_time", "time")
+    # A user or a domain can have many writes between two calls. A page has too few for merging them to pay.
+    busy = users.unionByName(_additions(stored, added), allowMissingColumns=True)
+    busy = _with_shared_times(busy, calls.where(F.col("route").isin(PAGES_BY_USER, ARTICLE_COUNT)), summary)
+    facts = busy.unionByName(pages, allowMissingColumns=True)
     # Stored rows have no time, which sorts them first.
-    facts = facts.groupBy(*QUESTION, F.col("broker_time").alias("time"), F.lit(0).cast("bigint").alias("id")).agg(
+    facts = facts.groupBy(*QUESTION, "time", F.lit(0).cast("bigint").alias("id")).agg(
         *(total.aggregate(total.value).alias(name) for name, total in totals.items())
     )
     probes = calls.withColumns({"time": F.col("requested_at"), "id": F.col("request_id")})
@@ -88,6 +92,44 @@ def answer_calls(calls: DataFrame, stored: StoredState, events: DataFrame, added
     )
 
 
+def _summary(calls: DataFrame) -> Row:
+    """The number of ``calls``, in all and by route, and the ``first`` and ``last`` of their times in microseconds."""
+    asked_at = F.unix_micros("requested_at")
+    return calls.agg(
+        F.count("*").alias("calls"),
+        *(F.count_if(F.col("route") == route).alias(route) for route in ROUTES),
+        F.zeroifnull(F.min(asked_at)).alias("first"),
+        F.zeroifnull(F.max(asked_at)).alias("last"),
+    ).first()
+
+
+def _with_shared_times(writes: DataFrame, calls: DataFrame, summary: Row) -> DataFrame:
+    """Give the writes a later ``time`` that many share and that the same calls see, so that they can be merged.
+
+    In each stretch of time, only the writes between a question's first and last call keep their own.
+    Earlier ones move up to that first call, and all others to the end of the stretch. Stretches last an
+    hour at most, which spreads a busy key over the tasks of the join.
+    """
+    mean_gap = (summary.last - summary.first) // max(summary.calls, 1) + 1
+    stretch = min(timedelta(microseconds=mean_gap * _CALLS_PER_STRETCH), HOUR)
+    asked = calls.groupBy(*QUESTION, floor_time("requested_at", stretch).alias("start")).agg(
+        F.min("requested_at").alias("first_call"), F.max("requested_at").alias("last_call")
+    )
+    arrived, start = F.col("broker_time"), floor_time("broker_time", stretch)
+    opening, closing = (F.timestamp_micros(F.lit(moment)) for moment in (summary.first, summary.last))
+    time = (
+        F.when(arrived <= opening, opening)
+        .when(arrived <= F.col("first_call"), F.col("first_call"))
+        .when(arrived <= F.col("last_call"), arrived)
+        .otherwise(start + stretch)
+    )
+    same_question = (F.col(f"write.{name}").eqNullSafe(F.col(f"asked.{name}")) for name in QUESTION)
+    in_time = writes.where(arrived.isNull() | (arrived <= closing)).alias("write")
+    # ``asked`` has one short row per key, so hashing a task's share of it takes less memory than sorting the writes.
+    joined = in_time.join(asked.alias("asked").hint("shuffle_hash"), [start == F.col("start"), *same_question], "left")
+    return joined.select("write.*", time.alias("time"))
+
+
 def _asked_writes(
     calls: DataFrame, count: int, route: str, key: str, stored: DataFrame, events: DataFrame
 ) -> DataFrame:

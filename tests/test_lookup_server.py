@@ -1,10 +1,16 @@
 """Lookups that are answered while events arrive, and user rows that a late event set back."""
 
+import random
+from datetime import timedelta
+
+import pytest
+
 from pagetide.plans.delivery import find_stale_users
 from pagetide.sources.inputs import stream_backlog
 from pagetide.sources.tables import BatchTable
 from pagetide.streaming import serving
 from pagetide.streaming.serving import LookupServer, serve_while_consuming
+from pagetide.transforms import lookups
 from tests.support import (
     assert_matches_sql,
     at,
@@ -111,6 +117,46 @@ def test_blank_and_repeated_events_are_kept_apart_from_calls(spark, tmp_path):
     assert dict(tuples(server.stream_counts.read().select("metric", "count"))) == {"events": 5, "calls": 5}
 
 
+@pytest.mark.parametrize("asked", [["06:30"], ["06:10", "06:50"], ["05:00", "09:00"]])
+def test_writes_that_no_call_tells_apart_are_merged_before_the_ordered_scan(spark, tmp_path, monkeypatch, asked):
+    scanned, as_of_join = [], lookups.as_of_join
+
+    def count_facts(probes, facts, keys, **totals):
+        scanned.append(facts.count())
+        return as_of_join(probes, facts, keys, **totals)
+
+    monkeypatch.setattr(lookups, "as_of_join", count_facts)
+    events = [event(seq, at("06:00") + timedelta(seconds=seq)) for seq in range(3600)]
+    calls = [call(1, asked[0], "pages_by_user", user_id=1), call(2, asked[-1], "article_count", domain="a.org")]
+    data_dir = write_tables(tmp_path, page_events=events, report_requests=calls)
+    assert_matches_sql(serve_while_consuming(spark, data_dir), "serve_while_consuming", data_dir)
+    assert len(scanned) == 1 and scanned[0] <= 4
+
+
+@pytest.mark.parametrize("step", [timedelta(microseconds=1), timedelta(minutes=20)])
+def test_calls_and_writes_that_share_times_or_lie_on_the_edge_of_a_stretch(spark, tmp_path, many_partitions, step):
+    draw = random.Random(0)
+
+    def time():
+        return at("06:00") + draw.randrange(100) * step
+
+    def keys():
+        return {"domain": draw.choice(["a.org", "b.org"]), "user_id": draw.randrange(3), "page_id": draw.randrange(200)}
+
+    events = [event(seq, time(), **keys()) for seq in range(400)]
+    calls = [call(number, time().isoformat(), draw.choice(lookups.ROUTES), **keys()) for number in range(200)]
+    data_dir = write_tables(tmp_path, page_events=events, report_requests=calls)
+    assert_matches_sql(serve_while_consuming(spark, data_dir), "serve_while_consuming", data_dir)
+
+
+def test_an_event_or_call_without_a_time_comes_before_all_others(spark, tmp_path):
+    timeless = call(1, "07:00", "article_count", domain="a.org") | {"requested_at": None}
+    calls = [timeless, *(call(hour, f"0{hour}:00", "article_count", domain="a.org") for hour in (5, 7))]
+    data_dir = write_tables(tmp_path, page_events=[event(1, broker_time=None), event(2)], report_requests=calls)
+    answers = serve_while_consuming(spark, data_dir).select("request_id", "article_count")
+    assert dict(tuples(answers)) == {1: 1, 5: 1, 7: 2}
+
+
 def test_a_user_is_stale_only_behind_a_strictly_newer_write(spark):
     stored = [event(0, "09:00", user_id=1, page_title=None), event(0, "07:00", user_id=2), event(0, user_id=5)]
     stored.append(event(0, user_id=3, event_time=None))
