Read the stream once in stream_talk_page_pairs

Symptom: stream_talk_page_pairs read every micro-batch seven times, with all its columns.
Evidence: For 1.6 million events it read 11,337,165 rows: once for the log, once to count talk titles, once to broadcast them, and twice each for the match's range sample and shuffle.
Fix: The batch is logged first; talk pages and their candidate subjects are each picked once from that copy and saved for the match. Nothing is cached.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 426 -> 394 s, shuffle 1.13 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 1.73 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2836 -> 2554 s, shuffle 23.27 -> 23.13 GB, spill 0.00 -> 0.00 GB, read 36.26 -> 23.49 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 460 -> 394 s, shuffle 1.13 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 1.72 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.times import HOUR, floor_time, millis_between
 from pagetide.functions.titles import is_talk_page, subject_title
-from pagetide.operators.joins import narrow_to
+from pagetide.operators.joins import BROADCAST_ROWS, narrow_to
 from pagetide.operators.keyed import SIGN, changes, latest_by_key, net_changes
 from pagetide.operators.ordered import as_of_join, running_last
 from pagetide.schemas import ANONYMOUS_USER
-from pagetide.session import gather
+from pagetide.session import cut_lineage, gather
 from pagetide.sources.inputs import stream_events
 from pagetide.sources.tables import BatchTable, RunningTotals
 from pagetide.streaming.history import TouchedHours, newest_time
@@ -234,14 +234,17 @@ class TalkPagePairs(TableJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Match the new talk pages, and the older ones whose subject title is in the batch."""
         keys = self._TITLE_KEYS
-        old = self.log.near(batch, batch_id, self.wait)
-        talks = self._talks(batch).unionByName(narrow_to(self._talks(old), self._subjects(batch), keys))
-        subjects = narrow_to(self._subjects(batch.unionByName(old)), talks.select(*keys).distinct(), keys)
-        gather(
-            self.spark,
-            lambda: self.pairs.append(self._match(talks, subjects), batch_id),
-            partial(self.log.write, batch, batch_id),
-        )
+        # Each use of a micro-batch reads all its columns again. A scan of its logged copy is pruned and filtered.
+        self.log.write(batch, batch_id)
+        new = self.log.written(batch_id)
+        old = self.log.near(new, batch_id, self.wait)
+        talks = cut_lineage(self._talks(new).unionByName(narrow_to(self._talks(old), self._subjects(new), keys)))
+        pages, titles = self._subjects(new.unionByName(old)), talks.select(*keys).distinct()
+        # Few talk pages have few titles, so those need counting only if there are many.
+        count = talks.count()
+        subjects = narrow_to(pages, titles, keys, row_count=count if count <= BROADCAST_ROWS else titles.count())
+        # The match reads its input twice. Saving it pays for the few narrowed pages, but not for all of them.
+        self.pairs.append(self._match(talks, pages if subjects is pages else cut_lineage(subjects)), batch_id)
 
     def read(self) -> DataFrame:
         """Every talk page so far, with its subject or nulls."""

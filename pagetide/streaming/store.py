@@ -73,6 +73,10 @@ class EventLog:
         """The logged events."""
         return self.table.read()
 
+    def written(self, batch_id: int) -> DataFrame:
+        """The events of one batch, in the columns that they came with."""
+        return self.table.written([batch_id]).drop("event_date")
+
     def look_up(self, value: int) -> DataFrame:
         """The logged events with this value of the log's ``key``."""
         return self.table.look_up(value)
