@@ -280,9 +280,10 @@ def run_stages_separately(
     first_run = SnapshotTable(spark, f"{storage}/first_run_counts").write(first_run, version=0)
     flatten_topic(spark, raw, second, storage)
     consume_topic(spark, second, storage)
-    totals = sum_by_key(store.hourly.counts.read().select("domain", "page_count", "bot_count"), ["domain"])
-    articles = store.keyed.read("page_by_id").groupBy("domain").agg(F.count("*").alias("article_count"))
-    counts = totals.join(articles, "domain").join(first_run, "domain", "left").fillna({"first_run_count": 0})
+    hours = store.hourly.counts.read().select("domain", "page_count", "bot_count")
+    articles = store.keyed.read("page_by_id").select("domain", F.lit(1).alias("article_count"))
+    parts = hours.unionByName(articles, allowMissingColumns=True).unionByName(first_run, allowMissingColumns=True)
+    counts = sum_by_key(parts, ["domain"]).dropna(subset=["page_count", "article_count"]).fillna({"first_run_count": 0})
     return counts.select("domain", "first_run_count", "page_count", "bot_count", "article_count")
 
 

@@ -14,7 +14,7 @@ from pagetide.schemas import EVENT_COLUMNS
 from pagetide.sources import tables
 from pagetide.sources.files import Folder
 from pagetide.streaming import history
-from pagetide.streaming.pipeline import adopt_stored_tables
+from pagetide.streaming.pipeline import adopt_stored_tables, run_stages_separately
 from pagetide.streaming.store import EventStore
 from pagetide.transforms import reports
 from pagetide.transforms.rollups import repair_hours
@@ -103,6 +103,25 @@ def test_reports_go_on_from_adopted_tables(spark, tmp_path):
     assert dict(tuples(finished)) == {6: None, 7: 4, 10: 6}
 
 
+def test_the_counts_of_separate_stages_are_added_up_without_a_join(spark, tmp_path):
+    def raw(seq, domain):
+        fields = {"meta": {"dt": AS_OF, "domain": domain}, "performer": {"user_text": "Bo", "user_is_bot": True}}
+        return {"seq": seq, "payload": json.dumps(fields | {"page_id": 1, "page_title": "R"}).encode()}
+
+    data_dir = write_tables(
+        tmp_path / "data",
+        flat_topic=[flat(event(1)), flat(event(1)), flat(event(2, domain="")), flat(event(3, domain=None)), {"seq": 4}],
+        raw_topic=[raw(1, "a.org"), raw(2, "b.org"), raw(3, None)],
+        stored_pages=[event(0, domain="pages-only.org")],
+        stored_hours=span("01:00", "02:00", [("hours-only.org", 1)]),
+    )
+    storage = str(tmp_path / "storage")
+    adopt_stored_tables(spark, data_dir, storage)
+    counts = run_stages_separately(spark, data_dir, storage)
+    assert "Join" not in plan_of(counts) and plan_of(counts).count("Exchange") == 3
+    assert sorted(tuples(counts)) == [("", 1, 1, 0, 1), ("a.org", 2, 3, 1, 1), ("b.org", 0, 1, 1, 1)]
+
+
 def test_the_audit_finds_a_batch_that_reached_only_some_tables(spark, tmp_path, capsys):
     store = filled_store(spark, tmp_path, [event(1), event(2, "07:00", "b.org")])
     assert {row[2:] for row in tuples(store.audit())} == {(0, 0)}
